@@ -11,10 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import month_start
+from aislehouse.operators.changes import change_feed as derive_changes
+from aislehouse.operators.expectations import Rule, violations
+from aislehouse.operators.history import current_rows
+from aislehouse.operators.milestones import accumulating_snapshot
+from aislehouse.plans import audits as A
 from aislehouse.plans import dimensions as D
+from aislehouse.plans import facts as FX
 from aislehouse.plans import histories as H
+from aislehouse.plans import metrics as M
+from aislehouse.plans import orders as O
+from aislehouse.plans import reports as RP
 from aislehouse.plans import sales as S
 from aislehouse.plans import sales_reports as SR
+from aislehouse.sources import documents as DOC
 from aislehouse.sources.feeds import Feeds
 from aislehouse.sources.tables import write_table
 
@@ -199,4 +209,577 @@ def dim_carrier(spark: SparkSession, root: str) -> DataFrame:
     return D.dim_carrier(feeds(spark, root))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "annotations"}]
+
+
+# ---------------------------------------------------------------- other facts
+
+INVENTORY_COLUMNS = [
+    "store_inventory_id", "store_id", "product_id", "location_type", "on_hand_qty", "available_qty",
+    "cost_value", "retail_value", "available_value", "potential_profit", "stock_status",
+    "effective_from", "effective_to", "is_current",
+]
+FULFILLMENT_COLUMNS = [
+    "order_id", "customer_id", "order_date", "fulfillment_location_id", "status", "fulfillment_status",
+    "total_amount", "hours_to_ship", "days_to_complete", "is_shipped", "same_day", "next_day",
+    "is_successful", "on_time",
+]
+SHIPMENT_COLUMNS = [
+    "shipment_line_id", "shipment_id", "order_id", "fulfillment_location_id", "carrier_id", "product_id",
+    "qty", "status", "value_at_cost", "actual_transit_days", "expected_transit_days", "variance_days",
+    "is_delivered", "is_in_transit", "on_time", "is_late",
+]
+TRANSFER_COLUMNS = [
+    "transfer_line_id", "transfer_id", "source_location_id", "dest_location_id", "product_id", "qty",
+    "status", "value_at_cost", "created_to_shipped_days", "shipped_to_received_days", "total_cycle_days",
+    "on_time", "is_completed", "is_received",
+]
+PURCHASE_COLUMNS = [
+    "po_line_id", "po_id", "vendor_id", "product_id", "ordered_qty", "unit_price", "subtotal",
+    "tax_amount", "total_amount", "unit_variance", "total_variance", "expected_lead_days",
+    "header_status", "is_received",
+]
+
+
+def build_inventory_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory fact: one row per store stock version with values and stock status."""
+    return FX.inventory_fact(feeds(spark, root)).select(*INVENTORY_COLUMNS)
+
+
+def build_fulfillment_fact(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Fulfillment fact: one row per web order at its current version."""
+    return FX.fulfillment_fact(feeds(spark, root), as_of).select(*FULFILLMENT_COLUMNS)
+
+
+def build_shipment_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment fact: one row per web shipment line with its current header."""
+    return FX.shipment_fact(feeds(spark, root)).select(*SHIPMENT_COLUMNS)
+
+
+def build_transfer_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer fact: one row per line of each transfer's current document."""
+    return FX.transfer_fact(feeds(spark, root)).select(*TRANSFER_COLUMNS)
+
+
+def build_purchase_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase fact: one row per line of each purchase order's current document."""
+    return FX.purchase_fact(feeds(spark, root)).select(*PURCHASE_COLUMNS)
+
+
+# ---------------------------------------------------------------- inventory reports
+
+def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RP.inventory_summary(FX.inventory_fact(feeds(spark, root)))
+
+
+def inventory_by_location_type(spark: SparkSession, root: str) -> DataFrame:
+    return RP.inventory_by_location_type(FX.inventory_fact(feeds(spark, root)))
+
+
+def inventory_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return RP.inventory_by_status(FX.inventory_fact(feeds(spark, root)))
+
+
+def inventory_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RP.inventory_top_products(FX.inventory_fact(feeds(spark, root)), k)
+
+
+def inventory_health(spark: SparkSession, root: str) -> DataFrame:
+    return RP.inventory_health(FX.inventory_fact(feeds(spark, root)))
+
+
+def inventory_efficiency(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    f = feeds(spark, root)
+    return RP.inventory_efficiency(FX.inventory_fact(f), S.sales_fact(f), as_of)
+
+
+# ---------------------------------------------------------------- fulfillment reports
+
+def fulfillment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RP.fulfillment_summary(FX.fulfillment_fact(feeds(spark, root)))
+
+
+def fulfillment_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return RP.fulfillment_by_warehouse(FX.fulfillment_fact(f), D.dim_warehouse(f))
+
+
+def fulfillment_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return RP.fulfillment_by_status(FX.fulfillment_fact(feeds(spark, root)))
+
+
+def fulfillment_daily_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return RP.fulfillment_daily_trend(FX.fulfillment_fact(feeds(spark, root), as_of), as_of)
+
+
+def fulfillment_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return RP.fulfillment_by_month(O.order_milestones(H.web_order_status_history(feeds(spark, root))))
+
+
+# ---------------------------------------------------------------- shipment reports
+
+def shipment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RP.shipment_summary(FX.shipment_fact(feeds(spark, root)))
+
+
+def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
+    return RP.carrier_performance(FX.shipment_fact(feeds(spark, root)))
+
+
+def shipments_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return RP.shipments_by_warehouse(FX.shipment_fact(feeds(spark, root)))
+
+
+def shipments_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return RP.shipments_by_status(FX.shipment_fact(feeds(spark, root)))
+
+
+def multi_warehouse_orders(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return RP.multi_warehouse_orders(FX.shipment_fact(feeds(spark, root)), k)
+
+
+def shipments_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RP.shipments_top_products(FX.shipment_fact(feeds(spark, root)), k)
+
+
+# ---------------------------------------------------------------- transfer reports
+
+def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RP.transfer_summary(FX.transfer_fact(feeds(spark, root)))
+
+
+def transfers_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return RP.transfers_by_source(FX.transfer_fact(feeds(spark, root)))
+
+
+def transfers_by_destination(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RP.transfers_by_destination(FX.transfer_fact(feeds(spark, root)), k)
+
+
+def transfers_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return RP.transfers_by_status(FX.transfer_fact(feeds(spark, root)))
+
+
+def transfers_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RP.transfers_top_products(FX.transfer_fact(feeds(spark, root)), k)
+
+
+def transfer_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """First time each transfer status was reached, from the transfer documents."""
+    headers = DOC.supply_tables(feeds(spark, root).supply_docs)["transfer_headers"]
+    return accumulating_snapshot(
+        headers,
+        ["transfer_id", "source_location_id", "dest_location_id"],
+        "status",
+        ["pending", "shipped", "delivered"],
+        "last_update_dttm",
+        carry=["created_at", "shipped_at", "received_at"],
+        current_order=F.col("last_update_dttm"),
+    ).select(
+        "transfer_id", "source_location_id", "dest_location_id", "created_at", "shipped_at", "received_at",
+        "pending_date", "shipped_date", "delivered_date", "current_status",
+    )
+
+
+# ---------------------------------------------------------------- purchase reports
+
+def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    return RP.purchase_summary(FX.purchase_fact(feeds(spark, root)))
+
+
+def purchases_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return RP.purchases_by_supplier(FX.purchase_fact(feeds(spark, root)))
+
+
+def purchases_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return RP.purchases_by_status(FX.purchase_fact(feeds(spark, root)))
+
+
+def purchases_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RP.purchases_top_products(FX.purchase_fact(feeds(spark, root)), k)
+
+
+def purchase_cost_variance(spark: SparkSession, root: str) -> DataFrame:
+    return RP.purchase_cost_variance(FX.purchase_fact(feeds(spark, root)))
+
+
+def supplier_concentration(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RP.supplier_concentration(FX.purchase_fact(feeds(spark, root)), k)
+
+
+def purchase_receipt_match(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    tables = FX.supply_tables(f)
+    return RP.purchase_receipt_match(FX.purchase_fact(f, tables), tables["receipt_lines"], tables["receipt_headers"])
+
+
+def purchase_order_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """First time each purchase order status was reached, from the purchase-order documents."""
+    headers = DOC.supply_tables(feeds(spark, root).supply_docs)["purchase_order_headers"]
+    return accumulating_snapshot(
+        headers,
+        ["po_id"],
+        "status",
+        ["pending", "received"],
+        "last_update_dttm",
+        carry=["currency", "order_date", "expected_date"],
+        current_order=F.col("last_update_dttm"),
+    ).select("po_id", "currency", "order_date", "expected_date", "pending_date", "received_date", "current_status")
+
+
+def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors seen on purchase orders, with order counts and first and latest order dates.
+
+    The feeds carry no supplier master or payment terms, so those columns are NULL.
+    """
+    headers = DOC.supply_tables(feeds(spark, root).supply_docs)["purchase_order_headers"]
+    return headers.groupBy("vendor_id").agg(
+        F.count_distinct("po_id").alias("purchase_orders"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    ).select(
+        "vendor_id",
+        F.lit(None).cast("string").alias("payment_terms_name"),
+        F.lit(None).cast("string").alias("payment_terms_description"),
+        F.lit(None).cast("bigint").alias("payment_terms_days"),
+        "purchase_orders",
+        "first_order_date",
+        "last_order_date",
+    )
+
+
+# ---------------------------------------------------------------- milestones and order analyses
+
+def web_order_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Accumulating snapshot of web orders, replaced on each refresh."""
+    snapshot = O.web_order_milestones(H.web_order_status_history(feeds(spark, root)))
+    return write_table(snapshot, "web_order_milestones")
+
+
+def shipment_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Accumulating snapshot of web shipments, replaced on each refresh."""
+    snapshot = O.shipment_milestones(H.shipment_status_history(feeds(spark, root)))
+    return write_table(snapshot, "shipment_milestones")
+
+
+def order_milestones(spark: SparkSession, root: str) -> DataFrame:
+    return O.order_milestones(H.web_order_status_history(feeds(spark, root)))
+
+
+def repair_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return O.repair_order_dates(H.web_order_status_history(f), f.shipment_changes)
+
+
+def order_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    return RP.order_fill_rate(feeds(spark, root).web_order_lines)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return O.segment_migration(H.customer_history(feeds(spark, root)))
+
+
+def change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Insert, update and delete rows derived from the customer history."""
+    history = H.customer_history(feeds(spark, root))
+    return derive_changes(history, ["customer_id"], ["segment", "email", "status"], ["segment", "email"])
+
+
+def resolve_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines stamped with the row hash key of their product's current version."""
+    f = feeds(spark, root)
+    products = current_rows(H.product_history(f))
+    from aislehouse.operators.standardize import with_row_key
+
+    keyed = with_row_key(products.drop("__START_AT", "__END_AT"), "product_row_key").select(
+        "product_id", "product_row_key"
+    )
+    return S.sales_fact(f).join(keyed, "product_id", "left").select(
+        "channel_key", "line_id", "product_id", "product_row_key"
+    )
+
+
+def add_missing_members(spark: SparkSession, root: str) -> DataFrame:
+    """Current product members plus placeholders for product ids that sales use but history lacks."""
+    f = feeds(spark, root)
+    history = H.product_history(f)
+    real = current_rows(history).select("product_id", "name", F.lit(False).alias("is_placeholder"))
+    used = S.sales_fact(f).where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    missing = used.join(history.select("product_id").distinct(), "product_id", "left_anti").select(
+        "product_id", F.lit("Unknown").alias("name"), F.lit(True).alias("is_placeholder")
+    )
+    return real.unionByName(missing)
+
+
+# ---------------------------------------------------------------- audits
+
+def audit_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return A.duplicate_keys(
+        {
+            "shelf_stock": (f.shelf_stock, "store_inventory_id"),
+            "shopper_changes": (f.shopper_changes, "customer_id"),
+            "web_order_lines": (f.web_order_lines, "line_id"),
+            "shipment_lines": (f.shipment_lines, "shipment_line_id"),
+            "till_txns": (f.till_txns, "txn_id"),
+        }
+    )
+
+
+def audit_dimension_versions(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return A.dimension_versions(
+        {
+            "customer": (H.customer_history(f), "customer_id"),
+            "site": (H.site_history(f), "location_id"),
+            "staff": (H.staff_history(f), "user_id"),
+            "pay_method": (H.pay_method_history(f), "method_id"),
+            "product": (H.product_history(f), "product_id"),
+        }
+    )
+
+
+def audit_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return A.rule_violations(S.sales_fact(f), H.product_history(f))
+
+
+def audit_join_integrity(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return A.join_integrity(S.sales_fact(f), D.dim_date(spark), H.product_history(f), H.site_history(f))
+
+
+def audit_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return A.key_coverage(
+        S.sales_fact(f),
+        {
+            "customer": ("customer_id", H.customer_history(f), "customer_id"),
+            "product": ("product_id", H.product_history(f), "product_id"),
+            "location": ("location_id", H.site_history(f), "location_id"),
+        },
+    )
+
+
+def audit_time_order(spark: SparkSession, root: str) -> DataFrame:
+    return A.time_order(feeds(spark, root).web_order_changes)
+
+
+def audit_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return A.completeness(feeds(spark, root).shopper_changes)
+
+
+def audit_sales_counts(spark: SparkSession, root: str) -> DataFrame:
+    sales = S.sales_fact(feeds(spark, root))
+    scoped = sales.select(
+        F.explode(F.array(F.lit("all"), F.col("channel_key").cast("string"))).alias("scope"),
+        "channel_key",
+        "transaction_id",
+        "customer_id",
+    )
+    return scoped.groupBy("scope").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("channel_key", "transaction_id").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
+def dimension_distribution(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    loc = D.dim_location(f).where("is_current").groupBy(F.col("region").alias("value")).agg(
+        F.count_distinct("location_id").alias("members")
+    ).select(F.lit("location").alias("dimension"), "value", "members")
+    emp = D.dim_employee(f).where("is_current").groupBy(F.col("employee_role").alias("value")).agg(
+        F.count_distinct("user_id").alias("members")
+    ).select(F.lit("employee").alias("dimension"), "value", "members")
+    pay = D.dim_payment_method(f).where("is_current AND is_active").groupBy(
+        F.col("payment_type_category").alias("value")
+    ).agg(F.count_distinct("method_id").alias("members")).select(F.lit("payment").alias("dimension"), "value", "members")
+    return loc.unionByName(emp).unionByName(pay)
+
+
+# Rules checked before a customer load: fail rules stop it, warn rules are reported.
+def customer_rules() -> list[Rule]:
+    email = F.col("email")
+    at = F.instr(email, "@")
+    one_at = (F.size(F.split(email, "@")) == 2) & (at > 1) & (at < F.length(email))
+
+    def filled(c):
+        return F.col(c).isNotNull() & (F.length(F.trim(F.col(c))) > 0)
+
+    return [
+        Rule("customer_id_not_null", F.col("customer_id").isNotNull(), "fail"),
+        Rule("first_name_present", filled("first_name"), "fail"),
+        Rule("last_name_present", filled("last_name"), "fail"),
+        Rule("email_valid", email.isNotNull() & one_at, "fail"),
+        Rule("phone_length", F.col("phone").isNull() | (F.length("phone") >= 7), "warn"),
+        Rule(
+            "segment_known",
+            F.col("segment").isNull() | F.col("segment").isin("budget", "premium", "family", "convenience"),
+            "warn",
+        ),
+        Rule("dob_not_after_created", F.col("dob").isNull() | (F.col("dob") <= F.to_date("created_at")), "warn"),
+    ]
+
+
+def validate_customer_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Count rule violations of the customer feed; load the history only when no fail rule is violated."""
+    changes = feeds(spark, root).shopper_changes
+    counts = violations(changes, customer_rules())
+    rows = counts.collect()
+    failing = {r["rule"]: r["violations"] for r in rows if r["severity"] == "fail" and r["violations"] > 0}
+    if not failing:
+        write_table(H.customer_history(feeds(spark, root)), "customer_history")
+    return spark.createDataFrame(rows, counts.schema)
+
+
+# ---------------------------------------------------------------- metric views
+
+def _sales_view(spark: SparkSession, root: str, name: str, as_of=None) -> M.MetricView:
+    return M.SALES_VIEWS[name](M.sales_star(feeds(spark, root), as_of))
+
+
+def omnichannel_performance(spark: SparkSession, root: str) -> DataFrame:
+    view = _sales_view(spark, root, "mv_omnichannel_performance")
+    return view.query(
+        ["Transaction Month", "Channel Key"],
+        [
+            "Total Revenue", "POS Revenue", "E-commerce Revenue", "Cross-Channel Customer Count",
+            "Cross-Channel Customer Percentage", "Omnichannel Customer Revenue", "Omnichannel Revenue Percentage",
+            "Unique Customers", "Transaction Count",
+        ],
+        rename={
+            "Transaction Month": "month", "Channel Key": "channel_key", "E-commerce Revenue": "ecom_revenue",
+            "Cross-Channel Customer Count": "cross_channel_customers",
+            "Cross-Channel Customer Percentage": "cross_channel_pct",
+            "Omnichannel Revenue Percentage": "omnichannel_revenue_pct", "Transaction Count": "transactions",
+        },
+    )
+
+
+def store_network(spark: SparkSession, root: str) -> DataFrame:
+    view = _sales_view(spark, root, "mv_store_network")
+    return view.query(
+        ["Store ID", "Transaction Month"],
+        [
+            "Store Revenue", "Store Gross Profit", "Store Transaction Count", "Store Employee Count",
+            "Revenue per Employee", "Store Productivity Index", "Average Transaction Value", "Units Sold",
+            "Gross Margin Percentage", "West Region Revenue",
+        ],
+        rename={
+            "Store ID": "location_id", "Transaction Month": "month", "Store Gross Profit": "gross_profit",
+            "Store Transaction Count": "transactions", "Store Employee Count": "employees",
+            "Store Productivity Index": "productivity_index", "Units Sold": "units",
+            "Gross Margin Percentage": "gross_margin_pct", "West Region Revenue": "west_revenue",
+        },
+    )
+
+
+def supply_chain_metrics(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    view = M.mv_supply_chain(M.transfer_star(f, FX.transfer_fact(f)))
+    return view.query(
+        ["Source Location ID", "Transfer Month"],
+        [
+            "Total Transfer Orders", "Total Transfer Lines", "Total Units Transferred", "Transfer Value",
+            "Average Cycle Time Days", "On-Time Transfer Count", "On-Time Transfer Percentage",
+            "Transfer Fill Rate", "Warehouse Transfer Efficiency", "Average Units per Transfer",
+            "Transfer Cost per Unit",
+        ],
+        rename={
+            "Source Location ID": "source_location_id", "Transfer Month": "month",
+            "Total Transfer Orders": "transfer_orders", "Total Transfer Lines": "transfer_lines",
+            "Total Units Transferred": "units", "Average Cycle Time Days": "avg_cycle_days",
+            "On-Time Transfer Count": "on_time_count", "On-Time Transfer Percentage": "on_time_pct",
+            "Transfer Fill Rate": "fill_rate", "Warehouse Transfer Efficiency": "efficiency",
+            "Average Units per Transfer": "units_per_transfer", "Transfer Cost per Unit": "cost_per_unit",
+        },
+    )
+
+
+def ecommerce_fulfillment_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    f = feeds(spark, root)
+    view = M.mv_ecommerce_fulfillment(M.fulfillment_star(f, FX.fulfillment_fact(f, as_of), as_of))
+    return view.query(
+        ["Fulfillment Location ID", "Order Status", "Order Month"],
+        [
+            "Total Orders", "Total Order Value", "Average Order Value", "Order to Ship Hours",
+            "Order to Completion Days", "Same Day Fulfillment Count", "Same Day Fulfillment Capability",
+            "Next Day Fulfillment Count", "Next Day Fulfillment Percentage", "Successfully Fulfilled Orders",
+            "Warehouse Fulfillment Success Rate", "On Time Delivery Count", "On Time Delivery Rate",
+        ],
+        rename={
+            "Fulfillment Location ID": "fulfillment_location_id", "Order Status": "status", "Order Month": "month",
+            "Total Orders": "orders", "Total Order Value": "order_value", "Order to Ship Hours": "avg_hours_to_ship",
+            "Order to Completion Days": "avg_days_to_complete", "Same Day Fulfillment Count": "same_day_count",
+            "Same Day Fulfillment Capability": "same_day_pct", "Next Day Fulfillment Count": "next_day_count",
+            "Next Day Fulfillment Percentage": "next_day_pct", "Successfully Fulfilled Orders": "successful",
+            "Warehouse Fulfillment Success Rate": "success_pct", "On Time Delivery Count": "on_time_count",
+            "On Time Delivery Rate": "on_time_pct",
+        },
+    )
+
+
+def customer_segmentation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All seventeen segmentation measures by segment, age band, tenure band, channel and month."""
+    return _sales_view(spark, root, "mv_customer_segmentation", as_of).query(
+        ["Customer Segment", "Customer Age Group", "Customer Tenure Group", "Channel Preference", "Transaction Month"]
+    )
+
+
+def payment_innovation(spark: SparkSession, root: str) -> DataFrame:
+    """All fourteen payment-mix measures by method, category, channel, segment, month and size bucket."""
+    return _sales_view(spark, root, "mv_payment_innovation").query(
+        ["Payment Method", "Payment Type Category", "Sales Channel", "Customer Segment", "Transaction Month",
+         "Transaction Size Bucket"]
+    )
+
+
+def strategic_kpis(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All fifteen strategic measures by segment, channel, region and year."""
+    return _sales_view(spark, root, "mv_strategic_kpis", as_of).query(
+        ["Customer Segment", "Sales Channel", "Region", "Transaction Year"]
+    )
+
+
+def profitability(spark: SparkSession, root: str) -> DataFrame:
+    """All nineteen profitability measures by channel, segment, product category, store and month."""
+    return _sales_view(spark, root, "mv_profitability").query(
+        ["Sales Channel", "Customer Segment", "Product Category", "Store Location", "Transaction Month"]
+    )
+
+
+def revenue_quality(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All seventeen revenue-quality measures by store, segment and channel."""
+    return _sales_view(spark, root, "mv_revenue_quality", as_of).query(
+        ["Store Location", "Customer Segment", "Sales Channel"]
+    )
+
+
+def financial_planning(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """All nineteen planning measures by month, quarter, fiscal year, channel, region and segment."""
+    return _sales_view(spark, root, "mv_financial_planning", as_of).query(
+        ["Transaction Month", "Transaction Quarter", "Fiscal Year", "Channel", "Geography", "Customer Segment"]
+    )
+
+
+def metric_query(
+    spark: SparkSession,
+    root: str,
+    view: str = "mv_profitability",
+    dimensions: list[str] | None = None,
+    measures: list[str] | None = None,
+    where=None,
+    as_of=None,
+) -> DataFrame:
+    """Evaluate named measures of any sales metric view at any grain and filter."""
+    dims = ["Sales Channel", "Transaction Year"] if dimensions is None else dimensions
+    return _sales_view(spark, root, view, as_of).query(dims, measures, where)
+
+
+# ---------------------------------------------------------------- documents and publishing
+
+def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register gold dimensions and facts as temporary views; return the list of published names."""
+    from aislehouse.plans.catalog import publish
+
+    return publish(feeds(spark, root))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aislehouse.functions.columns import month_start
 from aislehouse.operators.changes import change_feed as derive_changes
 from aislehouse.operators.expectations import Rule, violations
-from aislehouse.operators.history import current_rows
+from aislehouse.operators.standardize import with_row_key
 from aislehouse.operators.milestones import accumulating_snapshot
 from aislehouse.plans import audits as A
 from aislehouse.plans import dimensions as D
@@ -147,12 +147,12 @@ def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> Data
 
 def segment_analysis(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     f = feeds(spark, root)
-    return SR.segment_analysis(S.sales_fact(f), D.dim_customer(f, as_of))
+    return SR.segment_analysis(S.sales_fact(f), D.dim_customer(f, as_of, current_only=True))
 
 
 def location_performance(spark: SparkSession, root: str) -> DataFrame:
     f = feeds(spark, root)
-    return SR.location_performance(S.sales_fact(f), D.dim_location(f))
+    return SR.location_performance(S.sales_fact(f), D.dim_location(f, current_only=True))
 
 
 def sales_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -467,7 +467,7 @@ def order_milestones(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_order_dates(spark: SparkSession, root: str) -> DataFrame:
     f = feeds(spark, root)
-    return O.repair_order_dates(H.web_order_status_history(f), f.shipment_changes)
+    return O.repair_order_dates(H.current_orders(f), f.shipment_changes)
 
 
 def order_fill_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -487,10 +487,8 @@ def change_feed(spark: SparkSession, root: str) -> DataFrame:
 def resolve_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines stamped with the row hash key of their product's current version."""
     f = feeds(spark, root)
-    products = current_rows(H.product_history(f))
-    from aislehouse.operators.standardize import with_row_key
-
-    keyed = with_row_key(products.drop("__START_AT", "__END_AT"), "product_row_key").select(
+    products = H.current_products(f).select(*H.product_history_columns(f))
+    keyed = with_row_key(products, "product_row_key").select(
         "product_id", "product_row_key"
     )
     return S.sales_fact(f).join(keyed, "product_id", "left").select(
@@ -502,7 +500,7 @@ def add_missing_members(spark: SparkSession, root: str) -> DataFrame:
     """Current product members plus placeholders for product ids that sales use but history lacks."""
     f = feeds(spark, root)
     history = H.product_history(f)
-    real = current_rows(history).select("product_id", "name", F.lit(False).alias("is_placeholder"))
+    real = H.current_products(f).select("product_id", "name", F.lit(False).alias("is_placeholder"))
     used = S.sales_fact(f).where(F.col("product_id").isNotNull()).select("product_id").distinct()
     missing = used.join(history.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", F.lit("Unknown").alias("name"), F.lit(True).alias("is_placeholder")
@@ -585,13 +583,13 @@ def audit_sales_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_distribution(spark: SparkSession, root: str) -> DataFrame:
     f = feeds(spark, root)
-    loc = D.dim_location(f).where("is_current").groupBy(F.col("region").alias("value")).agg(
+    loc = D.dim_location(f, current_only=True).groupBy(F.col("region").alias("value")).agg(
         F.count_distinct("location_id").alias("members")
     ).select(F.lit("location").alias("dimension"), "value", "members")
-    emp = D.dim_employee(f).where("is_current").groupBy(F.col("employee_role").alias("value")).agg(
+    emp = D.dim_employee(f, current_only=True).groupBy(F.col("employee_role").alias("value")).agg(
         F.count_distinct("user_id").alias("members")
     ).select(F.lit("employee").alias("dimension"), "value", "members")
-    pay = D.dim_payment_method(f).where("is_current AND is_active").groupBy(
+    pay = D.dim_payment_method(f, current_only=True).where("is_active").groupBy(
         F.col("payment_type_category").alias("value")
     ).agg(F.count_distinct("method_id").alias("members")).select(F.lit("payment").alias("dimension"), "value", "members")
     return loc.unionByName(emp).unionByName(pay)
@@ -651,6 +649,7 @@ def omnichannel_performance(spark: SparkSession, root: str) -> DataFrame:
             "Transaction Month": "month", "Channel Key": "channel_key", "E-commerce Revenue": "ecom_revenue",
             "Cross-Channel Customer Count": "cross_channel_customers",
             "Cross-Channel Customer Percentage": "cross_channel_pct",
+            "Omnichannel Customer Revenue": "omnichannel_revenue",
             "Omnichannel Revenue Percentage": "omnichannel_revenue_pct", "Transaction Count": "transactions",
         },
     )
@@ -669,6 +668,7 @@ def store_network(spark: SparkSession, root: str) -> DataFrame:
             "Store ID": "location_id", "Transaction Month": "month", "Store Gross Profit": "gross_profit",
             "Store Transaction Count": "transactions", "Store Employee Count": "employees",
             "Store Productivity Index": "productivity_index", "Units Sold": "units",
+            "Average Transaction Value": "avg_transaction_value",
             "Gross Margin Percentage": "gross_margin_pct", "West Region Revenue": "west_revenue",
         },
     )
@@ -709,7 +709,8 @@ def ecommerce_fulfillment_metrics(spark: SparkSession, root: str, as_of=None) ->
         ],
         rename={
             "Fulfillment Location ID": "fulfillment_location_id", "Order Status": "status", "Order Month": "month",
-            "Total Orders": "orders", "Total Order Value": "order_value", "Order to Ship Hours": "avg_hours_to_ship",
+            "Total Orders": "orders", "Total Order Value": "order_value", "Average Order Value": "avg_order_value",
+            "Order to Ship Hours": "avg_hours_to_ship",
             "Order to Completion Days": "avg_days_to_complete", "Same Day Fulfillment Count": "same_day_count",
             "Same Day Fulfillment Capability": "same_day_pct", "Next Day Fulfillment Count": "next_day_count",
             "Next Day Fulfillment Percentage": "next_day_pct", "Successfully Fulfilled Orders": "successful",

@@ -75,87 +75,100 @@ def scd2(
 
     ``untracked`` columns never open a version; the sequence column is always
     untracked. The result has the input columns plus the two bounds.
+
+    Plan: the rows are shuffled once, by (key, day). Within each (key, day)
+    partition, sorted by sequence, one window pass drops tie losers and finds
+    each row's predecessor; a small per-(key, day) summary, windowed per key,
+    carries the last row and the last version start across days. Versions are
+    then assembled by joining each version's first row (tracked values, end)
+    to its last row (untracked values) on (key, start): no aggregate over all
+    rows, and no task ever holds a whole key.
     """
     keys = list(keys)
     untracked = [c for c in df.columns if c in set(untracked) | {sequence_by} and c not in keys]
     tracked = [c for c in df.columns if c not in keys and c not in untracked]
-    rows = resolve_ties(df, keys, sequence_by, tracked, untracked)
-
+    loose = [c for c in untracked if c != sequence_by]
     seq = F.col(sequence_by)
-    rows = rows.select(
+    rows = df.where(all_present([*keys, sequence_by])).select(
         *keys,
         seq,
         bucket(seq).alias(_B),
         F.struct(*tracked).alias(_T),
         F.struct(*untracked).alias(_U),
+        text_struct(tracked + loose).alias("__text"),
     )
     kb = [*keys, _B]
+    by_text = Window.partitionBy(*kb).orderBy(F.col(sequence_by), F.col("__text").desc())
     in_bucket = Window.partitionBy(*kb).orderBy(sequence_by)
-    by_key = Window.partitionBy(*keys).orderBy(_B)
-
-    # Pass 1: does the first row of each (key, day) differ from the last row of
-    # the key's previous day?
-    boundary = (
-        rows.groupBy(*kb)
-        .agg(F.min_by(_T, sequence_by).alias("__first"), F.max_by(_T, sequence_by).alias("__last"))
-        .withColumn("__prev_last", F.lag("__last").over(by_key))
+    by_key = Window.partitionBy(*keys).orderBy(_B, "__kind")
+
+    # Of rows sharing a sequence value the first in text-descending order wins;
+    # exact copies have equal text, so one of them is kept.
+    kept = (
+        rows.withColumn("__loser", F.coalesce(F.lag(sequence_by).over(by_text) == seq, F.lit(False)))
+        .where(~F.col("__loser"))
+        .drop("__loser", "__text")
+        .withColumn("__prev", F.lag(_T).over(in_bucket))
+        .withColumn("__has_next", F.lead(sequence_by).over(in_bucket).isNotNull())
+    )
+
+    # Each day's first and last rows, in key order: a day's first row opens a
+    # version when it differs from the previous day's last row.
+    ends = kept.where(F.col("__prev").isNull() | ~F.col("__has_next")).select(
+        *kb,
+        F.explode(
+            F.filter(
+                F.array(
+                    F.when(F.col("__prev").isNull(), F.struct(F.lit(0).alias("k"), F.col(_T).alias("t"))),
+                    F.when(~F.col("__has_next"), F.struct(F.lit(1).alias("k"), F.col(_T).alias("t"))),
+                ),
+                lambda x: x.isNotNull(),
+            )
+        ).alias("__end"),
+    ).select(*kb, F.col("__end.k").alias("__kind"), F.col("__end.t").alias(_T))
+    firsts = (
+        ends.withColumn("__before", F.lag(_T).over(by_key))
+        .where(F.col("__kind") == 0)
         .select(
             *kb,
-            (F.col("__prev_last").isNull() | ~F.col("__first").eqNullSafe(F.col("__prev_last"))).alias(
-                "__opens_bucket"
-            ),
+            (F.col("__before").isNull() | ~F.col(_T).eqNullSafe(F.col("__before"))).alias("__opens"),
         )
     )
-    flagged = (
-        rows.withColumn("__prev", F.lag(_T).over(in_bucket))
-        .join(boundary, kb)
-        .withColumn(
-            "__new",
-            F.when(F.col("__prev").isNull(), F.col("__opens_bucket")).otherwise(
-                ~F.col(_T).eqNullSafe(F.col("__prev"))
-            ),
-        )
-        .drop("__prev", "__opens_bucket")
-    )
+    day_order = Window.partitionBy(*keys).orderBy(_B)
+    boundary = firsts.withColumn("__next_opens", F.lead("__opens").over(day_order))
 
-    # Pass 2: the start of the version each row belongs to, and the start of
-    # the next version, carried across days through the per-day summary.
     start_if_new = F.when(F.col("__new"), seq)
+    flagged = kept.join(boundary, kb).withColumn(
+        "__new",
+        F.when(F.col("__prev").isNull(), F.col("__opens")).otherwise(~F.col(_T).eqNullSafe(F.col("__prev"))),
+    )
+    # Each day's last and first version starts, carried across days per key.
     carry = (
         flagged.groupBy(*kb)
         .agg(F.max(start_if_new).alias("__last_start"), F.min(start_if_new).alias("__first_start"))
-        .withColumn(
-            "__carried_start",
-            F.max("__last_start").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .withColumn(
-            "__later_start",
-            F.min("__first_start").over(by_key.rowsBetween(1, Window.unboundedFollowing)),
-        )
+        .withColumn("__carried_start", F.max("__last_start").over(day_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("__later_start", F.min("__first_start").over(day_order.rowsBetween(1, Window.unboundedFollowing)))
         .select(*kb, "__carried_start", "__later_start")
     )
     placed = (
-        flagged.withColumn(
-            "__local_start", F.max(start_if_new).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        flagged.withColumn("__local_start", F.max(start_if_new).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("__next_local", F.min(start_if_new).over(in_bucket.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("__next_new", F.lead("__new").over(in_bucket))
         .join(carry, kb)
-        .select(
-            *keys,
-            seq,
-            _T,
-            _U,
-            "__new",
-            F.coalesce("__local_start", "__carried_start").alias(START),
-            F.coalesce("__next_local", "__later_start").alias("__end_if_new"),
-        )
+        .withColumn(START, F.coalesce("__local_start", "__carried_start"))
+    )
+    starts = placed.where("__new").select(
+        *keys, F.col(START), _T, F.coalesce("__next_local", "__later_start").alias(END)
     )
-    versions = placed.groupBy(*keys, START).agg(
-        F.min_by(_T, sequence_by).alias(_T),
-        F.max_by(_U, sequence_by).alias(_U),
-        F.max(F.when(F.col("__new"), F.col("__end_if_new"))).alias(END),
+    # A row is its version's last when the next row opens a version, or when it
+    # ends its day and the next day (if any) opens with a new version.
+    is_last = F.coalesce(F.col("__next_new"), F.coalesce(F.col("__next_opens"), F.lit(True)))
+    lasts = placed.where(is_last).select(*keys, F.col(START), _U)
+    return (
+        starts.join(lasts, [*keys, START])
+        .select(*keys, f"{_T}.*", f"{_U}.*", START, END)
+        .select(*df.columns, START, END)
     )
-    return versions.select(*keys, f"{_T}.*", f"{_U}.*", START, END).select(*df.columns, START, END)
 
 
 def current_rows(history: DataFrame) -> DataFrame:

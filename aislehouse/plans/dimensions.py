@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import MONEY
-from aislehouse.operators.history import END, START, current_rows
+from aislehouse.operators.history import END, START
 from aislehouse.plans import histories as H
 from aislehouse.sources.feeds import Feeds
 
@@ -144,6 +144,13 @@ def _validity(df: DataFrame) -> DataFrame:
     )
 
 
+def _versions(history: DataFrame | None, current: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """Every version with validity columns, or only current members (no bounds needed)."""
+    if current is not None:
+        return current.withColumn("is_current", F.lit(True)), ["is_current"]
+    return _validity(history), ["effective_from", "effective_to", "is_current"]
+
+
 def dim_product(feeds: Feeds) -> DataFrame:
     """Every product version with unit margin and margin percent over price."""
     h = H.product_history(feeds)
@@ -177,10 +184,12 @@ def age_band(age: Column) -> Column:
     return expr.otherwise(F.lit("65+"))
 
 
-def dim_customer(feeds: Feeds, as_of=None) -> DataFrame:
-    """Every customer version with full name, age band and tenure as of a date."""
+def dim_customer(feeds: Feeds, as_of=None, current_only: bool = False) -> DataFrame:
+    """Every customer version (or only current ones) with full name, age band and tenure as of a date."""
     today = as_of_date(as_of)
-    h = _validity(H.customer_history(feeds))
+    h, validity = _versions(
+        None if current_only else H.customer_history(feeds), H.current_customers(feeds) if current_only else None
+    )
     age = (F.year(today) - F.year("dob")).cast("int")
     tenure = F.datediff(today, F.to_date("created_at"))
     return h.select(
@@ -196,15 +205,15 @@ def dim_customer(feeds: Feeds, as_of=None) -> DataFrame:
         F.floor(tenure / 30).cast("int").alias("tenure_months"),
         F.floor(tenure / 365).cast("int").alias("tenure_years"),
         "created_at",
-        "effective_from",
-        "effective_to",
-        "is_current",
+        *validity,
     )
 
 
-def dim_location(feeds: Feeds) -> DataFrame:
-    """Every site version with region and sub-region derived from the state code."""
-    h = _validity(H.site_history(feeds))
+def dim_location(feeds: Feeds, current_only: bool = False) -> DataFrame:
+    """Every site version (or only current ones) with region and sub-region derived from the state code."""
+    h, validity = _versions(
+        None if current_only else H.site_history(feeds), H.current_sites(feeds) if current_only else None
+    )
     state = F.col("state")
     return h.select(
         "location_id",
@@ -218,62 +227,57 @@ def dim_location(feeds: Feeds) -> DataFrame:
         "status",
         lookup(state, REGIONS).alias("region"),
         lookup(state, SUB_REGIONS).alias("sub_region"),
-        "effective_from",
-        "effective_to",
-        "is_current",
+        *validity,
     )
 
 
-def dim_employee(feeds: Feeds, as_of=None) -> DataFrame:
-    """Every staff version with department, current store name and tenure."""
+def dim_employee(feeds: Feeds, as_of=None, current_only: bool = False) -> DataFrame:
+    """Every staff version (or only current ones) with department, current store name and tenure."""
     today = as_of_date(as_of)
-    h = _validity(H.staff_history(feeds))
-    first_start = h.groupBy("user_id").agg(F.min(START).alias("__first_start"))
-    stores = current_rows(H.site_history(feeds)).select(
-        F.col("location_id").alias("store_id"), F.col("name").alias("store_name")
-    )
+    if current_only:
+        h, validity = _versions(None, H.current_staff(feeds).withColumnRenamed("first_seen", "__first_start"))
+    else:
+        h, validity = _versions(H.staff_history(feeds), None)
+        first_start = h.groupBy("user_id").agg(F.min(START).alias("__first_start"))
+        h = h.join(first_start, "user_id", "left")
+    stores = H.current_sites(feeds).select(F.col("location_id").alias("store_id"), F.col("name").alias("store_name"))
     role = F.col("role")
-    department = F.when(role == "manager", "Management").when(role == "cashier", "Sales")
-    department = department.when(role == "picker", "Fulfillment").otherwise("Other")
+    department = F.lit("Other")
+    for value, label in reversed(list(DEPARTMENTS.items())):
+        department = F.when(role == value, label).otherwise(department)
     tenure = F.datediff(today, F.to_date("__first_start"))
-    return (
-        h.join(first_start, "user_id", "left")
-        .join(stores, "store_id", "left")
-        .select(
-            "user_id",
-            F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
-            F.col("role").alias("employee_role"),
-            department.alias("department"),
-            "store_id",
-            "store_name",
-            "status",
-            tenure.cast("int").alias("tenure_days"),
-            F.floor(tenure / 365).cast("int").alias("tenure_years"),
-            "effective_from",
-            "effective_to",
-            "is_current",
-        )
+    return h.join(stores, "store_id", "left").select(
+        "user_id",
+        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
+        F.col("role").alias("employee_role"),
+        department.alias("department"),
+        "store_id",
+        "store_name",
+        "status",
+        tenure.cast("int").alias("tenure_days"),
+        F.floor(tenure / 365).cast("int").alias("tenure_years"),
+        *validity,
     )
 
 
-def dim_payment_method(feeds: Feeds) -> DataFrame:
-    """Every payment method version with a category from its upper-cased code."""
-    h = _validity(H.pay_method_history(feeds))
+def dim_payment_method(feeds: Feeds, current_only: bool = False) -> DataFrame:
+    """Every payment method version (or only current ones) with a category from its upper-cased code."""
+    h, validity = _versions(
+        None if current_only else H.pay_method_history(feeds), H.current_pay_methods(feeds) if current_only else None
+    )
     return h.select(
         "method_id",
         "code",
         F.col("name").alias("payment_method_name"),
         lookup(F.upper(F.trim("code")), PAYMENT_CATEGORIES).alias("payment_type_category"),
         "is_active",
-        "effective_from",
-        "effective_to",
-        "is_current",
+        *validity,
     )
 
 
 def dim_warehouse(feeds: Feeds) -> DataFrame:
     """Current warehouse sites with address and a region label."""
-    sites = current_rows(H.site_history(feeds))
+    sites = H.current_sites(feeds)
     return sites.where(F.lower("location_type") == "warehouse").select(
         "location_id",
         F.col("name").alias("warehouse_name"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import MONEY
-from aislehouse.operators.history import END, START, current_rows, latest_rows
+from aislehouse.operators.history import END, START, latest_rows
 from aislehouse.plans import histories as H
 from aislehouse.plans.dimensions import as_of_date
 from aislehouse.sources import documents as DOC
@@ -30,7 +30,7 @@ def inventory_fact(feeds: Feeds) -> DataFrame:
     Safety Stock; else In Stock. A NULL threshold never matches.
     """
     stock = H.stock_level_history(feeds)
-    sites = current_rows(H.site_history(feeds)).select(
+    sites = H.current_sites(feeds).select(
         F.col("location_id").alias("store_id"), F.lower("location_type").alias("location_type")
     )
     on_hand = F.col("on_hand_qty")
@@ -75,7 +75,7 @@ def fulfillment_fact(feeds: Feeds, as_of=None) -> DataFrame:
     shipped or completed orders with a non-negative gap.
     """
     today = as_of_date(as_of)
-    orders = current_rows(H.web_order_status_history(feeds))
+    orders = H.current_orders(feeds)
     status = F.col("status")
     shipped = status.isin("shipped", "completed")
     gap = F.unix_timestamp("updated_at") - F.unix_timestamp("order_date")
@@ -114,7 +114,7 @@ def shipment_fact(feeds: Feeds) -> DataFrame:
     lines = feeds.shipment_lines.dropDuplicates(["shipment_line_id"]).select(
         "shipment_line_id", "shipment_id", "order_line_id", "product_id", "qty"
     )
-    ships = current_rows(H.shipment_status_history(feeds)).select(
+    ships = H.current_shipments(feeds).select(
         "shipment_id",
         "order_id",
         "fulfillment_location_id",

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aislehouse.operators.extracts import history_from_extracts, latest_extract_rows
-from aislehouse.operators.history import scd2
+from pyspark.sql import functions as F
+
+from aislehouse.operators.extracts import VERSION, extract_rows, history_from_extracts, latest_extract_rows
+from aislehouse.operators.history import latest_rows, scd2
 from aislehouse.sources.feeds import Feeds
 
 SEQ = "last_update_dttm"
@@ -58,6 +60,51 @@ def product_history(feeds: Feeds) -> DataFrame:
     return history_from_extracts(feeds.product_extracts, ["product_id"], PRODUCT_UNTRACKED, PRODUCT_PREFER)
 
 
+def product_history_columns(feeds: Feeds) -> list[str]:
+    """The product feed's columns (what a product version row carries)."""
+    return feeds.product_extracts.columns
+
+
 def product_latest(feeds: Feeds) -> DataFrame:
     """Each product's row in the latest dated extract containing it: the current cost, price and name."""
     return latest_extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER)
+
+
+# Current versions. The open version of a history holds the tracked values of
+# the key's latest row (after tie-breaking) and that row's untracked values, so
+# it is one partial aggregate per feed rather than the whole history; these
+# serve every lookup that needs only current members.
+
+
+def current_customers(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.shopper_changes, ["customer_id"], SEQ, CUSTOMER_UNTRACKED)
+
+
+def current_sites(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.sites, ["location_id"], SEQ, LINEAGE)
+
+
+def current_staff(feeds: Feeds) -> DataFrame:
+    """Current staff rows plus ``first_seen``, the start of each user's first version."""
+    rows = feeds.staff
+    first = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(SEQ).alias("first_seen"))
+    return latest_rows(rows, ["user_id"], SEQ, STAFF_UNTRACKED).join(first, "user_id")
+
+
+def current_pay_methods(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.pay_methods, ["method_id"], SEQ, LINEAGE)
+
+
+def current_orders(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.web_order_changes, ["order_id"], SEQ, ORDER_UNTRACKED)
+
+
+def current_shipments(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.shipment_changes, ["shipment_id"], SEQ, SHIPMENT_UNTRACKED)
+
+
+def current_products(feeds: Feeds) -> DataFrame:
+    """Products in the last extract: the open versions of the product history."""
+    rows = extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER)
+    last = rows.agg(F.max(VERSION).alias(VERSION))
+    return rows.join(F.broadcast(last), VERSION)

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import TOTAL, month_start, pct, safe_div
-from aislehouse.operators.history import current_rows
 from aislehouse.plans import dimensions as D
 from aislehouse.plans import histories as H
 from aislehouse.plans.dimensions import as_of_date
@@ -71,14 +70,36 @@ class MetricView:
 
 # ---------------------------------------------------------------- building blocks
 
-R = F.sum("total_amount")
-GP = F.sum("gross_profit")
-COGS = F.sum("cost_amount")
-U = F.sum("quantity")
-DISC = F.sum("discount_amount")
-T = F.count_distinct("transaction_id")
-C = F.count_distinct("customer_id")
-E = F.count_distinct("employee_id")
+def R() -> Column:
+    return F.sum("total_amount")
+
+
+def GP() -> Column:
+    return F.sum("gross_profit")
+
+
+def COGS() -> Column:
+    return F.sum("cost_amount")
+
+
+def U() -> Column:
+    return F.sum("quantity")
+
+
+def DISC() -> Column:
+    return F.sum("discount_amount")
+
+
+def T() -> Column:
+    return F.count_distinct("transaction_id")
+
+
+def C() -> Column:
+    return F.count_distinct("customer_id")
+
+
+def E() -> Column:
+    return F.count_distinct("employee_id")
 
 
 def r_if(cond: Column, value: str = "total_amount") -> Column:
@@ -128,8 +149,7 @@ def sales_star(feeds: Feeds, as_of=None) -> DataFrame:
     sales = sales_fact(feeds)
     d = F.col("order_date")
     customers = (
-        D.dim_customer(feeds, as_of)
-        .where("is_current")
+        D.dim_customer(feeds, as_of, current_only=True)
         .select(
             "customer_id",
             F.lit(True).alias("has_customer"),
@@ -139,8 +159,7 @@ def sales_star(feeds: Feeds, as_of=None) -> DataFrame:
         )
     )
     locations = (
-        D.dim_location(feeds)
-        .where("is_current")
+        D.dim_location(feeds, current_only=True)
         .select(
             "location_id",
             F.lit(True).alias("has_location"),
@@ -154,8 +173,7 @@ def sales_star(feeds: Feeds, as_of=None) -> DataFrame:
         )
     )
     employees = (
-        D.dim_employee(feeds, as_of)
-        .where("is_current")
+        D.dim_employee(feeds, as_of, current_only=True)
         .select(
             F.col("user_id").alias("employee_id"),
             F.lit(True).alias("has_employee"),
@@ -163,7 +181,7 @@ def sales_star(feeds: Feeds, as_of=None) -> DataFrame:
             "employee_role",
         )
     )
-    products = current_rows(H.product_history(feeds)).select(
+    products = H.current_products(feeds).select(
         "product_id",
         F.lit(True).alias("has_product"),
         F.col("name").alias("product_name"),
@@ -173,8 +191,7 @@ def sales_star(feeds: Feeds, as_of=None) -> DataFrame:
         F.col("created_at").alias("product_created_at"),
     )
     methods = (
-        D.dim_payment_method(feeds)
-        .where("is_current")
+        D.dim_payment_method(feeds, current_only=True)
         .select(
             F.col("method_id").alias("payment_method_id"),
             F.lit(True).alias("has_payment_method"),
@@ -219,13 +236,14 @@ def _present(*flags: str) -> Column:
     return cond
 
 
-TIME_DIMENSIONS = {
-    "Transaction Date": _c("full_date"),
-    "Transaction Month": _c("month"),
-    "Transaction Quarter": _c("quarter_name"),
-    "Transaction Year": _c("year"),
-    "Fiscal Year": _c("fiscal_year"),
-}
+def time_dimensions() -> dict[str, Column]:
+    return {
+        "Transaction Date": _c("full_date"),
+        "Transaction Month": _c("month"),
+        "Transaction Quarter": _c("quarter_name"),
+        "Transaction Year": _c("year"),
+        "Fiscal Year": _c("fiscal_year"),
+    }
 
 
 def _seg(name: str) -> Column:
@@ -244,7 +262,7 @@ def mv_omnichannel_performance(star: DataFrame) -> MetricView:
     rows = star.where(_present("has_customer", "has_location"))
     both = _c("is_both_channels")
     dims = {
-        **TIME_DIMENSIONS,
+        **time_dimensions(),
         "Sales Channel": _c("channel_name"),
         "Channel Key": _c("channel_key"),
         "Channel Type": _c("channel_type"),
@@ -255,16 +273,16 @@ def mv_omnichannel_performance(star: DataFrame) -> MetricView:
         "Store State": _c("store_state"),
     }
     measures = {
-        "Total Revenue": R,
+        "Total Revenue": R(),
         "POS Revenue": r_if(_c("channel_key") == 1),
         "E-commerce Revenue": r_if(_c("channel_key") == 2),
         "Store-to-Online Revenue Ratio": safe_div(r_if(_c("channel_key") == 1), r_if(_c("channel_key") == 2)),
         "Cross-Channel Customer Count": nd_if("customer_id", both),
-        "Cross-Channel Customer Percentage": pct(nd_if("customer_id", both), C),
+        "Cross-Channel Customer Percentage": pct(nd_if("customer_id", both), C()),
         "Omnichannel Customer Revenue": r_if(both),
-        "Omnichannel Revenue Percentage": pct(r_if(both), R),
-        "Unique Customers": C,
-        "Transaction Count": T,
+        "Omnichannel Revenue Percentage": pct(r_if(both), R()),
+        "Unique Customers": C(),
+        "Transaction Count": T(),
     }
     return MetricView("mv_omnichannel_performance", rows, dims, measures)
 
@@ -289,21 +307,21 @@ def mv_store_network(star: DataFrame) -> MetricView:
         "Employee Role": _c("employee_role"),
     }
     measures = {
-        "Store Revenue": R,
-        "Store Gross Profit": GP,
-        "Store Transaction Count": T,
-        "Store Employee Count": E,
-        "Revenue per Employee": safe_div(R, E),
-        "Store Productivity Index": safe_div(R, E * F.count_distinct("full_date")),
+        "Store Revenue": R(),
+        "Store Gross Profit": GP(),
+        "Store Transaction Count": T(),
+        "Store Employee Count": E(),
+        "Revenue per Employee": safe_div(R(), E()),
+        "Store Productivity Index": safe_div(R(), E() * F.count_distinct("full_date")),
         "West Region Revenue": r_if(west),
-        "West Region Market Share": pct(r_if(west), R),
+        "West Region Market Share": pct(r_if(west), R()),
         "Non-West Revenue": r_if(~west),
-        "Non-West Expansion Performance": pct(r_if(~west), R),
+        "Non-West Expansion Performance": pct(r_if(~west), R()),
         "NSW/TAS/SA Revenue": r_if(eastern),
-        "NSW/TAS/SA Market Share": pct(r_if(eastern), R),
-        "Average Transaction Value": safe_div(R, T),
-        "Units Sold": U,
-        "Gross Margin Percentage": pct(GP, R),
+        "NSW/TAS/SA Market Share": pct(r_if(eastern), R()),
+        "Average Transaction Value": safe_div(R(), T()),
+        "Units Sold": U(),
+        "Gross Margin Percentage": pct(GP(), R()),
     }
     return MetricView("mv_store_network", rows, dims, measures)
 
@@ -317,8 +335,7 @@ def transfer_star(feeds: Feeds, transfers: DataFrame) -> DataFrame:
         F.col("region").alias("warehouse_region"),
     )
     dest = (
-        D.dim_location(feeds)
-        .where("is_current")
+        D.dim_location(feeds, current_only=True)
         .select(
             F.col("location_id").alias("dest_location_id"),
             F.lit(True).alias("has_destination"),
@@ -327,7 +344,7 @@ def transfer_star(feeds: Feeds, transfers: DataFrame) -> DataFrame:
             F.col("region").alias("destination_region"),
         )
     )
-    products = current_rows(H.product_history(feeds)).select(
+    products = H.current_products(feeds).select(
         "product_id",
         F.lit(True).alias("has_product"),
         F.col("name").alias("product_name"),
@@ -396,9 +413,9 @@ def mv_customer_segmentation(star: DataFrame) -> MetricView:
         "Transaction Year": _c("year"),
     }
     measures = {
-        "Unique Customers": C,
+        "Unique Customers": C(),
         "Active Customers 90 Day": nd_if("customer_id", active),
-        "Active Customer Rate": pct(nd_if("customer_id", active), C),
+        "Active Customer Rate": pct(nd_if("customer_id", active), C()),
         "Budget Segment Revenue": r_if(_seg("budget")),
         "Premium Segment Revenue": r_if(_seg("premium")),
         "Family Segment Revenue": r_if(_seg("family")),
@@ -411,10 +428,10 @@ def mv_customer_segmentation(star: DataFrame) -> MetricView:
             f"Segment Specific Margin {s.title()}": pct(r_if(_seg(s), "gross_profit"), r_if(_seg(s)))
             for s in SEGMENTS
         },
-        "Customer Purchase Frequency": safe_div(T, C),
-        "Premium Segment Penetration": pct(nd_if("customer_id", _seg("premium")), C),
-        "Revenue per Customer": safe_div(R, C),
-        "Customer Lifetime Value": safe_div(R, C),
+        "Customer Purchase Frequency": safe_div(T(), C()),
+        "Premium Segment Penetration": pct(nd_if("customer_id", _seg("premium")), C()),
+        "Revenue per Customer": safe_div(R(), C()),
+        "Customer Lifetime Value": safe_div(R(), C()),
     }
     return MetricView("mv_customer_segmentation", rows, dims, measures)
 
@@ -440,20 +457,20 @@ def mv_payment_innovation(star: DataFrame) -> MetricView:
         .otherwise("Extra Large ($100+)"),
     }
     measures = {
-        "Total Transactions": T,
-        "Total Revenue": R,
+        "Total Transactions": T(),
+        "Total Revenue": R(),
         "Digital Payment Transaction Count": nd_if("transaction_id", digital),
         "Cash Transaction Count": nd_if("transaction_id", cash),
-        "Digital Payment Adoption": pct(nd_if("transaction_id", digital), T),
-        "Cash Transaction Percentage": pct(nd_if("transaction_id", cash), T),
+        "Digital Payment Adoption": pct(nd_if("transaction_id", digital), T()),
+        "Cash Transaction Percentage": pct(nd_if("transaction_id", cash), T()),
         "Mobile Wallet Transaction Count": nd_if("transaction_id", wallet),
         "Mobile Wallet Revenue": r_if(wallet),
-        "Mobile Wallet Revenue Share": pct(r_if(wallet), R),
+        "Mobile Wallet Revenue Share": pct(r_if(wallet), R()),
         "Payment Method Diversity Count": F.count_distinct("payment_method_id"),
         "Payment Method Diversity Percentage": pct(F.count_distinct("payment_method_id"), F.lit(PAYMENT_METHOD_COUNT)),
         "Non-Cash Revenue": r_if(category != "Cash"),
-        "Non-Cash Transaction Percentage": pct(nd_if("transaction_id", category != "Cash"), T),
-        "Average Transaction Value by Payment Type": safe_div(R, T),
+        "Non-Cash Transaction Percentage": pct(nd_if("transaction_id", category != "Cash"), T()),
+        "Average Transaction Value by Payment Type": safe_div(R(), T()),
     }
     return MetricView("mv_payment_innovation", rows, dims, measures)
 
@@ -468,8 +485,7 @@ def fulfillment_star(feeds: Feeds, orders: DataFrame, as_of=None) -> DataFrame:
         F.col("region").alias("warehouse_region"),
     )
     customers = (
-        D.dim_customer(feeds, as_of)
-        .where("is_current")
+        D.dim_customer(feeds, as_of, current_only=True)
         .select("customer_id", F.lit(True).alias("has_customer"), "customer_segment")
     )
     return (
@@ -536,15 +552,15 @@ def mv_strategic_kpis(star: DataFrame) -> MetricView:
         "Omnichannel Customer Lifetime Value": safe_div(r_if(both), nd_if("customer_id", both)),
         "Single Channel Customer Lifetime Value": safe_div(r_if(single), nd_if("customer_id", single)),
         **{f"{s.title()} Segment Margin": pct(r_if(_seg(s), "gross_profit"), r_if(_seg(s))) for s in SEGMENTS},
-        "Regional Revenue": R,
-        "Regional Gross Profit": GP,
+        "Regional Revenue": R(),
+        "Regional Gross Profit": GP(),
         "Regional Expansion Success YoY": _yoy(r_if(_c("is_cy")), r_if(_c("is_py"))),
-        "Digital Payment Penetration": pct(nd_if("transaction_id", _c("payment_method_id").isNotNull()), T),
+        "Digital Payment Penetration": pct(nd_if("transaction_id", _c("payment_method_id").isNotNull()), T()),
         "Health Category Revenue": r_if(health),
-        "Health Category Leadership": pct(r_if(health), R),
-        "Total Revenue": R,
-        "Total Gross Profit": GP,
-        "Blended Gross Margin": pct(GP, R),
+        "Health Category Leadership": pct(r_if(health), R()),
+        "Total Revenue": R(),
+        "Total Gross Profit": GP(),
+        "Blended Gross Margin": pct(GP(), R()),
     }
     return MetricView("mv_strategic_kpis", rows, dims, measures)
 
@@ -564,22 +580,22 @@ def mv_profitability(star: DataFrame) -> MetricView:
         "Transaction Year": _c("year"),
     }
     measures = {
-        "Total Revenue": R,
-        "Total COGS": COGS,
-        "Total Gross Profit": GP,
-        "Blended Gross Margin Percentage": pct(GP, R),
+        "Total Revenue": R(),
+        "Total COGS": COGS(),
+        "Total Gross Profit": GP(),
+        "Blended Gross Margin Percentage": pct(GP(), R()),
         "POS Channel Revenue": r_if(pos),
         "POS Channel Gross Margin": pct(r_if(pos, "gross_profit"), r_if(pos)),
         "E-commerce Channel Revenue": r_if(web),
         "E-commerce Channel Gross Margin": pct(r_if(web, "gross_profit"), r_if(web)),
         **{f"{s.title()} Segment Gross Profit": r_if(_seg(s), "gross_profit") for s in SEGMENTS},
-        "Category Gross Margin": pct(GP, R),
-        "Discount Amount": DISC,
-        "Discount Rate Percentage": pct(DISC, F.sum(_c("total_amount") + _c("discount_amount"))),
-        "Average Margin per Transaction": safe_div(GP, T),
-        "Gross Profit per Customer": safe_div(GP, C),
-        "Units Sold": U,
-        "Gross Profit per Unit": safe_div(GP, U),
+        "Category Gross Margin": pct(GP(), R()),
+        "Discount Amount": DISC(),
+        "Discount Rate Percentage": pct(DISC(), F.sum(_c("total_amount") + _c("discount_amount"))),
+        "Average Margin per Transaction": safe_div(GP(), T()),
+        "Gross Profit per Customer": safe_div(GP(), C()),
+        "Units Sold": U(),
+        "Gross Profit per Unit": safe_div(GP(), U()),
     }
     return MetricView("mv_profitability", rows, dims, measures)
 
@@ -607,7 +623,7 @@ def mv_revenue_quality(star: DataFrame) -> MetricView:
         "Comparison Period": period,
     }
     measures = {
-        "Total Revenue": R,
+        "Total Revenue": R(),
         "Current Year Revenue": r_if(cy),
         "Prior Year Revenue": r_if(py),
         "Same Store Sales Growth YoY": _yoy(r_if(cy), r_if(py)),
@@ -617,12 +633,12 @@ def mv_revenue_quality(star: DataFrame) -> MetricView:
         "Average Transaction Size Growth YoY": pct(atv_cy - atv_py, atv_py),
         "Channel Revenue Balance": safe_div(r_if(_c("channel_key") == 1), r_if(_c("channel_key") == 2)),
         "New Product Revenue": r_if(new_product),
-        "New Product Revenue Percentage": pct(r_if(new_product), R),
-        "Revenue per Employee": safe_div(R, E),
+        "New Product Revenue Percentage": pct(r_if(new_product), R()),
+        "Revenue per Employee": safe_div(R(), E()),
         "Top 10 Customers Revenue": r_if(top),
-        "Revenue Concentration Risk": pct(r_if(top), R),
-        "Revenue per Customer by Segment": safe_div(R, C),
-        "Transaction Count": T,
+        "Revenue Concentration Risk": pct(r_if(top), R()),
+        "Revenue per Customer by Segment": safe_div(R(), C()),
+        "Transaction Count": T(),
         "Transaction Count Growth YoY": _yoy(nd_if("transaction_id", cy), nd_if("transaction_id", py)),
     }
     return MetricView("mv_revenue_quality", rows, dims, measures)
@@ -643,23 +659,23 @@ def mv_financial_planning(star: DataFrame) -> MetricView:
         "Customer Segment": _c("customer_segment"),
     }
     measures = {
-        "Total Revenue": R,
-        "Total Gross Profit": GP,
-        "Total COGS": COGS,
+        "Total Revenue": R(),
+        "Total Gross Profit": GP(),
+        "Total COGS": COGS(),
         "E-commerce Profit": r_if(web, "gross_profit"),
         "E-commerce Revenue": r_if(web),
         "Revenue Growth Rate": _yoy(r_if(_c("is_cy")), r_if(_c("is_py"))),
-        "Gross Margin Percentage": pct(GP, R),
-        "Gross Margin Trend": pct(GP, R),
+        "Gross Margin Percentage": pct(GP(), R()),
+        "Gross Margin Trend": pct(GP(), R()),
         "New Customers": nd_if("customer_id", new_customer),
         "Customer Acquisition Trend": nd_if("customer_id", new_customer),
-        "Revenue per Customer": safe_div(R, C),
-        "Revenue per Customer Trend": safe_div(R, C),
-        "Units Sold": U,
-        "Average Transaction Value": safe_div(R, T),
-        "Transaction Count": T,
-        "Discount Amount": DISC,
-        "Discount Percentage": pct(DISC, F.sum(_c("total_amount") + _c("discount_amount"))),
+        "Revenue per Customer": safe_div(R(), C()),
+        "Revenue per Customer Trend": safe_div(R(), C()),
+        "Units Sold": U(),
+        "Average Transaction Value": safe_div(R(), T()),
+        "Transaction Count": T(),
+        "Discount Amount": DISC(),
+        "Discount Percentage": pct(DISC(), F.sum(_c("total_amount") + _c("discount_amount"))),
         "POS Channel Revenue": r_if(pos),
         "POS Channel Gross Profit": r_if(pos, "gross_profit"),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import pct
 from aislehouse.operators.changes import previous_versions
-from aislehouse.operators.history import END, START, current_rows
+from aislehouse.operators.history import END, START
 from aislehouse.operators.milestones import accumulating_snapshot
 
 # Days added to the order date when a delivery estimate is missing, by shipping method.
@@ -72,9 +72,12 @@ def order_milestones(order_history: DataFrame) -> DataFrame:
     )
 
 
-def repair_order_dates(order_history: DataFrame, shipment_changes: DataFrame) -> DataFrame:
-    """Fill a missing delivery estimate from the shipping method; take the real ship date from shipments."""
-    orders = current_rows(order_history)
+def repair_order_dates(current_orders: DataFrame, shipment_changes: DataFrame) -> DataFrame:
+    """Fill a missing delivery estimate from the shipping method; take the real ship date from shipments.
+
+    ``current_orders`` holds each order at its current version.
+    """
+    orders = current_orders
     method = F.col("shipping_method")
     add = F.lit(ESTIMATE_DAYS_OTHER)
     for name, days in reversed(list(ESTIMATE_DAYS.items())):

@@ -784,3 +784,103 @@ def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
     from aislehouse.plans.catalog import publish
 
     return publish(feeds(spark, root))
+
+
+# ---------------------------------------------------------------- ingestion (streaming)
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    from aislehouse.session import new_table_path
+
+    return new_table_path(spark, name)
+
+
+BRONZE_DROP = ["_processing_timestamp"]
+TILL_LINE_COLUMNS = [
+    "txn_id", "txn_line_id", "line_number", "product_id", "qty", "unit_price", "line_discount", "line_total",
+    "_source_file_path",
+]
+PO_LINE_COLUMNS = [
+    "doc_path", "po_id", "po_line_id", "product_id", "ordered_qty", "uom_id", "unit_price", "tax_rate",
+    "due_date", "status", "_rescued_data",
+]
+
+
+def ingest_parquet_feeds(
+    spark: SparkSession, root: str, feed: str = "shelf_stock", bronze: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Raw-to-bronze streaming load of one landed Parquet feed; returns the bronze rows."""
+    from aislehouse.streaming.ingest import ingest_parquet_feed
+
+    base = _fresh(spark, f"bronze_{feed}")
+    table = ingest_parquet_feed(
+        spark, root, bronze or f"{base}/table", checkpoint or f"{base}/_checkpoint", glob=f"{feed}.parquet"
+    )
+    return table.drop(*BRONZE_DROP)
+
+
+def ingest_till_documents(
+    spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Streams landed till documents into header, line and payment tables; returns the line table."""
+    from aislehouse.streaming.ingest import ingest_till_documents as run
+
+    base = _fresh(spark, "till_documents")
+    tables = run(spark, root, target or f"{base}/tables", checkpoint or f"{base}/_checkpoint", "till_txns.parquet", max_files)
+    return tables["till_lines"].select(*TILL_LINE_COLUMNS)
+
+
+def ingest_supply_documents(
+    spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Streams landed supply documents into eight tables and a quarantine; returns purchase-order lines."""
+    from aislehouse.streaming.ingest import ingest_supply_documents as run
+
+    base = _fresh(spark, "supply_documents")
+    tables = run(spark, root, target or f"{base}/tables", checkpoint or f"{base}/_checkpoint", "supply_docs.parquet", max_files)
+    return tables["purchase_order_lines"].select(*PO_LINE_COLUMNS)
+
+
+# ---------------------------------------------------------------- landing bookkeeping
+
+def arrival_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files with feed, business date and bytes."""
+    from aislehouse.sources import arrivals
+
+    f = feeds(spark, root)
+    return arrivals.arrival_manifest(f.supply_docs, f.till_txns)
+
+
+def pending_arrivals(spark: SparkSession, root: str, ledger: DataFrame | None = None, date=None) -> DataFrame:
+    """Files of the next business date to load, after the ledger's latest loaded date."""
+    from aislehouse.sources import arrivals
+
+    f = feeds(spark, root)
+    return arrivals.pending_arrivals(arrivals.arrival_manifest(f.supply_docs, f.till_txns), ledger, date)
+
+
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    from aislehouse.sources import arrivals
+
+    f = feeds(spark, root)
+    return arrivals.load_ledger(arrivals.arrival_manifest(f.supply_docs, f.till_txns, keep_errors=True))
+
+
+def load_ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Ledger rows per business date, appended to the ledger table (no date twice)."""
+    from aislehouse.sources import arrivals
+
+    return arrivals.append_ledger(_ledger(spark, root), ledger_path or f"{_fresh(spark, 'load_ledger')}/table")
+
+
+def load_history(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """The latest ledger rows with their size in megabytes."""
+    from aislehouse.sources import arrivals
+
+    return arrivals.load_history(_ledger(spark, root), k)
+
+
+def load_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of the load ledger."""
+    from aislehouse.sources import arrivals
+
+    return arrivals.load_progress(_ledger(spark, root))

@@ -54,13 +54,23 @@ def extract_rows(
     )
 
 
-def latest_extract_rows(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
-    """Each key's row in the latest dated extract that contains it."""
-    rows = extract_rows(df, keys, prefer)
+def latest_extract_rows(
+    df: DataFrame, keys: Sequence[str], prefer: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Each key's row in the latest dated extract that contains it.
+
+    One partial aggregate: the latest version first, then the same choice
+    within that version as :func:`extract_rows`. ``columns`` limits the
+    returned columns.
+    """
+    dated = snapshot_versions(df).where(all_present(keys))
+    others = [c for c in dated.columns if c not in keys]
+    order = F.struct(F.col(VERSION), *[F.col(c) for c in prefer], text_struct(others))
+    payload = [c for c in (columns or dated.columns) if c not in keys]
     return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*rows.columns), F.col(VERSION)).alias("__row"))
-        .select("__row.*")
+        dated.groupBy(*keys)
+        .agg(F.max_by(F.struct(*payload), order).alias("__row"))
+        .select(*keys, "__row.*")
     )
 
 

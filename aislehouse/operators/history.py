@@ -76,13 +76,14 @@ def scd2(
     ``untracked`` columns never open a version; the sequence column is always
     untracked. The result has the input columns plus the two bounds.
 
-    Plan: the rows are shuffled once, by (key, day). Within each (key, day)
-    partition, sorted by sequence, one window pass drops tie losers and finds
-    each row's predecessor; a small per-(key, day) summary, windowed per key,
-    carries the last row and the last version start across days. Versions are
-    then assembled by joining each version's first row (tracked values, end)
-    to its last row (untracked values) on (key, start): no aggregate over all
-    rows, and no task ever holds a whole key.
+    Plan: rows are shuffled once, by (key, day of the sequence). One sorted
+    pass per (key, day) drops tie losers, compares each row with its
+    predecessor and records the version starts found inside the day. A
+    per-(key, day) summary, windowed per key (its size per key is bounded by
+    the calendar), decides whether each day's first row opens a version and
+    carries the start in effect across days. Versions are then assembled by
+    one aggregate over only their first and last rows. No task ever holds
+    all changes of one key.
     """
     keys = list(keys)
     untracked = [c for c in df.columns if c in set(untracked) | {sequence_by} and c not in keys]
@@ -99,76 +100,80 @@ def scd2(
     )
     kb = [*keys, _B]
     by_text = Window.partitionBy(*kb).orderBy(F.col(sequence_by), F.col("__text").desc())
-    in_bucket = Window.partitionBy(*kb).orderBy(sequence_by)
-    by_key = Window.partitionBy(*keys).orderBy(_B, "__kind")
-
-    # Of rows sharing a sequence value the first in text-descending order wins;
-    # exact copies have equal text, so one of them is kept.
-    kept = (
+    in_day = Window.partitionBy(*kb).orderBy(sequence_by)
+    days = Window.partitionBy(*keys).orderBy(_B)
+
+    # Pass over each (key, day), sorted by sequence. Of rows sharing a
+    # sequence value the first in text-descending order wins (exact copies
+    # have equal text, so one is kept). Inside the day a row opens a version
+    # when it differs from its predecessor; the day's first row is decided
+    # below from the previous day.
+    local_start = F.when(F.col("__opens_here"), seq)
+    passed = (
         rows.withColumn("__loser", F.coalesce(F.lag(sequence_by).over(by_text) == seq, F.lit(False)))
         .where(~F.col("__loser"))
         .drop("__loser", "__text")
-        .withColumn("__prev", F.lag(_T).over(in_bucket))
-        .withColumn("__has_next", F.lead(sequence_by).over(in_bucket).isNotNull())
+        .withColumn("__prev", F.lag(_T).over(in_day))
+        .withColumn("__first", F.col("__prev").isNull())
+        .withColumn("__opens_here", ~F.col("__first") & ~F.col(_T).eqNullSafe(F.col("__prev")))
+        .withColumn("__start_here", F.max(local_start).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("__next_here", F.min(local_start).over(in_day.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("__next_opens_here", F.lead("__opens_here").over(in_day))
+        .drop("__prev")
     )
 
-    # Each day's first and last rows, in key order: a day's first row opens a
-    # version when it differs from the previous day's last row.
-    ends = kept.where(F.col("__prev").isNull() | ~F.col("__has_next")).select(
-        *kb,
-        F.explode(
-            F.filter(
-                F.array(
-                    F.when(F.col("__prev").isNull(), F.struct(F.lit(0).alias("k"), F.col(_T).alias("t"))),
-                    F.when(~F.col("__has_next"), F.struct(F.lit(1).alias("k"), F.col(_T).alias("t"))),
-                ),
-                lambda x: x.isNotNull(),
-            )
-        ).alias("__end"),
-    ).select(*kb, F.col("__end.k").alias("__kind"), F.col("__end.t").alias(_T))
-    firsts = (
-        ends.withColumn("__before", F.lag(_T).over(by_key))
-        .where(F.col("__kind") == 0)
+    # One row per (key, day): does the first row open a version, which start
+    # is in effect before the day, and when does the next version after the
+    # day's inside starts begin.
+    summary = (
+        passed.groupBy(*kb)
+        .agg(
+            F.min_by(_T, sequence_by).alias("__first_t"),
+            F.max_by(_T, sequence_by).alias("__last_t"),
+            F.min(sequence_by).alias("__first_seq"),
+            F.max(local_start).alias("__last_inside"),
+            F.min(local_start).alias("__first_inside"),
+        )
+        .withColumn("__prev_last_t", F.lag("__last_t").over(days))
+        .withColumn(
+            "__day_opens",
+            F.col("__prev_last_t").isNull() | ~F.col("__first_t").eqNullSafe(F.col("__prev_last_t")),
+        )
+        .withColumn("__opening", F.when(F.col("__day_opens"), F.col("__first_seq")))
+        .withColumn("__latest", F.greatest("__opening", "__last_inside"))
+        .withColumn("__earliest", F.coalesce("__opening", "__first_inside"))
         .select(
             *kb,
-            (F.col("__before").isNull() | ~F.col(_T).eqNullSafe(F.col("__before"))).alias("__opens"),
+            "__day_opens",
+            F.col("__first_seq"),
+            F.max("__latest").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried"),
+            F.min("__earliest").over(days.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
+            F.coalesce(F.lead("__day_opens").over(days), F.lit(True)).alias("__next_day_opens"),
         )
     )
-    day_order = Window.partitionBy(*keys).orderBy(_B)
-    boundary = firsts.withColumn("__next_opens", F.lead("__opens").over(day_order))
 
-    start_if_new = F.when(F.col("__new"), seq)
-    flagged = kept.join(boundary, kb).withColumn(
-        "__new",
-        F.when(F.col("__prev").isNull(), F.col("__opens")).otherwise(~F.col(_T).eqNullSafe(F.col("__prev"))),
-    )
-    # Each day's last and first version starts, carried across days per key.
-    carry = (
-        flagged.groupBy(*kb)
-        .agg(F.max(start_if_new).alias("__last_start"), F.min(start_if_new).alias("__first_start"))
-        .withColumn("__carried_start", F.max("__last_start").over(day_order.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("__later_start", F.min("__first_start").over(day_order.rowsBetween(1, Window.unboundedFollowing)))
-        .select(*kb, "__carried_start", "__later_start")
-    )
-    placed = (
-        flagged.withColumn("__local_start", F.max(start_if_new).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("__next_local", F.min(start_if_new).over(in_bucket.rowsBetween(1, Window.unboundedFollowing)))
-        .withColumn("__next_new", F.lead("__new").over(in_bucket))
-        .join(carry, kb)
-        .withColumn(START, F.coalesce("__local_start", "__carried_start"))
-    )
-    starts = placed.where("__new").select(
-        *keys, F.col(START), _T, F.coalesce("__next_local", "__later_start").alias(END)
+    placed = passed.join(summary, kb).select(
+        *keys,
+        seq,
+        _T,
+        _U,
+        (F.col("__opens_here") | (F.col("__first") & F.col("__day_opens"))).alias("__is_start"),
+        F.coalesce(
+            "__start_here", F.when(F.col("__day_opens"), F.col("__first_seq")).otherwise(F.col("__carried"))
+        ).alias(START),
+        F.coalesce("__next_here", "__later").alias("__end"),
+        F.coalesce("__next_opens_here", "__next_day_opens").alias("__is_last"),
     )
-    # A row is its version's last when the next row opens a version, or when it
-    # ends its day and the next day (if any) opens with a new version.
-    is_last = F.coalesce(F.col("__next_new"), F.coalesce(F.col("__next_opens"), F.lit(True)))
-    lasts = placed.where(is_last).select(*keys, F.col(START), _U)
-    return (
-        starts.join(lasts, [*keys, START])
-        .select(*keys, f"{_T}.*", f"{_U}.*", START, END)
-        .select(*df.columns, START, END)
+    versions = (
+        placed.where(F.col("__is_start") | F.col("__is_last"))
+        .groupBy(*keys, START)
+        .agg(
+            F.max_by(_T, F.when(F.col("__is_start"), seq)).alias(_T),
+            F.max_by(_U, F.when(F.col("__is_last"), seq)).alias(_U),
+            F.max(F.when(F.col("__is_start"), F.col("__end"))).alias(END),
+        )
     )
+    return versions.select(*keys, f"{_T}.*", f"{_U}.*", START, END).select(*df.columns, START, END)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -184,20 +189,26 @@ def with_validity(history: DataFrame, from_name: str = "effective_from", to_name
 
 
 def latest_rows(
-    df: DataFrame, keys: Sequence[str], sequence_by: str, untracked: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    sequence_by: str,
+    untracked: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the greatest sequence value, ties broken as in :func:`scd2`.
 
     This equals the tracked values of the key's open version. A single
-    partial aggregate, so a hot key is combined map-side.
+    partial aggregate, so a hot key is combined map-side. ``columns`` limits
+    the returned columns (the tie-break still sees every column).
     """
     cols = df.columns
     loose = [c for c in cols if c in set(untracked) and c != sequence_by and c not in keys]
     tracked = [c for c in cols if c not in keys and c != sequence_by and c not in loose]
     order = F.struct(F.col(sequence_by), text_struct(tracked + loose))
+    payload = [c for c in (columns or cols) if c not in keys]
     return (
         df.where(all_present([*keys, sequence_by]))
         .groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), order).alias("__row"))
-        .select("__row.*")
+        .agg(F.max_by(F.struct(*payload), order).alias("__row"))
+        .select(*keys, "__row.*")
     )

@@ -65,9 +65,9 @@ def product_history_columns(feeds: Feeds) -> list[str]:
     return feeds.product_extracts.columns
 
 
-def product_latest(feeds: Feeds) -> DataFrame:
+def product_latest(feeds: Feeds, columns=("base_cost", "base_price", "name")) -> DataFrame:
     """Each product's row in the latest dated extract containing it: the current cost, price and name."""
-    return latest_extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER)
+    return latest_extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER, columns)
 
 
 # Current versions. The open version of a history holds the tracked values of
@@ -95,8 +95,8 @@ def current_pay_methods(feeds: Feeds) -> DataFrame:
     return latest_rows(feeds.pay_methods, ["method_id"], SEQ, LINEAGE)
 
 
-def current_orders(feeds: Feeds) -> DataFrame:
-    return latest_rows(feeds.web_order_changes, ["order_id"], SEQ, ORDER_UNTRACKED)
+def current_orders(feeds: Feeds, columns=None) -> DataFrame:
+    return latest_rows(feeds.web_order_changes, ["order_id"], SEQ, ORDER_UNTRACKED, columns)
 
 
 def current_shipments(feeds: Feeds) -> DataFrame:

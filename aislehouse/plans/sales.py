@@ -53,10 +53,15 @@ def till_transactions(feeds: Feeds) -> DataFrame:
     t = feeds.till_txns
     # Copies under different paths carry the same transaction; keep the
     # latest update and, among equals, the greatest path. One partial
-    # aggregate, so a re-sent store's copies combine map-side.
+    # aggregate over the columns the fact uses, so a re-sent store's copies
+    # combine map-side.
+    used = [
+        "store_id", "cashier_user_id", "txn_datetime", "customer_id", "total_tax", "total_net",
+        "transaction_lines", "payments",
+    ]
     latest = F.struct(F.col("last_update_dttm"), F.col("_source_file_path"))
-    picked = t.groupBy("txn_id").agg(F.max_by(F.struct(*t.columns), latest).alias("__row"))
-    return picked.select("__row.*")
+    picked = t.groupBy("txn_id").agg(F.max_by(F.struct(*used), latest).alias("__row"))
+    return picked.select("txn_id", "__row.*")
 
 
 def pos_sales_lines(feeds: Feeds) -> DataFrame:
@@ -105,14 +110,17 @@ def pos_sales_lines(feeds: Feeds) -> DataFrame:
 
 def current_order_headers(feeds: Feeds) -> DataFrame:
     """Each web order's header at its greatest ``last_update_dttm``."""
-    return latest_rows(feeds.web_order_changes, ["order_id"], "last_update_dttm", H.ORDER_UNTRACKED)
+    return H.current_orders(
+        feeds, ["order_id", "order_date", "customer_id", "payment_method_id", "fulfillment_location_id"]
+    )
 
 
 def web_sales_lines(feeds: Feeds) -> DataFrame:
-    lines = feeds.web_order_lines.dropDuplicates(["line_id"])
-    headers = current_order_headers(feeds).select(
-        "order_id", "order_date", "customer_id", "payment_method_id", "fulfillment_location_id"
-    )
+    # Rows with one line id are copies, so any one of them is the line.
+    lines = feeds.web_order_lines.select(
+        "line_id", "order_id", "product_id", "qty", "line_total", "discount_amount", "tax_amount", "cancelled_qty"
+    ).dropDuplicates(["line_id"])
+    headers = current_order_headers(feeds)
     total = F.col("line_total").cast(MONEY)
     discount = F.col("discount_amount").cast(MONEY)
     tax = F.col("tax_amount").cast(MONEY)

@@ -884,3 +884,31 @@ def load_progress(spark: SparkSession, root: str) -> DataFrame:
     from aislehouse.sources import arrivals
 
     return arrivals.load_progress(_ledger(spark, root))
+
+
+# ---------------------------------------------------------------- listings and calendar audit
+
+def dimension_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Current sites ordered by type, region and name, with their store or warehouse details."""
+    return (
+        D.dim_location(feeds(spark, root), current_only=True)
+        .select("location_id", "location_name", "location_type", "region", "sub_region", "city", "state", "status")
+        .orderBy("location_type", "region", "location_name", "location_id")
+    )
+
+
+def audit_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar spanning the sales dates: rows, first and last day, years, and sales days it misses."""
+    f = feeds(spark, root)
+    day = F.to_date("order_date")
+    sales_days = S.sales_fact(f).select(day.alias("full_date")).where(F.col("full_date").isNotNull()).distinct()
+    span = sales_days.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
+    missing = sales_days.join(calendar, "full_date", "left_anti").agg(F.count(F.lit(1)).alias("missing_days"))
+    summary = calendar.agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("full_date").alias("first_day"),
+        F.max("full_date").alias("last_day"),
+        F.count_distinct(F.year("full_date")).alias("years"),
+    )
+    return summary.select("*", missing.scalar().alias("missing_days"))

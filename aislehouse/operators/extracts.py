@@ -125,3 +125,16 @@ def history_from_extracts(
         )
         .select(*df.columns, START, END)
     )
+
+
+def next_snapshot(df: DataFrame, after=None) -> DataFrame:
+    """Rows of the earliest extract version above ``after`` (any version when ``after`` is None).
+
+    This is how extracts are consumed one at a time, oldest first; undated
+    files are skipped and an empty result means nothing is left. The next
+    version is a scalar subquery, so nothing is collected to the driver.
+    """
+    dated = snapshot_versions(df)
+    candidates = dated if after is None else dated.where(F.col(VERSION) > F.lit(after).cast("date"))
+    target = candidates.agg(F.min(VERSION)).scalar()
+    return dated.where(F.col(VERSION) == target)

@@ -67,6 +67,15 @@ class MetricView:
         grouped = rows.groupBy(*[self.dimensions[d].alias(rename.get(d, snake(d))) for d in dims])
         return grouped.agg(*[self.measures[m].alias(rename.get(m, snake(m))) for m in names])
 
+    def filtered(self, name: str, where: Column) -> "MetricView":
+        """A view layered on this one: the same dimensions and measures over a subset of its rows."""
+        return MetricView(name, self.rows.where(where), self.dimensions, self.measures)
+
+    def joined(self, name: str, other: DataFrame, on: list[str], dimensions: dict[str, Column]) -> "MetricView":
+        """A view whose rows also carry another table's attributes (joined many-to-one, left),
+        for example a dimension's own dimension, with extra named dimensions over them."""
+        return MetricView(name, self.rows.join(other, on, "left"), {**self.dimensions, **dimensions}, self.measures)
+
 
 # ---------------------------------------------------------------- building blocks
 

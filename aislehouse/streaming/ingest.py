@@ -229,3 +229,29 @@ def ingest_supply_documents(
     run_to_tables(stream, split, target, checkpoint)
     empty = split(spark.createDataFrame([], docs_so_far.schema))
     return {name: read_table(spark, target, name, df) for name, df in empty.items()}
+
+
+# ---------------------------------------------------------------- transactional facts
+
+
+def append_transactional_fact(
+    spark: SparkSession, folder: str, target: str, checkpoint: str, spec: dict[str, str], glob: str | None = None
+) -> DataFrame:
+    """Appends every landed row of an event feed once, casting the listed columns.
+
+    Transactional facts keep every row, repeats included: no deduplication,
+    no history; the checkpoint makes each landed file count once.
+    """
+    from aislehouse.operators.standardize import cast_columns
+
+    schema = batch_schema(spark, folder, glob)
+    rows = cast_columns(normalize_timestamps(file_stream(spark, folder, schema, glob)), spec)
+    query = (
+        rows.withColumn(PROCESSED_AT, F.current_timestamp())
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(target)
+    )
+    run_available(query)
+    return spark.read.parquet(target)

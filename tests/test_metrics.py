@@ -48,3 +48,17 @@ def test_any_grain_and_grand_total(spark, odd_dir):
     by_channel = view.query(["Sales Channel"], ["Total Revenue", "Units Sold"]).collect()
     assert sum(r["total_revenue"] for r in by_channel) == total["total_revenue"]
     assert sum(r["units_sold"] for r in by_channel) == total["units_sold"]
+
+
+def test_layered_and_joined_views(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    view = M.mv_profitability(M.sales_star(Feeds(spark, odd_dir)))
+    pos_only = view.filtered("pos_profitability", F.col("channel_key") == 1)
+    (row,) = pos_only.query([], ["Total Revenue"]).collect()
+    (whole,) = view.query([], ["POS Channel Revenue"]).collect()
+    assert row["total_revenue"] == whole["pos_channel_revenue"]
+    stores = spark.createDataFrame([(101, "flagship")], "location_id bigint, store_tier string")
+    tiered = view.joined("tiered", stores, ["location_id"], {"Store Tier": F.col("store_tier")})
+    total = sum(r["total_revenue"] for r in tiered.query(["Store Tier"], ["Total Revenue"]).collect())
+    assert total == view.query([], ["Total Revenue"]).collect()[0]["total_revenue"]

@@ -605,17 +605,16 @@ def customer_rules() -> list[Rule]:
         return F.col(c).isNotNull() & (F.length(F.trim(F.col(c))) > 0)
 
     return [
-        Rule("customer_id_not_null", F.col("customer_id").isNotNull(), "fail"),
-        Rule("first_name_present", filled("first_name"), "fail"),
-        Rule("last_name_present", filled("last_name"), "fail"),
-        Rule("email_valid", email.isNotNull() & one_at, "fail"),
-        Rule("phone_length", F.col("phone").isNull() | (F.length("phone") >= 7), "warn"),
+        Rule("valid_customer_id", F.col("customer_id").isNotNull(), "fail"),
+        Rule("valid_customer_name", filled("first_name") & filled("last_name"), "fail"),
+        Rule("valid_email", email.isNotNull() & one_at, "fail"),
+        Rule("valid_phone_format", F.col("phone").isNull() | (F.length("phone") >= 7), "warn"),
         Rule(
-            "segment_known",
+            "valid_segment",
             F.col("segment").isNull() | F.col("segment").isin("budget", "premium", "family", "convenience"),
             "warn",
         ),
-        Rule("dob_not_after_created", F.col("dob").isNull() | (F.col("dob") <= F.to_date("created_at")), "warn"),
+        Rule("valid_dob", F.col("dob").isNull() | (F.col("dob") <= F.col("created_at")), "warn"),
     ]
 
 

@@ -178,7 +178,7 @@ def transfer_fact(feeds: Feeds, tables: dict[str, DataFrame] | None = None) -> D
     lines = tables["transfer_lines"].select("doc_path", "transfer_id", "transfer_line_id", "product_id", "qty")
 
     def days(a: str, b: str):
-        return F.round((F.unix_micros(F.col(b)) - F.unix_micros(F.col(a))) / 86_400_000_000.0, 2).cast(MONEY)
+        return F.round((F.unix_timestamp(F.col(b)) - F.unix_timestamp(F.col(a))) / 86400.0, 2).cast(MONEY)
 
     total = days("created_at", "received_at")
     return (
@@ -199,7 +199,7 @@ def transfer_fact(feeds: Feeds, tables: dict[str, DataFrame] | None = None) -> D
             days("created_at", "shipped_at").alias("created_to_shipped_days"),
             days("shipped_at", "received_at").alias("shipped_to_received_days"),
             total.alias("total_cycle_days"),
-            F.when(F.col("received_at").isNotNull(), F.round(total) <= 2).otherwise(F.lit(False)).alias("on_time"),
+            F.when(F.col("received_at").isNotNull(), total <= 2).otherwise(F.lit(False)).alias("on_time"),
             (F.col("status") == "delivered").alias("is_completed"),
             F.col("received_at").isNotNull().alias("is_received"),
         )

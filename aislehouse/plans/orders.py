@@ -54,7 +54,7 @@ def order_milestones(order_history: DataFrame) -> DataFrame:
     )
 
     def hours(a, b):
-        return F.floor((F.unix_micros(F.col(b)) - F.unix_micros(F.col(a))) / 3_600_000_000).cast("bigint")
+        return F.floor((F.unix_timestamp(F.col(b)) - F.unix_timestamp(F.col(a))) / 3600).cast("bigint")
 
     actual = F.col("__open.actual_delivery_date")
     estimate = F.col("__open.estimated_delivery_date")

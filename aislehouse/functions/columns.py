@@ -32,8 +32,13 @@ def round_money(c: str | Column, type_: str = MONEY) -> Column:
 
 
 def decimal_pct(a: str | Column, b: str | Column) -> Column:
-    """100 × a / b rounded to 2 places as decimal(18,2); NULL when b is 0."""
-    return F.round(F.try_divide(col(a) * F.lit(100), col(b)), 2).cast(MONEY)
+    """100 × a / b rounded half up to 2 places as decimal(18,2); NULL when b is 0.
+
+    Computed in decimals, so a value like 89.375 rounds to 89.38 rather than
+    to whatever its nearest double happens to round to.
+    """
+    num = col(a).cast("decimal(30,2)") * F.lit(100)
+    return F.round(F.try_divide(num, col(b).cast("decimal(30,2)")), 2).cast(MONEY)
 
 
 def month_start(c: str | Column) -> Column:

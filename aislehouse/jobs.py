@@ -487,7 +487,8 @@ def change_feed(spark: SparkSession, root: str) -> DataFrame:
 def resolve_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Sales lines stamped with the row hash key of their product's current version."""
     f = feeds(spark, root)
-    products = H.current_products(f).select(*H.product_history_columns(f))
+    # The key hashes the source row the current version was built from.
+    products = H.product_history(f).where(F.col("__END_AT").isNull()).drop("__START_AT", "__END_AT")
     keyed = with_row_key(products, "product_row_key").select(
         "product_id", "product_row_key"
     )

@@ -60,11 +60,6 @@ def product_history(feeds: Feeds) -> DataFrame:
     return history_from_extracts(feeds.product_extracts, ["product_id"], PRODUCT_UNTRACKED, PRODUCT_PREFER)
 
 
-def product_history_columns(feeds: Feeds) -> list[str]:
-    """The product feed's columns (what a product version row carries)."""
-    return feeds.product_extracts.columns
-
-
 def product_latest(feeds: Feeds, columns=("base_cost", "base_price", "name")) -> DataFrame:
     """Each product's row in the latest dated extract containing it: the current cost, price and name."""
     return latest_extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER, columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislehouse.functions.columns import MONEY, TOTAL, count_if, month_start, pct, safe_div
+from aislehouse.functions.columns import MONEY, TOTAL, count_if, decimal_pct, month_start, pct, safe_div
 from aislehouse.plans.dimensions import as_of_date
 
 # ---------------------------------------------------------------- inventory
@@ -118,7 +118,7 @@ def fulfillment_summary(orders: DataFrame) -> DataFrame:
     return orders.agg(
         F.count(F.lit(1)).alias("orders"),
         count_if(F.col("is_successful")).alias("successful"),
-        F.round(pct(count_if(F.col("is_successful")), F.count(F.lit(1))), 2).cast(MONEY).alias("success_rate"),
+        decimal_pct(count_if(F.col("is_successful")), F.count(F.lit(1))).alias("success_rate"),
         F.round(F.avg("hours_to_ship"), 2).cast(MONEY).alias("avg_hours_to_ship"),
         count_if(F.col("same_day")).alias("same_day"),
         F.sum("total_amount").cast(TOTAL).alias("order_value"),

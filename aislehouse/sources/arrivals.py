@@ -39,7 +39,9 @@ def business_date(path: F.Column) -> F.Column:
 
 def landed_paths(docs: DataFrame, till: DataFrame) -> DataFrame:
     """Distinct landed paths with their body bytes (NULL where no body is kept)."""
-    doc_paths = docs.groupBy(F.col("doc_path").alias("path")).agg(
+    # Repeated rows of one landing (same path and landing time) are one file.
+    landed = docs.dropDuplicates(["doc_path", "landed_at", "body"])
+    doc_paths = landed.groupBy(F.col("doc_path").alias("path")).agg(
         F.sum(F.octet_length("body")).cast("bigint").alias("bytes"),
         F.count_if(~is_parseable(F.col("body"))).alias("__errors"),
     )
@@ -121,7 +123,7 @@ def load_history(ledger: DataFrame, k: int = 50) -> DataFrame:
         .select(
             "business_date",
             "files",
-            F.round(F.col("bytes") / 1048576, 2).cast("decimal(18,2)").alias("megabytes"),
+            F.round(F.col("bytes").cast("decimal(38,0)") / F.lit(1048576), 2).cast("decimal(18,2)").alias("megabytes"),
             "status",
         )
     )

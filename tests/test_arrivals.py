@@ -35,7 +35,7 @@ def test_manifest_patterns(spark):
     docs, till = frames(spark)
     got = sorted(tuple(r) for r in A.arrival_manifest(docs, till).collect())
     assert got == [
-        ("landing/erp/po/2024-01-02_po_1.json", "po", dt.date(2024, 1, 2), 16),
+        ("landing/erp/po/2024-01-02_po_1.json", "po", dt.date(2024, 1, 2), 8),  # a repeated row is one file
         ("landing/erp/po/2024-01-04.json", "po", dt.date(2024, 1, 4), 4),
         ("landing/erp/xfer/2024-01-03/xfer_1.json", "xfer", dt.date(2024, 1, 3), 7),
         ("landing/erp/xfer/2024-01-03/xfer_2.json", "xfer", dt.date(2024, 1, 3), 8),

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 
 from pyspark.sql import functions as F
 
-from aislehouse.operators.extracts import VERSION, extract_rows, history_from_extracts, latest_extract_rows
+from aislehouse.operators.extracts import (
+    VERSION,
+    extract_rows,
+    history_from_extracts,
+    latest_extract_rows,
+    snapshot_versions,
+)
 from aislehouse.operators.history import latest_rows, scd2
 from aislehouse.sources.feeds import Feeds
 
@@ -101,5 +107,5 @@ def current_shipments(feeds: Feeds) -> DataFrame:
 def current_products(feeds: Feeds) -> DataFrame:
     """Products in the last extract: the open versions of the product history."""
     rows = extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER)
-    last = rows.agg(F.max(VERSION).alias(VERSION))
-    return rows.join(F.broadcast(last), VERSION)
+    last = snapshot_versions(feeds.product_extracts).agg(F.max(VERSION)).scalar()
+    return rows.where(F.col(VERSION) == last)

@@ -15,10 +15,11 @@ Rules:
 
 Scale: a window partitioned by the key alone would put every change of a hot
 key (one stock position can hold a large share of the feed) into one task.
-Instead the row-level windows are partitioned by (key, day of the sequence),
-and the key-level carry-over between days is computed on a per-(key, day)
-summary, whose size per key is bounded by the calendar span rather than by
-the number of changes. Every aggregate is partial (map-side combined).
+Instead the row-level windows are partitioned by (key, hour of the sequence),
+and the key-level carry-over between hours is computed on a per-(key, hour)
+summary, whose size per key is bounded by the calendar span (under 9,000
+hours a year) rather than by the number of changes. Every aggregate is
+partial (map-side combined).
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ _T = "__tracked"
 _U = "__untracked"
 
 
-def day_bucket(seq: Column) -> Column:
-    return F.to_date(seq)
+def hour_bucket(seq: Column) -> Column:
+    """The time bucket that splits one key's changes across tasks."""
+    return F.date_trunc("hour", seq)
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -69,19 +71,19 @@ def scd2(
     keys: Sequence[str],
     sequence_by: str,
     untracked: Sequence[str] = (),
-    bucket: Callable[[Column], Column] = day_bucket,
+    bucket: Callable[[Column], Column] = hour_bucket,
 ) -> DataFrame:
     """Versions of each key with ``__START_AT`` / ``__END_AT`` bounds.
 
     ``untracked`` columns never open a version; the sequence column is always
     untracked. The result has the input columns plus the two bounds.
 
-    Plan: rows are shuffled once, by (key, day of the sequence). One sorted
-    pass per (key, day) drops tie losers, compares each row with its
-    predecessor and records the version starts found inside the day. A
-    per-(key, day) summary, windowed per key (its size per key is bounded by
-    the calendar), decides whether each day's first row opens a version and
-    carries the start in effect across days. Versions are then assembled by
+    Plan: rows are shuffled once, by (key, hour of the sequence). One sorted
+    pass per (key, hour) drops tie losers, compares each row with its
+    predecessor and records the version starts found inside the hour. A
+    per-(key, hour) summary, windowed per key (its size per key is bounded by
+    the calendar), decides whether each hour's first row opens a version and
+    carries the start in effect across hours. Versions are then assembled by
     one aggregate over only their first and last rows. No task ever holds
     all changes of one key.
     """
@@ -100,31 +102,31 @@ def scd2(
     )
     kb = [*keys, _B]
     by_text = Window.partitionBy(*kb).orderBy(F.col(sequence_by), F.col("__text").desc())
-    in_day = Window.partitionBy(*kb).orderBy(sequence_by)
-    days = Window.partitionBy(*keys).orderBy(_B)
+    in_bucket = Window.partitionBy(*kb).orderBy(sequence_by)
+    buckets = Window.partitionBy(*keys).orderBy(_B)
 
-    # Pass over each (key, day), sorted by sequence. Of rows sharing a
+    # Pass over each (key, hour), sorted by sequence. Of rows sharing a
     # sequence value the first in text-descending order wins (exact copies
-    # have equal text, so one is kept). Inside the day a row opens a version
-    # when it differs from its predecessor; the day's first row is decided
-    # below from the previous day.
+    # have equal text, so one is kept). Inside the hour a row opens a version
+    # when it differs from its predecessor; the hour's first row is decided
+    # below from the previous hour.
     local_start = F.when(F.col("__opens_here"), seq)
     passed = (
         rows.withColumn("__loser", F.coalesce(F.lag(sequence_by).over(by_text) == seq, F.lit(False)))
         .where(~F.col("__loser"))
         .drop("__loser", "__text")
-        .withColumn("__prev", F.lag(_T).over(in_day))
+        .withColumn("__prev", F.lag(_T).over(in_bucket))
         .withColumn("__first", F.col("__prev").isNull())
         .withColumn("__opens_here", ~F.col("__first") & ~F.col(_T).eqNullSafe(F.col("__prev")))
-        .withColumn("__start_here", F.max(local_start).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("__next_here", F.min(local_start).over(in_day.rowsBetween(1, Window.unboundedFollowing)))
-        .withColumn("__next_opens_here", F.lead("__opens_here").over(in_day))
+        .withColumn("__start_here", F.max(local_start).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("__next_here", F.min(local_start).over(in_bucket.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("__next_opens_here", F.lead("__opens_here").over(in_bucket))
         .drop("__prev")
     )
 
-    # One row per (key, day): does the first row open a version, which start
-    # is in effect before the day, and when does the next version after the
-    # day's inside starts begin.
+    # One row per (key, hour): does the first row open a version, which start
+    # is in effect before the hour, and when does the next version after the
+    # hour's inside starts begin.
     summary = (
         passed.groupBy(*kb)
         .agg(
@@ -134,21 +136,21 @@ def scd2(
             F.max(local_start).alias("__last_inside"),
             F.min(local_start).alias("__first_inside"),
         )
-        .withColumn("__prev_last_t", F.lag("__last_t").over(days))
+        .withColumn("__prev_last_t", F.lag("__last_t").over(buckets))
         .withColumn(
-            "__day_opens",
+            "__bucket_opens",
             F.col("__prev_last_t").isNull() | ~F.col("__first_t").eqNullSafe(F.col("__prev_last_t")),
         )
-        .withColumn("__opening", F.when(F.col("__day_opens"), F.col("__first_seq")))
+        .withColumn("__opening", F.when(F.col("__bucket_opens"), F.col("__first_seq")))
         .withColumn("__latest", F.greatest("__opening", "__last_inside"))
         .withColumn("__earliest", F.coalesce("__opening", "__first_inside"))
         .select(
             *kb,
-            "__day_opens",
+            "__bucket_opens",
             F.col("__first_seq"),
-            F.max("__latest").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried"),
-            F.min("__earliest").over(days.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
-            F.coalesce(F.lead("__day_opens").over(days), F.lit(True)).alias("__next_day_opens"),
+            F.max("__latest").over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried"),
+            F.min("__earliest").over(buckets.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
+            F.coalesce(F.lead("__bucket_opens").over(buckets), F.lit(True)).alias("__next_bucket_opens"),
         )
     )
 
@@ -157,12 +159,12 @@ def scd2(
         seq,
         _T,
         _U,
-        (F.col("__opens_here") | (F.col("__first") & F.col("__day_opens"))).alias("__is_start"),
+        (F.col("__opens_here") | (F.col("__first") & F.col("__bucket_opens"))).alias("__is_start"),
         F.coalesce(
-            "__start_here", F.when(F.col("__day_opens"), F.col("__first_seq")).otherwise(F.col("__carried"))
+            "__start_here", F.when(F.col("__bucket_opens"), F.col("__first_seq")).otherwise(F.col("__carried"))
         ).alias(START),
         F.coalesce("__next_here", "__later").alias("__end"),
-        F.coalesce("__next_opens_here", "__next_day_opens").alias("__is_last"),
+        F.coalesce("__next_opens_here", "__next_bucket_opens").alias("__is_last"),
     )
     versions = (
         placed.where(F.col("__is_start") | F.col("__is_last"))

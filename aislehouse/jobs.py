@@ -633,7 +633,7 @@ def validate_customer_feed(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- metric views
 
 def _sales_view(spark: SparkSession, root: str, name: str, as_of=None) -> M.MetricView:
-    return M.SALES_VIEWS[name](M.sales_star(feeds(spark, root), as_of))
+    return M.sales_view(feeds(spark, root), name, as_of)
 
 
 def omnichannel_performance(spark: SparkSession, root: str) -> DataFrame:

@@ -147,97 +147,128 @@ def customer_cohorts(sales: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     )
 
 
-def sales_star(feeds: Feeds, as_of=None) -> DataFrame:
-    """The sales fact with every dimension's attributes and presence flags.
+# The dimensions (and customer cohorts) each sales view joins; a view joins no more than it uses.
+STAR_PARTS = ("customer", "location", "employee", "product", "payment_method", "cohorts")
+VIEW_PARTS = {
+    "mv_omnichannel_performance": ("customer", "location", "cohorts"),
+    "mv_store_network": ("location", "employee"),
+    "mv_customer_segmentation": ("customer",),
+    "mv_payment_innovation": ("payment_method", "customer"),
+    "mv_strategic_kpis": ("customer", "location", "product", "cohorts"),
+    "mv_profitability": ("customer", "product", "location"),
+    "mv_revenue_quality": ("location", "customer", "product", "employee", "cohorts"),
+    "mv_financial_planning": ("location", "customer"),
+}
+
+
+def _dimension_parts(feeds: Feeds, as_of) -> dict:
+    """Each star part as (join key, lazily built current-member frame with a presence flag)."""
+    return {
+        "customer": (
+            "customer_id",
+            lambda: D.dim_customer(feeds, as_of, current_only=True).select(
+                "customer_id",
+                F.lit(True).alias("has_customer"),
+                "customer_segment",
+                "age_group",
+                "tenure_months",
+            ),
+        ),
+        "location": (
+            "location_id",
+            lambda: D.dim_location(feeds, current_only=True).select(
+                "location_id",
+                F.lit(True).alias("has_location"),
+                "location_name",
+                F.col("location_type").alias("store_type"),
+                "region",
+                "sub_region",
+                F.col("city").alias("store_city"),
+                F.col("state").alias("store_state"),
+                F.col("country").alias("store_country"),
+            ),
+        ),
+        "employee": (
+            "employee_id",
+            lambda: D.dim_employee(feeds, as_of, current_only=True).select(
+                F.col("user_id").alias("employee_id"),
+                F.lit(True).alias("has_employee"),
+                F.col("full_name").alias("employee_name"),
+                "employee_role",
+            ),
+        ),
+        "product": (
+            "product_id",
+            lambda: H.current_products(feeds).select(
+                "product_id",
+                F.lit(True).alias("has_product"),
+                F.col("name").alias("product_name"),
+                F.col("category_id").alias("product_category"),
+                F.col("brand_id").alias("product_brand"),
+                F.col("nutrition_data").isNotNull().alias("has_nutrition"),
+                F.col("created_at").alias("product_created_at"),
+            ),
+        ),
+        "payment_method": (
+            "payment_method_id",
+            lambda: D.dim_payment_method(feeds, current_only=True).select(
+                F.col("method_id").alias("payment_method_id"),
+                F.lit(True).alias("has_payment_method"),
+                "payment_method_name",
+                "payment_type_category",
+            ),
+        ),
+    }
+
+
+def sales_star(feeds: Feeds, as_of=None, parts=STAR_PARTS) -> DataFrame:
+    """The sales fact with the attributes and presence flags of the requested dimensions.
 
     Dimensions join on the natural id to their current version (one row per
-    id), so no join repeats a sale. Calendar attributes are computed from the
-    order date directly; the channel is labelled by expression.
+    id), so no join repeats a sale. Only the requested parts are joined:
+    Catalyst cannot drop an unused left join to a table it does not know to
+    be unique per key. Calendar attributes are computed from the order date;
+    the channel is labelled by expression.
     """
     today = as_of_date(as_of)
     sales = sales_fact(feeds)
     d = F.col("order_date")
-    customers = (
-        D.dim_customer(feeds, as_of, current_only=True)
-        .select(
-            "customer_id",
-            F.lit(True).alias("has_customer"),
-            "customer_segment",
-            "age_group",
-            "tenure_months",
-        )
-    )
-    locations = (
-        D.dim_location(feeds, current_only=True)
-        .select(
-            "location_id",
-            F.lit(True).alias("has_location"),
-            "location_name",
-            F.col("location_type").alias("store_type"),
-            "region",
-            "sub_region",
-            F.col("city").alias("store_city"),
-            F.col("state").alias("store_state"),
-            F.col("country").alias("store_country"),
-        )
-    )
-    employees = (
-        D.dim_employee(feeds, as_of, current_only=True)
-        .select(
-            F.col("user_id").alias("employee_id"),
-            F.lit(True).alias("has_employee"),
-            F.col("full_name").alias("employee_name"),
-            "employee_role",
-        )
-    )
-    products = H.current_products(feeds).select(
-        "product_id",
-        F.lit(True).alias("has_product"),
-        F.col("name").alias("product_name"),
-        F.col("category_id").alias("product_category"),
-        F.col("brand_id").alias("product_brand"),
-        F.col("nutrition_data").isNotNull().alias("has_nutrition"),
-        F.col("created_at").alias("product_created_at"),
-    )
-    methods = (
-        D.dim_payment_method(feeds, current_only=True)
-        .select(
-            F.col("method_id").alias("payment_method_id"),
-            F.lit(True).alias("has_payment_method"),
-            "payment_method_name",
-            "payment_type_category",
-        )
-    )
-    cohorts = customer_cohorts(sales)
+    star = sales
+    for name, (key, build) in _dimension_parts(feeds, as_of).items():
+        if name in parts:
+            star = star.join(build(), key, "left")
+    flags = {}
+    if "cohorts" in parts:
+        star = star.join(customer_cohorts(sales), "customer_id", "left")
+        flags = {
+            "is_both_channels": F.coalesce("is_both_channels", F.lit(False)),
+            "is_single_channel": F.coalesce("is_single_channel", F.lit(False)),
+            "is_top_customer": F.coalesce("is_top_customer", F.lit(False)),
+        }
     channel = F.col("channel_key")
-    return (
-        sales.join(customers, "customer_id", "left")
-        .join(locations, "location_id", "left")
-        .join(employees, "employee_id", "left")
-        .join(products, "product_id", "left")
-        .join(methods, "payment_method_id", "left")
-        .join(cohorts, "customer_id", "left")
-        .withColumns(
-            {
-                "full_date": F.to_date(d),
-                "month": month_start(d),
-                "quarter_name": F.concat(F.lit("Q"), F.quarter(d)),
-                "year": F.year(d),
-                "fiscal_year": F.year(d) + F.when(F.month(d) >= 7, 1).otherwise(0),
-                "channel_name": F.when(channel == 1, "POS").when(channel == 2, "ECOM").when(channel == 3, "MOBILE"),
-                "channel_type": F.when(channel == 1, "Physical").otherwise("Digital"),
-                "channel_category": F.when(channel == 1, "Retail").otherwise("Online"),
-                "is_cy": F.year(d) == F.year(today),
-                "is_py": F.year(d) == F.year(today) - 1,
-                "is_both_channels": F.coalesce("is_both_channels", F.lit(False)),
-                "is_single_channel": F.coalesce("is_single_channel", F.lit(False)),
-                "is_top_customer": F.coalesce("is_top_customer", F.lit(False)),
-                "__as_of": today,
-            }
-        )
+    return star.withColumns(
+        {
+            "full_date": F.to_date(d),
+            "month": month_start(d),
+            "quarter_name": F.concat(F.lit("Q"), F.quarter(d)),
+            "year": F.year(d),
+            "fiscal_year": F.year(d) + F.when(F.month(d) >= 7, 1).otherwise(0),
+            "channel_name": F.when(channel == 1, "POS").when(channel == 2, "ECOM").when(channel == 3, "MOBILE"),
+            "channel_type": F.when(channel == 1, "Physical").otherwise("Digital"),
+            "channel_category": F.when(channel == 1, "Retail").otherwise("Online"),
+            "is_cy": F.year(d) == F.year(today),
+            "is_py": F.year(d) == F.year(today) - 1,
+            **flags,
+            "__as_of": today,
+        }
     )
 
 
+def sales_view(feeds: Feeds, name: str, as_of=None) -> "MetricView":
+    """A sales metric view over a star holding just the dimensions it uses."""
+    return SALES_VIEWS[name](sales_star(feeds, as_of, VIEW_PARTS[name]))
+
+
 def _present(*flags: str) -> Column:
     cond = F.lit(True)
     for f in flags:

@@ -26,11 +26,6 @@ def pct(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(col(a).cast("double") * F.lit(100.0), col(b).cast("double"))
 
 
-def round_money(c: str | Column, type_: str = MONEY) -> Column:
-    """Round half up to cents and fix the decimal type."""
-    return F.round(col(c), 2).cast(type_)
-
-
 def decimal_pct(a: str | Column, b: str | Column) -> Column:
     """100 × a / b rounded half up to 2 places as decimal(18,2); NULL when b is 0.
 
@@ -51,17 +46,6 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def sum_if(value: str | Column, cond: Column) -> Column:
-    """Sum over rows where the condition holds; 0 rather than NULL when none does."""
-    v = col(value)
-    return F.coalesce(F.sum(F.when(cond, v)), F.lit(0).cast("decimal(28,2)"))
-
-
-def distinct_if(value: str | Column, cond: Column) -> Column:
-    """Distinct non-NULL values over rows where the condition holds."""
-    return F.count_distinct(F.when(cond, col(value)))
-
-
 def text_struct(columns: list[str]) -> Column:
     """Columns cast to text in order, for deterministic 'greatest row' choices."""
     return F.struct(*[F.col(c).cast("string").alias(c) for c in columns])

@@ -52,20 +52,6 @@ def all_present(columns: Sequence[str]) -> Column:
     return cond
 
 
-def resolve_ties(
-    df: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str], untracked: Sequence[str]
-) -> DataFrame:
-    """One row per (key, sequence): exact copies collapse; differing rows keep the greatest as text."""
-    cols = df.columns
-    order = text_struct(list(tracked) + [c for c in untracked if c != sequence_by])
-    return (
-        df.where(all_present([*keys, sequence_by]))
-        .groupBy(*keys, sequence_by)
-        .agg(F.max_by(F.struct(*cols), order).alias("__row"))
-        .select("__row.*")
-    )
-
-
 def scd2(
     df: DataFrame,
     keys: Sequence[str],

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,15 +60,7 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/aislehouse/{name}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
 def local_fs_path(path: str) -> str:
     """Plain file-system form of a ``file:`` URI (for size checks in tests and tools)."""
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)

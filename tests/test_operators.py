@@ -57,3 +57,36 @@ def test_row_key_sees_null_positions(spark):
     df = spark.createDataFrame([(None, "a"), ("a", None), ("a", None)], "x string, y string")
     keys = [r[0] for r in df.select(row_key(["x", "y"])).collect()]
     assert keys[0] != keys[1] and keys[1] == keys[2]
+
+
+def test_casts_renames_and_field_drops(spark):
+    from aislehouse.operators.standardize import cast_columns, drop_fields, rename_and_cast
+
+    df = spark.createDataFrame([("7", "2024-01-02", (1, "x"))], "n string, d string, s struct<a:int,b:string>")
+    out = rename_and_cast(cast_columns(df, {"n": "bigint"}), {"d": ("fulfillment_date", "date")})
+    assert dict(out.dtypes) == {"n": "bigint", "fulfillment_date": "date", "s": "struct<a:int,b:string>"}
+    assert drop_fields(out, ["b"], struct="s").schema["s"].dataType.names == ["a"]
+    assert drop_fields(out, ["n"]).columns == ["s", "fulfillment_date"]
+
+
+def test_validity_and_current_rows(spark):
+    from aislehouse.operators.history import current_rows, with_validity
+
+    h = spark.createDataFrame(
+        [(1, T, T.replace(day=2)), (1, T.replace(day=2), None)], "k bigint, __START_AT timestamp, __END_AT timestamp"
+    )
+    v = with_validity(h).collect()
+    assert [(r["effective_from"], r["is_current"]) for r in sorted(v, key=lambda r: r["__START_AT"])] == [
+        (T, False),
+        (T.replace(day=2), True),
+    ]
+    assert current_rows(h).count() == 1
+
+
+def test_refresh_replaces_stored_result(spark, scratch):
+    from aislehouse.sources.tables import refresh_materialized
+
+    path = f"{scratch}/snapshot"
+    refresh_materialized(spark.range(5).toDF("id"), path)
+    again = refresh_materialized(spark.range(3).toDF("id"), path)
+    assert again.count() == 3 and spark.read.parquet(path).count() == 3

@@ -15,6 +15,13 @@ Measure notation in the docstrings: R revenue (line total), GP gross profit,
 COGS cost, U units, DISC discount, T distinct transactions, C distinct
 customers, E distinct employees. A restricted sum is 0 when no row matches;
 a ratio is NULL when its divisor is 0.
+
+Some measure names say more than the measures compute, and are kept as the
+business defined them: "Same Store Sales Growth YoY" compares all stores, not
+stores open in both years; "Digital Payment Penetration" counts transactions
+with any payment method; regions are derived from US state codes, so sites in
+Australian states fall under "Other". Year-on-year measures set the year to
+date of ``as_of`` against the whole prior year.
 """
 
 from __future__ import annotations

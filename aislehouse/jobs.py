@@ -365,7 +365,7 @@ def transfers_top_products(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 def transfer_milestones(spark: SparkSession, root: str) -> DataFrame:
     """First time each transfer status was reached, from the transfer documents."""
-    headers = DOC.supply_tables(feeds(spark, root).supply_docs)["transfer_headers"]
+    headers = DOC.supply_tables(feeds(spark, root).supply_docs, discover=False)["transfer_headers"]
     return accumulating_snapshot(
         headers,
         ["transfer_id", "source_location_id", "dest_location_id"],
@@ -414,7 +414,7 @@ def purchase_receipt_match(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_order_milestones(spark: SparkSession, root: str) -> DataFrame:
     """First time each purchase order status was reached, from the purchase-order documents."""
-    headers = DOC.supply_tables(feeds(spark, root).supply_docs)["purchase_order_headers"]
+    headers = DOC.supply_tables(feeds(spark, root).supply_docs, discover=False)["purchase_order_headers"]
     return accumulating_snapshot(
         headers,
         ["po_id"],
@@ -431,7 +431,7 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
 
     The feeds carry no supplier master or payment terms, so those columns are NULL.
     """
-    headers = DOC.supply_tables(feeds(spark, root).supply_docs)["purchase_order_headers"]
+    headers = DOC.supply_tables(feeds(spark, root).supply_docs, discover=False)["purchase_order_headers"]
     return headers.groupBy("vendor_id").agg(
         F.count_distinct("po_id").alias("purchase_orders"),
         F.min("order_date").alias("first_order_date"),

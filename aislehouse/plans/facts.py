@@ -163,7 +163,8 @@ def shipment_fact(feeds: Feeds) -> DataFrame:
 
 
 def supply_tables(feeds: Feeds) -> dict[str, DataFrame]:
-    return DOC.supply_tables(feeds.supply_docs)
+    """Flattened supply documents with their declared fields (all that the facts use)."""
+    return DOC.supply_tables(feeds.supply_docs, discover=False)
 
 
 def _current_documents(headers: DataFrame, key: str) -> DataFrame:

@@ -185,9 +185,14 @@ class DocumentSchema:
         return out
 
 
-def infer_schema(docs: DataFrame, feed: str) -> DocumentSchema:
-    """Declared fields of a feed merged with the extra fields its documents carry."""
+def infer_schema(docs: DataFrame, feed: str, discover: bool = True) -> DocumentSchema:
+    """Declared fields of a feed, merged with the extra fields its documents carry when ``discover``.
+
+    Discovery scans the bodies once; consumers that read only declared fields skip it.
+    """
     level = FEED_LEVELS[feed]
+    if not discover:
+        return DocumentSchema(level, {})
     return DocumentSchema(level, _discover(docs.where(F.col("feed") == feed), level))
 
 
@@ -241,9 +246,12 @@ def flatten(docs: DataFrame, schema: DocumentSchema) -> dict[str, DataFrame]:
     return out
 
 
-def supply_tables(docs: DataFrame) -> dict[str, DataFrame]:
-    """All eight flattened tables of purchase-order and transfer documents."""
+def supply_tables(docs: DataFrame, discover: bool = True) -> dict[str, DataFrame]:
+    """All eight flattened tables of purchase-order and transfer documents.
+
+    With ``discover`` off, only declared fields are read (no extra scan).
+    """
     tables: dict[str, DataFrame] = {}
     for feed in FEED_LEVELS:
-        tables.update(flatten(docs, infer_schema(docs, feed)))
+        tables.update(flatten(docs, infer_schema(docs, feed, discover)))
     return tables

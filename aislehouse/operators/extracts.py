@@ -19,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislehouse.functions.columns import first_date_in, text_struct
+from aislehouse.functions.columns import first_date_in
 from aislehouse.operators.history import END, START, all_present
+from aislehouse.operators.standardize import row_key
 
 VERSION = "_snapshot_date"
 BASELINE_MARK = "HIST_"
@@ -43,10 +44,14 @@ def extract_rows(
     path_col: str = "_source_file_path",
 ) -> DataFrame:
     """One row per (key, version): copies count once; differing rows keep the
-    greatest by ``prefer`` columns, then by every column as text."""
+    greatest by ``prefer`` columns, then by a 64-bit hash of every column.
+
+    The hash is only a deterministic last resort; it keeps the aggregation
+    buffer small even when rows carry large text (nutrition documents).
+    """
     dated = snapshot_versions(df, path_col).where(all_present(keys))
     cols = [c for c in dated.columns]
-    order = F.struct(*[F.col(c) for c in prefer], text_struct([c for c in cols if c not in keys]))
+    order = F.struct(*[F.col(c) for c in prefer], row_key([c for c in cols if c not in keys]))
     return (
         dated.groupBy(*keys, VERSION)
         .agg(F.max_by(F.struct(*cols), order).alias("__row"))
@@ -65,7 +70,7 @@ def latest_extract_rows(
     """
     dated = snapshot_versions(df).where(all_present(keys))
     others = [c for c in dated.columns if c not in keys]
-    order = F.struct(F.col(VERSION), *[F.col(c) for c in prefer], text_struct(others))
+    order = F.struct(F.col(VERSION), *[F.col(c) for c in prefer], row_key(others))
     payload = [c for c in (columns or dated.columns) if c not in keys]
     return (
         dated.groupBy(*keys)

@@ -8,7 +8,8 @@ Spark's decimal ``round`` does (DuckDB's decimal division yields doubles).
 
 from __future__ import annotations
 
-# Product columns (after the key) compared as text to break ties within one extract.
+# Product columns (after the key) compared as text to break ties within one extract. Ties beyond the
+# latest update and the name are left open by the rules (and absent from the tables), so any fixed order fits.
 _PRODUCT_TEXT = [
     "sku", "upc", "name", "brand_id", "category_id", "uom_id", "open_food_facts_code", "quantity",
     "packaging", "nutrition_data", "base_cost", "base_price", "reorder_quantity", "shelf_life_days",

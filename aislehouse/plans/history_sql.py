@@ -239,3 +239,120 @@ SELECT stock_status, count(*) AS records, CAST(sum(on_hand_qty) AS BIGINT) AS un
 FROM inventory WHERE is_current GROUP BY stock_status
 """
 )
+
+AUDIT_DUPLICATE_KEYS_SQL = """
+SELECT 'shelf_stock' AS table_name, count(*) AS rows, count(*) - count(DISTINCT store_inventory_id) AS duplicates
+FROM shelf_stock
+UNION ALL SELECT 'shopper_changes', count(*), count(*) - count(DISTINCT customer_id) FROM shopper_changes
+UNION ALL SELECT 'web_order_lines', count(*), count(*) - count(DISTINCT line_id) FROM web_order_lines
+UNION ALL SELECT 'shipment_lines', count(*), count(*) - count(DISTINCT shipment_line_id) FROM shipment_lines
+UNION ALL SELECT 'till_txns', count(*), count(*) - count(DISTINCT txn_id) FROM till_txns
+"""
+
+DIM_PAYMENT_METHOD_SQL = f"""
+WITH h AS ({PAY_METHOD_HISTORY_SQL})
+SELECT method_id, code, name AS payment_method_name,
+    CASE WHEN upper(trim(code)) = 'CASH' THEN 'Cash'
+         WHEN upper(trim(code)) IN ('CREDIT', 'DEBIT') THEN 'Card'
+         WHEN upper(trim(code)) IN ('MOBILE', 'DIGITAL_WALLET', 'PAYPAL', 'APPLE_PAY', 'GOOGLE_PAY') THEN 'Digital Wallet'
+         WHEN upper(trim(code)) IN ('CHECK', 'CHEQUE') THEN 'Check'
+         WHEN upper(trim(code)) = 'GIFT_CARD' THEN 'Gift Card'
+         ELSE 'Other' END AS payment_type_category,
+    is_active, __START_AT AS effective_from, __END_AT AS effective_to, __END_AT IS NULL AS is_current
+FROM h
+"""
+
+DIM_LOCATION_SQL = f"""
+WITH h AS ({SITE_HISTORY_SQL})
+SELECT location_id, name AS location_name, lower(location_type) AS location_type, city, state, country,
+    CASE WHEN state IN ('CA','OR','WA','NV','ID','MT','WY','UT','CO','AK','HI') THEN 'West'
+         WHEN state IN ('TX','AZ','NM','OK') THEN 'Southwest'
+         WHEN state IN ('IL','IN','MI','OH','WI','MN','IA','MO','ND','SD','NE','KS') THEN 'Midwest'
+         WHEN state IN ('NY','NJ','PA','MA','CT','RI','VT','NH','ME') THEN 'Northeast'
+         WHEN state IN ('FL','GA','NC','SC','VA','WV','MD','DE','DC','KY','TN','AL','MS','AR','LA') THEN 'Southeast'
+         ELSE 'Other' END AS region,
+    CASE WHEN state IN ('CA','OR','WA') THEN 'Pacific'
+         WHEN state IN ('AZ','NM','NV','UT','CO') THEN 'Mountain'
+         WHEN state IN ('TX','OK','AR','LA') THEN 'South Central'
+         WHEN state IN ('IL','IN','MI','OH','WI') THEN 'Great Lakes'
+         WHEN state IN ('MN','IA','MO','ND','SD','NE','KS') THEN 'Plains'
+         WHEN state IN ('NY','PA','NJ') THEN 'Mid-Atlantic'
+         WHEN state IN ('MA','CT','RI','VT','NH','ME') THEN 'New England'
+         WHEN state IN ('FL','GA','NC','SC','VA','WV','MD','DE','DC') THEN 'Atlantic South'
+         WHEN state IN ('KY','TN','AL','MS') THEN 'Deep South'
+         ELSE 'Other' END AS sub_region,
+    __START_AT AS effective_from, __END_AT AS effective_to, __END_AT IS NULL AS is_current
+FROM h
+"""
+
+_SHIPMENT_HISTORY = history_sql(
+    "shipment_changes",
+    _cols("shipment_id", "order_id", "fulfillment_location_id", "carrier_id", "status", "ship_date",
+          "expected_delivery_date", "actual_delivery_date", "__START_AT", "__END_AT"),
+)
+
+# Shipment fact: each shipment line once, with its shipment's current version and product cost.
+_SHIPMENTS = f"""
+WITH ships AS (SELECT * FROM ({_SHIPMENT_HISTORY}) WHERE __END_AT IS NULL),
+lines AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_line_id ORDER BY _source_file_path) AS rn
+        FROM shipment_lines WHERE shipment_line_id IS NOT NULL
+    ) WHERE rn = 1
+),
+extracts AS (
+    SELECT *,
+        CASE WHEN _source_file_path LIKE '%HIST\\_%' ESCAPE '\\' THEN DATE '2000-01-01'
+             ELSE TRY_CAST(regexp_extract(_source_file_path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) END AS version
+    FROM product_extracts WHERE product_id IS NOT NULL
+),
+product AS (
+    SELECT product_id, arg_max_null(base_cost, (version, updated_at, name)) AS base_cost
+    FROM extracts WHERE version IS NOT NULL GROUP BY product_id
+),
+fact AS (
+    SELECT l.shipment_id, s.order_id, s.carrier_id, s.status, l.qty,
+        CAST(l.qty * p.base_cost AS DECIMAL(18,2)) AS value_at_cost,
+        datediff('day', s.ship_date, s.actual_delivery_date) AS actual_transit_days,
+        datediff('day', s.ship_date, s.actual_delivery_date) - datediff('day', s.ship_date, s.expected_delivery_date)
+            AS variance_days,
+        s.status = 'delivered' AS is_delivered,
+        CASE WHEN s.status <> 'delivered' THEN NULL WHEN s.expected_delivery_date IS NULL THEN FALSE
+             ELSE s.actual_delivery_date <= s.expected_delivery_date END AS on_time,
+        coalesce(s.status = 'delivered' AND s.expected_delivery_date IS NOT NULL
+                 AND s.actual_delivery_date > s.expected_delivery_date, FALSE) AS is_late
+    FROM lines l JOIN ships s ON l.shipment_id = s.shipment_id
+    LEFT JOIN product p ON l.product_id = p.product_id
+)
+"""
+
+SHIPMENT_SUMMARY_SQL = (
+    _SHIPMENTS
+    + """
+SELECT count(DISTINCT shipment_id) AS shipments, count(*) AS lines, count(DISTINCT order_id) AS orders,
+    CAST(sum(qty) AS BIGINT) AS units, CAST(sum(value_at_cost) AS DECIMAL(28,2)) AS value,
+    avg(actual_transit_days) AS avg_transit_days,
+    CASE WHEN count(*) FILTER (WHERE is_delivered) = 0 THEN NULL
+         ELSE 100.0 * count(*) FILTER (WHERE on_time) / count(*) FILTER (WHERE is_delivered) END AS on_time_pct
+FROM fact
+"""
+)
+
+CARRIER_PERFORMANCE_SQL = (
+    _SHIPMENTS
+    + """
+SELECT carrier_id, count(DISTINCT shipment_id) AS shipments, count(*) AS lines,
+    avg(actual_transit_days) AS avg_transit_days, avg(variance_days) AS avg_variance_days,
+    count(*) FILTER (WHERE on_time) AS on_time, count(*) FILTER (WHERE is_late) AS late
+FROM fact GROUP BY carrier_id
+"""
+)
+
+SHIPMENTS_BY_STATUS_SQL = (
+    _SHIPMENTS
+    + """
+SELECT status, count(DISTINCT shipment_id) AS shipments, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS units,
+    CAST(sum(value_at_cost) AS DECIMAL(28,2)) AS value
+FROM fact GROUP BY status
+"""
+)

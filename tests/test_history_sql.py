@@ -20,6 +20,12 @@ CASES = [
     (jobs.segment_migration, Q.SEGMENT_MIGRATION_SQL),
     (jobs.inventory_summary, Q.INVENTORY_SUMMARY_SQL),
     (jobs.inventory_by_status, Q.INVENTORY_BY_STATUS_SQL),
+    (jobs.audit_duplicate_keys, Q.AUDIT_DUPLICATE_KEYS_SQL),
+    (jobs.dim_payment_method, Q.DIM_PAYMENT_METHOD_SQL),
+    (jobs.dim_location, Q.DIM_LOCATION_SQL),
+    (jobs.shipment_summary, Q.SHIPMENT_SUMMARY_SQL),
+    (jobs.carrier_performance, Q.CARRIER_PERFORMANCE_SQL),
+    (jobs.shipments_by_status, Q.SHIPMENTS_BY_STATUS_SQL),
 ]
 
 

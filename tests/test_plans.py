@@ -29,3 +29,20 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in FORBIDDEN:
         assert bad not in plan, f"{name}: {bad}"
+
+
+def test_history_rows_shuffle_by_key_and_time_bucket(spark):
+    import datetime as dt
+    import re
+
+    from aislehouse.operators.history import scd2
+
+    # One hot key with changes over many hours, plus a quiet one.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(1, i % 4, t0 + dt.timedelta(minutes=37 * i)) for i in range(400)] + [(2, 0, t0)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint, seq timestamp")
+    plan = scd2(df, ["k"], "seq")._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any(e.startswith("k#") and "__bucket" in e for e in exchanges)
+    # The only exchanges by the key alone carry per-(key, hour) summaries, never every row.
+    assert "Window [lag(__tracked" in plan

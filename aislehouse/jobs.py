@@ -66,52 +66,63 @@ PRODUCT_HISTORY_COLUMNS = [
 ]
 
 
-def _history_job(history: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    return write_table(history.select(*columns), name)
+def _stored(df: DataFrame, name: str, root: str, partition_by=()) -> DataFrame:
+    """Stores a result as the table ``name`` built from ``root``, replacing the previous build."""
+    from aislehouse.session import table_location
+
+    return write_table(df, name, partition_by, path=table_location(df.sparkSession, name, root))
+
+
+def _history_job(history: DataFrame, name: str, columns: list[str], root: str) -> DataFrame:
+    return _stored(history.select(*columns), name, root)
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Customer feed as type-2 history; audit-only changes open no version."""
-    return _history_job(H.customer_history(feeds(spark, root)), "customer_history", CUSTOMER_HISTORY_COLUMNS)
+    history = H.customer_history(feeds(spark, root))
+    return _history_job(history, "customer_history", CUSTOMER_HISTORY_COLUMNS, root)
 
 
 def site_history(spark: SparkSession, root: str) -> DataFrame:
     """Location feed as type-2 history."""
-    return _history_job(H.site_history(feeds(spark, root)), "site_history", SITE_HISTORY_COLUMNS)
+    history = H.site_history(feeds(spark, root))
+    return _history_job(history, "site_history", SITE_HISTORY_COLUMNS, root)
 
 
 def staff_history(spark: SparkSession, root: str) -> DataFrame:
     """User feed as type-2 history."""
-    return _history_job(H.staff_history(feeds(spark, root)), "staff_history", STAFF_HISTORY_COLUMNS)
+    history = H.staff_history(feeds(spark, root))
+    return _history_job(history, "staff_history", STAFF_HISTORY_COLUMNS, root)
 
 
 def pay_method_history(spark: SparkSession, root: str) -> DataFrame:
     """Payment method feed as type-2 history."""
-    return _history_job(H.pay_method_history(feeds(spark, root)), "pay_method_history", PAY_METHOD_HISTORY_COLUMNS)
+    history = H.pay_method_history(feeds(spark, root))
+    return _history_job(history, "pay_method_history", PAY_METHOD_HISTORY_COLUMNS, root)
 
 
 def stock_level_history(spark: SparkSession, root: str) -> DataFrame:
     """Store stock positions as type-2 history, batch over the whole feed."""
-    return _history_job(H.stock_level_history(feeds(spark, root)), "stock_level_history", STOCK_HISTORY_COLUMNS)
+    history = H.stock_level_history(feeds(spark, root))
+    return _history_job(history, "stock_level_history", STOCK_HISTORY_COLUMNS, root)
 
 
 def web_order_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Web order headers as type-2 status history."""
-    return _history_job(
-        H.web_order_status_history(feeds(spark, root)), "web_order_status_history", ORDER_HISTORY_COLUMNS
-    )
+    history = H.web_order_status_history(feeds(spark, root))
+    return _history_job(history, "web_order_status_history", ORDER_HISTORY_COLUMNS, root)
 
 
 def shipment_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Web shipment headers as type-2 status history."""
-    return _history_job(
-        H.shipment_status_history(feeds(spark, root)), "shipment_status_history", SHIPMENT_HISTORY_COLUMNS
-    )
+    history = H.shipment_status_history(feeds(spark, root))
+    return _history_job(history, "shipment_status_history", SHIPMENT_HISTORY_COLUMNS, root)
 
 
 def product_history_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Product history by comparing consecutive full extracts."""
-    return _history_job(H.product_history(feeds(spark, root)), "product_history", PRODUCT_HISTORY_COLUMNS)
+    history = H.product_history(feeds(spark, root))
+    return _history_job(history, "product_history", PRODUCT_HISTORY_COLUMNS, root)
 
 
 # ---------------------------------------------------------------- sales
@@ -119,7 +130,7 @@ def product_history_from_extracts(spark: SparkSession, root: str) -> DataFrame:
 def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """Unified sales fact, stored partitioned by order month."""
     sales = S.sales_fact(feeds(spark, root)).withColumn("order_month", month_start("order_date"))
-    return write_table(sales, "sales_fact", partition_by=["order_month"]).select(*S.SALES_COLUMNS)
+    return _stored(sales, "sales_fact", root, partition_by=["order_month"]).select(*S.SALES_COLUMNS)
 
 
 def sales_by_month_channel(spark: SparkSession, root: str, from_year: int = 2023) -> DataFrame:
@@ -452,13 +463,13 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
 def web_order_milestones(spark: SparkSession, root: str) -> DataFrame:
     """Accumulating snapshot of web orders, replaced on each refresh."""
     snapshot = O.web_order_milestones(H.web_order_status_history(feeds(spark, root)))
-    return write_table(snapshot, "web_order_milestones")
+    return _stored(snapshot, "web_order_milestones", root)
 
 
 def shipment_milestones(spark: SparkSession, root: str) -> DataFrame:
     """Accumulating snapshot of web shipments, replaced on each refresh."""
     snapshot = O.shipment_milestones(H.shipment_status_history(feeds(spark, root)))
-    return write_table(snapshot, "shipment_milestones")
+    return _stored(snapshot, "shipment_milestones", root)
 
 
 def order_milestones(spark: SparkSession, root: str) -> DataFrame:
@@ -626,7 +637,7 @@ def validate_customer_feed(spark: SparkSession, root: str) -> DataFrame:
     rows = counts.collect()
     failing = {r["rule"]: r["violations"] for r in rows if r["severity"] == "fail" and r["violations"] > 0}
     if not failing:
-        write_table(H.customer_history(feeds(spark, root)), "customer_history")
+        _stored(H.customer_history(feeds(spark, root)), "customer_history_loaded", root)
     return spark.createDataFrame(rows, counts.schema)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -28,13 +29,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
+    """The shared folder the session names in ``spark.checkpoint.dir``, else the context's one."""
     try:
-        return spark.conf.get("spark.checkpoint.dir")
+        configured = spark.conf.get("spark.checkpoint.dir")
     except Exception:
-        return None
+        configured = None
+    return configured or spark.sparkContext.getCheckpointDir()
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -55,6 +55,12 @@ def storage_root(spark: SparkSession) -> str:
     return path
 
 
+def table_location(spark: SparkSession, name: str, source: str) -> str:
+    """The stable location of a table built from one source folder; a refresh replaces it."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/aislehouse/{name}/{tag}"
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh location under the storage root for one written table."""
     return f"{storage_root(spark)}/aislehouse/{name}/{uuid.uuid4().hex}"

@@ -20,6 +20,9 @@ def channel_name(key) -> F.Column:
 def sales_by_month_channel(sales: DataFrame, from_year: int = 2023) -> DataFrame:
     """Transactions, units, revenue, profit and mean line margin by year, month and channel."""
     d = F.col("order_date")
+    if "order_month" in sales.columns:
+        # On the stored fact, months before the first year are never read.
+        sales = sales.where(F.col("order_month") >= F.make_date(F.lit(from_year), F.lit(1), F.lit(1)))
     return (
         sales.where(F.year(d) >= from_year)
         .groupBy(F.year(d).alias("year"), F.month(d).alias("month"), "channel_key")
@@ -76,6 +79,9 @@ def sales_line_detail(sales: DataFrame, product_latest: DataFrame) -> DataFrame:
 def daily_revenue(sales: DataFrame, year: int = 2024) -> DataFrame:
     """Revenue and lines per calendar day of one year."""
     day = F.to_date("order_date")
+    if "order_month" in sales.columns:
+        # On the stored fact, only that year's month partitions are read.
+        sales = sales.where(F.year("order_month") == year)
     return (
         sales.where(F.year("order_date") == year)
         .groupBy(day.alias("full_date"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aislehouse.operators.extracts import (
     VERSION,
-    extract_rows,
     history_from_extracts,
     latest_extract_rows,
     snapshot_versions,
@@ -104,8 +103,13 @@ def current_shipments(feeds: Feeds) -> DataFrame:
     return latest_rows(feeds.shipment_changes, ["shipment_id"], SEQ, SHIPMENT_UNTRACKED)
 
 
-def current_products(feeds: Feeds) -> DataFrame:
-    """Products in the last extract: the open versions of the product history."""
-    rows = extract_rows(feeds.product_extracts, ["product_id"], PRODUCT_PREFER)
-    last = snapshot_versions(feeds.product_extracts).agg(F.max(VERSION)).scalar()
-    return rows.where(F.col(VERSION) == last)
+def current_products(feeds: Feeds, columns=None) -> DataFrame:
+    """Products in the last extract: the open versions of the product history.
+
+    One aggregate over the last extract's rows only (the last version is a
+    scalar subquery); ``columns`` limits what each row carries.
+    """
+    extracts = snapshot_versions(feeds.product_extracts)
+    last = extracts.agg(F.max(VERSION)).scalar()
+    in_last = extracts.where(F.col(VERSION) == last).drop(VERSION)
+    return latest_extract_rows(in_last, ["product_id"], PRODUCT_PREFER, columns)

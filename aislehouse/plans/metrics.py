@@ -206,7 +206,9 @@ def _dimension_parts(feeds: Feeds, as_of) -> dict:
         ),
         "product": (
             "product_id",
-            lambda: H.current_products(feeds).select(
+            lambda: H.current_products(
+                feeds, ["name", "category_id", "brand_id", "nutrition_data", "created_at"]
+            ).select(
                 "product_id",
                 F.lit(True).alias("has_product"),
                 F.col("name").alias("product_name"),
@@ -391,7 +393,7 @@ def transfer_star(feeds: Feeds, transfers: DataFrame) -> DataFrame:
             F.col("region").alias("destination_region"),
         )
     )
-    products = H.current_products(feeds).select(
+    products = H.current_products(feeds, ["name", "category_id", "brand_id"]).select(
         "product_id",
         F.lit(True).alias("has_product"),
         F.col("name").alias("product_name"),

@@ -273,9 +273,22 @@ def sales_star(feeds: Feeds, as_of=None, parts=STAR_PARTS) -> DataFrame:
     )
 
 
-def sales_view(feeds: Feeds, name: str, as_of=None) -> "MetricView":
-    """A sales metric view over a star holding just the dimensions it uses."""
-    return SALES_VIEWS[name](sales_star(feeds, as_of, VIEW_PARTS[name]))
+PRESENCE_FLAGS = ("has_customer", "has_location", "has_employee", "has_product", "has_payment_method")
+
+
+def sales_view(feeds: Feeds, name: str, as_of=None, keep_unmatched: bool = False) -> "MetricView":
+    """A sales metric view over a star holding just the dimensions it uses.
+
+    Views count only sales whose dimension members are current (anonymous
+    sales drop out of customer views; web sales, having no employee, drop out
+    of employee views). With ``keep_unmatched`` the requirement moves into
+    the joins instead: every sale is kept and unmatched dimension attributes
+    are NULL.
+    """
+    star = sales_star(feeds, as_of, VIEW_PARTS[name])
+    if keep_unmatched:
+        star = star.withColumns({f: F.lit(True) for f in PRESENCE_FLAGS if f in star.columns})
+    return SALES_VIEWS[name](star)
 
 
 def _present(*flags: str) -> Column:

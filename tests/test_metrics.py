@@ -62,3 +62,13 @@ def test_layered_and_joined_views(spark, odd_dir):
     tiered = view.joined("tiered", stores, ["location_id"], {"Store Tier": F.col("store_tier")})
     total = sum(r["total_revenue"] for r in tiered.query(["Store Tier"], ["Total Revenue"]).collect())
     assert total == view.query([], ["Total Revenue"]).collect()[0]["total_revenue"]
+
+
+def test_keep_unmatched_counts_every_sale(spark, odd_dir):
+    from aislehouse.plans.sales import sales_fact
+
+    f = Feeds(spark, odd_dir)
+    strict = M.sales_view(f, "mv_financial_planning").query([], ["Total Revenue"]).collect()[0][0]
+    kept = M.sales_view(f, "mv_financial_planning", keep_unmatched=True).query([], ["Total Revenue"]).collect()[0][0]
+    everything = sales_fact(f).agg({"total_amount": "sum"}).collect()[0][0]
+    assert kept == everything and strict < kept

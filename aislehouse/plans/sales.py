@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import MONEY
-from aislehouse.operators.history import latest_rows
 from aislehouse.plans import histories as H
 from aislehouse.sources.feeds import Feeds
 

@@ -207,29 +207,42 @@ def customer_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def trailing_7day_customers(sales: DataFrame) -> DataFrame:
-    """Distinct customers and revenue in the seven days ending on each calendar day.
-
-    Each (day, customer) pair is first reduced to one row, then spread to the
-    seven windows it belongs to; a distinct count per window day follows. The
-    spread multiplies the reduced rows by seven at most, never the raw lines.
+def trailing_7day_customers(sales: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct customers and revenue in the ``days`` days ending on each calendar day.
+
+    A purchase on day p counts its customer on days p to p + days - 1. Per
+    customer, overlapping covers merge into islands (a window over the
+    customer's distinct purchase days, at most one row per calendar day), and
+    each island adds +1 on its first day and -1 after its last. A running sum
+    of those events over the calendar gives the distinct count, with no
+    per-window copies of the purchases.
     """
     day = F.to_date("order_date")
-    daily_customers = sales.where(F.col("customer_id").isNotNull()).select(day.alias("d"), "customer_id").distinct()
-    spread = daily_customers.select(
-        F.explode(F.sequence(F.col("d"), F.date_add("d", 6))).alias("day"), "customer_id"
-    )
-    customers = spread.groupBy("day").agg(F.count_distinct("customer_id").alias("customers_7d"))
+    bought = sales.where(F.col("customer_id").isNotNull()).select(day.alias("d"), "customer_id").distinct()
+    by_customer = Window.partitionBy("customer_id").orderBy("d")
+    starts = F.coalesce(F.datediff("d", F.lag("d").over(by_customer)) > days, F.lit(True))
+    islands = (
+        bought.withColumn("__island", F.sum(starts.cast("int")).over(by_customer))
+        .groupBy("customer_id", "__island")
+        .agg(F.min("d").alias("__from"), F.max("d").alias("__to"))
+    )
+    events = islands.select(F.col("__from").alias("day"), F.lit(1).alias("delta")).unionByName(
+        islands.select(F.date_add("__to", days).alias("day"), F.lit(-1).alias("delta"))
+    )
+    changes = events.groupBy("day").agg(F.sum("delta").alias("delta"))
     daily_revenue = sales.groupBy(day.alias("day")).agg(F.sum("total_amount").alias("revenue"))
     span = daily_revenue.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    trailing = Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    running = Window.orderBy(F.unix_date("day"))
+    trailing = running.rangeBetween(-(days - 1), 0)
     return (
-        days.join(daily_revenue, "day", "left")
-        .join(customers, "day", "left")
+        calendar.join(daily_revenue, "day", "left")
+        .join(changes, "day", "left")
         .select(
             "day",
-            F.coalesce("customers_7d", F.lit(0)).cast("bigint").alias("customers_7d"),
+            F.sum(F.coalesce("delta", F.lit(0))).over(running.rowsBetween(Window.unboundedPreceding, 0))
+            .cast("bigint")
+            .alias("customers_7d"),
             F.coalesce(F.sum("revenue").over(trailing), F.lit(0)).cast(TOTAL).alias("revenue_7d"),
         )
     )

@@ -356,3 +356,81 @@ SELECT status, count(DISTINCT shipment_id) AS shipments, count(*) AS lines, CAST
 FROM fact GROUP BY status
 """
 )
+
+_SITES_CURRENT = f"SELECT * FROM ({SITE_HISTORY_SQL}) WHERE __END_AT IS NULL"
+
+BUILD_INVENTORY_FACT_SQL = f"""
+WITH stock AS ({_STOCK_HISTORY}),
+extracts AS (
+    SELECT *,
+        CASE WHEN _source_file_path LIKE '%HIST\\_%' ESCAPE '\\' THEN DATE '2000-01-01'
+             ELSE TRY_CAST(regexp_extract(_source_file_path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) END AS version
+    FROM product_extracts WHERE product_id IS NOT NULL
+),
+product AS (
+    SELECT product_id, arg_max_null(base_cost, (version, updated_at, name)) AS base_cost,
+        arg_max_null(base_price, (version, updated_at, name)) AS base_price
+    FROM extracts WHERE version IS NOT NULL GROUP BY product_id
+),
+sites AS ({_SITES_CURRENT}),
+valued AS (
+    SELECT s.*, p.base_cost, p.base_price, lower(t.location_type) AS location_type,
+        coalesce(s.on_hand_qty, 0) - coalesce(s.reserved_qty, 0) AS available_qty,
+        CAST(s.on_hand_qty * p.base_cost AS DECIMAL(18,2)) AS cost_value,
+        CAST(s.on_hand_qty * p.base_price AS DECIMAL(18,2)) AS retail_value
+    FROM stock s LEFT JOIN product p ON s.product_id = p.product_id
+    LEFT JOIN sites t ON s.store_id = t.location_id
+)
+SELECT store_inventory_id, store_id, product_id, location_type, on_hand_qty, available_qty, cost_value,
+    retail_value, CAST(available_qty * base_cost AS DECIMAL(18,2)) AS available_value,
+    CAST(retail_value - cost_value AS DECIMAL(18,2)) AS potential_profit,
+    CASE WHEN on_hand_qty = 0 THEN 'Out of Stock'
+         WHEN on_hand_qty <= reorder_point THEN 'Reorder Needed'
+         WHEN on_hand_qty <= safety_stock_qty THEN 'Below Safety Stock'
+         ELSE 'In Stock' END AS stock_status,
+    __START_AT AS effective_from, __END_AT AS effective_to, __END_AT IS NULL AS is_current
+FROM valued
+"""
+
+BUILD_FULFILLMENT_FACT_SQL = f"""
+WITH orders AS (SELECT * FROM ({WEB_ORDER_STATUS_HISTORY_SQL}) WHERE __END_AT IS NULL),
+timed AS (
+    SELECT *,
+        CASE WHEN status IN ('shipped', 'completed') AND floor(epoch(updated_at)) >= floor(epoch(order_date))
+             THEN (floor(epoch(updated_at)) - floor(epoch(order_date))) / 3600.0 END AS hours_to_ship
+    FROM orders
+)
+SELECT order_id, customer_id, order_date, fulfillment_location_id, status, fulfillment_status, total_amount,
+    hours_to_ship,
+    CASE WHEN status = 'completed'
+         THEN CAST(datediff('day', CAST(order_date AS DATE), CAST(updated_at AS DATE)) AS INTEGER) END
+        AS days_to_complete,
+    status IN ('shipped', 'completed') AS is_shipped,
+    hours_to_ship <= 24 AS same_day, hours_to_ship <= 48 AS next_day,
+    status = 'completed' AND fulfillment_status = 'delivered' AS is_successful,
+    CASE WHEN estimated_delivery_date IS NULL THEN NULL
+         WHEN status = 'completed' THEN actual_delivery_date <= estimated_delivery_date
+         WHEN estimated_delivery_date < DATE '2024-12-31' THEN FALSE END AS on_time
+FROM timed
+"""
+
+BUILD_SHIPMENT_FACT_SQL = (
+    _SHIPMENTS.replace(
+        "SELECT l.shipment_id, s.order_id, s.carrier_id, s.status, l.qty,",
+        "SELECT l.shipment_line_id, l.shipment_id, s.order_id, s.fulfillment_location_id, s.carrier_id, "
+        "l.product_id, l.qty, s.status,",
+    ).replace(
+        "        datediff('day', s.ship_date, s.actual_delivery_date) AS actual_transit_days,",
+        "        CAST(datediff('day', s.ship_date, s.actual_delivery_date) AS INTEGER) AS actual_transit_days,\n"
+        "        CAST(datediff('day', s.ship_date, s.expected_delivery_date) AS INTEGER) AS expected_transit_days,",
+    ).replace(
+        "            AS variance_days,",
+        "            AS variance_days, s.status IN ('in_transit', 'out_for_delivery') AS is_in_transit,",
+    )
+    + """
+SELECT shipment_line_id, shipment_id, order_id, fulfillment_location_id, carrier_id, product_id, qty, status,
+    value_at_cost, actual_transit_days, expected_transit_days, CAST(variance_days AS INTEGER) AS variance_days,
+    is_delivered, is_in_transit, on_time, is_late
+FROM fact
+"""
+)

@@ -121,6 +121,7 @@ sales_fact AS (
         CAST((total_c - cost_c) / 100 AS DECIMAL(18,2)) AS gross_profit,
         CAST({_round_div_cents("(total_c - cost_c) * 10000", "total_c")} / 100 AS DECIMAL(18,2)) AS margin_pct,
         is_cancelled,
+        total_c,
         (total_c - cost_c) AS profit_c,
         {_round_div_cents("(total_c - cost_c) * 10000", "total_c")} AS margin_c
     FROM costed
@@ -225,3 +226,44 @@ AUDIT_TIME_ORDER_SQL = """
 SELECT count(*) AS checked, count(*) FILTER (WHERE updated_at < order_date) AS violations
 FROM (SELECT DISTINCT * FROM web_order_changes) WHERE status IN ('shipped', 'completed')
 """
+
+TRAILING_7DAY_CUSTOMERS_SQL = (
+    SALES_FACT_SQL
+    + """
+, days AS (
+    SELECT CAST(range AS DATE) AS day
+    FROM range((SELECT min(CAST(order_date AS DATE)) FROM sales_fact),
+               (SELECT max(CAST(order_date AS DATE)) FROM sales_fact) + INTERVAL 1 DAY, INTERVAL 1 DAY)
+)
+SELECT d.day, count(DISTINCT s.customer_id) AS customers_7d,
+    CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(28,2)) AS revenue_7d
+FROM days d LEFT JOIN sales_fact s
+    ON CAST(s.order_date AS DATE) BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY d.day
+"""
+)
+
+TOP_PRODUCTS_BY_REVENUE_SQL = (
+    SALES_FACT_SQL
+    + f"""
+, top AS (
+    SELECT product_id, CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+        CAST(sum(gross_profit) AS DECIMAL(28,2)) AS profit, sum(total_c) AS revenue_c, sum(profit_c) AS profit_sum_c
+    FROM sales_fact WHERE product_id IS NOT NULL GROUP BY product_id
+    ORDER BY revenue DESC NULLS LAST, product_id LIMIT 10
+)
+SELECT t.product_id, p.name AS product_name, t.revenue, t.units, t.profit,
+    CAST({_round_div_cents("t.profit_sum_c * 10000", "t.revenue_c")} / 100 AS DECIMAL(18,2)) AS margin_pct
+FROM top t LEFT JOIN product_latest p ON t.product_id = p.product_id
+"""
+)
+
+BUILD_SALES_FACT_SQL = (
+    SALES_FACT_SQL
+    + """
+SELECT channel_key, transaction_id, line_id, order_date, product_id, customer_id, location_id, employee_id,
+    payment_method_id, quantity, total_amount, discount_amount, subtotal, tax_amount, cost_amount, gross_profit,
+    margin_pct, is_cancelled
+FROM sales_fact
+"""
+)

@@ -26,6 +26,9 @@ CASES = [
     (jobs.shipment_summary, Q.SHIPMENT_SUMMARY_SQL),
     (jobs.carrier_performance, Q.CARRIER_PERFORMANCE_SQL),
     (jobs.shipments_by_status, Q.SHIPMENTS_BY_STATUS_SQL),
+    (jobs.build_inventory_fact, Q.BUILD_INVENTORY_FACT_SQL),
+    (jobs.build_fulfillment_fact, Q.BUILD_FULFILLMENT_FACT_SQL),
+    (jobs.build_shipment_fact, Q.BUILD_SHIPMENT_FACT_SQL),
 ]
 
 

@@ -17,6 +17,8 @@ CASES = [
     (jobs.basket_metrics, Q.BASKET_METRICS_SQL),
     (jobs.order_fill_rate, Q.ORDER_FILL_RATE_SQL),
     (jobs.audit_time_order, Q.AUDIT_TIME_ORDER_SQL),
+    (jobs.trailing_7day_customers, Q.TRAILING_7DAY_CUSTOMERS_SQL),
+    (jobs.top_products_by_revenue, Q.TOP_PRODUCTS_BY_REVENUE_SQL),
 ]
 
 
@@ -28,11 +30,4 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 
 def test_sales_fact_rows_match_reference_sql(spark, sf001):
-    columns = ", ".join(
-        [
-            "channel_key", "transaction_id", "line_id", "order_date", "product_id", "customer_id", "location_id",
-            "employee_id", "payment_method_id", "quantity", "total_amount", "discount_amount", "subtotal",
-            "tax_amount", "cost_amount", "gross_profit", "margin_pct", "is_cancelled",
-        ]
-    )
-    assert_same(jobs.build_sales_fact(spark, sf001), sf001, Q.SALES_FACT_SQL + f"SELECT {columns} FROM sales_fact")
+    assert_same(jobs.build_sales_fact(spark, sf001), sf001, Q.BUILD_SALES_FACT_SQL)

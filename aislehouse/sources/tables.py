@@ -23,7 +23,8 @@ def write_table(
     """
     spark = df.sparkSession
     target = path or new_table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    # The whole table is replaced, whatever the session's partition-overwrite mode.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -90,3 +90,16 @@ def test_refresh_replaces_stored_result(spark, scratch):
     refresh_materialized(spark.range(5).toDF("id"), path)
     again = refresh_materialized(spark.range(3).toDF("id"), path)
     assert again.count() == 3 and spark.read.parquet(path).count() == 3
+
+
+def test_refresh_of_partitioned_table_drops_old_partitions(spark, scratch):
+    from aislehouse.sources.tables import write_table
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        path = f"{scratch}/by_month"
+        write_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, m string"), "t", ["m"], path=path)
+        out = write_table(spark.createDataFrame([(3, "a")], "x int, m string"), "t", ["m"], path=path)
+        assert sorted(map(tuple, out.collect())) == [(3, "a")]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")

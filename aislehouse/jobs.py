@@ -923,3 +923,20 @@ def audit_calendar(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.year("full_date")).alias("years"),
     )
     return summary.select("*", missing.scalar().alias("missing_days"))
+
+
+# ---------------------------------------------------------------- supplier and payment analyses
+
+def supplier_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Promised against actual receipt lead time, lateness and on-time share per vendor."""
+    f = feeds(spark, root)
+    tables = FX.supply_tables(f)
+    purchases = FX.purchase_fact(f, tables)
+    matched = RP.purchase_receipt_match(purchases, tables["receipt_lines"], tables["receipt_headers"])
+    return RP.supplier_lead_time(purchases, matched)
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and transactions per payment category, channel and month."""
+    f = feeds(spark, root)
+    return SR.payment_method_mix(S.sales_fact(f), D.dim_payment_method(f, current_only=True))

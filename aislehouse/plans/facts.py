@@ -169,21 +169,23 @@ def supply_tables(feeds: Feeds) -> dict[str, DataFrame]:
 
 def _current_documents(headers: DataFrame, key: str) -> DataFrame:
     """Each id's current document: the greatest ``last_update_dttm``."""
-    return latest_rows(headers, [key], "last_update_dttm", ["doc_path"])
+    return latest_rows(headers, [key], "last_update_dttm", ["doc_path", "landed_at"])
 
 
 def transfer_fact(feeds: Feeds, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per line of each transfer's current document, with cycle spans in days."""
     tables = tables or supply_tables(feeds)
     headers = _current_documents(tables["transfer_headers"], "transfer_id").drop("_rescued_data")
-    lines = tables["transfer_lines"].select("doc_path", "transfer_id", "transfer_line_id", "product_id", "qty")
+    lines = tables["transfer_lines"].select(
+        "doc_path", "landed_at", "transfer_id", "transfer_line_id", "product_id", "qty"
+    )
 
     def days(a: str, b: str):
         return F.round((F.unix_timestamp(F.col(b)) - F.unix_timestamp(F.col(a))) / 86400.0, 2).cast(MONEY)
 
     total = days("created_at", "received_at")
     return (
-        lines.join(headers, ["doc_path", "transfer_id"])
+        lines.join(headers, ["doc_path", "landed_at", "transfer_id"])
         .join(_product_values(feeds).select("product_id", "base_cost"), "product_id", "left")
         .select(
             "transfer_line_id",
@@ -211,16 +213,17 @@ def purchase_fact(feeds: Feeds, tables: dict[str, DataFrame] | None = None) -> D
     """One row per line of each purchase order's current document."""
     tables = tables or supply_tables(feeds)
     headers = _current_documents(tables["purchase_order_headers"], "po_id").select(
-        "doc_path", "po_id", "vendor_id", "order_date", "expected_date", F.col("status").alias("header_status")
+        "doc_path", "landed_at", "po_id", "vendor_id", "order_date", "expected_date",
+        F.col("status").alias("header_status"),
     )
     lines = tables["purchase_order_lines"].select(
-        "doc_path", "po_id", "po_line_id", "product_id", "ordered_qty", "unit_price", "tax_rate"
+        "doc_path", "landed_at", "po_id", "po_line_id", "product_id", "ordered_qty", "unit_price", "tax_rate"
     )
     subtotal = F.round(F.col("ordered_qty") * F.col("unit_price"), 2).cast(MONEY)
     tax = F.round(F.col("subtotal") * F.coalesce(F.col("tax_rate"), F.lit(0)) / 100, 2).cast(MONEY)
     unit_variance = (F.col("unit_price") - F.col("base_cost")).cast(MONEY)
     return (
-        lines.join(headers, ["doc_path", "po_id"])
+        lines.join(headers, ["doc_path", "landed_at", "po_id"])
         .join(_product_values(feeds).select("product_id", "base_cost"), "product_id", "left")
         .withColumn("subtotal", subtotal)
         .withColumn("tax_amount", tax)
@@ -243,5 +246,6 @@ def purchase_fact(feeds: Feeds, tables: dict[str, DataFrame] | None = None) -> D
             "order_date",
             "expected_date",
             "doc_path",
+            "landed_at",
         )
     )

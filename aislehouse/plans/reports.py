@@ -381,10 +381,11 @@ def purchase_receipt_match(purchases: DataFrame, receipt_lines: DataFrame, recei
     Receipts are those of the line's current document; they are aggregated per
     line before the join, so the join is one-to-one.
     """
+    document = ["doc_path", "landed_at"]
     dated = receipt_lines.join(
-        receipt_headers.select("doc_path", "grn_id", "receipt_date"), ["doc_path", "grn_id"], "left"
+        receipt_headers.select(*document, "grn_id", "receipt_date"), [*document, "grn_id"], "left"
     )
-    per_line = dated.groupBy("doc_path", "po_line_id").agg(
+    per_line = dated.groupBy(*document, "po_line_id").agg(
         F.sum("received_qty").alias("__received"),
         F.sum("rejected_qty").alias("__rejected"),
         F.max("receipt_date").alias("__last_receipt"),
@@ -392,7 +393,7 @@ def purchase_receipt_match(purchases: DataFrame, receipt_lines: DataFrame, recei
     )
     received = F.coalesce(F.col("__received"), F.lit(0)).cast("bigint")
     late = F.datediff("__last_receipt", "expected_date")
-    return purchases.join(per_line, ["doc_path", "po_line_id"], "left").select(
+    return purchases.join(per_line, [*document, "po_line_id"], "left").select(
         "po_line_id",
         received.alias("received_qty"),
         F.coalesce(F.col("__rejected"), F.lit(0)).cast("bigint").alias("rejected_qty"),
@@ -412,3 +413,23 @@ def order_fill_rate(order_lines: DataFrame) -> DataFrame:
         .agg(F.sum("qty").cast("bigint").alias("ordered"), F.sum("shipped_qty").cast("bigint").alias("shipped"))
         .withColumn("fill_rate", pct("shipped", "ordered"))
     )
+
+
+def supplier_lead_time(purchases: DataFrame, matched: DataFrame) -> DataFrame:
+    """Promised against actual receipt lead time per vendor.
+
+    ``matched`` is the per-line receipt match (received quantity, lead and
+    lateness days). Lines without receipts count in the promised figures only.
+    """
+    lines = purchases.select("po_line_id", "po_id", "vendor_id", "expected_lead_days").join(
+        matched.select("po_line_id", "lead_days", "days_late", "on_time"), "po_line_id", "left"
+    )
+    return lines.groupBy("vendor_id").agg(
+        F.count_distinct("po_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("expected_lead_days").alias("promised_lead_days"),
+        F.avg("lead_days").alias("actual_lead_days"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.count("on_time").alias("received_lines"),
+        pct(count_if(F.col("on_time")), F.count("on_time")).alias("on_time_pct"),
+    )

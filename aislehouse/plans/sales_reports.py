@@ -246,3 +246,26 @@ def trailing_7day_customers(sales: DataFrame, days: int = 7) -> DataFrame:
             F.coalesce(F.sum("revenue").over(trailing), F.lit(0)).cast(TOTAL).alias("revenue_7d"),
         )
     )
+
+
+def payment_method_mix(sales: DataFrame, methods: DataFrame) -> DataFrame:
+    """Revenue and transactions per payment category, channel and month, with the month's revenue share.
+
+    ``methods`` holds the current payment methods with their category; sales
+    without a known method fall under 'Unknown'.
+    """
+    categories = methods.select(F.col("method_id").alias("payment_method_id"), "payment_type_category")
+    monthly = (
+        sales.join(categories, "payment_method_id", "left")
+        .groupBy(
+            month_start("order_date").alias("month"),
+            "channel_key",
+            F.coalesce("payment_type_category", F.lit("Unknown")).alias("payment_type_category"),
+        )
+        .agg(
+            F.count_distinct("transaction_id").alias("transactions"),
+            F.sum("total_amount").cast(TOTAL).alias("revenue"),
+        )
+    )
+    month_total = Window.partitionBy("month", "channel_key")
+    return monthly.withColumn("revenue_share", pct("revenue", F.sum("revenue").over(month_total)))

@@ -114,9 +114,19 @@ def is_parseable(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
+def landed_once(docs: DataFrame) -> DataFrame:
+    """Each landing once: rows with the same path and landing time are copies of one landed file.
+
+    A document re-sent under a new path is a separate landing and stays.
+    Within a streaming micro-batch this is a batch de-duplication (copies
+    arrive in the same landed file), so no streaming state builds up.
+    """
+    return docs.dropDuplicates(["doc_path", "landed_at"])
+
+
 def quarantine(docs: DataFrame) -> DataFrame:
     """Documents whose body does not parse, with their path."""
-    return docs.where(~is_parseable(F.col("body"))).select("doc_path", "feed", "landed_at", "body")
+    return landed_once(docs).where(~is_parseable(F.col("body"))).select("doc_path", "feed", "landed_at", "body")
 
 
 def _discover(docs: DataFrame, level: Level) -> dict[str, list[str]]:
@@ -220,26 +230,30 @@ def _typed(obj: str, lv: Level, extras: list[str], skip: set[str]) -> list[Colum
 def flatten(docs: DataFrame, schema: DocumentSchema) -> dict[str, DataFrame]:
     """Every table of a feed's documents, each row with its document path.
 
-    Works on batch and streaming frames alike. Child rows carry their parents'
-    ids (the parent's value wins over a child's own copy of the same id).
+    Works on batch and streaming frames alike. A document is identified by its
+    path and landing time (two versions of one order can land the same day
+    under one file name). Child rows carry their parents' ids (the parent's
+    value wins over a child's own copy of the same id).
     Arrays that are empty or NULL give no child rows.
     """
     feed = [k for k, v in FEED_LEVELS.items() if v is schema.level][0]
-    parsed = docs.where((F.col("feed") == feed) & is_parseable(F.col("body"))).select(
-        "doc_path", F.from_json("body", schema.text_type()).alias("d")
+    parsed = landed_once(docs).where((F.col("feed") == feed) & is_parseable(F.col("body"))).select(
+        "doc_path", "landed_at", F.from_json("body", schema.text_type()).alias("d")
     )
     out: dict[str, DataFrame] = {}
 
     def walk(frame: DataFrame, obj: str, prefix: str, lv: Level, inherited: list[str]) -> None:
         typed = _typed(obj, lv, schema.extras.get(prefix, []), set(inherited))
-        out[lv.name] = frame.select("doc_path", *inherited, *typed)
+        out[lv.name] = frame.select("doc_path", "landed_at", *inherited, *typed)
         for child_name, child in lv.children.items():
             child_prefix = f"{prefix}.{child_name}" if prefix else child_name
             keys = [k for k in child.parent_keys]
             carried = [F.col(k) for k in inherited] + [
                 F.col(f"{obj}.`{k}`").try_cast(lv.fields[k]).alias(k) for k in keys if k not in inherited
             ]
-            nxt = frame.select("doc_path", *carried, F.explode(F.col(f"{obj}.`{child_name}`")).alias("c"))
+            nxt = frame.select(
+                "doc_path", "landed_at", *carried, F.explode(F.col(f"{obj}.`{child_name}`")).alias("c")
+            )
             walk(nxt, "c", child_prefix, child, list(dict.fromkeys([*inherited, *keys])))
 
     walk(parsed, "d", "", schema.level, [])

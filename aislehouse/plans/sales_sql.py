@@ -29,7 +29,7 @@ def _text_desc(columns: list[str]) -> str:
     return ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in columns)
 
 
-def _round_div_cents(num: str, den: str) -> str:
+def round_div_cents(num: str, den: str) -> str:
     """round(num / den, 2) half away from zero, for num and den in cents, as DECIMAL(18,2)."""
     return (
         f"(CASE WHEN ({den}) = 0 THEN NULL ELSE "
@@ -115,15 +115,15 @@ sales_fact AS (
         CAST(discount_c / 100 AS DECIMAL(18,2)) AS discount_amount,
         CAST((CASE WHEN channel_key = 1 THEN total_c - discount_c ELSE total_c - discount_c - tax_c END) / 100
              AS DECIMAL(18,2)) AS subtotal,
-        CAST((CASE WHEN channel_key = 1 THEN {_round_div_cents("(total_c - discount_c) * htax_c", "hnet_c")}
+        CAST((CASE WHEN channel_key = 1 THEN {round_div_cents("(total_c - discount_c) * htax_c", "hnet_c")}
                    ELSE tax_c END) / 100 AS DECIMAL(18,2)) AS tax_amount,
         CAST(cost_c / 100 AS DECIMAL(18,2)) AS cost_amount,
         CAST((total_c - cost_c) / 100 AS DECIMAL(18,2)) AS gross_profit,
-        CAST({_round_div_cents("(total_c - cost_c) * 10000", "total_c")} / 100 AS DECIMAL(18,2)) AS margin_pct,
+        CAST({round_div_cents("(total_c - cost_c) * 10000", "total_c")} / 100 AS DECIMAL(18,2)) AS margin_pct,
         is_cancelled,
         total_c,
         (total_c - cost_c) AS profit_c,
-        {_round_div_cents("(total_c - cost_c) * 10000", "total_c")} AS margin_c
+        {round_div_cents("(total_c - cost_c) * 10000", "total_c")} AS margin_c
     FROM costed
 )
 """
@@ -137,7 +137,7 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
     CAST(sum(quantity) AS BIGINT) AS units,
     CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue,
     CAST(sum(gross_profit) AS DECIMAL(28,2)) AS profit,
-    CAST({_round_div_cents("sum(margin_c)", "count(margin_c)")} / 100 AS DECIMAL(18,2)) AS avg_margin_pct
+    CAST({round_div_cents("sum(margin_c)", "count(margin_c)")} / 100 AS DECIMAL(18,2)) AS avg_margin_pct
 FROM sales_fact
 WHERE year(order_date) >= 2023
 GROUP BY 1, 2, 3
@@ -153,7 +153,7 @@ SELECT channel_key, count(*) AS lines, count(DISTINCT transaction_id) AS transac
     CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue,
     CAST(sum(cost_amount) AS DECIMAL(28,2)) AS cost,
     CAST(sum(gross_profit) AS DECIMAL(28,2)) AS profit,
-    CAST({_round_div_cents("sum(margin_c)", "count(margin_c)")} / 100 AS DECIMAL(18,2)) AS avg_margin_pct
+    CAST({round_div_cents("sum(margin_c)", "count(margin_c)")} / 100 AS DECIMAL(18,2)) AS avg_margin_pct
 FROM sales_fact GROUP BY channel_key
 """
 )
@@ -253,7 +253,7 @@ TOP_PRODUCTS_BY_REVENUE_SQL = (
     ORDER BY revenue DESC NULLS LAST, product_id LIMIT 10
 )
 SELECT t.product_id, p.name AS product_name, t.revenue, t.units, t.profit,
-    CAST({_round_div_cents("t.profit_sum_c * 10000", "t.revenue_c")} / 100 AS DECIMAL(18,2)) AS margin_pct
+    CAST({round_div_cents("t.profit_sum_c * 10000", "t.revenue_c")} / 100 AS DECIMAL(18,2)) AS margin_pct
 FROM top t LEFT JOIN product_latest p ON t.product_id = p.product_id
 """
 )

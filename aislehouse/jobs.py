@@ -940,3 +940,8 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and transactions per payment category, channel and month."""
     f = feeds(spark, root)
     return SR.payment_method_mix(S.sales_fact(f), D.dim_payment_method(f, current_only=True))
+
+
+def stockout_days(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Days each store position spent at zero on hand, up to ``as_of``."""
+    return RP.stockout_days(H.stock_level_history(feeds(spark, root)), as_of)

@@ -433,3 +433,22 @@ def supplier_lead_time(purchases: DataFrame, matched: DataFrame) -> DataFrame:
         F.count("on_time").alias("received_lines"),
         pct(count_if(F.col("on_time")), F.count("on_time")).alias("on_time_pct"),
     )
+
+
+def stockout_days(stock_history: DataFrame, as_of=None) -> DataFrame:
+    """Days each store position spent with nothing on hand, from its stock level history.
+
+    Every version with zero on hand adds its span, from its start to the next
+    version's start, or to ``as_of`` for the open version. One aggregate per
+    position over its versions.
+    """
+    today = as_of_date(as_of)
+    start = F.col("__START_AT")
+    end = F.coalesce(F.col("__END_AT"), today.cast("timestamp"))
+    seconds = F.greatest((F.unix_micros(end) - F.unix_micros(start)) / 1_000_000.0, F.lit(0.0))
+    empty = F.col("on_hand_qty") == 0
+    return stock_history.groupBy("store_inventory_id", "store_id", "product_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        count_if(empty).alias("stockouts"),
+        F.round(F.coalesce(F.sum(F.when(empty, seconds)), F.lit(0)) / 86400.0, 2).alias("stockout_days"),
+    )

@@ -60,3 +60,23 @@ def test_payment_method_mix(spark, odd_dir):
         total = month_total[key[:2]]
         if total:
             assert abs(got[key]["revenue_share"] - float(revenue) * 100 / float(total)) < 1e-6
+
+
+def test_stockout_days(spark, odd_dir):
+    import datetime as dt
+
+    from aislehouse.plans import histories as H
+
+    history = [r.asDict() for r in H.stock_level_history(Feeds(spark, odd_dir)).collect()]
+    as_of = dt.datetime(2024, 12, 31)
+    expected = defaultdict(float)
+    positions = set()
+    for r in history:
+        positions.add(r["store_inventory_id"])
+        if r["on_hand_qty"] == 0:
+            end = r["__END_AT"] or as_of
+            expected[r["store_inventory_id"]] += max((end - r["__START_AT"]).total_seconds(), 0)
+    got = {r["store_inventory_id"]: r["stockout_days"] for r in jobs.stockout_days(spark, odd_dir).collect()}
+    assert set(got) == positions
+    for pos in positions:
+        assert abs(got[pos] - round(expected[pos] / 86400.0, 2)) < 0.006

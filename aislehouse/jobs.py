@@ -30,6 +30,7 @@ from aislehouse.sources.tables import write_table
 
 
 def feeds(spark: SparkSession, root: str) -> Feeds:
+    """The landed feeds under ``root``, opened lazily."""
     return Feeds(spark, root)
 
 
@@ -139,84 +140,103 @@ def sales_by_month_channel(spark: SparkSession, root: str, from_year: int = 2023
 
 
 def sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, transactions, units, revenue, cost, profit and mean line margin per sales channel."""
     return SR.sales_by_channel(S.sales_fact(feeds(spark, root)))
 
 
 def sales_line_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales line with its calendar date, channel name and current product name."""
     f = feeds(spark, root)
     return SR.sales_line_detail(S.sales_fact(f), H.product_latest(f))
 
 
 def daily_revenue(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Revenue and line count per calendar day of one year."""
     return SR.daily_revenue(S.sales_fact(feeds(spark, root)), year)
 
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The best-selling products by revenue, with units, profit and margin."""
     f = feeds(spark, root)
     return SR.top_products_by_revenue(S.sales_fact(f), H.product_latest(f), k)
 
 
 def segment_analysis(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Customers, transactions and revenue per customer segment and age band, current customers only."""
     f = feeds(spark, root)
     return SR.segment_analysis(S.sales_fact(f), D.dim_customer(f, as_of, current_only=True))
 
 
 def location_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines and revenue per current site, with its name and region."""
     f = feeds(spark, root)
     return SR.location_performance(S.sales_fact(f), D.dim_location(f, current_only=True))
 
 
 def sales_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per channel, its share of the month and growth on the prior month and year."""
     return SR.sales_growth(S.sales_fact(feeds(spark, root)))
 
 
 def basket_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Gross and net sales, discount, units per transaction and discount rate per month and channel."""
     return SR.basket_metrics(S.sales_fact(feeds(spark, root)))
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """New customers per first-purchase month and the share who bought more than once."""
     return SR.customer_retention(S.sales_fact(feeds(spark, root)))
 
 
 def trailing_7day_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers and revenue over the seven days ending on each calendar day."""
     return SR.trailing_7day_customers(S.sales_fact(feeds(spark, root)))
 
 
 # ---------------------------------------------------------------- dimensions
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Every product version with unit margin, margin percent, nutrition flag and validity."""
     return D.dim_product(feeds(spark, root)).drop("uom_id", "status")
 
 
 def dim_customer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every customer version with full name, age band and tenure as of a date."""
     return D.dim_customer(feeds(spark, root), as_of).drop("status", "dob", "created_at")
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Every site version with region and sub-region from its state code."""
     return D.dim_location(feeds(spark, root)).drop("address_line1", "zip_code", "status")
 
 
 def dim_employee(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every staff version with department, current store name and tenure."""
     return D.dim_employee(feeds(spark, root), as_of).drop("status")
 
 
 def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment method version with its payment category."""
     return D.dim_payment_method(feeds(spark, root))
 
 
 def dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Current warehouse sites with address and region."""
     return D.dim_warehouse(feeds(spark, root)).drop("address_line1", "zip_code")
 
 
 def dim_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Brands the product master references, with product counts and validity."""
     return D.dim_brand(feeds(spark, root))
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
+    """Categories the product master references, labelled at the item level."""
     return D.dim_category(feeds(spark, root))
 
 
 def dim_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers seen on web shipments, with shipment counts and activity dates."""
     return D.dim_carrier(feeds(spark, root))
 
 
@@ -279,26 +299,32 @@ def build_purchase_fact(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- inventory reports
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """All and current stock records, current units and current stock value."""
     return RP.inventory_summary(FX.inventory_fact(feeds(spark, root)))
 
 
 def inventory_by_location_type(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock locations, products, units and value per location type."""
     return RP.inventory_by_location_type(FX.inventory_fact(feeds(spark, root)))
 
 
 def inventory_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock records, units and value per stock status."""
     return RP.inventory_by_status(FX.inventory_fact(feeds(spark, root)))
 
 
 def inventory_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Products with the highest current stock value, with potential profit."""
     return RP.inventory_top_products(FX.inventory_fact(feeds(spark, root)), k)
 
 
 def inventory_health(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-stock and low-stock positions, units, value and in-stock share per store."""
     return RP.inventory_health(FX.inventory_fact(feeds(spark, root)))
 
 
 def inventory_efficiency(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Stock turnover, days of supply and stockout rate per store."""
     f = feeds(spark, root)
     return RP.inventory_efficiency(FX.inventory_fact(f), S.sales_fact(f), as_of)
 
@@ -306,71 +332,87 @@ def inventory_efficiency(spark: SparkSession, root: str, as_of=None) -> DataFram
 # ---------------------------------------------------------------- fulfillment reports
 
 def fulfillment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, successful orders and rate, mean hours to ship, same-day orders and value."""
     return RP.fulfillment_summary(FX.fulfillment_fact(feeds(spark, root)))
 
 
 def fulfillment_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, mean hours to ship, same-day share and revenue per fulfilling site."""
     f = feeds(spark, root)
     return RP.fulfillment_by_warehouse(FX.fulfillment_fact(f), D.dim_warehouse(f))
 
 
 def fulfillment_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, mean hours to ship and value per order status and fulfillment status."""
     return RP.fulfillment_by_status(FX.fulfillment_fact(feeds(spark, root)))
 
 
 def fulfillment_daily_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Orders, mean hours to ship and same-day orders per day of the last 30 days."""
     return RP.fulfillment_daily_trend(FX.fulfillment_fact(feeds(spark, root), as_of), as_of)
 
 
 def fulfillment_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, completions, on-time rate and mean delivery days per order month."""
     return RP.fulfillment_by_month(O.order_milestones(H.web_order_status_history(feeds(spark, root))))
 
 
 # ---------------------------------------------------------------- shipment reports
 
 def shipment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments, lines, orders, units, value, mean transit days and on-time share."""
     return RP.shipment_summary(FX.shipment_fact(feeds(spark, root)))
 
 
 def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, mean transit and variance days, on-time and late lines per carrier."""
     return RP.carrier_performance(FX.shipment_fact(feeds(spark, root)))
 
 
 def shipments_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments, units, mean transit days and on-time share per shipping site."""
     return RP.shipments_by_warehouse(FX.shipment_fact(feeds(spark, root)))
 
 
 def shipments_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments, lines, units and value per current shipment status."""
     return RP.shipments_by_status(FX.shipment_fact(feeds(spark, root)))
 
 
 def multi_warehouse_orders(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Orders shipped from the most sites, among those shipped from more than one."""
     return RP.multi_warehouse_orders(FX.shipment_fact(feeds(spark, root)), k)
 
 
 def shipments_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Products with the most units shipped."""
     return RP.shipments_top_products(FX.shipment_fact(feeds(spark, root)), k)
 
 
 # ---------------------------------------------------------------- transfer reports
 
 def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer orders, lines, units, value, mean cycle days and on-time share."""
     return RP.transfer_summary(FX.transfer_fact(feeds(spark, root)))
 
 
 def transfers_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers, units, mean cycle days and value per source warehouse."""
     return RP.transfers_by_source(FX.transfer_fact(feeds(spark, root)))
 
 
 def transfers_by_destination(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The busiest transfer destinations with units, mean cycle days and on-time lines."""
     return RP.transfers_by_destination(FX.transfer_fact(feeds(spark, root)), k)
 
 
 def transfers_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer orders, lines, units and value per status."""
     return RP.transfers_by_status(FX.transfer_fact(feeds(spark, root)))
 
 
 def transfers_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Products with the most units transferred."""
     return RP.transfers_top_products(FX.transfer_fact(feeds(spark, root)), k)
 
 
@@ -394,30 +436,37 @@ def transfer_milestones(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- purchase reports
 
 def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase orders, lines, units, value and mean expected lead days."""
     return RP.purchase_summary(FX.purchase_fact(feeds(spark, root)))
 
 
 def purchases_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units, spend and mean lead days per vendor."""
     return RP.purchases_by_supplier(FX.purchase_fact(feeds(spark, root)))
 
 
 def purchases_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase orders, lines, units and value per header status."""
     return RP.purchases_by_status(FX.purchase_fact(feeds(spark, root)))
 
 
 def purchases_top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Products with the highest purchase spend, with mean unit price."""
     return RP.purchases_top_products(FX.purchase_fact(feeds(spark, root)), k)
 
 
 def purchase_cost_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines, value and mean unit variance from base cost in five bands."""
     return RP.purchase_cost_variance(FX.purchase_fact(feeds(spark, root)))
 
 
 def supplier_concentration(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Share of purchase spend with the largest vendors."""
     return RP.supplier_concentration(FX.purchase_fact(feeds(spark, root)), k)
 
 
 def purchase_receipt_match(spark: SparkSession, root: str) -> DataFrame:
+    """Received, rejected and outstanding quantity, fill rate and lateness per purchase line."""
     f = feeds(spark, root)
     tables = FX.supply_tables(f)
     return RP.purchase_receipt_match(FX.purchase_fact(f, tables), tables["receipt_lines"], tables["receipt_headers"])
@@ -473,19 +522,23 @@ def shipment_milestones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Hours to allocation and to shipping, days to delivery, completion and on-time per order."""
     return O.order_milestones(H.web_order_status_history(feeds(spark, root)))
 
 
 def repair_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Missing delivery estimates filled from the shipping method, with the real ship date."""
     f = feeds(spark, root)
     return O.repair_order_dates(H.current_orders(f), f.shipment_changes)
 
 
 def order_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped over ordered quantity per month of the line's last update."""
     return RP.order_fill_rate(feeds(spark, root).web_order_lines)
 
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers whose segment changed between consecutive versions."""
     return O.segment_migration(H.customer_history(feeds(spark, root)))
 
 
@@ -523,6 +576,7 @@ def add_missing_members(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 def audit_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and rows beyond distinct natural keys per feed."""
     f = feeds(spark, root)
     return A.duplicate_keys(
         {
@@ -536,6 +590,7 @@ def audit_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_dimension_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Total, current and historical versions and distinct ids per history."""
     f = feeds(spark, root)
     return A.dimension_versions(
         {
@@ -549,16 +604,19 @@ def audit_dimension_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines breaking basic rules, one count per rule."""
     f = feeds(spark, root)
     return A.rule_violations(S.sales_fact(f), H.product_history(f))
 
 
 def audit_join_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines matched and unmatched against calendar, product and site history."""
     f = feeds(spark, root)
     return A.join_integrity(S.sales_fact(f), D.dim_date(spark), H.product_history(f), H.site_history(f))
 
 
 def audit_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sales keys found in each dimension, with the match percentage."""
     f = feeds(spark, root)
     return A.key_coverage(
         S.sales_fact(f),
@@ -571,14 +629,17 @@ def audit_key_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_time_order(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped or completed order versions stamped before their order time."""
     return A.time_order(feeds(spark, root).web_order_changes)
 
 
 def audit_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Filled values and filled share per column of the customer feed."""
     return A.completeness(feeds(spark, root).shopper_changes)
 
 
 def audit_sales_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines, transactions and customers in total and per channel."""
     sales = S.sales_fact(feeds(spark, root))
     scoped = sales.select(
         F.explode(F.array(F.lit("all"), F.col("channel_key").cast("string"))).alias("scope"),
@@ -594,6 +655,7 @@ def audit_sales_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Current members per region, employee role and payment category."""
     f = feeds(spark, root)
     loc = D.dim_location(f, current_only=True).groupBy(F.col("region").alias("value")).agg(
         F.count_distinct("location_id").alias("members")
@@ -603,12 +665,15 @@ def dimension_distribution(spark: SparkSession, root: str) -> DataFrame:
     ).select(F.lit("employee").alias("dimension"), "value", "members")
     pay = D.dim_payment_method(f, current_only=True).where("is_active").groupBy(
         F.col("payment_type_category").alias("value")
-    ).agg(F.count_distinct("method_id").alias("members")).select(F.lit("payment").alias("dimension"), "value", "members")
+    ).agg(F.count_distinct("method_id").alias("members")).select(
+        F.lit("payment").alias("dimension"), "value", "members"
+    )
     return loc.unionByName(emp).unionByName(pay)
 
 
 # Rules checked before a customer load: fail rules stop it, warn rules are reported.
 def customer_rules() -> list[Rule]:
+    """Fail and warn rules checked before a customer load."""
     email = F.col("email")
     at = F.instr(email, "@")
     one_at = (F.size(F.split(email, "@")) == 2) & (at > 1) & (at < F.length(email))
@@ -648,6 +713,7 @@ def _sales_view(spark: SparkSession, root: str, name: str, as_of=None) -> M.Metr
 
 
 def omnichannel_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue split, cross-channel customers and their revenue share per month and channel."""
     view = _sales_view(spark, root, "mv_omnichannel_performance")
     return view.query(
         ["Transaction Month", "Channel Key"],
@@ -667,6 +733,7 @@ def omnichannel_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_network(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, profit, transactions, employees and productivity per store and month."""
     view = _sales_view(spark, root, "mv_store_network")
     return view.query(
         ["Store ID", "Transaction Month"],
@@ -686,6 +753,7 @@ def store_network(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supply_chain_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer orders, units, value, cycle time, on-time and fill rates per warehouse and month."""
     f = feeds(spark, root)
     view = M.mv_supply_chain(M.transfer_star(f, FX.transfer_fact(f)))
     return view.query(
@@ -708,6 +776,7 @@ def supply_chain_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ecommerce_fulfillment_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Order, ship-time, same-day, success and on-time measures per site, status and month."""
     f = feeds(spark, root)
     view = M.mv_ecommerce_fulfillment(M.fulfillment_star(f, FX.fulfillment_fact(f, as_of), as_of))
     return view.query(
@@ -830,24 +899,34 @@ def ingest_parquet_feeds(
 
 
 def ingest_till_documents(
-    spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Streams landed till documents into header, line and payment tables; returns the line table."""
     from aislehouse.streaming.ingest import ingest_till_documents as run
 
     base = _fresh(spark, "till_documents")
-    tables = run(spark, root, target or f"{base}/tables", checkpoint or f"{base}/_checkpoint", "till_txns.parquet", max_files)
+    target, checkpoint = target or f"{base}/tables", checkpoint or f"{base}/_checkpoint"
+    tables = run(spark, root, target, checkpoint, "till_txns.parquet", max_files)
     return tables["till_lines"].select(*TILL_LINE_COLUMNS)
 
 
 def ingest_supply_documents(
-    spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Streams landed supply documents into eight tables and a quarantine; returns purchase-order lines."""
     from aislehouse.streaming.ingest import ingest_supply_documents as run
 
     base = _fresh(spark, "supply_documents")
-    tables = run(spark, root, target or f"{base}/tables", checkpoint or f"{base}/_checkpoint", "supply_docs.parquet", max_files)
+    target, checkpoint = target or f"{base}/tables", checkpoint or f"{base}/_checkpoint"
+    tables = run(spark, root, target, checkpoint, "supply_docs.parquet", max_files)
     return tables["purchase_order_lines"].select(*PO_LINE_COLUMNS)
 
 

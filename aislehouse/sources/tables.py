@@ -23,13 +23,18 @@ def write_table(
     """
     spark = df.sparkSession
     target = path or new_table_path(spark, name)
+    if partition_by:
+        # Rows of one partition value go to few writers (adaptive execution still
+        # splits an oversized value and merges small ones), so each partition
+        # folder gets a few right-sized files rather than one per task.
+        df = df.hint("rebalance", *partition_by)
     # The whole table is replaced, whatever the session's partition-overwrite mode.
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     stored = spark.read.parquet(target)
-    return stored.select(*df.columns)
+    return stored.select(*[c for c in df.columns])
 
 
 def refresh_materialized(df: DataFrame, path: str) -> DataFrame:

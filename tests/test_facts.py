@@ -84,3 +84,30 @@ def test_shipment_flags_never_null(spark, odd_dir):
     rows = FX.shipment_fact(Feeds(spark, odd_dir)).collect()
     assert rows and all(r["is_late"] is not None and r["is_delivered"] is not None and r["is_in_transit"] is not None for r in rows)
     assert all(r["on_time"] is None for r in rows if not r["is_delivered"])
+
+
+SHOPPERS = (
+    "customer_id bigint, external_ref string, first_name string, last_name string, email string, phone string, "
+    "dob date, segment string, status string, created_at timestamp, updated_at timestamp, "
+    "last_update_dttm timestamp, _source_file_path string"
+)
+
+
+def test_customer_age_bands_and_tenure(feeds_from):
+    from aislehouse.plans.dimensions import dim_customer
+
+    d = dt.date
+    # Customers made up for the test.
+    rows = [
+        (1, None, "Ann", "Lee", "a@x.io", None, d(2007, 12, 31), "family", "active", T, T, T, "p"),
+        (2, None, "Bo", None, "b@x.io", None, d(2006, 1, 1), "budget", "active", T, T, T, "p"),
+        (3, None, "Cy", "Ng", "c@x.io", None, d(1959, 6, 1), None, "active", dt.datetime(2024, 12, 1, 9), T, T, "p"),
+        (4, None, "Di", "Ho", "d@x.io", None, None, "premium", "active", T, T, T, "p"),
+    ]
+    f = feeds_from(shopper_changes=(rows, SHOPPERS))
+    got = {r["customer_id"]: r for r in dim_customer(f, "2024-12-31").collect()}
+    assert (got[1]["age"], got[1]["age_group"], got[1]["full_name"]) == (17, "Under 18", "Ann Lee")
+    assert (got[2]["age"], got[2]["age_group"], got[2]["full_name"]) == (18, "18-24", None)
+    assert (got[3]["age_group"], got[3]["tenure_days"], got[3]["tenure_months"], got[3]["tenure_years"]) == ("65+", 30, 1, 0)
+    assert (got[4]["age"], got[4]["age_group"]) == (None, "Unknown")
+    assert got[1]["tenure_days"] == (d(2024, 12, 31) - T.date()).days

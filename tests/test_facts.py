@@ -111,3 +111,28 @@ def test_customer_age_bands_and_tenure(feeds_from):
     assert (got[3]["age_group"], got[3]["tenure_days"], got[3]["tenure_months"], got[3]["tenure_years"]) == ("65+", 30, 1, 0)
     assert (got[4]["age"], got[4]["age_group"]) == (None, "Unknown")
     assert got[1]["tenure_days"] == (d(2024, 12, 31) - T.date()).days
+
+
+STAFF = (
+    "user_id bigint, store_id bigint, username string, first_name string, last_name string, email string, "
+    "role string, status string, created_at timestamp, updated_at timestamp, last_update_dttm timestamp, "
+    "_source_file_path string"
+)
+
+
+def test_employee_departments_and_store_names(feeds_from):
+    from aislehouse.plans.dimensions import dim_employee
+
+    # Staff rows made up for the test.
+    rows = [
+        (1, 101, "u1", "A", "B", "e1", "manager", "active", T, T, T, "p"),
+        (2, 101, "u2", "C", "D", "e2", "Manager ", "active", T, T, T, "p"),
+        (3, 999, "u3", "E", "F", "e3", None, "active", T, T, T, "p"),
+        (4, 101, "u4", "G", "H", "e4", "picker", "active", T, T, T, "p"),
+        (4, 101, "u4", "G", "H", "e4", "cashier", "active", T, T, T + dt.timedelta(days=30), "p"),
+    ]
+    f = feeds_from(staff=(rows, STAFF))
+    current = {r["user_id"]: r for r in dim_employee(f, "2024-12-31").where("is_current").collect()}
+    assert [current[i]["department"] for i in (1, 2, 3, 4)] == ["Management", "Other", "Other", "Sales"]
+    assert current[1]["store_name"] is not None and current[3]["store_name"] is None
+    assert current[4]["tenure_days"] == (dt.date(2024, 12, 31) - T.date()).days

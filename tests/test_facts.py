@@ -136,3 +136,29 @@ def test_employee_departments_and_store_names(feeds_from):
     assert [current[i]["department"] for i in (1, 2, 3, 4)] == ["Management", "Other", "Other", "Sales"]
     assert current[1]["store_name"] is not None and current[3]["store_name"] is None
     assert current[4]["tenure_days"] == (dt.date(2024, 12, 31) - T.date()).days
+
+
+SITES = (
+    "location_id bigint, location_type string, name string, address_line1 string, address_line2 string, "
+    "city string, state string, zip_code string, country string, status string, last_update_dttm timestamp, "
+    "_source_file_path string"
+)
+
+
+def test_site_regions_compare_state_exactly(feeds_from):
+    from aislehouse.plans.dimensions import dim_location, dim_warehouse
+
+    # Sites made up for the test.
+    rows = [
+        (101, "Store", "North", "1 A St", None, "X", "WA", "1", "US", "active", T, "p"),
+        (102, "store", "South", "2 B St", None, "Y", "co", "2", "US", "active", T, "p"),
+        (103, "STORE", "East", "3 C St", None, "Z", "QLD", "3", "AU", "active", T, "p"),
+        (901, "Warehouse", "DC", "9 D St", None, "W", "TX", "9", "US", "active", T, "p"),
+    ]
+    f = feeds_from(sites=(rows, SITES))
+    got = {r["location_id"]: r for r in dim_location(f).collect()}
+    assert [(got[i]["region"], got[i]["sub_region"]) for i in (101, 102, 103, 901)] == [
+        ("West", "Pacific"), ("Other", "Other"), ("Other", "Other"), ("Southwest", "South Central"),
+    ]
+    assert {got[i]["location_type"] for i in (101, 102, 103)} == {"store"}
+    assert [(r["location_id"], r["region"]) for r in dim_warehouse(f).collect()] == [(901, "Other")]

@@ -162,3 +162,18 @@ def test_site_regions_compare_state_exactly(feeds_from):
     ]
     assert {got[i]["location_type"] for i in (101, 102, 103)} == {"store"}
     assert [(r["location_id"], r["region"]) for r in dim_warehouse(f).collect()] == [(901, "Other")]
+
+
+PAY = "method_id bigint, code string, name string, is_active boolean, last_update_dttm timestamp, _source_file_path string"
+
+
+def test_payment_categories_from_trimmed_upper_codes(feeds_from):
+    from aislehouse.plans.dimensions import dim_payment_method
+
+    codes = [" Debit", "credit", "CHEQUE", "APPLE_PAY", "GIFT_CARD", "CASH", "BNPL", "STORE_CREDIT", None]
+    rows = [(i, c, f"m{i}", True, T, "p") for i, c in enumerate(codes)]
+    f = feeds_from(pay_methods=(rows, PAY))
+    got = {r["method_id"]: r["payment_type_category"] for r in dim_payment_method(f).collect()}
+    assert [got[i] for i in range(len(codes))] == [
+        "Card", "Card", "Check", "Digital Wallet", "Gift Card", "Cash", "Other", "Other", "Other",
+    ]

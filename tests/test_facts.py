@@ -177,3 +177,29 @@ def test_payment_categories_from_trimmed_upper_codes(feeds_from):
     assert [got[i] for i in range(len(codes))] == [
         "Card", "Card", "Check", "Digital Wallet", "Gift Card", "Cash", "Other", "Other", "Other",
     ]
+
+
+PRODUCTS = (
+    "product_id bigint, sku string, upc string, name string, brand_id bigint, category_id bigint, uom_id bigint, "
+    "open_food_facts_code string, quantity string, packaging string, nutrition_data string, "
+    "base_cost decimal(10,2), base_price decimal(10,2), reorder_quantity bigint, shelf_life_days bigint, "
+    "status string, created_at timestamp, updated_at timestamp, last_update_dttm timestamp, _source_file_path string"
+)
+
+
+def test_product_margins(feeds_from):
+    from aislehouse.plans.dimensions import dim_product
+
+    def row(pid, cost, price, nutrition=None):
+        c = None if cost is None else Decimal(cost)
+        return (pid, "s", None, "n", 1, 1, 1, None, None, None, nutrition, c, Decimal(price), 1, 1, "active", T, T, T,
+                "landing/erp/prd/2024-01-01_prd_full.csv")
+
+    rows = [row(1, "2.00", "3.00"), row(2, None, "3.00"), row(3, "1.00", "0.00"), row(4, "1.005", "3.335", "{}")]
+    f = feeds_from(product_extracts=(rows, PRODUCTS))
+    got = {r["product_id"]: r for r in dim_product(f).collect()}
+    assert (got[1]["unit_margin"], got[1]["margin_pct"]) == (Decimal("1.00"), Decimal("33.33"))
+    assert (got[2]["unit_margin"], got[2]["margin_pct"]) == (None, None)
+    assert (got[3]["unit_margin"], got[3]["margin_pct"]) == (None, None)
+    assert got[4]["has_nutrition"] and not got[1]["has_nutrition"]
+    assert all(r["is_current"] for r in got.values())

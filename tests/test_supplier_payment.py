@@ -80,3 +80,13 @@ def test_stockout_days(spark, odd_dir):
     assert set(got) == positions
     for pos in positions:
         assert abs(got[pos] - round(expected[pos] / 86400.0, 2)) < 0.006
+
+
+def test_calendar_audit_and_listing(spark, odd_dir):
+    days = sorted({r[0].date() for r in sales_fact(Feeds(spark, odd_dir)).select("order_date").collect() if r[0]})
+    (audit,) = jobs.audit_calendar(spark, odd_dir).collect()
+    assert (audit["first_day"], audit["last_day"]) == (days[0], days[-1])
+    assert audit["days"] == (days[-1] - days[0]).days + 1 and audit["missing_days"] == 0
+    assert audit["years"] == days[-1].year - days[0].year + 1
+    listing = [(r["location_type"], r["region"], r["location_name"]) for r in jobs.dimension_listing(spark, odd_dir).collect()]
+    assert listing == sorted(listing)

@@ -197,7 +197,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     members = write_table(members, "regions")
     links = (
-        members.join(rows, "doc")
+        # Sorted on both sides at every size: the texts are moved once, and hot documents can be split.
+        members.join(rows.hint("merge"), "doc")
         .repartition("region")
         .sortWithinPartitions("region", "doc")
         .mapInArrow(confirm, "u long, v long")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
-#: Distinct parts whose ids a task remembers.
-REMEMBERED = 600_000
+#: Distinct parts whose ids a worker remembers.
+REMEMBERED = 800_000
 
 
 class PartEncoder:
@@ -18,10 +20,18 @@ class PartEncoder:
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers; none for a null or empty text."""
         parts = [self.cut(text) if text else [] for text in texts]
-        fresh = list({part for found in parts for part in found} - self.known.keys())
+        fresh = [part for part in {part for found in parts for part in found} if part not in self.known]
         self.known.update(zip(fresh, self.encode(fresh)))
         ids = [b"".join(map(self.known.__getitem__, found)) for found in parts]
         if len(self.known) > REMEMBERED:
             for part in fresh:
                 del self.known[part]
         return ids
+
+
+def worker_encoder(name: str, make: Callable[[], PartEncoder]) -> PartEncoder:
+    """The encoder of this name in the running process, so that a reused worker's next task knows what the last one saw."""
+    kept = vars(sys.modules.setdefault("_part_encoders", ModuleType("_part_encoders")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]

@@ -8,6 +8,7 @@ of a batch at once. Characters outside the vocabulary become bytes.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aislehouse.llm.batches import map_texts
-from aislehouse.llm.parts import PartEncoder
+from aislehouse.llm.parts import PartEncoder, worker_encoder
 
 MARKER = "▁"
 #: How much worse than the worst piece an unknown character is.
 UNKNOWN_PENALTY = 10.0
-SLICE = 2 << 20
+SLICE = 1 << 20
 # No piece has white space after another character, so these parts are cut independently.
 _PART = re.compile(r" +[^ ]*|[^ ]+")
 
@@ -197,13 +198,14 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text") -> Data
     fields = (codec.pieces, codec.scores, codec.byte_ids, vars(codec.trie), codec.keys)
     sent = docs.sparkSession.sparkContext.broadcast(fields)
 
-    encoders: list[PartEncoder] = []
+    mark = f"pieces {zlib.crc32(repr((codec.pieces, codec.scores.tolist())).encode())}"
+
+    def make() -> PartEncoder:
+        pieces, scores, byte_ids, trie, keys = sent.value
+        return PieceCodec(pieces, scores, byte_ids, Trie(**trie), keys).encoder()
 
     def compute(texts: list[str | None]) -> list:
-        if not encoders:
-            pieces, scores, byte_ids, trie, keys = sent.value
-            encoders.append(PieceCodec(pieces, scores, byte_ids, Trie(**trie), keys).encoder())
-        ids = encoders[0](texts)
+        ids = worker_encoder(mark, make)(texts)
         sizes = np.array([len(x) // 4 for x in ids], np.int32)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4")), sizes]

@@ -1,13 +1,15 @@
 """Token ids of a corpus as flat binary files that training code can map into memory.
 
 Each file holds the ids of consecutive documents as little-endian unsigned
-32-bit integers; beside it lie a file of 64-bit offsets, one for each document
-and one for the end, and a file of the documents' 64-bit ids. A file's documents and ids come after those of all files
+integers, of 16 bits where the vocabulary allows it and else of 32. Beside it
+lie a file of 64-bit offsets, one for each document and one for the end, and a
+file of the documents' 64-bit ids. A file's ids come after those of all files
 before it: the prefix sums over the files' totals give each one its base.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -15,21 +17,26 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.llm.batches import slices
-from aislehouse.llm.parts import PartEncoder
+from aislehouse.llm.parts import PartEncoder, worker_encoder
 from aislehouse.session import new_table_path
 from aislehouse.sources.tables import write_table
 
-INDEX = "ids_file string, offsets_file string, docs_file string, first_doc long, docs long, tokens long"
+INDEX = "ids_file string, offsets_file string, docs_file string, width long, first_doc long, docs long, tokens long"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A byte-level tokenizer never joins white space to what stands before it, so these parts are encoded independently.
-_PART = regex.compile(r"(?V1)\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
+_PART = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-def token_encoder(tokenizer_file: str) -> PartEncoder:
+def id_type(ids: int) -> str:
+    """The smallest of the two stored types that holds so many ids."""
+    return "<u2" if ids <= 1 << 16 else "<u4"
+
+
+def token_encoder(tokenizer_file: str, width: str) -> PartEncoder:
     """Encodes texts with a byte-level tokenizer of the tokenizers library."""
     from tokenizers import Tokenizer
 
@@ -37,7 +44,7 @@ def token_encoder(tokenizer_file: str) -> PartEncoder:
     tokenizer.encode_special_tokens = True
 
     def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return [np.array(x.ids, width).tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     return PartEncoder(_PART.findall, encode)
 
@@ -47,27 +54,31 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts and write them in ascending order of their ids; returns the index of the files.
 
-    A null text has only the end id; a null document id is stored as -1. A row of the index has a file's path
-    (``ids_file``, ``offsets_file``, ``docs_file``), its least id (``first_doc``), its
-    ``docs`` and ``tokens``, and those of all files before it (``base_doc``,
-    ``base_token``). A task that runs again writes new files, and the index
-    names those of the run that counts.
+    A null text has only the end id; a null document id is stored as -1. A row
+    of the index has the paths of one set of files (``ids_file``,
+    ``offsets_file``, ``docs_file``), the bytes of an id (``width``), the least
+    document id (``first_doc``), the numbers of ``docs`` and ``tokens``, and
+    those of all files before it (``base_doc``, ``base_token``). A task that runs
+    again writes new files, and the index names those of the run that counts.
     """
+    from tokenizers import Tokenizer
+
+    width = id_type(max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end + 1))
     folder = new_table_path(docs.sparkSession, "token_files")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, name = None, f"{folder}/{uuid.uuid4().hex}"
-        numbers, sizes, sink, closing = [], [], None, np.array([end], "<u4").tobytes()
+        numbers, sizes, sink, closing = [], [], None, np.array([end], width).tobytes()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 if encoder is None:
-                    encoder = token_encoder(tokenizer_file)
+                    encoder = worker_encoder(f"{tokenizer_file} {width}", lambda: token_encoder(tokenizer_file, width))
                     files, path = pafs.FileSystem.from_uri(name) if "://" in name else (pafs.LocalFileSystem(), name)
                     files.create_dir(path.rpartition("/")[0], recursive=True)
                     sink = files.open_output_stream(path + ".ids")
                 rows = [ids + closing for ids in encoder(part.column("text").to_pylist())]
                 numbers.append(part.column("id").fill_null(-1).to_numpy(zero_copy_only=False))
-                sizes.append(np.fromiter(map(len, rows), np.int64, len(rows)) // 4)
+                sizes.append(np.fromiter(map(len, rows), np.int64, len(rows)) // int(width[2]))
                 sink.write(b"".join(rows))
         if sink is not None:
             sink.close()
@@ -76,7 +87,7 @@ def write_token_files(
             for kind, values in (("offsets", offsets), ("docs", numbers)):
                 with files.open_output_stream(f"{path}.{kind}") as out:
                     out.write(values.tobytes())
-            row = [*(f"{name}.{kind}" for kind in ("ids", "offsets", "docs")), numbers[0], len(numbers), offsets[-1]]
+            row = [*(f"{name}.{kind}" for kind in ("ids", "offsets", "docs")), int(width[2]), numbers[0], len(numbers), offsets[-1]]
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names=INDEX.replace(",", "").split()[::2])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -102,14 +113,17 @@ def open_file(name: str) -> pa.Buffer:
 
 
 def read_token_files(index: DataFrame) -> DataFrame:
-    """Read the files back: for each document its id (``doc_id``), ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``."""
+    """Read the files back: for each document its id (``doc_id``), ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = open_file(row["ids_file"])
+                ids = np.frombuffer(open_file(row["ids_file"]), f"<u{row['width']}")
                 offsets = np.frombuffer(open_file(row["offsets_file"]), "<i8")
-                sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.frombuffer(open_file(row["docs_file"]), "<i8")),

@@ -712,6 +712,16 @@ def _sales_view(spark: SparkSession, root: str, name: str, as_of=None) -> M.Metr
     return M.sales_view(feeds(spark, root), name, as_of)
 
 
+def _metric_view(spark: SparkSession, root: str, name: str, as_of=None) -> M.MetricView:
+    """Any of the ten metric views, over the fact that it measures."""
+    f = feeds(spark, root)
+    if name == "mv_supply_chain":
+        return M.mv_supply_chain(M.transfer_star(f, FX.transfer_fact(f)))
+    if name == "mv_ecommerce_fulfillment":
+        return M.mv_ecommerce_fulfillment(M.fulfillment_star(f, FX.fulfillment_fact(f, as_of), as_of))
+    return M.sales_view(f, name, as_of)
+
+
 def omnichannel_performance(spark: SparkSession, root: str) -> DataFrame:
     """Revenue split, cross-channel customers and their revenue share per month and channel."""
     view = _sales_view(spark, root, "mv_omnichannel_performance")
@@ -754,8 +764,7 @@ def store_network(spark: SparkSession, root: str) -> DataFrame:
 
 def supply_chain_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Transfer orders, units, value, cycle time, on-time and fill rates per warehouse and month."""
-    f = feeds(spark, root)
-    view = M.mv_supply_chain(M.transfer_star(f, FX.transfer_fact(f)))
+    view = _metric_view(spark, root, "mv_supply_chain")
     return view.query(
         ["Source Location ID", "Transfer Month"],
         [
@@ -777,8 +786,7 @@ def supply_chain_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def ecommerce_fulfillment_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Order, ship-time, same-day, success and on-time measures per site, status and month."""
-    f = feeds(spark, root)
-    view = M.mv_ecommerce_fulfillment(M.fulfillment_star(f, FX.fulfillment_fact(f, as_of), as_of))
+    view = _metric_view(spark, root, "mv_ecommerce_fulfillment", as_of)
     return view.query(
         ["Fulfillment Location ID", "Order Status", "Order Month"],
         [
@@ -852,9 +860,9 @@ def metric_query(
     where=None,
     as_of=None,
 ) -> DataFrame:
-    """Evaluate named measures of any sales metric view at any grain and filter."""
+    """Evaluate named measures of any metric view at any grain and filter."""
     dims = ["Sales Channel", "Transaction Year"] if dimensions is None else dimensions
-    return _sales_view(spark, root, view, as_of).query(dims, measures, where)
+    return _metric_view(spark, root, view, as_of).query(dims, measures, where)
 
 
 # ---------------------------------------------------------------- documents and publishing
@@ -868,10 +876,16 @@ def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion (streaming)
 
-def _fresh(spark: SparkSession, name: str) -> str:
-    from aislehouse.session import new_table_path
+def _stored(spark: SparkSession, name: str, root: str) -> str:
+    """Where a job keeps its tables and progress for one landing folder, so that its next run continues there."""
+    from aislehouse.session import table_location
 
-    return new_table_path(spark, name)
+    return table_location(spark, name, root)
+
+
+def _feed_files(root: str, feed: str) -> str:
+    """A pattern for a feed's files, whether it landed as one file or as a folder of them."""
+    return f"{root.rstrip('/')}/{feed}.parque[t]"
 
 
 BRONZE_DROP = ["_processing_timestamp"]
@@ -891,9 +905,9 @@ def ingest_parquet_feeds(
     """Raw-to-bronze streaming load of one landed Parquet feed; returns the bronze rows."""
     from aislehouse.streaming.ingest import ingest_parquet_feed
 
-    base = _fresh(spark, f"bronze_{feed}")
+    base = _stored(spark, f"bronze_{feed}", root)
     table = ingest_parquet_feed(
-        spark, root, bronze or f"{base}/table", checkpoint or f"{base}/_checkpoint", glob=f"{feed}.parquet"
+        spark, _feed_files(root, feed), bronze or f"{base}/table", checkpoint or f"{base}/_checkpoint"
     )
     return table.drop(*BRONZE_DROP)
 
@@ -908,9 +922,9 @@ def ingest_till_documents(
     """Streams landed till documents into header, line and payment tables; returns the line table."""
     from aislehouse.streaming.ingest import ingest_till_documents as run
 
-    base = _fresh(spark, "till_documents")
+    base = _stored(spark, "till_documents", root)
     target, checkpoint = target or f"{base}/tables", checkpoint or f"{base}/_checkpoint"
-    tables = run(spark, root, target, checkpoint, "till_txns.parquet", max_files)
+    tables = run(spark, _feed_files(root, "till_txns"), target, checkpoint, max_files=max_files)
     return tables["till_lines"].select(*TILL_LINE_COLUMNS)
 
 
@@ -924,9 +938,9 @@ def ingest_supply_documents(
     """Streams landed supply documents into eight tables and a quarantine; returns purchase-order lines."""
     from aislehouse.streaming.ingest import ingest_supply_documents as run
 
-    base = _fresh(spark, "supply_documents")
+    base = _stored(spark, "supply_documents", root)
     target, checkpoint = target or f"{base}/tables", checkpoint or f"{base}/_checkpoint"
-    tables = run(spark, root, target, checkpoint, "supply_docs.parquet", max_files)
+    tables = run(spark, _feed_files(root, "supply_docs"), target, checkpoint, max_files=max_files)
     return tables["purchase_order_lines"].select(*PO_LINE_COLUMNS)
 
 
@@ -959,7 +973,7 @@ def load_ledger(spark: SparkSession, root: str, ledger_path: str | None = None)
     """Ledger rows per business date, appended to the ledger table (no date twice)."""
     from aislehouse.sources import arrivals
 
-    return arrivals.append_ledger(_ledger(spark, root), ledger_path or f"{_fresh(spark, 'load_ledger')}/table")
+    return arrivals.append_ledger(_ledger(spark, root), ledger_path or _stored(spark, "load_ledger", root))
 
 
 def load_history(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
@@ -988,12 +1002,13 @@ def dimension_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar spanning the sales dates: rows, first and last day, years, and sales days it misses."""
-    f = feeds(spark, root)
-    day = F.to_date("order_date")
-    sales_days = S.sales_fact(f).select(day.alias("full_date")).where(F.col("full_date").isNotNull()).distinct()
-    span = sales_days.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
+    """The calendar dimension's rows, first and last day and years, and how many sales days it misses."""
+    sales_days = S.sales_fact(feeds(spark, root)).select(F.to_date("order_date").alias("full_date")).dropna().distinct()
+    return calendar_audit(D.dim_date(spark), sales_days)
+
+
+def calendar_audit(calendar: DataFrame, sales_days: DataFrame) -> DataFrame:
+    """Size and span of a calendar, and the sales days that it lacks (both with ``full_date``)."""
     missing = sales_days.join(calendar, "full_date", "left_anti").agg(F.count(F.lit(1)).alias("missing_days"))
     summary = calendar.agg(
         F.count(F.lit(1)).alias("days"),

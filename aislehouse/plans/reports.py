@@ -7,7 +7,7 @@ top-k followed by a merge of k rows per task, never a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import MONEY, TOTAL, count_if, decimal_pct, month_start, pct, safe_div
@@ -438,17 +438,18 @@ def supplier_lead_time(purchases: DataFrame, matched: DataFrame) -> DataFrame:
 def stockout_days(stock_history: DataFrame, as_of=None) -> DataFrame:
     """Days each store position spent with nothing on hand, from its stock level history.
 
-    Every version with zero on hand adds its span, from its start to the next
-    version's start, or to ``as_of`` for the open version. One aggregate per
-    position over its versions.
+    Versions count up to ``as_of`` only. Each one with zero on hand adds its
+    span; such versions in a row are one stockout.
     """
-    today = as_of_date(as_of)
-    start = F.col("__START_AT")
-    end = F.coalesce(F.col("__END_AT"), today.cast("timestamp"))
+    today = as_of_date(as_of).cast("timestamp")
+    start = F.col("__START_AT").cast("timestamp")
+    end = F.least(F.coalesce(F.col("__END_AT").cast("timestamp"), today), today)
     seconds = F.greatest((F.unix_micros(end) - F.unix_micros(start)) / 1_000_000.0, F.lit(0.0))
     empty = F.col("on_hand_qty") == 0
-    return stock_history.groupBy("store_inventory_id", "store_id", "product_id").agg(
+    before = F.lag(empty).over(Window.partitionBy("store_inventory_id").orderBy("__START_AT"))
+    seen = stock_history.where(start <= today).withColumn("_begins", empty & ~F.coalesce(before, F.lit(False)))
+    return seen.groupBy("store_inventory_id", "store_id", "product_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        count_if(empty).alias("stockouts"),
+        count_if(F.col("_begins")).alias("stockouts"),
         F.round(F.coalesce(F.sum(F.when(empty, seconds)), F.lit(0)) / 86400.0, 2).alias("stockout_days"),
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +110,9 @@ def append_ledger(ledger: DataFrame, path: str) -> DataFrame:
     try:
         existing = spark.read.parquet(path)
         new_rows = ledger.join(existing.select("business_date"), "business_date", "left_anti")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         new_rows = ledger
     new_rows.write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*ledger.columns)

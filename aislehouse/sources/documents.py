@@ -110,8 +110,9 @@ FEED_LEVELS = {"purchase_order": PURCHASE_ORDER, "transfer": TRANSFER}
 
 
 def is_parseable(body: Column) -> Column:
-    """True when the body is a JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole body is one JSON object, with nothing after it."""
+    values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.json_object_keys(body).isNotNull() & F.coalesce(values == 1, F.lit(False))
 
 
 def landed_once(docs: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def ingest_parquet_feed(
     )
     if rescued:
         log.warning("%d rows of %s carry rescued values", rescued, folder)
-    return spark.read.parquet(bronze)
+    return spark.read.option("mergeSchema", "true").parquet(bronze)
 
 
 # ---------------------------------------------------------------- till documents

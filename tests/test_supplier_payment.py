@@ -72,9 +72,11 @@ def test_stockout_days(spark, odd_dir):
     expected = defaultdict(float)
     positions = set()
     for r in history:
+        if r["__START_AT"] > as_of:
+            continue
         positions.add(r["store_inventory_id"])
         if r["on_hand_qty"] == 0:
-            end = r["__END_AT"] or as_of
+            end = min(r["__END_AT"] or as_of, as_of)
             expected[r["store_inventory_id"]] += max((end - r["__START_AT"]).total_seconds(), 0)
     got = {r["store_inventory_id"]: r["stockout_days"] for r in jobs.stockout_days(spark, odd_dir).collect()}
     assert set(got) == positions
@@ -83,10 +85,11 @@ def test_stockout_days(spark, odd_dir):
 
 
 def test_calendar_audit_and_listing(spark, odd_dir):
-    days = sorted({r[0].date() for r in sales_fact(Feeds(spark, odd_dir)).select("order_date").collect() if r[0]})
+    days = {r[0].date() for r in sales_fact(Feeds(spark, odd_dir)).select("order_date").collect() if r[0]}
+    first, last = dt.date(2020, 1, 1), dt.date(2030, 12, 31)
     (audit,) = jobs.audit_calendar(spark, odd_dir).collect()
-    assert (audit["first_day"], audit["last_day"]) == (days[0], days[-1])
-    assert audit["days"] == (days[-1] - days[0]).days + 1 and audit["missing_days"] == 0
-    assert audit["years"] == days[-1].year - days[0].year + 1
+    assert (audit["first_day"], audit["last_day"]) == (first, last)
+    assert audit["days"] == (last - first).days + 1 and audit["years"] == 11
+    assert audit["missing_days"] == sum(not first <= day <= last for day in days)
     listing = [(r["location_type"], r["region"], r["location_name"]) for r in jobs.dimension_listing(spark, odd_dir).collect()]
     assert listing == sorted(listing)

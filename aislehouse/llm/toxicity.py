@@ -27,7 +27,9 @@ PLACE_BITS = 20
 PREFIXES = (4, 5, 6)
 SUFFIX = 4
 #: The most labelled documents of each class that a model is fitted on.
-MOST_DOCS = 4000
+MOST_DOCS = 1500
+#: Texts that are hashed at once while fitting, which bounds the driver's memory.
+AT_ONCE = 100
 #: Words of a training window, and passes over all of them.
 WINDOW = 128
 PASSES = 60
@@ -136,7 +138,8 @@ def _unlike(texts: list[str]) -> list[int]:
     """Positions of texts that share no least shingle with an earlier one, so that copies count once."""
     seen: set[int] = set()
     kept = []
-    for i, shingles in enumerate(shingle_sets(texts)):
+    sets = (s for a in range(0, len(texts), AT_ONCE) for s in shingle_sets(texts[a : a + AT_ONCE]))
+    for i, shingles in enumerate(sets):
         with np.errstate(over="ignore"):
             least = {int((shingles * np.uint64(m)).min()) for m in (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)} if len(shingles) else {0}
         if not least & seen:
@@ -162,9 +165,14 @@ def _telling(features: np.ndarray, kinds: int, doc: np.ndarray, toxic: np.ndarra
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the model on labelled texts; without toxic ones it scores everything low."""
     kept = _unlike(texts)
-    words = HashedTexts([texts[i] for i in kept], ALPHANUMERIC)
-    labels = np.array([toxic[i] for i in kept], bool)
-    lengths = np.diff(words.first)
+    texts, labels = [texts[i] for i in kept], np.array([toxic[i] for i in kept], bool)
+    parts = [texts[a : a + AT_ONCE] for a in range(0, len(texts), AT_ONCE)]
+    hashed, counts = [], []
+    for part in parts:
+        words = HashedTexts(part, ALPHANUMERIC)
+        hashed.append(_features(words))
+        counts.append(np.diff(words.first))
+    lengths = np.concatenate(counts) if counts else np.zeros(0, np.int64)
     doc = np.repeat(np.arange(len(kept)), lengths)
     model = ToxicityModel(
         np.zeros(1 << PLACE_BITS, np.uint32),
@@ -174,7 +182,10 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     )
     if not labels.any() or labels.all():
         return model
-    known, features = np.unique(_features(words), return_inverse=True)
+    hashed = np.concatenate(hashed, axis=1)
+    whole_words = hashed[0].copy()
+    known, features = np.unique(hashed, return_inverse=True)
+    del hashed
     telling = _telling(features, len(known), doc, labels)
     tagged = telling[features].any(axis=0) & labels[doc]
     # Only telling features carry weight: a word that was never seen is then like any clean one.
@@ -182,7 +193,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     # A toxic document without a telling word says nothing about its words.
     usable = ~labels | (np.bincount(doc, tagged, len(kept)) > 0)
     used = usable[doc]
-    _, example, word = np.unique(words.spans(words.starts, words.stops)[used], return_index=True, return_inverse=True)
+    _, example, word = np.unique(whole_words[used], return_index=True, return_inverse=True)
     features, tagged = features[:, used][:, example], tagged[used].astype(float)
     cut = [min(WINDOW, n - a) for n in lengths[usable].tolist() for a in range(0, n, WINDOW)]
     chains, starts = Chains(np.array(cut, np.int64)), np.cumsum([0] + cut[:-1])
@@ -208,8 +219,11 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     by_weight = np.argsort(np.abs(weights[:-1]), kind="stable")
     place, mark = _place(known[by_weight])
     model.owners[place], model.weights[place], model.moves = mark, weights[by_weight], moves
-    marginals, words = model.marginals([texts[i] for i in kept])
-    model.document = _logistic(_document_evidence(marginals, words.first), labels)
+    evidence = []
+    for part in parts:
+        marginals, words = model.marginals(part)
+        evidence.append(_document_evidence(marginals, words.first))
+    model.document = _logistic(np.concatenate(evidence), labels)
     return model
 
 

@@ -876,7 +876,7 @@ def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion (streaming)
 
-def _stored(spark: SparkSession, name: str, root: str) -> str:
+def _table_folder(spark: SparkSession, name: str, root: str) -> str:
     """Where a job keeps its tables and progress for one landing folder, so that its next run continues there."""
     from aislehouse.session import table_location
 
@@ -905,7 +905,7 @@ def ingest_parquet_feeds(
     """Raw-to-bronze streaming load of one landed Parquet feed; returns the bronze rows."""
     from aislehouse.streaming.ingest import ingest_parquet_feed
 
-    base = _stored(spark, f"bronze_{feed}", root)
+    base = _table_folder(spark, f"bronze_{feed}", root)
     table = ingest_parquet_feed(
         spark, _feed_files(root, feed), bronze or f"{base}/table", checkpoint or f"{base}/_checkpoint"
     )
@@ -922,7 +922,7 @@ def ingest_till_documents(
     """Streams landed till documents into header, line and payment tables; returns the line table."""
     from aislehouse.streaming.ingest import ingest_till_documents as run
 
-    base = _stored(spark, "till_documents", root)
+    base = _table_folder(spark, "till_documents", root)
     target, checkpoint = target or f"{base}/tables", checkpoint or f"{base}/_checkpoint"
     tables = run(spark, _feed_files(root, "till_txns"), target, checkpoint, max_files=max_files)
     return tables["till_lines"].select(*TILL_LINE_COLUMNS)
@@ -938,7 +938,7 @@ def ingest_supply_documents(
     """Streams landed supply documents into eight tables and a quarantine; returns purchase-order lines."""
     from aislehouse.streaming.ingest import ingest_supply_documents as run
 
-    base = _stored(spark, "supply_documents", root)
+    base = _table_folder(spark, "supply_documents", root)
     target, checkpoint = target or f"{base}/tables", checkpoint or f"{base}/_checkpoint"
     tables = run(spark, _feed_files(root, "supply_docs"), target, checkpoint, max_files=max_files)
     return tables["purchase_order_lines"].select(*PO_LINE_COLUMNS)
@@ -973,7 +973,7 @@ def load_ledger(spark: SparkSession, root: str, ledger_path: str | None = None)
     """Ledger rows per business date, appended to the ledger table (no date twice)."""
     from aislehouse.sources import arrivals
 
-    return arrivals.append_ledger(_ledger(spark, root), ledger_path or _stored(spark, "load_ledger", root))
+    return arrivals.append_ledger(_ledger(spark, root), ledger_path or _table_folder(spark, "load_ledger", root))
 
 
 def load_history(spark: SparkSession, root: str, k: int = 50) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4 << 20
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batch: pa.RecordBatch | pa.Table, text: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch | pa.Table]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text, or as many list items, each.
 
     A longer text is a run of its own.

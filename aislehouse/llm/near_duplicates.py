@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislehouse.llm.batches import map_texts, whole_groups
+from aislehouse.llm.batches import map_texts, slices, whole_groups
 from aislehouse.llm.components import components
 from aislehouse.llm.hashing import mix64
 from aislehouse.llm.shingles import shingle_sets
@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "region"):
             region, ids = table.column("region").to_numpy(), table.column("doc").to_numpy()
-            sets = shingle_sets(table.column("text").to_pylist(), WORDS)
+            parts = (part.column("text").to_pylist() for part in slices(table, "text"))
+            sets = [found for part in parts for found in shingle_sets(part, WORDS)]
             bounds = [0, *(np.flatnonzero(np.diff(region)) + 1).tolist(), len(region)]
             for a, b in zip(bounds, bounds[1:]):
                 if b - a > 1:

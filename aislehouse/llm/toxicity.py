@@ -28,8 +28,8 @@ PREFIXES = (4, 5, 6)
 SUFFIX = 4
 #: The most labelled documents of each class that a model is fitted on.
 MOST_DOCS = 1500
-#: Texts that are hashed at once while fitting, which bounds the driver's memory.
-AT_ONCE = 100
+#: Characters of text that are hashed at once while fitting, which bounds the driver's memory.
+AT_ONCE = 500_000
 #: Words of a training window, and passes over all of them.
 WINDOW = 128
 PASSES = 60
@@ -134,11 +134,18 @@ def _logistic(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _parts(texts: list[str]) -> list[list[str]]:
+    """Runs of texts with about ``AT_ONCE`` characters each; a longer text is a run of its own."""
+    run = np.cumsum([len(text) for text in texts]) // AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def _unlike(texts: list[str]) -> list[int]:
     """Positions of texts that share no least shingle with an earlier one, so that copies count once."""
     seen: set[int] = set()
     kept = []
-    sets = (s for a in range(0, len(texts), AT_ONCE) for s in shingle_sets(texts[a : a + AT_ONCE]))
+    sets = (found for part in _parts(texts) for found in shingle_sets(part))
     for i, shingles in enumerate(sets):
         with np.errstate(over="ignore"):
             least = {int((shingles * np.uint64(m)).min()) for m in (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)} if len(shingles) else {0}
@@ -166,7 +173,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the model on labelled texts; without toxic ones it scores everything low."""
     kept = _unlike(texts)
     texts, labels = [texts[i] for i in kept], np.array([toxic[i] for i in kept], bool)
-    parts = [texts[a : a + AT_ONCE] for a in range(0, len(texts), AT_ONCE)]
+    parts = _parts(texts)
     hashed, counts = [], []
     for part in parts:
         words = HashedTexts(part, ALPHANUMERIC)

@@ -193,6 +193,31 @@ def trailing_7day_customers(spark: SparkSession, root: str) -> DataFrame:
     return SR.trailing_7day_customers(S.sales_fact(feeds(spark, root)))
 
 
+def sales_growth_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, channel share and growth per week, quarter and year."""
+    return SR.sales_growth_by_period(S.sales_fact(feeds(spark, root)))
+
+
+def customer_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One stored profile per customer: purchases, value and activity over both channels."""
+    f = feeds(spark, root)
+    profiles = SR.customer_profile(S.sales_fact(f), H.current_customers(f), as_of)
+    return _stored(profiles, "customer_profile", root)
+
+
+def sales_at_valid_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines with the product cost, customer segment and site status in force when sold, stored."""
+    f = feeds(spark, root)
+    lines = SR.sales_at_valid_versions(S.sales_fact(f), H.product_history(f), H.customer_history(f), H.site_history(f))
+    return _stored(lines, "sales_at_valid_versions", root)
+
+
+def replenishment_needs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Products each store runs short of, with units on the way and days of supply."""
+    f = feeds(spark, root)
+    return RP.replenishment_needs(FX.inventory_fact(f), FX.transfer_fact(f), S.sales_fact(f), as_of)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
@@ -226,20 +251,23 @@ def dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_brand(spark: SparkSession, root: str) -> DataFrame:
-    """Brands the product master references, with product counts and validity."""
+    """Every brand version with its name, status and validity."""
     return D.dim_brand(feeds(spark, root))
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
-    """Categories the product master references, labelled at the item level."""
+    """Every category version with its parent's name, level label and validity."""
     return D.dim_category(feeds(spark, root))
 
 
 def dim_carrier(spark: SparkSession, root: str) -> DataFrame:
-    """Carriers seen on web shipments, with shipment counts and activity dates."""
+    """Every carrier version with its name, contact, status and validity."""
     return D.dim_carrier(feeds(spark, root))
 
 
+def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Every supplier version with its payment terms and validity."""
+    return D.dim_supplier(feeds(spark, root))
 
 
 # ---------------------------------------------------------------- other facts
@@ -486,27 +514,6 @@ def purchase_order_milestones(spark: SparkSession, root: str) -> DataFrame:
     ).select("po_id", "currency", "order_date", "expected_date", "pending_date", "received_date", "current_status")
 
 
-def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
-    """Vendors seen on purchase orders, with order counts and first and latest order dates.
-
-    The feeds carry no supplier master or payment terms, so those columns are NULL.
-    """
-    headers = DOC.supply_tables(feeds(spark, root).supply_docs, discover=False)["purchase_order_headers"]
-    return headers.groupBy("vendor_id").agg(
-        F.count_distinct("po_id").alias("purchase_orders"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    ).select(
-        "vendor_id",
-        F.lit(None).cast("string").alias("payment_terms_name"),
-        F.lit(None).cast("string").alias("payment_terms_description"),
-        F.lit(None).cast("bigint").alias("payment_terms_days"),
-        "purchase_orders",
-        "first_order_date",
-        "last_order_date",
-    )
-
-
 # ---------------------------------------------------------------- milestones and order analyses
 
 def web_order_milestones(spark: SparkSession, root: str) -> DataFrame:

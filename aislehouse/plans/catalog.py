@@ -11,8 +11,9 @@ from aislehouse.sources.feeds import Feeds
 
 
 def gold_frames(feeds: Feeds) -> dict[str, DataFrame]:
-    """The gold dimensions and facts built from the store, web and master-data feeds."""
+    """All gold dimensions and facts."""
     spark = feeds.spark
+    documents = FX.supply_tables(feeds)
     return {
         "dim_date": D.dim_date(spark),
         "dim_sales_channel": D.dim_sales_channel(spark),
@@ -22,8 +23,16 @@ def gold_frames(feeds: Feeds) -> dict[str, DataFrame]:
         "dim_employee": D.dim_employee(feeds),
         "dim_payment_method": D.dim_payment_method(feeds),
         "dim_warehouse": D.dim_warehouse(feeds),
+        "dim_brand": D.dim_brand(feeds),
+        "dim_category": D.dim_category(feeds),
+        "dim_carrier": D.dim_carrier(feeds),
+        "dim_supplier": D.dim_supplier(feeds),
         "fact_sales": sales_fact(feeds),
         "fact_inventory": FX.inventory_fact(feeds),
+        "fact_fulfillment": FX.fulfillment_fact(feeds),
+        "fact_shipment": FX.shipment_fact(feeds),
+        "fact_transfer": FX.transfer_fact(feeds, documents),
+        "fact_purchase": FX.purchase_fact(feeds, documents),
     }
 
 

@@ -292,62 +292,78 @@ def dim_warehouse(feeds: Feeds) -> DataFrame:
 
 
 def dim_brand(feeds: Feeds) -> DataFrame:
-    """Brands as the product master knows them: product counts and validity.
-
-    The feeds carry brand ids only (no brand master), so a brand is valid from
-    the first extract that lists one of its products and current while a
-    current product carries it.
-    """
-    h = H.product_history(feeds)
-    return h.groupBy(F.col("brand_id")).agg(
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct(F.when(F.col(END).isNull(), F.col("product_id"))).alias("current_products"),
-        F.min(START).alias("effective_from"),
-        F.max(F.when(F.col(END).isNull(), F.lit(True))).isNotNull().alias("is_current"),
-    ).select(
+    """Every brand version with its trimmed name and status."""
+    return _validity(H.brand_history(feeds)).select(
         "brand_id",
-        "products",
-        "current_products",
-        F.when(F.col("is_current"), "active").otherwise("inactive").alias("brand_status"),
+        F.trim("name").alias("brand_name"),
+        F.col("status").alias("brand_status"),
+        F.col("created_at").alias("brand_created_at"),
+        F.col("updated_at").alias("brand_updated_at"),
         "effective_from",
+        "effective_to",
         "is_current",
     )
 
 
 def dim_category(feeds: Feeds) -> DataFrame:
-    """Categories as referenced by products.
-
-    The feeds carry no category master, so parent and name are unknown and
-    every category is labelled at the Item level of the hierarchy.
-    """
-    h = H.product_history(feeds)
-    return h.groupBy("category_id").agg(
-        F.count_distinct("product_id").alias("products"),
-        F.min(START).alias("effective_from"),
-        F.max(F.when(F.col(END).isNull(), F.lit(True))).isNotNull().alias("is_current"),
-    ).select(
+    """Every category version with its parent's current name and the label of its level."""
+    parents = H.current_categories(feeds).select(
+        F.col("category_id").alias("parent_category_id"), F.col("name").alias("parent_category_name")
+    )
+    level = F.col("level")
+    return _validity(H.category_history(feeds)).join(parents, "parent_category_id", "left").select(
         "category_id",
-        F.lit(None).cast("bigint").alias("parent_category_id"),
-        F.lit(None).cast("string").alias("parent_category_name"),
-        F.lit("Item").alias("level_name"),
-        "products",
+        F.col("name").alias("category_name"),
+        "parent_category_id",
+        "parent_category_name",
+        level.alias("category_level"),
+        F.col("path").alias("category_path"),
+        F.when(level == 1, "Department")
+        .when(level == 2, "Category")
+        .when(level == 3, "Sub-Category")
+        .otherwise("Item")
+        .alias("category_type"),
+        F.col("created_at").alias("category_created_at"),
+        F.col("updated_at").alias("category_updated_at"),
         "effective_from",
+        "effective_to",
         "is_current",
     )
 
 
 def dim_carrier(feeds: Feeds) -> DataFrame:
-    """Carriers seen on web shipments, with first and latest activity."""
-    ships = H.shipment_status_history(feeds)
-    return ships.groupBy("carrier_id").agg(
-        F.count_distinct("shipment_id").alias("shipments"),
-        F.min(START).alias("effective_from"),
-        F.max(START).alias("last_activity"),
-    ).select(
+    """Every carrier version with its name, contact and status."""
+    return _validity(H.carrier_history(feeds)).select(
         "carrier_id",
-        F.concat(F.lit("Carrier "), F.col("carrier_id")).alias("carrier_name"),
-        "shipments",
+        F.col("name").alias("carrier_name"),
+        "contact_info",
+        F.col("status").alias("carrier_status"),
+        "effective_from",
+        "effective_to",
+        "is_current",
+    )
+
+
+def dim_supplier(feeds: Feeds) -> DataFrame:
+    """Every supplier version with the current wording and days of its payment terms."""
+    terms = H.current_payment_terms(feeds).select(
+        "payment_terms_id",
+        F.col("name").alias("payment_terms_name"),
+        F.col("description").alias("payment_terms_description"),
+        F.col("days").alias("payment_terms_days"),
+    )
+    return _validity(H.supplier_history(feeds)).join(terms, "payment_terms_id", "left").select(
+        F.col("vendor_id").alias("supplier_id"),
+        F.col("name").alias("supplier_name"),
+        "tax_id",
+        F.col("status").alias("supplier_status"),
+        "payment_terms_id",
+        "payment_terms_name",
+        "payment_terms_description",
+        "payment_terms_days",
+        F.col("created_at").alias("supplier_created_at"),
+        F.col("updated_at").alias("supplier_updated_at"),
         "effective_from",
-        "last_activity",
-        F.lit(True).alias("is_current"),
+        "effective_to",
+        "is_current",
     )

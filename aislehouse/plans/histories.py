@@ -61,6 +61,28 @@ def shipment_status_history(feeds: Feeds) -> DataFrame:
     return scd2(feeds.shipment_changes, ["shipment_id"], SEQ, SHIPMENT_UNTRACKED)
 
 
+def category_history(feeds: Feeds) -> DataFrame:
+    return scd2(feeds.categories, ["category_id"], SEQ, LINEAGE)
+
+
+def supplier_history(feeds: Feeds) -> DataFrame:
+    return scd2(feeds.suppliers, ["vendor_id"], SEQ, LINEAGE)
+
+
+def _small_master(feeds: Feeds, key: str, *columns: str) -> DataFrame:
+    """The rows of one master in the shared feed: those that have its id."""
+    return feeds.small_masters.where(F.col(key).isNotNull()).select(key, *columns, *LINEAGE)
+
+
+def brand_history(feeds: Feeds) -> DataFrame:
+    brands = _small_master(feeds, "brand_id", "name", "status", "created_at", "updated_at")
+    return scd2(brands, ["brand_id"], SEQ, ("created_at", "updated_at", *LINEAGE))
+
+
+def carrier_history(feeds: Feeds) -> DataFrame:
+    return scd2(_small_master(feeds, "carrier_id", "name", "contact_info", "status"), ["carrier_id"], SEQ, LINEAGE)
+
+
 def product_history(feeds: Feeds) -> DataFrame:
     return history_from_extracts(feeds.product_extracts, ["product_id"], PRODUCT_UNTRACKED, PRODUCT_PREFER)
 
@@ -95,6 +117,15 @@ def current_pay_methods(feeds: Feeds) -> DataFrame:
     return latest_rows(feeds.pay_methods, ["method_id"], SEQ, LINEAGE)
 
 
+def current_categories(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.categories, ["category_id"], SEQ, LINEAGE)
+
+
+def current_payment_terms(feeds: Feeds) -> DataFrame:
+    terms = _small_master(feeds, "payment_terms_id", "name", "description", "days")
+    return latest_rows(terms, ["payment_terms_id"], SEQ, LINEAGE)
+
+
 def current_orders(feeds: Feeds, columns=None) -> DataFrame:
     return latest_rows(feeds.web_order_changes, ["order_id"], SEQ, ORDER_UNTRACKED, columns)
 

@@ -111,6 +111,46 @@ def inventory_efficiency(inventory: DataFrame, sales: DataFrame, as_of=None) ->
     )
 
 
+def replenishment_needs(inventory: DataFrame, transfers: DataFrame, sales: DataFrame, as_of=None) -> DataFrame:
+    """Store products with a position that isn't well stocked: stock, units on the way and days of supply.
+
+    Positions, transfers and the last 365 days of sales are each summed per
+    store and product before they meet.
+    """
+    today, day = as_of_date(as_of), F.to_date("order_date")
+    pair = ["store_id", "product_id"]
+    short = (
+        _current(inventory)
+        .groupBy(*pair)
+        .agg(
+            count_if(F.col("stock_status") != "In Stock").alias("short_positions"),
+            F.sum("on_hand_qty").cast("bigint").alias("on_hand"),
+            F.sum("available_qty").cast("bigint").alias("available"),
+        )
+        .where("short_positions > 0")
+    )
+    coming = (
+        transfers.where("NOT is_received")
+        .groupBy(F.col("dest_location_id").alias("store_id"), "product_id")
+        .agg(F.sum("qty").cast("bigint").alias("__coming"))
+    )
+    sold = (
+        sales.where((day > F.date_sub(today, 365)) & (day <= today) & ~F.coalesce("is_cancelled", F.lit(False)))
+        .groupBy(F.col("location_id").alias("store_id"), "product_id")
+        .agg((F.sum("quantity") / 365.0).alias("__daily"))
+    )
+    daily = F.coalesce(F.col("__daily").cast("double"), F.lit(0.0))
+    return short.join(coming, pair, "left").join(sold, pair, "left").select(
+        *pair,
+        "short_positions",
+        "on_hand",
+        "available",
+        F.coalesce("__coming", F.lit(0)).cast("bigint").alias("on_the_way"),
+        daily.alias("daily_sales"),
+        F.when(daily > 0, safe_div("on_hand", daily)).alias("days_of_supply"),
+    )
+
+
 # ---------------------------------------------------------------- fulfillment
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import MONEY, TOTAL, decimal_pct, month_start, pct, safe_div
+from aislehouse.operators.history import END, START
+from aislehouse.plans.dimensions import as_of_date
 
 
 def channel_name(key) -> F.Column:
@@ -164,6 +166,126 @@ def sales_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_growth_by_period(sales: DataFrame) -> DataFrame:
+    """Revenue, channel share and growth per week, quarter and year.
+
+    Growth compares with the period directly before and with the one a year
+    earlier (364 days for a week); it is NULL where that period has no sales.
+    """
+    start = F.col("period_start")
+    starts = F.array(
+        *[
+            F.struct(F.lit(p).alias("period"), F.to_date(F.date_trunc(p, "day")).alias("period_start"))
+            for p in ("week", "quarter", "year")
+        ]
+    )
+    daily = sales.groupBy(F.to_date("order_date").alias("day"), "channel_key").agg(F.sum("total_amount").alias("revenue"))
+    revenue = (
+        daily.select(F.inline(starts), "channel_key", "revenue")
+        .groupBy("period", "period_start", "channel_key")
+        .agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
+    )
+    # Periods numbered without gaps, so that a range reaches exactly one earlier period.
+    number = (
+        F.when(F.col("period") == "week", F.floor((F.unix_date(start) + 3) / 7))
+        .when(F.col("period") == "quarter", F.year(start) * 4 + F.quarter(start))
+        .otherwise(F.year(start))
+    )
+    ordered = Window.partitionBy("period", "channel_key").orderBy("__number")
+
+    def earlier(periods: int):
+        return F.sum("revenue").over(ordered.rangeBetween(-periods, -periods))
+
+    year_ago = F.when(F.col("period") == "week", earlier(52)).when(F.col("period") == "quarter", earlier(4)).otherwise(earlier(1))
+    all_channels = F.sum("revenue").over(Window.partitionBy("period", "period_start"))
+    compared = revenue.withColumn("__number", number.cast("bigint")).withColumns(
+        {"__all": all_channels, "__before": earlier(1), "__year_ago": year_ago}
+    )
+    return compared.select(
+        "period",
+        "period_start",
+        "channel_key",
+        "revenue",
+        pct("revenue", "__all").alias("channel_share"),
+        pct(F.col("revenue") - F.col("__before"), "__before").alias("growth"),
+        pct(F.col("revenue") - F.col("__year_ago"), "__year_ago").alias("yoy_growth"),
+    )
+
+
+def customer_profile(sales: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+    """One row per customer seen in sales up to ``as_of`` or in the customer feed, over both channels.
+
+    ``customers`` has each customer's current ``segment``. A customer is active
+    with a purchase in the last 90 days.
+    """
+    today, day = as_of_date(as_of), F.to_date("order_date")
+    bought = (
+        sales.where(F.col("customer_id").isNotNull() & (day <= today))
+        .groupBy("customer_id")
+        .agg(
+            F.min(day).alias("first_purchase"),
+            F.max(day).alias("last_purchase"),
+            F.count_distinct("channel_key", "transaction_id").alias("__transactions"),
+            F.sum("total_amount").alias("__value"),
+            F.sum("gross_profit").cast(TOTAL).alias("gross_profit"),
+            (F.min("channel_key") != F.max("channel_key")).alias("__both"),
+        )
+    )
+    profiles = bought.join(customers.select("customer_id", "segment"), "customer_id", "full").withColumns(
+        {
+            "transactions": F.coalesce("__transactions", F.lit(0)),
+            "lifetime_value": F.coalesce("__value", F.lit(0)).cast(TOTAL),
+        }
+    )
+    return profiles.select(
+        "customer_id",
+        "segment",
+        "first_purchase",
+        "last_purchase",
+        "transactions",
+        "lifetime_value",
+        "gross_profit",
+        safe_div("lifetime_value", "transactions").alias("avg_order_value"),
+        F.coalesce(F.col("last_purchase") > F.date_sub(today, 90), F.lit(False)).alias("is_active"),
+        (F.col("transactions") >= 2).alias("is_repeat"),
+        F.coalesce("__both", F.lit(False)).alias("is_cross_channel"),
+    )
+
+
+def _with_version(sales: DataFrame, history: DataFrame, fact_key: str, key: str, moment, *columns) -> DataFrame:
+    """Sales with columns of the version in force at a moment; a key's versions never overlap, so no row repeats."""
+    versions = history.select(F.col(key).alias("__key"), F.col(START).alias("__from"), F.col(END).alias("__to"), *columns)
+    in_force = (F.col("__from") <= moment) & (F.col("__to").isNull() | (moment < F.col("__to")))
+    joined = sales.join(versions, (F.col(fact_key) == F.col("__key")) & in_force, "left")
+    return joined.drop("__key", "__from", "__to")
+
+
+def sales_at_valid_versions(sales: DataFrame, products: DataFrame, customers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Sales lines with the product cost, customer segment and site status in force when sold.
+
+    Takes the three histories. Where no version was in force, its columns are NULL.
+    """
+    bought = F.col("order_date")
+    lines = _with_version(
+        sales, products, "product_id", "product_id", F.to_date(bought),
+        F.col(START).cast("date").alias("product_version"), F.col("base_cost").alias("__cost"),
+    )
+    lines = _with_version(
+        lines, customers, "customer_id", "customer_id", bought, F.col("segment").alias("customer_segment")
+    )
+    lines = _with_version(lines, sites, "location_id", "location_id", bought, F.col("status").alias("site_status"))
+    return lines.withColumn("cost_at_sale", F.round(F.col("quantity") * F.col("__cost"), 2).cast(MONEY)).select(
+        "channel_key",
+        "line_id",
+        "product_version",
+        "cost_at_sale",
+        (F.col("total_amount") - F.col("cost_at_sale")).cast(MONEY).alias("profit_at_sale"),
+        (F.col("cost_amount") - F.col("cost_at_sale")).cast(MONEY).alias("cost_drift"),
+        "customer_segment",
+        "site_status",
+    )
+
+
 def basket_metrics(sales: DataFrame) -> DataFrame:
     """Gross and net sales, units per transaction and discount rate per month and channel."""
     return (

@@ -27,6 +27,9 @@ FEEDS = (
     "shipment_lines",
     "shelf_stock",
     "supply_docs",
+    "categories",
+    "suppliers",
+    "small_masters",
 )
 
 

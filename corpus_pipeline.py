@@ -24,8 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share; documents with nothing else go."""
-    lines = drop_shared_lines(docs, least_docs=10)
+    """Keep lines that ten or more documents share only where they come first; documents with nothing else go.
+
+    Of many equal documents the first one stays whole.
+    """
+    lines = drop_shared_lines(docs, least_docs=10, keep_first=True)
     left = lines.where((F.col("n_dropped") == 0) | (F.length(F.btrim("text", F.lit(" \t\n\x0b\x0c\r"))) > 0))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -143,7 +143,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return leader
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by ``percent`` or more.
 
     Returns a row for each document: its id, ``n_shingles``, ``component_id``

@@ -49,15 +49,16 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_all_pairs(docs, rows, percent):
     sets = {row[0]: _shingles(row[1]) for row in rows}
     least = {i: i for i in sets}
     for _ in range(3):
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     least[a] = least[b] = min(least[a], least[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, percent=percent).collect()}
     assert found == {i: (len(s), least[i], least[i] == i) for i, s in sets.items()}
 
 

@@ -24,3 +24,11 @@ def test_one_of_many_equal_documents_survives(spark, data_dir, scratch):
     spark.read.parquet(f"{folder}/labels.parquet").write.parquet(f"{scratch}/labels.parquet")
     left = corpus_pipeline.run(spark, scratch).where(f"doc_id >= {10**6}")
     assert {r.doc_id for r in left.collect()} == {10**6}
+
+
+def test_near_copies_from_80_percent_go(spark):
+    words = [f"word{i}" for i in range(60)]
+    # The first text shares 84 % of its shingles with the second and 79 % with the third.
+    texts = [words, words[:55] + ["new"] * 5, ["old"] * 8 + words[8:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}

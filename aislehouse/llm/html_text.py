@@ -22,6 +22,8 @@ from aislehouse.llm.batches import map_texts
 
 #: Elements whose content is never text of the page.
 UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas select textarea button".split())
+#: Elements that a page's head can hold; any other one ends it, with or without its end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that hold what surrounds an article.
 AROUND = frozenset("nav footer aside form menu dialog".split())
 BLOCKS = frozenset(
@@ -66,6 +68,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag not in IN_HEAD:
+            self._close_head()
         if tag in BLOCKS or tag == "br":
             self.fresh = self.fresh or tag != "br"
             if tag == "br":
@@ -84,6 +88,10 @@ class _Lines(HTMLParser):
         around = around or (tag not in ("html", "body", "article", "main") and bool(words & MARKS))
         self.open.append((tag, self.count, unseen or hidden or tag in UNSEEN, around))
 
+    def _close_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def _close_implied(self, tag: str) -> None:
         """End an open paragraph or item that the new block can't lie in."""
         ends = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
@@ -107,6 +115,8 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._close_head()
         unseen, around = self.open[-1][2:] if self.open else (False, False)
         if unseen:
             return

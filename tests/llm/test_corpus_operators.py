@@ -134,6 +134,12 @@ def test_main_text_of_a_page():
     assert main_text(None) == main_text("") == main_text("<nav>menu</nav>") == ""
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", ""])
+def test_main_text_without_an_end_of_the_head(start):
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>t</title><style>p{{}}</style>{start}All of the text."
+    assert main_text(page) == "All of the text."
+
+
 def test_pieces_match_a_reference_and_decode(docs, rows):
     codec = sentencepiece_codec.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     odd = ["", " ", "  a  b ", "tab\there\n", "日本語 ▁ 😀", "x" * 300]

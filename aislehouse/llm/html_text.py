@@ -3,8 +3,9 @@
 The standard library's parser streams a page's events, from which its blocks
 come as lines, each with its text and the tags in and around it. Their ratio of
 text to tags is smoothed with a Gaussian over the neighbouring lines; a
-threshold splits the lines into content and the rest. The container that holds
-most of the content is the article, with its short lines too.
+threshold splits the lines into content and the rest. The article or main
+element around most of the content is kept whole, with its short lines too; on a
+page without one, so is the smallest container that holds all content.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ class Line:
     """A block's text with the containers around it, outermost first, and the tags met since the line before."""
 
     path: tuple[int, ...]
+    names: tuple[str, ...]
     around: bool
     tags: int = 1
     parts: list[str] = field(default_factory=list)
@@ -121,8 +123,9 @@ class _Lines(HTMLParser):
         if unseen:
             return
         if self.fresh and not data.isspace():
-            path = tuple(number for name, number, _, _ in self.open if name in BLOCKS and name != "p")
-            self.lines.append(Line(path, around, self.tags + 1))
+            held = [(number, name) for name, number, _, _ in self.open if name in BLOCKS and name != "p"]
+            path, names = zip(*held) if held else ((), ())
+            self.lines.append(Line(path, names, around, self.tags + 1))
             self.fresh, self.tags = False, 0
         if self.lines and not self.fresh:
             self.lines[-1].parts.append(data)
@@ -146,6 +149,18 @@ def smoothed(density: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return padded / np.convolve(np.pad(np.ones(len(density)), reach), weights, "valid")
 
 
+def _article(lines: list[Line], weight: dict[int, float], total: float) -> int | None:
+    """The container to keep, given the content in each one and in all; None for the whole page."""
+    most = max((container for container, amount in weight.items() if amount >= 0.8 * total), default=None)
+    if most is not None:
+        line = next(line for line in lines if most in line.path)
+        for wanted in ("article", "main"):
+            for container, name in zip(line.path, line.names):
+                if name == wanted and container <= most:
+                    return container
+    return max((container for container, amount in weight.items() if amount == total), default=None)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line; an empty string if there is none.
 
@@ -162,10 +177,7 @@ def main_text(html: str | None) -> str:
     for line, amount, dense in zip(lines, size, content):
         for container in line.path if dense else ():
             weight[container] = weight.get(container, 0) + amount
-    # The innermost container that still holds nearly all content; the whole page if none does.
-    total = size[content].sum()
-    holding = [container for container, amount in weight.items() if amount >= 0.8 * total]
-    article = max(holding, default=None)
+    article = _article(lines, weight, size[content].sum())
     kept = [
         text
         for line, text, amount in zip(lines, texts, size)

@@ -140,6 +140,18 @@ def test_main_text_without_an_end_of_the_head(start):
     assert main_text(page) == "All of the text."
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+@pytest.mark.parametrize("inner", ["div", "section", "blockquote", "ul"])
+def test_main_text_around_a_nested_body(outer, inner):
+    lead, end = "A lead that says what the text is about.", "An end that says it once more, in short."
+    body = [f"Sentence {i} of the long body, which goes on and on about its matter." for i in range(12)]
+    tag = "li" if inner == "ul" else "p"
+    nested = "".join(f"<{tag}>{line}</{tag}>" for line in body)
+    page = f"""<html><body><nav><a href=x>Home</a></nav><{outer}><h1>A title</h1><p>{lead}</p>
+    <{inner}>{nested}</{inner}><p>{end}</p></{outer}><footer>us</footer></body></html>"""
+    assert main_text(page) == " ".join(["A title", lead, *body, end])
+
+
 def test_pieces_match_a_reference_and_decode(docs, rows):
     codec = sentencepiece_codec.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     odd = ["", " ", "  a  b ", "tab\there\n", "日本語 ▁ 😀", "x" * 300]

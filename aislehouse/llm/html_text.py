@@ -32,7 +32,9 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that mark it as no part of the article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in an element's class, id or role that mark it as no part of the article. Within an article or main element
+#: they only count where text is sparse too, since ids are often made from titles.
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
@@ -52,6 +54,7 @@ class Line:
     path: tuple[int, ...]
     names: tuple[str, ...]
     around: bool
+    marked: tuple[int, ...] = ()
     tags: int = 1
     parts: list[str] = field(default_factory=list)
 
@@ -64,6 +67,8 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         # Open elements: name, number, whether unseen, whether part of what surrounds the article.
         self.open: list[tuple[str, int, bool, bool]] = []
+        # Numbers of elements in an article that a word marks as no part of it.
+        self.marked: set[int] = set()
         self.count = 0
         self.tags = 0
         self.fresh = True
@@ -83,11 +88,17 @@ class _Lines(HTMLParser):
         self.count += 1
         unseen, around = self.open[-1][2:] if self.open else (False, False)
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
+        if tag in HEADINGS:
+            names.pop("id", None)
         words = set(_WORDS.findall(_CAMEL.sub(" ", " ".join(names.get(k, "") for k in ("class", "id", "role"))).lower()))
         hidden = "hidden" in names or names.get("aria-hidden") == "true" or "display:none" in names.get("style", "").replace(" ", "")
         in_article = any(name in ("article", "main") for name, *_ in self.open)
         around = around or tag in AROUND or (tag == "header" and not in_article)
-        around = around or (tag not in ("html", "body", "article", "main") and bool(words & MARKS))
+        if tag not in ("html", "body", "article", "main") and words & MARKS:
+            if in_article:
+                self.marked.add(self.count)
+            else:
+                around = True
         self.open.append((tag, self.count, unseen or hidden or tag in UNSEEN, around))
 
     def _close_head(self) -> None:
@@ -125,7 +136,8 @@ class _Lines(HTMLParser):
         if self.fresh and not data.isspace():
             held = [(number, name) for name, number, _, _ in self.open if name in BLOCKS and name != "p"]
             path, names = zip(*held) if held else ((), ())
-            self.lines.append(Line(path, names, around, self.tags + 1))
+            marked = tuple(number for _, number, _, _ in self.open if number in self.marked)
+            self.lines.append(Line(path, names, around, marked, self.tags + 1))
             self.fresh, self.tags = False, 0
         if self.lines and not self.fresh:
             self.lines[-1].parts.append(data)
@@ -149,6 +161,18 @@ def smoothed(density: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return padded / np.convolve(np.pad(np.ones(len(density)), reach), weights, "valid")
 
 
+def _sparse(lines: list[Line], size: np.ndarray) -> set[int]:
+    """The marked elements whose text is sparse among their tags, compared with the lines outside of such elements."""
+    held: dict[int, list[int]] = {}
+    for i, line in enumerate(lines):
+        for element in line.marked:
+            held.setdefault(element, []).append(i)
+    tags = np.array([line.tags for line in lines])
+    plain = np.array([not line.marked for line in lines]) & (size > 0)
+    usual = size[plain].sum() / tags[plain].sum() if plain.any() else 0.0
+    return {element for element, at in held.items() if size[at].sum() < THRESHOLD * usual * tags[at].sum()}
+
+
 def _article(lines: list[Line], weight: dict[int, float], total: float) -> int | None:
     """The container to keep, given the content in each one and in all; None for the whole page."""
     most = max((container for container, amount in weight.items() if amount >= 0.8 * total), default=None)
@@ -171,6 +195,8 @@ def main_text(html: str | None) -> str:
     size = np.array([0 if line.around else len(text) for line, text in zip(lines, texts)], float)
     if not size.any():
         return ""
+    sparse = _sparse(lines, size)
+    size[[not sparse.isdisjoint(line.marked) for line in lines]] = 0
     density = smoothed(size / np.array([line.tags for line in lines]))
     content = (density >= THRESHOLD * density[size > 0].mean()) & (size > 0)
     weight: dict[int, float] = {}

@@ -152,6 +152,17 @@ def test_main_text_around_a_nested_body(outer, inner):
     assert main_text(page) == " ".join(["A title", lead, *body, end])
 
 
+@pytest.mark.parametrize("outer", ["article", "main"])
+def test_main_text_keeps_sections_named_after_their_titles(outer):
+    first, second = ("A sentence of some length on the matter of this part. " * n for n in (4, 3))
+    page = f"""<html><body><{outer}><h1 id="search">On search</h1><p>{first}</p><div class="share"><a href=x>Post</a>
+    <a href=y>Mail</a></div><h2 id="related-work">Related work</h2><p>{second}</p><section id="search-algorithms">
+    <h2>Search algorithms</h2><p>{first}</p><p>{second}</p></section><ul class="related"><li><a href=z>More</a></li>
+    </ul></{outer}><div class="comments"><p>{second}</p></div></body></html>"""
+    parts = ["On search", first, "Related work", second, "Search algorithms", first, second]
+    assert main_text(page) == " ".join(part.strip() for part in parts)
+
+
 def test_pieces_match_a_reference_and_decode(docs, rows):
     codec = sentencepiece_codec.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     odd = ["", " ", "  a  b ", "tab\there\n", "日本語 ▁ 😀", "x" * 300]

@@ -9,14 +9,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislehouse.llm.batches import map_texts, sampled
+from aislehouse.llm.batches import map_texts
 from aislehouse.llm.hashing import mix64
 
 LENGTHS = (2, 3, 4)
 TABLE_BITS = 16
 DIMENSIONS = 16
-#: The most labelled documents that a model is fitted on; one in five of them only calibrates it.
+#: A model is fitted on about this many labelled documents, the same number for each language that has enough of
+#: them, but never on fewer than ``LEAST_DOCS`` for each. One in five of them only calibrates it.
 MOST_DOCS = 3000
+LEAST_DOCS = 100
 #: Bytes of a training piece: texts are learned in pieces, so that short ones are known too.
 PIECE = 400
 PASSES = 2
@@ -82,6 +84,8 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
     target = np.searchsorted(languages, langs)
     random = np.random.default_rng(0)
     apart = random.random(len(texts)) < 0.2
+    # A language whose texts would all be kept apart is learned from them instead.
+    apart &= np.isin(target, target[~apart])
     pieces, wanted = [], []
     for text, kind, aside in zip(texts, target.tolist(), apart.tolist()):
         if not aside:
@@ -89,6 +93,11 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
             pieces += cut
             wanted += [kind] * len(cut)
     wanted = np.array(wanted, np.int64)
+    # Every language is drawn equally often, however few texts it has.
+    by_language = np.argsort(wanted, kind="stable")
+    held = np.bincount(wanted, minlength=len(languages))
+    first = np.cumsum(held) - held
+    taught = np.flatnonzero(held)
     vectors = random.normal(0, 0.1, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
     softmax = np.zeros((DIMENSIONS, len(languages)), np.float32)
     softmax += random.normal(0, 0.1, softmax.shape)
@@ -96,7 +105,8 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
     steps = PASSES * -(-len(pieces) // BATCH)
     for step in range(steps):
         rate = 1.0 * (1 - step / steps)
-        chosen = random.integers(len(pieces), size=BATCH)
+        drawn = taught[random.integers(len(taught), size=BATCH)]
+        chosen = by_language[first[drawn] + random.integers(held[drawn])]
         number, owner = subwords([pieces[i] for i in chosen])
         # Subwords are averaged: each one's part in its text's vector is one over their number.
         part = 1 / np.maximum(np.bincount(owner, minlength=BATCH), 1)
@@ -124,9 +134,20 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit on documents whose language is known, on about ``MOST_DOCS`` of them, chosen by a hash of the id."""
+    """Fit on documents whose language is known, chosen by a hash of the id.
+
+    Each language gives up to about ``MOST_DOCS`` over the number of languages, or
+    ``LEAST_DOCS`` if that is more; one with fewer documents gives all of them.
+    """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = sampled(rows.where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL"), "id", MOST_DOCS)
+    rows = rows.where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
+    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    most = max(MOST_DOCS // max(len(counts), 1), LEAST_DOCS)
+    # The share of each larger language, out of 2**32.
+    shares = [F.lit(x) for kind, n in counts.items() if n > most for x in (kind, int(most / n * (1 << 32)))]
+    if shares:
+        share = F.coalesce(F.element_at(F.create_map(*shares), F.col("lang")), F.lit(1 << 32))
+        rows = rows.where(F.pmod(F.xxhash64(F.lit(7), F.col("id")), F.lit(1 << 32)) < share)
     drawn = sorted(rows.collect(), key=lambda row: row["id"])
     if not drawn:
         raise ValueError("no document has both a text and a language")

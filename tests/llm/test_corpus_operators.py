@@ -202,6 +202,18 @@ def test_toxicity_and_language_hold_out(spark, data_dir):
     assert found.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
 
 
+def test_a_rare_language_is_learned(spark):
+    # Made up for the test: four documents in 100,000 are in a language of their own.
+    docs = spark.range(100_000).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id % 25000 = 7 THEN 'zu' WHEN id % 2 = 0 THEN 'en' ELSE 'de' END AS lang",
+        "CASE WHEN id % 25000 = 7 THEN 'abantu bonke bazalwa bekhululekile' WHEN id % 2 = 0 THEN "
+        "'all people are born free and equal' ELSE 'alle menschen sind frei und gleich geboren' END AS text",
+    )
+    found = identify_language(docs.where("doc_id % 25000 < 9"), fit_languages(docs), reject=False)
+    assert found.where("lang_pred != lang").count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (near_duplicates(none), drop_shared_lines(none), exact_duplicates(none), mix_plan(none), mix(none)):

@@ -5,13 +5,16 @@ several trees; each one is the list of all signatures, read from another value
 on, in sorted order. Sets that agree in their first values stand together and
 form a region. A region that is too large to compare at once is covered by
 overlapping windows, so that its sets meet the neighbours with which they share
-the longest prefixes: the denser a region, the deeper its prefixes. Regions
-only propose candidates; links are confirmed on the full shingle sets.
+the longest prefixes: the denser a region, the deeper its prefixes. What no
+window holds together, and is not linked over others either, is then searched
+exactly by rare shingles. Both only propose candidates; links are confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from aislehouse.llm.batches import map_texts, slices, whole_groups
 from aislehouse.llm.components import components
 from aislehouse.llm.hashing import mix64
+from aislehouse.llm.rare_shingles import sharing_rare_shingles
 from aislehouse.llm.shingles import shingle_sets
 from aislehouse.sources.tables import write_table
 
@@ -65,9 +69,9 @@ def _sketch(texts: list[str | None]) -> list:
     return [np.array([len(s) for s in sets], np.int64), marks[:, 0], marks[:, 1], pa.array(keys, pa.binary())]
 
 
-def _windows(weights: np.ndarray) -> Iterator[tuple[int, int]]:
+def _windows(weights: np.ndarray, most_sets: int) -> Iterator[tuple[int, int]]:
     """Cover sorted rows by overlapping runs of at most the allowed sets and shingles (two rows at least)."""
-    reach = np.cumsum(np.maximum(weights, REGION_SHINGLES // REGION_SETS))
+    reach = np.cumsum(np.maximum(weights, REGION_SHINGLES // most_sets))
     a = 0
     while True:
         before = reach[a - 1] if a else 0
@@ -78,8 +82,12 @@ def _windows(weights: np.ndarray) -> Iterator[tuple[int, int]]:
         a = max(a + 1, (a + b) // 2)
 
 
-def regions(trees: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (region, doc) for the sets that stand together in one stretch of the sorted orders."""
+def regions(trees: Iterable[pa.RecordBatch], most_sets: int = REGION_SETS) -> Iterator[pa.RecordBatch]:
+    """Rows (region, doc, cut) for the sets that stand together in one stretch of the sorted orders.
+
+    ``cut`` tells that the set may have neighbours outside of the region: its
+    stretch has several windows, or may go on before or after these rows.
+    """
     rows = pa.Table.from_batches(trees) if (trees := list(trees)) else None
     if rows is None or not rows.num_rows:
         return
@@ -90,16 +98,18 @@ def regions(trees: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cuts = np.flatnonzero((lead[1:] != lead[:-1]).any(axis=1)) + 1
     bounds = np.concatenate([[0], cuts, [len(docs)]])
     hashed = mix64(docs.astype(np.uint64))
-    found, members = [], []
-    for i in np.flatnonzero(np.diff(bounds) > 1).tolist():
+    found, members, cut = [], [], []
+    last_stretch = len(bounds) - 2
+    for i in sorted({0, last_stretch, *np.flatnonzero(np.diff(bounds) > 1).tolist()}):
         first, last = int(bounds[i]), int(bounds[i + 1])
-        for a, b in _windows(weights[first:last]):
+        for a, b in _windows(weights[first:last], most_sets):
             with np.errstate(over="ignore"):
                 name = mix64(hashed[first + a : first + b].sum(keepdims=True, dtype=np.uint64))
             found.append(np.repeat(name.view(np.int64), b - a))
             members.append(docs[first + a : first + b])
+            cut.append(np.full(b - a, i in (0, last_stretch) or b - a < last - first))
     if found:
-        yield pa.RecordBatch.from_arrays([np.concatenate(found), np.concatenate(members)], names=["region", "doc"])
+        yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in (found, members, cut)], names=["region", "doc", "cut"])
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -143,7 +153,13 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return leader
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    percent: int = 80,
+    region_sets: int = REGION_SETS,
+) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by ``percent`` or more.
 
     Returns a row for each document: its id, ``n_shingles``, ``component_id``
@@ -151,7 +167,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one). A null text or one without words has no shingles and no links. Equal
     texts always link. The ids are integers; a row without one is left out,
     since nothing could refer to it, and rows that repeat an id repeat in the
-    result. Other columns are not read.
+    result. Other columns are not read. At most ``region_sets`` sets are compared
+    at once, which doesn't change what is found.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
     sketches = write_table(
@@ -179,8 +196,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = (
         trees.repartitionByRange("key")
         .sortWithinPartitions("key", "doc")
-        .mapInArrow(regions, "region long, doc long")
-        .distinct()
+        .mapInArrow(partial(regions, most_sets=region_sets), "region long, doc long, cut boolean")
+        .groupBy("region", "doc")
+        .agg(F.max("cut").alias("cut"))
     )
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,14 +215,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     )
 
     members = write_table(members, "regions")
-    links = (
+
+    def links(members: DataFrame) -> DataFrame:
         # Sorted on both sides at every size: the texts are moved once, and hot documents can be split.
-        members.join(rows.hint("merge"), "doc")
-        .repartition("region")
-        .sortWithinPartitions("region", "doc")
-        .mapInArrow(confirm, "u long, v long")
-    )
-    reached = components(links)
+        return (
+            members.select("region", "doc")
+            .join(rows.hint("merge"), "doc")
+            .repartition("region")
+            .sortWithinPartitions("region", "doc")
+            .mapInArrow(confirm, "u long, v long")
+        )
+
+    reached = components(links(members))
+    cut = members.where("cut").select("doc").distinct().join(reached, F.col("doc") == F.col("node"), "left")
+    cut = cut.select("doc", F.coalesce("component", "doc").alias("component"))
+    if cut.agg(F.min("component") < F.max("component")).first()[0]:
+        texts = write_table(cut.join(rows.hint("merge"), "doc"), "cut_regions")
+        apart = sharing_rare_shingles(texts, percent, WORDS, REGION_SHINGLES, REGION_SHINGLES // region_sets)
+        more = write_table(links(write_table(apart, "rare_regions")), "links")
+        if not more.isEmpty():
+            reached = components(more.union(reached.select("node", "component")))
     grouped = (
         distinct.join(reached, distinct["doc"] == reached["node"], "left")
         .select("n", "mark", "mark2", F.coalesce("component", "doc").alias("component"))

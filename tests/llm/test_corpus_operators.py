@@ -62,6 +62,15 @@ def test_near_duplicates_match_all_pairs(docs, rows, percent):
     assert found == {i: (len(s), least[i], least[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_on_a_common_template_all_meet(spark):
+    # Any two texts share 81 % of their shingles, each with the one 200 further on 93 %.
+    template = [f"word{i}" for i in range(54)]
+    tails = [[f"own{i % 200}x{k}" for k in range(4)] + [f"end{i}x{k}" for k in range(2)] for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(template + t)) for i, t in enumerate(tails)], "doc_id long, text string")
+    found = near_duplicates(docs, percent=85, region_sets=8).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 200 for i in range(400)}
+
+
 @pytest.mark.parametrize("sent_bytes", [1 << 20, 0])
 def test_shared_lines_go_from_every_document(docs, rows, sent_bytes):
     found = {r.doc_id: r for r in drop_shared_lines(docs, sent_bytes=sent_bytes).collect()}

@@ -63,6 +63,14 @@ def map_texts(
     return docs.mapInArrow(run, schema)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores in front as no column of the rows has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` so that no group is cut between two of them."""
     held: list[pa.RecordBatch] = []

@@ -1,32 +1,49 @@
-"""Encoding texts part by part, with the ids of parts that were seen before at hand."""
+"""Encoding texts part by part, with the results of parts that were seen before at hand."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
+from typing import Any
 
-#: Distinct parts whose ids a worker remembers.
-REMEMBERED = 800_000
+#: Memory in which a worker remembers parts; what comes when it is full is encoded anew for each batch of texts.
+REMEMBERED_BYTES = 160 << 20
 
 
-class PartEncoder:
-    """Encodes texts that fall into parts with independent ids; each distinct part is encoded once while remembered."""
+def _size(part: str) -> int:
+    """About the bytes that a part and what it is encoded to take."""
+    return 220 + 8 * len(part)
 
-    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]]) -> None:
-        self.cut, self.encode = cut, encode
-        self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers; none for a null or empty text."""
+class PartEncoder:
+    """Encodes texts that fall into parts with independent results; each distinct part is encoded once while remembered.
+
+    ``join`` puts the results of a text's parts together.
+    """
+
+    def __init__(
+        self,
+        cut: Callable[[str], list[str]],
+        encode: Callable[[list[str]], Sequence[Any]],
+        join: Callable[..., Any] = b"".join,
+    ) -> None:
+        self.cut, self.encode, self.join = cut, encode, join
+        self.known: dict[str, Any] = {}
+        self.left = REMEMBERED_BYTES
+
+    def __call__(self, texts: Sequence[str | None]) -> list[Any]:
+        """The result of each text; that of no parts for a null or empty one."""
         parts = [self.cut(text) if text else [] for text in texts]
         fresh = [part for part in {part for found in parts for part in found} if part not in self.known]
         self.known.update(zip(fresh, self.encode(fresh)))
-        ids = [b"".join(map(self.known.__getitem__, found)) for found in parts]
-        if len(self.known) > REMEMBERED:
-            for part in fresh:
+        results = [self.join(map(self.known.__getitem__, found)) for found in parts]
+        for part in fresh:
+            if _size(part) > self.left:
                 del self.known[part]
-        return ids
+            else:
+                self.left -= _size(part)
+        return results
 
 
 def worker_encoder(name: str, make: Callable[[], PartEncoder]) -> PartEncoder:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from aislehouse.llm.exact_duplicates import exact_duplicates
 from aislehouse.llm.html_text import extract_text
+from aislehouse.llm.importance import resample
 from aislehouse.llm.languages import fit_languages, identify_language
 from aislehouse.llm.line_dedup import drop_shared_lines
 from aislehouse.llm.mixing import mix_plan
 from aislehouse.llm.near_duplicates import near_duplicates
 from aislehouse.llm.neighbours import nearest
 from aislehouse.llm.sentencepiece_codec import PieceCodec, decode_texts, encode_texts, load_codec
+from aislehouse.llm.token_alignment import align_tokens, count_links
 from aislehouse.llm.token_files import read_token_files, write_token_files
 from aislehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from aislehouse.llm.word_tokens import decode_words, encode_words
 
 #: From this score on a document counts as toxic.
 TOXIC_FROM = 0.7
@@ -124,3 +127,30 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens as stored in binary files: where they start, how many they are, and their checksum."""
     docs = _table(spark, folder, "documents")
     return read_token_files(write_token_files(docs, _tokenizer("byte_bpe_50k.json"), end=0))
+
+
+def word_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as word-level tokens: how many, and checksums of the ids and of the text that they decode to."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    encoded = encode_words(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return decode_words(encoded, tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of the documents that is drawn by it."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, least_words=20)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the whole corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length(F.translate("groups", "0123456789,;", "")))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = aligned.select("doc_id", "n_a", "n_b", "links", n_groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"))
+    return count_links(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -9,7 +9,6 @@ before it: the prefix sums over the files' totals give each one its base.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,14 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.llm.batches import slices
+from aislehouse.llm.byte_tokens import PARTS, ByteTokenizer
 from aislehouse.llm.parts import PartEncoder, worker_encoder
 from aislehouse.session import new_table_path
 from aislehouse.sources.tables import write_table
 
 INDEX = "ids_file string, offsets_file string, docs_file string, width long, first_doc long, docs long, tokens long"
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A byte-level tokenizer never joins white space to what stands before it, so these parts are encoded independently.
-_PART = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 def id_type(ids: int) -> str:
@@ -38,15 +35,14 @@ def id_type(ids: int) -> str:
 
 def token_encoder(tokenizer_file: str, width: str) -> PartEncoder:
     """Encodes texts with a byte-level tokenizer of the tokenizers library."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer = ByteTokenizer(tokenizer_file)
 
     def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, width).tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids, first = tokenizer.encode(parts)
+        flat, bounds = ids.astype(width).tobytes(), (first * int(width[2])).tolist()
+        return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
 
-    return PartEncoder(_PART.findall, encode)
+    return PartEncoder(PARTS.findall, encode)
 
 
 def write_token_files(

@@ -38,12 +38,13 @@ def map_texts(
     compute: Callable[..., Sequence],
     beside: Sequence[str] = (),
     limit: int = SLICE_BYTES,
+    arrow: bool = False,
 ) -> DataFrame:
     """Add columns computed from the texts of many rows at once.
 
     ``columns`` names the new columns with their types. ``compute`` gets the
     list of texts, then a list for each column in ``beside``, and returns one
-    array for each new column. Every other column is carried along; one with
+    array for each new column. With ``arrow`` it gets Arrow arrays, not lists. Every other column is carried along; one with
     the name of a new column, in any case, is replaced.
     """
     added = StructType.fromDDL(columns)
@@ -54,9 +55,10 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text, limit):
-                results = compute(*(part.column(name).to_pylist() for name in (text, *beside)))
+                given = [part.column(name) for name in (text, *beside)]
+                results = compute(*(given if arrow else [x.to_pylist() for x in given]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(name) for name in kept] + [pa.array(x) for x in results],
+                    [part.column(name) for name in kept] + [x if isinstance(x, pa.Array) else pa.array(x) for x in results],
                     names=[f.name for f in schema],
                 )
 

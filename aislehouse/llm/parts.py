@@ -1,54 +1,76 @@
-"""Encoding texts part by part, with the results of parts that were seen before at hand."""
+"""Encoding texts by their distinct parts.
+
+Texts are split into parts with independent results. The distinct parts of many
+texts make a table, each is encoded once, and the results are put back by the
+parts' positions in the texts.
+"""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
-from typing import Any
-
-#: Memory in which a worker remembers parts; what comes when it is full is encoded anew for each batch of texts.
-REMEMBERED_BYTES = 160 << 20
 
+import numpy as np
+import pyarrow as pa
 
-def _size(part: str) -> int:
-    """About the bytes that a part and what it is encoded to take."""
-    return 220 + 8 * len(part)
+#: Memory in which a worker remembers distinct parts for the texts that follow.
+REMEMBERED_BYTES = 120 << 20
 
 
-class PartEncoder:
-    """Encodes texts that fall into parts with independent results; each distinct part is encoded once while remembered.
+class PartTable:
+    """Distinct parts and their results, a row of Arrow columns for each.
 
-    ``join`` puts the results of a text's parts together.
+    ``cut`` splits a text, ``encode`` makes the rows of new parts.
     """
 
-    def __init__(
-        self,
-        cut: Callable[[str], list[str]],
-        encode: Callable[[list[str]], Sequence[Any]],
-        join: Callable[..., Any] = b"".join,
-    ) -> None:
-        self.cut, self.encode, self.join = cut, encode, join
-        self.known: dict[str, Any] = {}
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], pa.Table]) -> None:
+        self.cut, self.encode = cut, encode
+        self.known: dict[str, int] = {}
+        self.rows = encode([])
         self.left = REMEMBERED_BYTES
 
-    def __call__(self, texts: Sequence[str | None]) -> list[Any]:
-        """The result of each text; that of no parts for a null or empty one."""
+    def __call__(self, texts: Sequence[str | None]) -> tuple[pa.Table, np.ndarray]:
+        """The results of all parts in a row, and each text's first position in them (one more at the end).
+
+        A null or empty text has no parts.
+        """
         parts = [self.cut(text) if text else [] for text in texts]
-        fresh = [part for part in {part for found in parts for part in found} if part not in self.known]
-        self.known.update(zip(fresh, self.encode(fresh)))
-        results = [self.join(map(self.known.__getitem__, found)) for found in parts]
-        for part in fresh:
-            if _size(part) > self.left:
+        first = np.cumsum([0, *map(len, parts)], dtype=np.int64)
+        fresh = list({part for found in parts for part in found} - self.known.keys())
+        old = len(self.known)
+        self.known.update(zip(fresh, range(old, old + len(fresh))))
+        at = np.fromiter((i for found in parts for i in map(self.known.__getitem__, found)), np.int64, first[-1])
+        new = self.encode(fresh)
+        rows = pa.concat_tables([self.rows, new]).combine_chunks()
+        size = new.nbytes + sum(map(len, fresh)) + 170 * len(fresh)
+        if size <= self.left:
+            self.left -= size
+            self.rows = rows
+        else:
+            for part in fresh:
                 del self.known[part]
-            else:
-                self.left -= _size(part)
-        return results
+        return rows.take(pa.array(at)), first
+
+
+def column(rows: pa.Table, name: str) -> pa.Array:
+    """A column of results as one array."""
+    return rows.column(name).combine_chunks() if rows.num_rows else pa.array([], rows.schema.field(name).type)
+
+
+def joined(lists: pa.ListArray, first: np.ndarray) -> pa.ListArray:
+    """One list for each text from those of its parts."""
+    return pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy()[first] - lists.offsets[0].as_py(), pa.int32()), lists.flatten())
+
+
+def summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One sum for each text from its parts' values."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[first])
 
 
-def worker_encoder(name: str, make: Callable[[], PartEncoder]) -> PartEncoder:
-    """The encoder of this name in the running process, so that a reused worker's next task knows what the last one saw."""
-    kept = vars(sys.modules.setdefault("_part_encoders", ModuleType("_part_encoders")))
+def worker_table(name: str, make: Callable[[], PartTable]) -> PartTable:
+    """The table of this name in the running process, so that a reused worker's next task knows what the last one saw."""
+    kept = vars(sys.modules.setdefault("_part_tables", ModuleType("_part_tables")))
     if name not in kept:
         kept[name] = make()
     return kept[name]

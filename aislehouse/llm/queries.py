@@ -19,7 +19,7 @@ from aislehouse.llm.line_dedup import drop_shared_lines
 from aislehouse.llm.mixing import mix_plan
 from aislehouse.llm.near_duplicates import near_duplicates
 from aislehouse.llm.neighbours import nearest
-from aislehouse.llm.sentencepiece_codec import PieceCodec, decode_texts, encode_texts, load_codec
+from aislehouse.llm.sentencepiece_codec import PieceCodec, encode_texts, load_codec
 from aislehouse.llm.token_alignment import align_tokens, count_links
 from aislehouse.llm.token_files import read_token_files, write_token_files
 from aislehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -61,12 +61,9 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_and_checked(docs: DataFrame) -> DataFrame:
-    """Piece ids of every document, decoded again and compared with the text."""
-    codec = piece_codec()
-    encoded = encode_texts(docs.select("doc_id", "text"), codec).withColumn("original", F.col("text"))
-    return decode_texts(encoded, codec).select(
-        "doc_id", "n_pieces", "piece_ids", (F.col("text") == F.coalesce("original", F.lit(""))).alias("restored")
-    )
+    """Piece ids of every document, and whether they decode to its text."""
+    encoded = encode_texts(docs.select("doc_id", "text"), piece_codec(), check=True)
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "restored")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +147,6 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how usual its links are in the whole corpus."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     aligned = align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length(F.translate("groups", "0123456789,;", "")))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    rows = aligned.select("doc_id", "n_a", "n_b", "links", n_groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"))
+    rows = aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256"))
     return count_links(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aislehouse.llm.batches import map_texts
-from aislehouse.llm.parts import PartEncoder, worker_encoder
+from aislehouse.llm.parts import PartTable, column, joined, worker_table
 
 MARKER = "▁"
 #: How much worse than the worst piece an unknown character is.
 UNKNOWN_PENALTY = 10.0
-SLICE = 1 << 20
+SLICE = 4 << 20
 # No piece has white space after another character, so these parts are cut independently.
 _PART = re.compile(r" +[^ ]*|[^ ]+")
 
@@ -158,20 +159,23 @@ class PieceCodec:
         out[out < 0] = self.byte_ids[data[where[out < 0]]]
         return out.astype(np.int32), np.searchsorted(where, np.append(begins, len(data)))
 
-    def encoder(self) -> PartEncoder:
+    def table(self) -> PartTable:
         """Encodes texts; each starts as if after a space, a null or empty one has no pieces."""
 
-        def encode(parts: list[str]) -> list[bytes]:
+        def encode(parts: list[str]) -> pa.Table:
             ids, first = self.encode_parts(parts)
-            flat, bounds = ids.astype("<u4").tobytes(), (4 * first).tolist()
-            return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+            return pa.table({"ids": pa.ListArray.from_arrays(first.astype(np.int32), ids)})
 
-        return PartEncoder(lambda text: _PART.findall(" " + text), encode)
+        return PartTable(lambda text: _PART.findall(" " + text), encode)
 
 
-def decode(pieces: Sequence[bytes], ids: Sequence[int]) -> str:
-    """The text of piece ids, without the space that encoding put in front."""
-    return b"".join(map(pieces.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
+def decode(pieces: pa.BinaryArray, ids: pa.ListArray) -> list[str]:
+    """The text of each list of piece ids, without the space that encoding put in front."""
+    found = pieces.take(ids.flatten())
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(), dtype=np.int64)])[np.cumsum([0, *sizes])].tolist()
+    text = b"".join(found.to_pylist())
+    return [text[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 def load_codec(model_file: str) -> PieceCodec:
@@ -193,27 +197,31 @@ def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec.build(pieces, scores, byte_ids, silent)
 
 
-def encode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text") -> DataFrame:
-    """Add ``piece_ids`` and ``n_pieces``; columns of these names are replaced, all others stay."""
+def encode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text", check: bool = False) -> DataFrame:
+    """Add ``piece_ids`` and ``n_pieces``; columns of these names are replaced, all others stay.
+
+    With ``check``, the ids are decoded too, and ``restored`` says whether that
+    gives the text again; for a null text, whether it gives an empty one.
+    """
     fields = (codec.pieces, codec.scores, codec.byte_ids, vars(codec.trie), codec.keys)
     sent = docs.sparkSession.sparkContext.broadcast(fields)
-
     mark = f"pieces {zlib.crc32(repr((codec.pieces, codec.scores.tolist())).encode())}"
 
-    def make() -> PartEncoder:
+    def make() -> PartTable:
         pieces, scores, byte_ids, trie, keys = sent.value
-        return PieceCodec(pieces, scores, byte_ids, Trie(**trie), keys).encoder()
+        return PieceCodec(pieces, scores, byte_ids, Trie(**trie), keys).table()
 
     def compute(texts: list[str | None]) -> list:
-        ids = worker_encoder(mark, make)(texts)
-        sizes = np.array([len(x) // 4 for x in ids], np.int32)
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4")), sizes]
+        rows, first = worker_table(mark, make)(texts)
+        ids = joined(column(rows, "ids"), first)
+        same = [[a == (b or "") for a, b in zip(decode(pa.array(sent.value[0]), ids), texts)]] if check else []
+        return [ids, pc.list_value_length(ids), *same]
 
-    return map_texts(docs, text, "piece_ids array<int>, n_pieces int", compute, limit=SLICE)
+    columns = "piece_ids array<int>, n_pieces int" + ", restored boolean" * check
+    return map_texts(docs, text, columns, compute, limit=SLICE)
 
 
 def decode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text") -> DataFrame:
     """Set ``text`` to the text that ``piece_ids`` stand for; null ids give an empty text."""
     sent = docs.sparkSession.sparkContext.broadcast(codec.pieces)
-    return map_texts(docs, "piece_ids", f"{text} string", lambda lists: [[decode(sent.value, ids or ()) for ids in lists]])
+    return map_texts(docs, "piece_ids", f"{text} string", lambda ids: [decode(pa.array(sent.value), ids)], limit=SLICE, arrow=True)

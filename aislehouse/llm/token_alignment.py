@@ -22,12 +22,12 @@ from pyspark.sql.types import StructType
 
 from aislehouse.llm.batches import free_name, map_texts
 from aislehouse.llm.byte_tokens import ByteTokenizer
-from aislehouse.llm.parts import PartEncoder, worker_encoder
+from aislehouse.llm.parts import PartTable, column, joined, summed, worker_table
 from aislehouse.sources.tables import write_table
 
 #: Distinct pairs of ids whose counts every task gets, the most frequent ones: 12 bytes each.
 SENT_PAIRS = 1 << 20
-SLICE = 1 << 20
+SLICE = 4 << 20
 _ODD = re.compile(r"^ |\s ")
 _CUT = re.compile(r"(?<=\S) ")
 
@@ -54,10 +54,10 @@ def groups_and_links(
     return groups, links
 
 
-def _part_aligner(byte_file: str, piece_file: str) -> PartEncoder:
-    """Aligns texts. A result has the groups as text, the numbers of ids, and the two ids of each link.
+def _part_aligner(byte_file: str, piece_file: str) -> PartTable:
+    """Aligns texts. A part's row has its groups as text, how many they are, the numbers of ids, and the ids of each link.
 
-    A text whose tokens don't restore it has no result.
+    ``lost`` marks a part that its tokens don't restore.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -68,49 +68,54 @@ def _part_aligner(byte_file: str, piece_file: str) -> PartEncoder:
     raw = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
     b_sizes = [len(piece) for piece in raw]
 
-    def encode(parts: list[str]) -> list[tuple[str, int, int, bytes] | None]:
+    def encode(parts: list[str]) -> pa.Table:
         spaced = [f" {part}" for part in parts]
         ids, bounds = first.encode(spaced)
         ids, bounds = ids.tolist(), bounds.tolist()
-        results = []
+        texts, lost, n_b, linked, ends = [], [], [], [], [0]
         for part, start, stop, b in zip(spaced, bounds, bounds[1:], second.encode(parts, num_threads=1)):
-            if b"".join(map(raw.__getitem__, b)) != part.encode():
-                results.append(None)
-                continue
-            a = ids[start:stop]
-            groups, links = groups_and_links(a, b, a_sizes, b_sizes)
-            text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            results.append((text, len(a), len(b), np.array(links, "<i4").tobytes()))
-        return results
-
-    def join(found: Iterable[tuple[str, int, int, bytes] | None]) -> tuple[str, int, int, bytes]:
-        found = list(found)
-        if not found or None in found:
-            return "", 0, 0, b""
-        texts, a, b, links = zip(*found)
-        return ";".join(texts), sum(a), sum(b), b"".join(links)
+            groups, links = groups_and_links(ids[start:stop], b, a_sizes, b_sizes)
+            texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
+            lost.append(b"".join(map(raw.__getitem__, b)) != part.encode())
+            n_b.append(len(b))
+            linked += links
+            ends.append(len(linked))
+        flat = np.array(linked, np.int32).reshape(-1, 2)
+        pairs = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], names=["a", "b"])
+        return pa.table(
+            {
+                "groups": pa.array(texts, pa.string()),
+                "n_groups": pa.array(np.diff(ends)),
+                "lost": pa.array(lost, pa.bool_()),
+                "n_a": pa.array(np.diff(bounds), pa.int64()),
+                "n_b": pa.array(n_b, pa.int64()),
+                "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs),
+            }
+        )
 
-    return PartEncoder(cut, encode, join)
+    return PartTable(cut, encode)
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> DataFrame:
     """Add the alignment of each text's tokens by a byte-level tokenizer (a) and a piece vocabulary (b).
 
     New columns, which replace others of their names: ``n_a`` and ``n_b``, the
-    numbers of tokens; ``groups``, their ids as ``a1,a2|b1;a3|b2,b3``; ``links``, the
+    numbers of tokens; ``n_groups`` and ``groups``, their ids as ``a1,a2|b1;a3|b2,b3``; ``links``, the
     ids of linked tokens. A text that is null, empty or not restored by both
     kinds of tokens has none. Names of special tokens in a text are plain text.
     """
 
     def compute(texts: Sequence[str | None]) -> list:
-        encoder = worker_encoder(f"{byte_file} {piece_file}", lambda: _part_aligner(byte_file, piece_file))
-        groups, n_a, n_b, links = zip(*encoder(texts))
-        bounds = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
-        flat = np.frombuffer(b"".join(links), "<i4").reshape(-1, 2)
-        pairs = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], names=["a", "b"])
-        return [n_a, n_b, groups, pa.ListArray.from_arrays(bounds, pairs)]
-
-    columns = "n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
+        table = worker_table(f"{byte_file} {piece_file}", lambda: _part_aligner(byte_file, piece_file))
+        rows, first = table(texts)
+        if column(rows, "lost").true_count:
+            lost = summed(column(rows, "lost").to_numpy(zero_copy_only=False), first) > 0
+            rows, first = table([None if gone else text for text, gone in zip(texts, lost)])
+        counts = [summed(column(rows, name).to_numpy(), first) for name in ("n_a", "n_b", "n_groups")]
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), column(rows, "groups")), ";")
+        return [*counts, groups, joined(column(rows, "links"), first)]
+
+    columns = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
     return map_texts(docs, text, columns, compute, limit=SLICE)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aislehouse.llm.batches import slices
 from aislehouse.llm.byte_tokens import PARTS, ByteTokenizer
-from aislehouse.llm.parts import PartEncoder, worker_encoder
+from aislehouse.llm.parts import PartTable, column, joined, worker_table
 from aislehouse.session import new_table_path
 from aislehouse.sources.tables import write_table
 
@@ -33,16 +33,15 @@ def id_type(ids: int) -> str:
     return "<u2" if ids <= 1 << 16 else "<u4"
 
 
-def token_encoder(tokenizer_file: str, width: str) -> PartEncoder:
+def _token_table(tokenizer_file: str, width: str) -> PartTable:
     """Encodes texts with a byte-level tokenizer of the tokenizers library."""
     tokenizer = ByteTokenizer(tokenizer_file)
 
-    def encode(parts: list[str]) -> list[bytes]:
+    def encode(parts: list[str]) -> pa.Table:
         ids, first = tokenizer.encode(parts)
-        flat, bounds = ids.astype(width).tobytes(), (first * int(width[2])).tolist()
-        return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+        return pa.table({"ids": pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(width))})
 
-    return PartEncoder(PARTS.findall, encode)
+    return PartTable(PARTS.findall, encode)
 
 
 def write_token_files(
@@ -63,19 +62,21 @@ def write_token_files(
     folder = new_table_path(docs.sparkSession, "token_files")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name = None, f"{folder}/{uuid.uuid4().hex}"
-        numbers, sizes, sink, closing = [], [], None, np.array([end], width).tobytes()
+        name = f"{folder}/{uuid.uuid4().hex}"
+        numbers, sizes, sink = [], [], None
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
-                if encoder is None:
-                    encoder = worker_encoder(f"{tokenizer_file} {width}", lambda: token_encoder(tokenizer_file, width))
+            for part in slices(batch, "text", 8 << 20):
+                if sink is None:
+                    encode = worker_table(f"{tokenizer_file} {width}", lambda: _token_table(tokenizer_file, width))
                     files, path = pafs.FileSystem.from_uri(name) if "://" in name else (pafs.LocalFileSystem(), name)
                     files.create_dir(path.rpartition("/")[0], recursive=True)
                     sink = files.open_output_stream(path + ".ids")
-                rows = [ids + closing for ids in encoder(part.column("text").to_pylist())]
+                rows, first = encode(part.column("text").to_pylist())
+                ids = joined(column(rows, "ids"), first)
+                ends = ids.offsets.to_numpy()[1:]
                 numbers.append(part.column("id").fill_null(-1).to_numpy(zero_copy_only=False))
-                sizes.append(np.fromiter(map(len, rows), np.int64, len(rows)) // int(width[2]))
-                sink.write(b"".join(rows))
+                sizes.append(np.diff(ids.offsets.to_numpy()).astype(np.int64) + 1)
+                sink.write(np.insert(ids.values.to_numpy(), ends, end).astype(width).tobytes())
         if sink is not None:
             sink.close()
             offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype("<i8")

@@ -1,121 +1,75 @@
 """Encoding texts with a tokenizer that drops white space, one distinct word at a time, and decoding them.
 
-Spark splits the texts at spaces and encodes each distinct word once. The most
-frequent words cover most of any text: a bounded table of them goes to every
-task. All other words are sorted by word, encoded, and joined back to their
-texts, where the words' ids are put together by position.
+The texts that a task reads are split into words. Each distinct word is encoded
+once, and its ids are joined back at the word's positions. Decoding joins every
+id to its piece in the vocabulary.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from aislehouse.llm.batches import free_name, map_texts, sampled
+from aislehouse.llm.batches import map_texts
+from aislehouse.llm.parts import PartTable, column, joined, worker_table
 
-#: Frequent words sent to every task, and the most characters that such a word has: 40 MB at most.
-SENT_WORDS = 250_000
-SENT_CHARS = 24
-#: Documents from which the frequent words are estimated. Results don't depend on them, only what is sent and what is joined.
-SAMPLED_DOCS = 20_000
-SLICE = 2 << 20
+SLICE = 8 << 20
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.translate(F.coalesce(text, F.lit("")), "\n", " "), " ")
+def _word_table(tokenizer_file: str) -> PartTable:
+    from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-def _encoded(words: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``ids`` to rows with a ``word``; a word is encoded once for all rows next to each other that hold it."""
+    def encode(words: list[str]) -> pa.Table:
+        ids = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return pa.table({"ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    return PartTable(lambda text: text.replace("\n", " ").split(" "), encode)
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            distinct = batch.column("word").dictionary_encode()
-            found = tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(x.ids, "<u4").tobytes() for x in found], pa.binary())
-            yield batch.append_column("ids", ids.take(distinct.indices))
 
-    return words.mapInArrow(run, f"{words._jdf.schema().toDDL()}, ids binary")
-
-
-def frequent_words(docs: DataFrame, tokenizer_file: str, most: int = SENT_WORDS) -> DataFrame:
-    """The most frequent words of a bounded sample of documents, with their ids."""
-    words = sampled(docs, "text", SAMPLED_DOCS).select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.where(F.length("word") <= SENT_CHARS).groupBy("word").count()
-    return _encoded(counts.orderBy(F.desc("count"), "word").limit(most).select("word"), tokenizer_file)
-
-
-def encode_words(
-    docs: DataFrame, tokenizer_file: str, text: str = "text", doc_id: str = "doc_id", sent_words: int = SENT_WORDS
-) -> DataFrame:
+def encode_words(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of each text, and ``n_tokens``; columns of these names are replaced, all others stay.
 
     The ids are those that the tokenizer gives the whole text. That holds for
     one that drops white space and never joins what it separates. A null or
-    empty text has no ids. Document ids may repeat or be null.
+    empty text has no ids.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(text).alias("text"))
-    sent = frequent_words(texts, tokenizer_file, sent_words).toArrow()
-    known = spark.sparkContext.broadcast((sent["word"].to_pylist(), sent["ids"].to_pylist()))
-    # Rows of one key hold the same words, or get the words of both where hashes collide.
-    key, words, ids = (free_name(docs, name) for name in ("text_key", "rare_words", "rare_ids"))
-    keyed = docs.withColumn(key, F.xxhash64(doc_id, text))
-    rare = keyed.select(key, F.explode(F.array_distinct(_words(F.col(text)))).alias("word"))
-    rare = rare.join(F.broadcast(spark.createDataFrame(sent.select(["word"]))), "word", "left_anti")
-    rare = _encoded(rare.repartition("word").sortWithinPartitions("word"), tokenizer_file)
-    rare = rare.groupBy(key).agg(F.collect_set(F.struct("word", "ids")).alias("found"))
-    rare = rare.select(key, F.col("found.word").alias(words), F.col("found.ids").alias(ids))
-    frequent: dict[str, bytes] = {}
-
-    def compute(texts: Sequence[str | None], rare_words: Sequence[list | None], rare_ids: Sequence[list | None]) -> list:
-        if not frequent:
-            frequent.update(zip(*known.value), **{"": b""})
-        found = []
-        for one, others, encoded in zip(texts, rare_words, rare_ids):
-            split = (one or "").replace("\n", " ").split(" ")
-            table = dict(zip(others, encoded)) if others else {}
-            found.append(b"".join([frequent[w] if w in frequent else table[w] for w in split]))
-        sizes = np.array([len(x) // 4 for x in found], np.int32)
-        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(found), "<i4")), sizes.astype(np.int64)]
-
-    own = [c for c in docs.columns if c.lower() not in ("ids", "n_tokens")]
-    joined = keyed.join(rare, key, "left")
-    encoded = map_texts(joined, text, "ids array<int>, n_tokens long", compute, (words, ids), SLICE)
-    return encoded.select(*own, "ids", "n_tokens")
-
-
-def load_pieces(tokenizer_file: str) -> list[str]:
+
+    def compute(texts: Sequence[str | None]) -> list:
+        rows, first = worker_table(f"words {tokenizer_file}", lambda: _word_table(tokenizer_file))(texts)
+        ids = joined(column(rows, "ids"), first)
+        return [ids, pc.list_value_length(ids).cast(pa.int64())]
+
+    return map_texts(docs, text, "ids array<int>, n_tokens long", compute, limit=SLICE)
+
+
+def load_pieces(tokenizer_file: str) -> pa.Array:
     """Every id's piece, from a tokenizer file; ids without one have an empty piece."""
     with open(tokenizer_file, encoding="utf-8") as source:
         stored = json.load(source)
     pieces = stored["model"]["vocab"] | {token["content"]: token["id"] for token in stored["added_tokens"]}
-    table = [""] * (max(pieces.values()) + 1)
+    table = [""] * (max(pieces.values(), default=-1) + 1)
     for piece, i in pieces.items():
         table[i] = piece
-    return table
+    return pa.array(table, pa.string())
 
 
 def decode_words(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """Set ``text`` to the pieces of the ids with spaces between; null ids give an empty text.
-
-    Every id is joined to its piece in the vocabulary, which all tasks get.
-    """
+    """Set ``text`` to the pieces of the ids with spaces between; null or no ids give an empty text."""
     sent = docs.sparkSession.sparkContext.broadcast(load_pieces(tokenizer_file))
 
-    def compute(lists: Sequence[list[int] | None]) -> list:
-        piece = sent.value.__getitem__
-        return [[" ".join(map(piece, found or ())) for found in lists]]
+    def compute(lists: pa.ListArray) -> list:
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        pieces = sent.value.take(lists.flatten())
+        bounds = np.cumsum([0, *sizes]).astype(np.int32)
+        return [pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), " ")]
 
-    return map_texts(docs, ids, f"{text} string", compute, limit=SLICE)
+    return map_texts(docs, ids, f"{text} string", compute, limit=SLICE, arrow=True)

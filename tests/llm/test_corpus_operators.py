@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aislehouse.llm import sentencepiece_codec, token_files
@@ -19,6 +20,7 @@ from aislehouse.llm.line_dedup import drop_shared_lines
 from aislehouse.llm.mixing import mix, mix_plan
 from aislehouse.llm.near_duplicates import near_duplicates
 from aislehouse.llm.neighbours import nearest
+from aislehouse.llm.parts import column, joined
 from aislehouse.llm.toxicity import fit_toxicity, score_toxicity
 
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me", "ra") for b in ("n", "st", "ll", "x", "ve", "m")]
@@ -175,16 +177,17 @@ def test_main_text_keeps_sections_named_after_their_titles(outer):
 def test_pieces_match_a_reference_and_decode(docs, rows):
     codec = sentencepiece_codec.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     odd = ["", " ", "  a  b ", "tab\there\n", "日本語 ▁ 😀", "x" * 300]
-    for text, ids in zip(odd, codec.encoder()(odd)):
-        assert sentencepiece_codec.decode(codec.pieces, np.frombuffer(ids, "<u4").tolist()) == text
-    both = sentencepiece_codec.decode_texts(sentencepiece_codec.encode_texts(docs, codec), codec)
+    encoded, first = codec.table()(odd)
+    assert sentencepiece_codec.decode(pa.array(codec.pieces), joined(column(encoded, "ids"), first)) == odd
+    both = sentencepiece_codec.decode_texts(sentencepiece_codec.encode_texts(docs, codec, check=True), codec)
+    assert both.where("NOT restored").count() == 0
     assert {r.doc_id: r.text for r in both.collect()} == {i: t or "" for i, t, *_ in rows}
     scores = {piece: codec.scores[i] for i in codec.keys for piece in [codec.pieces[i]]}
     word = b" readability"
     best = [0.0] + [-np.inf] * len(word)
     for end in range(1, len(word) + 1):
         best[end] = max(best[a] + scores.get(word[a:end], -np.inf) for a in range(end))
-    ids = np.frombuffer(codec.encoder()(["readability"])[0], "<u4")
+    ids = column(codec.table()(["readability"])[0], "ids").flatten().to_numpy()
     assert codec.scores[ids].sum() == pytest.approx(best[-1])
 
 

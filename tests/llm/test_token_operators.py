@@ -43,13 +43,12 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, rare_words string, row string, n_tokens string").repartition(3).cache()
 
 
-@pytest.mark.parametrize("sent_words", [0, 5, 1000])
-def test_word_tokens_are_those_of_whole_texts(docs, sent_words):
+def test_word_tokens_are_those_of_whole_texts(docs):
     from tokenizers import Tokenizer
 
     name = os.path.join(FOLDER, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(name)
-    encoded = encode_words(docs, name, sent_words=sent_words).withColumnRenamed("text", "original")
+    encoded = encode_words(docs, name).withColumnRenamed("text", "original")
     rows = decode_words(encoded, name).collect()
     assert len(rows) == docs.count()
     for row in rows:
@@ -103,7 +102,7 @@ def test_aligned_tokens_match_comparing_all_ends(docs, sent_pairs):
         for end in sorted({x for _, x in a} & {y for _, y in b}):
             groups.append("|".join(",".join(str(i) for i, x in side if start < x <= end) for side in (a, b)))
             start = end
-        assert (row.n_a, row.n_b, row.groups, row.n_links) == (len(a), len(b), ";".join(groups), len(own))
+        assert (row.n_a, row.n_b, row.n_groups, row.groups, row.n_links) == (len(a), len(b), len(own), ";".join(groups), len(own))
         assert row.n_best == sum(counts[link] == most[link[1]] for link in own)
         assert (row.count_sum, row.row) == (sum(counts[link] for link in own), "y")
 

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 
-#: What the tokenizer takes for white space.
-_CODES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-SPACES = "".join(map(chr, _CODES))
-#: Such a tokenizer never joins white space to what stands before it, so these parts are encoded independently.
-PARTS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Parts encoded in one call, which saves a quarter of the time.
+from aislehouse.llm.parts import SPACES
+
+#: Parts encoded as one text, which saves a quarter of the time, and texts encoded in one call, which bounds the memory.
 RUN = 20
+CALL = 1000
 
 
 def _runs(parts: Sequence[str]) -> Iterator[str]:
     """Parts in a row as texts that fall into these parts again."""
     held: list[str] = []
     for part in parts:
-        if held and (len(held) == RUN or part[0] not in SPACES or held[-1][-1] in SPACES):
+        if held and (len(held) == RUN or part[:1] not in SPACES or held[-1][-1:] in SPACES):
             yield "".join(held)
             held = []
         held.append(part)
@@ -29,7 +27,7 @@ def _runs(parts: Sequence[str]) -> Iterator[str]:
 
 
 class ByteTokenizer:
-    """Ids of parts of texts, as ``PARTS`` finds them.
+    """Ids of parts of texts, as ``parts.spaced_parts`` cuts them.
 
     The names of special tokens in a text become those tokens, unless they count as ``plain`` text.
     """
@@ -51,7 +49,9 @@ class ByteTokenizer:
 
         Where a part ends follows from the bytes that the ids stand for.
         """
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(list(_runs(parts)), add_special_tokens=False)]
-        ids = np.fromiter((i for run in found for i in run), np.int64, sum(map(len, found)))
+        found = [np.zeros(0, np.int32)]
+        for runs in batched(_runs(parts), CALL):
+            found += [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(list(runs), add_special_tokens=False)]
+        ids = np.concatenate(found)
         ends = np.cumsum([0, *(len(part.encode()) for part in parts)], dtype=np.int64)
         return ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")

@@ -7,60 +7,98 @@ parts' positions in the texts.
 
 from __future__ import annotations
 
+import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Memory in which a worker remembers distinct parts for the texts that follow.
 REMEMBERED_BYTES = 120 << 20
 
+#: What tokenizers take for white space.
+_CODES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+SPACES = "".join(map(chr, _CODES))
+# A space at the start or after white space isn't the start of a part.
+_ODD = f"^ |[{SPACES}] "
+_CUT = re.compile(f"(?<=[^{SPACES}]) ")
+
+
+def words(texts: pa.StringArray) -> pa.ListArray:
+    """What stands between spaces and line ends; a text's words may be empty."""
+    return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+
+
+def spaced_parts(texts: pa.StringArray, led: bool) -> pa.ListArray:
+    """Cut texts in front of each space that follows another character than white space.
+
+    Tokenizers that keep white space don't join it to what stands before it, so
+    these parts are encoded independently. ``led`` texts get a space in front. A
+    null or empty text has no parts.
+    """
+    texts = pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), texts)
+    odd = pc.fill_null(pc.match_substring_regex(texts, _ODD), False)
+    parts = pc.split_pattern(pc.if_else(odd, pa.scalar(None, texts.type), texts), " ")
+    if odd.true_count:
+        at = np.arange(len(texts))
+        at[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(odd.true_count)
+        cut = pa.array([_CUT.split(text) for text in texts.filter(odd).to_pylist()], parts.type)
+        parts = pa.concat_arrays([parts, cut]).take(pa.array(at))
+    bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(parts), 0).to_pylist()], dtype=np.int32)
+    flat = parts.flatten()
+    with_space = pc.binary_join_element_wise("", flat, " ")
+    if not led:
+        inner = np.ones(len(flat), bool)
+        inner[bounds[:-1][np.diff(bounds) > 0]] = False
+        with_space = pc.if_else(pa.array(inner), with_space, flat)
+    return pa.ListArray.from_arrays(pa.array(bounds), with_space)
+
 
 class PartTable:
     """Distinct parts and their results, a row of Arrow columns for each.
 
-    ``cut`` splits a text, ``encode`` makes the rows of new parts.
+    ``cut`` splits texts, ``encode`` makes the rows of new parts.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], pa.Table]) -> None:
+    def __init__(self, cut: Callable[[pa.StringArray], pa.ListArray], encode: Callable[[list[str]], pa.Table]) -> None:
         self.cut, self.encode = cut, encode
         self.known: dict[str, int] = {}
         self.rows = encode([])
         self.left = REMEMBERED_BYTES
 
-    def __call__(self, texts: Sequence[str | None]) -> tuple[pa.Table, np.ndarray]:
-        """The results of all parts in a row, and each text's first position in them (one more at the end).
-
-        A null or empty text has no parts.
-        """
-        parts = [self.cut(text) if text else [] for text in texts]
-        first = np.cumsum([0, *map(len, parts)], dtype=np.int64)
-        fresh = list({part for found in parts for part in found} - self.known.keys())
-        old = len(self.known)
-        self.known.update(zip(fresh, range(old, old + len(fresh))))
-        at = np.fromiter((i for found in parts for i in map(self.known.__getitem__, found)), np.int64, first[-1])
-        new = self.encode(fresh)
-        rows = pa.concat_tables([self.rows, new]).combine_chunks()
-        size = new.nbytes + sum(map(len, fresh)) + 170 * len(fresh)
+    def __call__(self, texts: pa.StringArray) -> tuple[pa.Table, np.ndarray]:
+        """The results of all parts in a row, and each text's first position in them (one more at the end)."""
+        parts = self.cut(texts)
+        first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(parts), 0).to_numpy(), dtype=np.int64)])
+        flat = parts.flatten().dictionary_encode()
+        distinct = flat.dictionary.to_pylist()
+        at = np.fromiter((self.known.get(part, -1) for part in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(at < 0)
+        fresh = [distinct[i] for i in new.tolist()]
+        at[new] = self.rows.num_rows + np.arange(len(fresh))
+        added = self.encode(fresh)
+        rows = pa.concat_tables([self.rows, added]).combine_chunks()
+        size = added.nbytes + sum(map(len, fresh)) + 170 * len(fresh)
         if size <= self.left:
             self.left -= size
+            self.known.update(zip(fresh, at[new].tolist()))
             self.rows = rows
-        else:
-            for part in fresh:
-                del self.known[part]
-        return rows.take(pa.array(at)), first
+        return rows.take(pa.array(at[flat.indices.to_numpy()])), first
 
 
 def column(rows: pa.Table, name: str) -> pa.Array:
     """A column of results as one array."""
-    return rows.column(name).combine_chunks() if rows.num_rows else pa.array([], rows.schema.field(name).type)
+    found = rows.column(name).combine_chunks()
+    return found if isinstance(found, pa.Array) else pa.concat_arrays(found.chunks)
 
 
 def joined(lists: pa.ListArray, first: np.ndarray) -> pa.ListArray:
     """One list for each text from those of its parts."""
-    return pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy()[first] - lists.offsets[0].as_py(), pa.int32()), lists.flatten())
+    bounds = lists.offsets.to_numpy()[first]
+    return pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), lists.flatten())
 
 
 def summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ of a batch at once. Characters outside the vocabulary become bytes.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,14 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aislehouse.llm.batches import map_texts
-from aislehouse.llm.parts import PartTable, column, joined, worker_table
+from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, worker_table
 
 MARKER = "▁"
 #: How much worse than the worst piece an unknown character is.
 UNKNOWN_PENALTY = 10.0
 SLICE = 4 << 20
-# No piece has white space after another character, so these parts are cut independently.
-_PART = re.compile(r" +[^ ]*|[^ ]+")
 
 
 @dataclass
@@ -166,7 +163,7 @@ class PieceCodec:
             ids, first = self.encode_parts(parts)
             return pa.table({"ids": pa.ListArray.from_arrays(first.astype(np.int32), ids)})
 
-        return PartTable(lambda text: _PART.findall(" " + text), encode)
+        return PartTable(lambda texts: spaced_parts(texts, led=True), encode)
 
 
 def decode(pieces: pa.BinaryArray, ids: pa.ListArray) -> list[str]:
@@ -211,14 +208,14 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text", check:
         pieces, scores, byte_ids, trie, keys = sent.value
         return PieceCodec(pieces, scores, byte_ids, Trie(**trie), keys).table()
 
-    def compute(texts: list[str | None]) -> list:
+    def compute(texts: pa.StringArray) -> list:
         rows, first = worker_table(mark, make)(texts)
         ids = joined(column(rows, "ids"), first)
-        same = [[a == (b or "") for a, b in zip(decode(pa.array(sent.value[0]), ids), texts)]] if check else []
+        same = [[a == (b or "") for a, b in zip(decode(pa.array(sent.value[0]), ids), texts.to_pylist())]] if check else []
         return [ids, pc.list_value_length(ids), *same]
 
     columns = "piece_ids array<int>, n_pieces int" + ", restored boolean" * check
-    return map_texts(docs, text, columns, compute, limit=SLICE)
+    return map_texts(docs, text, columns, compute, limit=SLICE, arrow=True)
 
 
 def decode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text") -> DataFrame:

@@ -9,7 +9,6 @@ to what stands before them, and a part that was seen before isn't aligned again.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
@@ -22,19 +21,12 @@ from pyspark.sql.types import StructType
 
 from aislehouse.llm.batches import free_name, map_texts
 from aislehouse.llm.byte_tokens import ByteTokenizer
-from aislehouse.llm.parts import PartTable, column, joined, summed, worker_table
+from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, summed, worker_table
 from aislehouse.sources.tables import write_table
 
 #: Distinct pairs of ids whose counts every task gets, the most frequent ones: 12 bytes each.
 SENT_PAIRS = 1 << 20
 SLICE = 4 << 20
-_ODD = re.compile(r"^ |\s ")
-_CUT = re.compile(r"(?<=\S) ")
-
-
-def cut(text: str) -> list[str]:
-    """The parts of a text, each without the space in front of it."""
-    return _CUT.split(text) if _ODD.search(text) else text.split(" ")
 
 
 def groups_and_links(
@@ -69,11 +61,10 @@ def _part_aligner(byte_file: str, piece_file: str) -> PartTable:
     b_sizes = [len(piece) for piece in raw]
 
     def encode(parts: list[str]) -> pa.Table:
-        spaced = [f" {part}" for part in parts]
-        ids, bounds = first.encode(spaced)
+        ids, bounds = first.encode(parts)
         ids, bounds = ids.tolist(), bounds.tolist()
         texts, lost, n_b, linked, ends = [], [], [], [], [0]
-        for part, start, stop, b in zip(spaced, bounds, bounds[1:], second.encode(parts, num_threads=1)):
+        for part, start, stop, b in zip(parts, bounds, bounds[1:], second.encode([part[1:] for part in parts], num_threads=1)):
             groups, links = groups_and_links(ids[start:stop], b, a_sizes, b_sizes)
             texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
             lost.append(b"".join(map(raw.__getitem__, b)) != part.encode())
@@ -93,7 +84,7 @@ def _part_aligner(byte_file: str, piece_file: str) -> PartTable:
             }
         )
 
-    return PartTable(cut, encode)
+    return PartTable(lambda texts: spaced_parts(texts, led=True), encode)
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> DataFrame:
@@ -105,18 +96,18 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
     kinds of tokens has none. Names of special tokens in a text are plain text.
     """
 
-    def compute(texts: Sequence[str | None]) -> list:
+    def compute(texts: pa.StringArray) -> list:
         table = worker_table(f"{byte_file} {piece_file}", lambda: _part_aligner(byte_file, piece_file))
         rows, first = table(texts)
         if column(rows, "lost").true_count:
             lost = summed(column(rows, "lost").to_numpy(zero_copy_only=False), first) > 0
-            rows, first = table([None if gone else text for text, gone in zip(texts, lost)])
+            rows, first = table(pc.if_else(pa.array(lost), pa.scalar(None, texts.type), texts))
         counts = [summed(column(rows, name).to_numpy(), first) for name in ("n_a", "n_b", "n_groups")]
         groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), column(rows, "groups")), ";")
         return [*counts, groups, joined(column(rows, "links"), first)]
 
     columns = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
-    return map_texts(docs, text, columns, compute, limit=SLICE)
+    return map_texts(docs, text, columns, compute, limit=SLICE, arrow=True)
 
 
 def count_links(rows: DataFrame, sent_pairs: int = SENT_PAIRS) -> DataFrame:

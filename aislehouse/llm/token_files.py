@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislehouse.llm.batches import slices
-from aislehouse.llm.byte_tokens import PARTS, ByteTokenizer
-from aislehouse.llm.parts import PartTable, column, joined, worker_table
+from aislehouse.llm.byte_tokens import ByteTokenizer
+from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, worker_table
 from aislehouse.session import new_table_path
 from aislehouse.sources.tables import write_table
 
@@ -41,7 +41,7 @@ def _token_table(tokenizer_file: str, width: str) -> PartTable:
         ids, first = tokenizer.encode(parts)
         return pa.table({"ids": pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(width))})
 
-    return PartTable(PARTS.findall, encode)
+    return PartTable(lambda texts: spaced_parts(texts, led=False), encode)
 
 
 def write_token_files(
@@ -65,13 +65,13 @@ def write_token_files(
         name = f"{folder}/{uuid.uuid4().hex}"
         numbers, sizes, sink = [], [], None
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 16 << 20):
                 if sink is None:
                     encode = worker_table(f"{tokenizer_file} {width}", lambda: _token_table(tokenizer_file, width))
                     files, path = pafs.FileSystem.from_uri(name) if "://" in name else (pafs.LocalFileSystem(), name)
                     files.create_dir(path.rpartition("/")[0], recursive=True)
                     sink = files.open_output_stream(path + ".ids")
-                rows, first = encode(part.column("text").to_pylist())
+                rows, first = encode(part.column("text"))
                 ids = joined(column(rows, "ids"), first)
                 ends = ids.offsets.to_numpy()[1:]
                 numbers.append(part.column("id").fill_null(-1).to_numpy(zero_copy_only=False))

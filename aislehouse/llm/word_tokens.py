@@ -8,7 +8,7 @@ id to its piece in the vocabulary.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aislehouse.llm.batches import map_texts
-from aislehouse.llm.parts import PartTable, column, joined, worker_table
+from aislehouse.llm.parts import PartTable, column, joined, words, worker_table
 
 SLICE = 8 << 20
+#: Words encoded in one call, which bounds the memory.
+CALL = 10_000
 
 
 def _word_table(tokenizer_file: str) -> PartTable:
@@ -28,11 +30,11 @@ def _word_table(tokenizer_file: str) -> PartTable:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(words: list[str]) -> pa.Table:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(distinct: list[str]) -> pa.Table:
+        ids = [x.ids for some in batched(distinct, CALL) for x in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
         return pa.table({"ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    return PartTable(lambda text: text.replace("\n", " ").split(" "), encode)
+    return PartTable(words, encode)
 
 
 def encode_words(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -43,12 +45,12 @@ def encode_words(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     empty text has no ids.
     """
 
-    def compute(texts: Sequence[str | None]) -> list:
+    def compute(texts: pa.StringArray) -> list:
         rows, first = worker_table(f"words {tokenizer_file}", lambda: _word_table(tokenizer_file))(texts)
         ids = joined(column(rows, "ids"), first)
         return [ids, pc.list_value_length(ids).cast(pa.int64())]
 
-    return map_texts(docs, text, "ids array<int>, n_tokens long", compute, limit=SLICE)
+    return map_texts(docs, text, "ids array<int>, n_tokens long", compute, limit=SLICE, arrow=True)
 
 
 def load_pieces(tokenizer_file: str) -> pa.Array:

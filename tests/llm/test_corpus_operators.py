@@ -177,7 +177,7 @@ def test_main_text_keeps_sections_named_after_their_titles(outer):
 def test_pieces_match_a_reference_and_decode(docs, rows):
     codec = sentencepiece_codec.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     odd = ["", " ", "  a  b ", "tab\there\n", "日本語 ▁ 😀", "x" * 300]
-    encoded, first = codec.table()(odd)
+    encoded, first = codec.table()(pa.array(odd))
     assert sentencepiece_codec.decode(pa.array(codec.pieces), joined(column(encoded, "ids"), first)) == odd
     both = sentencepiece_codec.decode_texts(sentencepiece_codec.encode_texts(docs, codec, check=True), codec)
     assert both.where("NOT restored").count() == 0
@@ -187,7 +187,7 @@ def test_pieces_match_a_reference_and_decode(docs, rows):
     best = [0.0] + [-np.inf] * len(word)
     for end in range(1, len(word) + 1):
         best[end] = max(best[a] + scores.get(word[a:end], -np.inf) for a in range(end))
-    ids = column(codec.table()(["readability"])[0], "ids").flatten().to_numpy()
+    ids = column(codec.table()(pa.array(["readability"]))[0], "ids").flatten().to_numpy()
     assert codec.scores[ids].sum() == pytest.approx(best[-1])
 
 

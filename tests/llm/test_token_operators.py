@@ -10,10 +10,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from aislehouse.llm.byte_tokens import PARTS, ByteTokenizer
+from aislehouse.llm.byte_tokens import ByteTokenizer
 from aislehouse.llm.importance import hashed_runs, resample
+from aislehouse.llm.parts import spaced_parts
 from aislehouse.llm.token_alignment import align_tokens, count_links
 from aislehouse.llm.word_tokens import decode_words, encode_words
 
@@ -63,7 +65,7 @@ def test_byte_tokens_of_parts_are_those_of_whole_texts():
     name = os.path.join(FOLDER, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(name)
     for text in filter(None, ODD):
-        assert ByteTokenizer(name).encode(PARTS.findall(text))[0].tolist() == tokenizer.encode(text).ids
+        assert ByteTokenizer(name).encode(spaced_parts(pa.array([text]), led=False).flatten().to_pylist())[0].tolist() == tokenizer.encode(text).ids
 
 
 class PlainAlignment:

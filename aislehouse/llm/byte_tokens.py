@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 
-from aislehouse.llm.parts import SPACES
+from aislehouse.llm.parts import SPACES, PartTable, ahead_of_marks, column, joined
 
 #: Parts encoded as one text, which saves a quarter of the time, and texts encoded in one call, which bounds the memory.
 RUN = 20
@@ -44,14 +45,19 @@ class ByteTokenizer:
         self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self.lengths[list(vocabulary.values())] = [len(piece) for piece in vocabulary]
 
-    def encode(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all parts in a row, and each part's first position in them (one more at the end).
+        self.table = PartTable(ahead_of_marks, self._encode)
 
-        Where a part ends follows from the bytes that the ids stand for.
-        """
+    def encode(self, parts: Sequence[str]) -> pa.ListArray:
+        """The ids of each part."""
+        rows, first = self.table(pa.array(parts, pa.string()))
+        return joined(column(rows, "ids"), first)
+
+    def _encode(self, parts: Sequence[str]) -> pa.Table:
+        """The ids of parts of parts. Where one ends follows from the bytes that the ids stand for."""
         found = [np.zeros(0, np.int32)]
         for runs in batched(_runs(parts), CALL):
             found += [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(list(runs), add_special_tokens=False)]
         ids = np.concatenate(found)
         ends = np.cumsum([0, *(len(part.encode()) for part in parts)], dtype=np.int64)
-        return ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")
+        first = np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")
+        return pa.table({"ids": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))})

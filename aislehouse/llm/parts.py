@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Memory in which a worker remembers distinct parts for the texts that follow.
-REMEMBERED_BYTES = 120 << 20
+REMEMBERED_BYTES = 80 << 20
 
 #: What tokenizers take for white space.
 _CODES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -27,6 +27,23 @@ _ODD = f"^ |[{SPACES}] "
 _CUT = re.compile(f"(?<=[^{SPACES}]) ")
 
 
+# A letter and a punctuation mark after it, but for apostrophes and the bar in special tokens' names.
+_MARK = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])([!-&(-/:-@\[-`{}~])"
+_BETWEEN = "\ufdd0"
+
+
+def without(texts: pa.StringArray, gone: np.ndarray) -> pa.StringArray:
+    """The texts with nulls in place of those that are gone."""
+    return texts.take(pa.array(np.arange(len(texts)), mask=gone))
+
+
+def ahead_of_marks(parts: pa.StringArray) -> pa.ListArray:
+    """Cut parts where a letter meets punctuation, which tokenizers that split texts into words never join."""
+    if pc.any(pc.match_substring(parts, _BETWEEN)).as_py():
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(parts) + 1), pa.int32()), parts)
+    return pc.split_pattern(pc.replace_substring_regex(parts, _MARK, rf"\1{_BETWEEN}\2"), _BETWEEN)
+
+
 def words(texts: pa.StringArray) -> pa.ListArray:
     """What stands between spaces and line ends; a text's words may be empty."""
     return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
@@ -39,22 +56,22 @@ def spaced_parts(texts: pa.StringArray, led: bool) -> pa.ListArray:
     these parts are encoded independently. ``led`` texts get a space in front. A
     null or empty text has no parts.
     """
-    texts = pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), texts)
-    odd = pc.fill_null(pc.match_substring_regex(texts, _ODD), False)
-    parts = pc.split_pattern(pc.if_else(odd, pa.scalar(None, texts.type), texts), " ")
-    if odd.true_count:
+    texts = without(texts, pc.fill_null(pc.equal(texts, ""), True).to_numpy(zero_copy_only=False))
+    odd = pc.fill_null(pc.match_substring_regex(texts, _ODD), False).to_numpy(zero_copy_only=False)
+    parts = pc.split_pattern(without(texts, odd), " ")
+    if odd.any():
         at = np.arange(len(texts))
-        at[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(odd.true_count)
-        cut = pa.array([_CUT.split(text) for text in texts.filter(odd).to_pylist()], parts.type)
+        at[odd] = len(texts) + np.arange(odd.sum())
+        cut = pa.array([_CUT.split(text) for text in texts.filter(pa.array(odd)).to_pylist()], parts.type)
         parts = pa.concat_arrays([parts, cut]).take(pa.array(at))
-    bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(parts), 0).to_pylist()], dtype=np.int32)
+    sizes = pc.fill_null(pc.list_value_length(parts), 0).to_numpy(zero_copy_only=False)
+    bounds = np.cumsum([0, *sizes], dtype=np.int32)
     flat = parts.flatten()
-    with_space = pc.binary_join_element_wise("", flat, " ")
+    spaces = np.ones(len(flat), np.int64)
     if not led:
-        inner = np.ones(len(flat), bool)
-        inner[bounds[:-1][np.diff(bounds) > 0]] = False
-        with_space = pc.if_else(pa.array(inner), with_space, flat)
-    return pa.ListArray.from_arrays(pa.array(bounds), with_space)
+        spaces[bounds[:-1][sizes > 0]] = 0
+    led_by = pa.array(["", " "]).take(pa.array(spaces))
+    return pa.ListArray.from_arrays(pa.array(bounds), pc.binary_join_element_wise(led_by, flat, ""))
 
 
 class PartTable:

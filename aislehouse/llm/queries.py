@@ -23,7 +23,7 @@ from aislehouse.llm.sentencepiece_codec import PieceCodec, encode_texts, load_co
 from aislehouse.llm.token_alignment import align_tokens, count_links
 from aislehouse.llm.token_files import read_token_files, write_token_files
 from aislehouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from aislehouse.llm.word_tokens import decode_words, encode_words
+from aislehouse.llm.word_tokens import encode_words
 
 #: From this score on a document counts as toxic.
 TOXIC_FROM = 0.7
@@ -129,12 +129,11 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def word_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as word-level tokens: how many, and checksums of the ids and of the text that they decode to."""
     tokenizer = _tokenizer("word_bpe_49k.json")
-    encoded = encode_words(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    return decode_words(encoded, tokenizer).select(
+    return encode_words(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from aislehouse.llm.batches import free_name, map_texts
 from aislehouse.llm.byte_tokens import ByteTokenizer
-from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, summed, worker_table
+from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, summed, without, worker_table
 from aislehouse.sources.tables import write_table
 
 #: Distinct pairs of ids whose counts every task gets, the most frequent ones: 12 bytes each.
@@ -61,8 +61,8 @@ def _part_aligner(byte_file: str, piece_file: str) -> PartTable:
     b_sizes = [len(piece) for piece in raw]
 
     def encode(parts: list[str]) -> pa.Table:
-        ids, bounds = first.encode(parts)
-        ids, bounds = ids.tolist(), bounds.tolist()
+        encoded = first.encode(parts)
+        ids, bounds = encoded.values.to_pylist(), encoded.offsets.to_pylist()
         texts, lost, n_b, linked, ends = [], [], [], [], [0]
         for part, start, stop, b in zip(parts, bounds, bounds[1:], second.encode([part[1:] for part in parts], num_threads=1)):
             groups, links = groups_and_links(ids[start:stop], b, a_sizes, b_sizes)
@@ -101,7 +101,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
         rows, first = table(texts)
         if column(rows, "lost").true_count:
             lost = summed(column(rows, "lost").to_numpy(zero_copy_only=False), first) > 0
-            rows, first = table(pc.if_else(pa.array(lost), pa.scalar(None, texts.type), texts))
+            rows, first = table(without(texts, lost))
         counts = [summed(column(rows, name).to_numpy(), first) for name in ("n_a", "n_b", "n_groups")]
         groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), column(rows, "groups")), ";")
         return [*counts, groups, joined(column(rows, "links"), first)]

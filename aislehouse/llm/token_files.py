@@ -38,8 +38,8 @@ def _token_table(tokenizer_file: str, width: str) -> PartTable:
     tokenizer = ByteTokenizer(tokenizer_file)
 
     def encode(parts: list[str]) -> pa.Table:
-        ids, first = tokenizer.encode(parts)
-        return pa.table({"ids": pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(width))})
+        ids = tokenizer.encode(parts)
+        return pa.table({"ids": pa.ListArray.from_arrays(ids.offsets, ids.values.to_numpy().astype(width))})
 
     return PartTable(lambda texts: spaced_parts(texts, led=False), encode)
 

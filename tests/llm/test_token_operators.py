@@ -34,6 +34,7 @@ ODD = [
     "Σίσυφος ΟΔΟΣ İstanbul",
     "a" * 3000,
     "again and again, again and again",
+    "word.%%% don't! stop\ufdd0.here (x)y é!",
 ]
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
@@ -50,13 +51,13 @@ def test_word_tokens_are_those_of_whole_texts(docs):
 
     name = os.path.join(FOLDER, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(name)
-    encoded = encode_words(docs, name).withColumnRenamed("text", "original")
+    encoded = encode_words(docs, name, decode=True).withColumnRenamed("text", "original")
     rows = decode_words(encoded, name).collect()
     assert len(rows) == docs.count()
     for row in rows:
         ids = tokenizer.encode(row.original or "", add_special_tokens=False).ids
         assert (row.ids, row.n_tokens, row.rare_words) == (ids, len(ids), "x")
-        assert row.text == tokenizer.decode(ids, skip_special_tokens=False)
+        assert row.text == row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
 def test_byte_tokens_of_parts_are_those_of_whole_texts():
@@ -65,7 +66,7 @@ def test_byte_tokens_of_parts_are_those_of_whole_texts():
     name = os.path.join(FOLDER, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(name)
     for text in filter(None, ODD):
-        assert ByteTokenizer(name).encode(spaced_parts(pa.array([text]), led=False).flatten().to_pylist())[0].tolist() == tokenizer.encode(text).ids
+        assert ByteTokenizer(name).encode(spaced_parts(pa.array([text]), led=False).flatten().to_pylist()).values.to_pylist() == tokenizer.encode(text).ids
 
 
 class PlainAlignment:

@@ -16,6 +16,8 @@ from aislehouse.operators.expectations import Rule, violations
 from aislehouse.operators.standardize import with_row_key
 from aislehouse.operators.milestones import accumulating_snapshot
 from aislehouse.plans import audits as A
+from aislehouse.plans import baskets as B
+from aislehouse.plans import categories as C
 from aislehouse.plans import dimensions as D
 from aislehouse.plans import facts as FX
 from aislehouse.plans import histories as H
@@ -24,6 +26,7 @@ from aislehouse.plans import orders as O
 from aislehouse.plans import reports as RP
 from aislehouse.plans import sales as S
 from aislehouse.plans import sales_reports as SR
+from aislehouse.plans import warehouse_load as WL
 from aislehouse.sources import documents as DOC
 from aislehouse.sources.feeds import Feeds
 from aislehouse.sources.tables import write_table
@@ -1046,3 +1049,25 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
 def stockout_days(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Days each store position spent at zero on hand, up to ``as_of``."""
     return RP.stockout_days(H.stock_level_history(feeds(spark, root)), as_of)
+
+
+def daily_warehouse_load(spark: SparkSession, root: str, most_days: int | None = None) -> DataFrame:
+    """Load all landed days that aren't loaded yet into the stored warehouse; rows and amounts of its gold tables.
+
+    The warehouse lies under the session's storage folder, one for each landing
+    folder. A run that stopped is taken up where it stopped.
+    """
+    load = WL.WarehouseLoad(spark, root, _table_folder(spark, "warehouse", root))
+    load.run(most_days)
+    return load.summary()
+
+
+def category_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, profit and units of every category with all that lies below it."""
+    f = feeds(spark, root)
+    return C.category_sales_rollup(f, S.sales_fact(f))
+
+
+def bought_together(spark: SparkSession, root: str, min_baskets: int = 2) -> DataFrame:
+    """Pairs of products bought in the same basket, with support, confidence both ways and lift."""
+    return B.bought_together(S.sales_fact(feeds(spark, root)), min_baskets)

@@ -30,6 +30,7 @@ FEEDS = (
     "categories",
     "suppliers",
     "small_masters",
+    "customer_addresses",
 )
 
 
@@ -73,3 +74,7 @@ class Feeds:
             raw = self.spark.read.parquet(feed_path(self.root, name))
             self._frames[name] = normalize_timestamps(raw)
         return self._frames[name]
+
+    def put(self, name: str, rows: DataFrame) -> None:
+        """Use these rows as a feed, in place of those under the root folder."""
+        self._frames[name] = rows

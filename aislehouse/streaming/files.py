@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from aislehouse.operators.standardize import PROCESSED_AT, RESCUE, SOURCE_NAME, SOURCE_PATH, with_lineage
-from aislehouse.streaming.ingest import run_available
+from aislehouse.streaming.ingest import ANY_AGE, run_available
 
 DEFAULT_MAX_FILES = 100
 
@@ -102,6 +102,7 @@ def ingest_csv_feed(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files)
+        .options(**ANY_AGE)
         .csv(folder)
     )
     typed = with_lineage(rescue_columns(stream, schema))
@@ -132,6 +133,7 @@ def ingest_json_documents(
         spark.readStream.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files)
+        .options(**ANY_AGE)
         .text(folder, wholetext=True)
     )
     docs = with_lineage(stream).select(

@@ -28,6 +28,8 @@ from aislehouse.sources.feeds import normalize_timestamps
 log = logging.getLogger(__name__)
 
 BATCH = "_batch_id"
+#: Files count as new however old they are: copies and backfills keep the times of their sources.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def file_stream(
@@ -39,7 +41,7 @@ def file_stream(
     fmt: str = "parquet",
 ) -> DataFrame:
     """A stream of the files under ``folder`` (optionally matching ``glob``), oldest first."""
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true").options(**ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:

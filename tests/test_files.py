@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 from decimal import Decimal
 
 from aislehouse.operators.extracts import next_snapshot
@@ -45,6 +46,14 @@ def test_json_files_one_row_each(spark, scratch):
     assert [(r["po_line_id"], r["unit_price"]) for r in lines] == [(5, Decimal("1.25"))]
 
 
+def test_files_with_old_times_are_loaded(spark, scratch):
+    for name, age in (("new", 0), ("old", 40)):
+        write(f"{scratch}/landing/{name}.json", "{}")
+        os.utime(f"{scratch}/landing/{name}.json", times=(time.time() - age * 86400,) * 2)
+        docs = ingest_json_documents(spark, f"{scratch}/landing", f"{scratch}/docs", f"{scratch}/ckpt")
+    assert sorted(row.file_name for row in docs.collect()) == ["new.json", "old.json"]
+
+
 def test_transactional_fact_keeps_repeats(spark, scratch):
     rows = [(1, "2024-01-01 10:00:00"), (1, "2024-01-01 10:00:00")]
     spark.createDataFrame(rows, "event_id bigint, at string").write.parquet(f"{scratch}/landing/a")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislehouse.llm.batches import free_name, map_texts
+from aislehouse.llm.batches import free_name, map_texts, slices
 from aislehouse.llm.byte_tokens import ByteTokenizer
 from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, summed, without, worker_table
 from aislehouse.sources.tables import write_table
@@ -27,6 +27,8 @@ from aislehouse.sources.tables import write_table
 #: Distinct pairs of ids whose counts every task gets, the most frequent ones: 12 bytes each.
 SENT_PAIRS = 1 << 20
 SLICE = 4 << 20
+#: Links looked up at once.
+LINKS = 1 << 19
 
 
 def groups_and_links(
@@ -132,7 +134,7 @@ def count_links(rows: DataFrame, sent_pairs: int = SENT_PAIRS) -> DataFrame:
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = known.value.values()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "links", LINKS)):
             links = batch.column("links")
             ends = np.cumsum(pc.fill_null(pc.list_value_length(links), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             flat = links.flatten()

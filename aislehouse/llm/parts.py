@@ -77,14 +77,19 @@ def spaced_parts(texts: pa.StringArray, led: bool) -> pa.ListArray:
 class PartTable:
     """Distinct parts and their results, a row of Arrow columns for each.
 
-    ``cut`` splits texts, ``encode`` makes the rows of new parts.
+    ``cut`` splits texts, ``encode`` makes the rows of new parts, ``room`` is for remembered ones.
     """
 
-    def __init__(self, cut: Callable[[pa.StringArray], pa.ListArray], encode: Callable[[list[str]], pa.Table]) -> None:
+    def __init__(
+        self,
+        cut: Callable[[pa.StringArray], pa.ListArray],
+        encode: Callable[[list[str]], pa.Table],
+        room: int = REMEMBERED_BYTES,
+    ) -> None:
         self.cut, self.encode = cut, encode
         self.known: dict[str, int] = {}
         self.rows = encode([])
-        self.left = REMEMBERED_BYTES
+        self.left = room
 
     def __call__(self, texts: pa.StringArray) -> tuple[pa.Table, np.ndarray]:
         """The results of all parts in a row, and each text's first position in them (one more at the end)."""

@@ -163,7 +163,7 @@ class PieceCodec:
             ids, first = self.encode_parts(parts)
             return pa.table({"ids": pa.ListArray.from_arrays(first.astype(np.int32), ids)})
 
-        return PartTable(lambda texts: spaced_parts(texts, led=True), encode)
+        return PartTable(lambda texts: spaced_parts(texts, led=True), encode, room=200 << 20)
 
 
 def decode(pieces: pa.BinaryArray, ids: pa.ListArray) -> list[str]:

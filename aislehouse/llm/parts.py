@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable
+from itertools import batched
 from types import ModuleType
 
 import numpy as np
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 
 #: Memory in which a worker remembers distinct parts for the texts that follow.
 REMEMBERED_BYTES = 80 << 20
+#: Parts encoded in one call, which bounds the memory.
+CALL = 20_000
 
 #: What tokenizers take for white space.
 _CODES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -101,7 +104,7 @@ class PartTable:
         new = np.flatnonzero(at < 0)
         fresh = [distinct[i] for i in new.tolist()]
         at[new] = self.rows.num_rows + np.arange(len(fresh))
-        added = self.encode(fresh)
+        added = pa.concat_tables([self.encode([]), *(self.encode(list(some)) for some in batched(fresh, CALL))])
         rows = pa.concat_tables([self.rows, added]).combine_chunks()
         size = added.nbytes + sum(map(len, fresh)) + 170 * len(fresh)
         if size <= self.left:

@@ -155,11 +155,12 @@ def nearest(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine
     in double precision; equal scores come in the order of ids. Vectors that are
     null, empty or zero, or hold a null or a value that isn't finite, take no
-    part, nor do rows without an id. All vectors must have one length.
+    part, nor do rows without an id. A query that is repeated counts once. All
+    vectors must have one length.
     """
     spark = vectors.sparkSession
     points = sound_vectors(vectors, vec_id, vector)
-    asked = write_table(sound_vectors(queries, vec_id, vector), "queries")
+    asked = write_table(sound_vectors(queries, vec_id, vector).distinct(), "queries")
     shards = max(1, -(-vectors.count() // SHARD))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     parts = []

@@ -121,8 +121,9 @@ def test_nearest_vectors_match_brute_force(spark):
     vectors[100:140] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, None), (2050, [0.0] * 8), (2100, [float("nan")] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 50 = 0")
     found = collections.defaultdict(list)
-    for r in nearest(table, table.where("vec_id % 50 = 0"), ease=1.0).orderBy("query_id", "rank").collect():
+    for r in nearest(table, asked.union(asked.limit(3)), ease=1.0).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.vec_id)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     for q in range(0, 900, 50):

@@ -15,6 +15,7 @@ from aislehouse.operators.changes import change_feed as derive_changes
 from aislehouse.operators.expectations import Rule, violations
 from aislehouse.operators.standardize import with_row_key
 from aislehouse.operators.milestones import accumulating_snapshot
+from aislehouse.plans import addresses as AD
 from aislehouse.plans import audits as A
 from aislehouse.plans import baskets as B
 from aislehouse.plans import categories as C
@@ -23,9 +24,12 @@ from aislehouse.plans import facts as FX
 from aislehouse.plans import histories as H
 from aislehouse.plans import metrics as M
 from aislehouse.plans import orders as O
+from aislehouse.plans import payables as P
+from aislehouse.plans import reconciliation as RC
 from aislehouse.plans import reports as RP
 from aislehouse.plans import sales as S
 from aislehouse.plans import sales_reports as SR
+from aislehouse.plans import stock_return as ST
 from aislehouse.plans import warehouse_load as WL
 from aislehouse.sources import documents as DOC
 from aislehouse.sources.feeds import Feeds
@@ -1071,3 +1075,35 @@ def category_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 def bought_together(spark: SparkSession, root: str, min_baskets: int = 2) -> DataFrame:
     """Pairs of products bought in the same basket, with support, confidence both ways and lift."""
     return B.bought_together(S.sales_fact(feeds(spark, root)), min_baskets)
+
+
+def reconcile_sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Till transactions and web orders whose header totals disagree with their lines or payments."""
+    f = feeds(spark, root)
+    headers = H.current_orders(f, ["order_id", "subtotal", "tax_amount"])
+    return RC.reconcile_sales_totals(f.till_txns, headers, f.web_order_lines)
+
+
+def inventory_return(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Monthly return on the money tied up in each store's stock."""
+    f = feeds(spark, root)
+    return ST.inventory_return(FX.inventory_fact(f), S.sales_fact(f), as_of)
+
+
+def payables_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts owed per vendor, currency and due date for accepted goods."""
+    f = feeds(spark, root)
+    return P.payables_schedule(FX.supply_tables(f), D.current_vendor_terms(f))
+
+
+def customer_shipping_address(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's current default shipping address."""
+    f = feeds(spark, root)
+    return AD.customer_shipping_address(f.shopper_changes, H.current_addresses(f))
+
+
+def perfect_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Which web orders arrived complete and on time."""
+    f = feeds(spark, root)
+    promised = O.repair_order_dates(H.current_orders(f), f.shipment_changes)
+    return O.perfect_orders(promised, f.web_order_lines, H.current_shipments(f), f.shipment_lines)

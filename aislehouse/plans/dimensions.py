@@ -367,3 +367,13 @@ def dim_supplier(feeds: Feeds) -> DataFrame:
         "effective_to",
         "is_current",
     )
+
+
+def current_vendor_terms(feeds: Feeds) -> DataFrame:
+    """Each vendor's current name and the days that its payment terms give."""
+    terms = H.current_payment_terms(feeds).select("payment_terms_id", F.col("days").alias("payment_terms_days"))
+    return (
+        H.current_suppliers(feeds)
+        .join(terms, "payment_terms_id", "left")
+        .select("vendor_id", F.col("name").alias("supplier_name"), "payment_terms_days")
+    )

@@ -121,6 +121,15 @@ def current_categories(feeds: Feeds) -> DataFrame:
     return latest_rows(feeds.categories, ["category_id"], SEQ, LINEAGE)
 
 
+def current_suppliers(feeds: Feeds) -> DataFrame:
+    return latest_rows(feeds.suppliers, ["vendor_id"], SEQ, LINEAGE)
+
+
+def current_addresses(feeds: Feeds) -> DataFrame:
+    """Customer addresses with the time of their latest update, which says how recent each one is."""
+    return latest_rows(feeds.customer_addresses, ["address_id"], SEQ, LINEAGE)
+
+
 def current_payment_terms(feeds: Feeds) -> DataFrame:
     terms = _small_master(feeds, "payment_terms_id", "name", "description", "days")
     return latest_rows(terms, ["payment_terms_id"], SEQ, LINEAGE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislehouse.functions.columns import pct
+from aislehouse.functions.columns import count_if, pct
 from aislehouse.operators.changes import previous_versions
 from aislehouse.operators.history import END, START
 from aislehouse.operators.milestones import accumulating_snapshot
@@ -93,6 +93,54 @@ def repair_order_dates(current_orders: DataFrame, shipment_changes: DataFrame) -
     )
 
 
+def perfect_orders(
+    orders: DataFrame, order_lines: DataFrame, shipments: DataFrame, shipment_lines: DataFrame
+) -> DataFrame:
+    """Which web orders arrived complete and on time, by what their shipments delivered.
+
+    ``orders`` has each order's promised ``estimated_delivery_date``; ``shipments`` holds
+    each shipment at its current version. Cancelled quantities aren't due. A surplus
+    on one line never makes up for another line. Repeated lines count once.
+    """
+    arrived = shipments.where("status = 'delivered'").select("shipment_id", "actual_delivery_date")
+    delivered = (
+        shipment_lines.select("shipment_line_id", "shipment_id", "order_line_id", "qty")
+        .dropDuplicates(["shipment_line_id"])
+        .join(arrived, "shipment_id")
+        .groupBy(F.col("order_line_id").alias("line_id"))
+        .agg(F.sum("qty").alias("delivered"), F.max(F.to_date("actual_delivery_date")).alias("delivery"))
+    )
+    due = F.coalesce("qty", F.lit(0)) - F.coalesce("cancelled_qty", F.lit(0))
+    per_order = (
+        order_lines.select("line_id", "order_id", due.alias("due"))
+        .dropDuplicates(["line_id"])
+        .join(delivered, "line_id", "left")
+        .withColumn("delivered", F.coalesce("delivered", F.lit(0)))
+        .groupBy("order_id")
+        .agg(
+            F.sum("due").alias("due_qty"),
+            F.sum("delivered").alias("delivered_qty"),
+            count_if(F.col("delivered") < F.col("due")).alias("short_lines"),
+            count_if(F.col("due") > 0).alias("__due_lines"),
+            F.max("delivery").alias("last_delivery"),
+        )
+    )
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("due_qty", "delivered_qty", "short_lines", "__due_lines")}
+    on_time = F.col("last_delivery") <= F.to_date("estimated_delivery_date")
+    return (
+        orders.select("order_id", "estimated_delivery_date")
+        .join(per_order, "order_id", "left")
+        .withColumns(counts)
+        .withColumn("is_complete", (F.col("__due_lines") > 0) & (F.col("short_lines") == 0))
+        .withColumn("is_on_time", F.coalesce(on_time, F.lit(False)))
+        .withColumn("is_perfect", F.col("is_complete") & F.col("is_on_time"))
+        .select(
+            "order_id", "due_qty", "delivered_qty", "short_lines", "last_delivery",
+            "is_complete", "is_on_time", "is_perfect",
+        )
+    )
+
+
 def segment_migration(customer_history: DataFrame) -> DataFrame:
     """Share of customers whose segment changed between two consecutive versions."""
     paired = previous_versions(customer_history, ["customer_id"], ["segment"])

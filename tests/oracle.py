@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = (
     "sites", "staff", "pay_methods", "product_extracts", "shopper_changes", "till_txns", "web_order_changes",
-    "web_order_lines", "shipment_changes", "shipment_lines", "shelf_stock", "supply_docs",
+    "web_order_lines", "shipment_changes", "shipment_lines", "shelf_stock", "supply_docs", "suppliers", "small_masters",
+    "customer_addresses",
 )
 
 

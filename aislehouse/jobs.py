@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import month_start
 from aislehouse.operators.changes import change_feed as derive_changes
+from aislehouse.operators.extract_merge import ExtractHistory
 from aislehouse.operators.expectations import Rule, violations
 from aislehouse.operators.standardize import with_row_key
 from aislehouse.operators.milestones import accumulating_snapshot
@@ -1107,3 +1108,12 @@ def perfect_orders(spark: SparkSession, root: str) -> DataFrame:
     f = feeds(spark, root)
     promised = O.repair_order_dates(H.current_orders(f), f.shipment_changes)
     return O.perfect_orders(promised, f.web_order_lines, H.current_shipments(f), f.shipment_lines)
+
+
+def merge_product_extracts(spark: SparkSession, root: str, most_extracts: int | None = None) -> DataFrame:
+    """Take new full product extracts into the stored product history; what each extract did to it."""
+    f = feeds(spark, root)
+    folder = _table_folder(spark, "product_extract_history", root)
+    history = ExtractHistory(f.spark, folder, ["product_id"], H.PRODUCT_UNTRACKED, H.PRODUCT_PREFER)
+    history.take_in(f.product_extracts, most_extracts)
+    return history.report()

@@ -1,8 +1,8 @@
 """Ingestion of landed CSV files and whole-file JSON documents.
 
-CSV: column types are inferred from the files landed so far (a distributed
-batch read) and remembered by the target table: a column keeps the type the
-table already has, columns that first appear later are added, and a value
+CSV: every file is read by its own header, whatever order its columns have. A
+column keeps the type that the target table already has; the types of columns
+that first appear are inferred from the files that bring them. A value
 that does not fit its column's type is set to NULL with its raw text kept in
 ``_rescued_data`` as a JSON object. Files are read as text and cast with
 ``try_cast`` so that misfits are rescued field by field rather than losing
@@ -17,20 +17,33 @@ rerun picks up only new files.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from aislehouse.operators.standardize import PROCESSED_AT, RESCUE, SOURCE_NAME, SOURCE_PATH, with_lineage
-from aislehouse.streaming.ingest import ANY_AGE, run_available
+from aislehouse.streaming.ingest import ANY_AGE, BATCH, file_stream, read_table, run_available, write_tables
 
 DEFAULT_MAX_FILES = 100
+#: Headers that are read at the same time.
+HEADER_READERS = 8
+#: The table of loaded CSV rows under a target folder.
+ROWS = "rows"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _table_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns of a table so far; None before its first rows."""
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception:
+        return spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH).schema
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -69,15 +82,73 @@ def rescue_columns(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*cols, *others, rescue.alias(RESCUE))
 
 
-def infer_csv_schema(spark: SparkSession, folder: str, glob: str = "*.csv") -> StructType:
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .csv(folder)
-        .schema
-    )
+def _by_header(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], list[str]]]:
+    """Files with the same first line together: its column names, and the files. Empty files are left out."""
+
+    def names(path: str) -> tuple[str, ...]:
+        return tuple(spark.read.option("header", "true").csv(path).columns)
+
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for path, header in zip(paths, readers.map(names, paths)):
+            groups.setdefault(header, []).append(path)
+    return [(list(header), files) for header, files in groups.items() if header]
+
+
+def infer_types(text: DataFrame, columns: list[str]) -> StructType:
+    """The narrowest type that fits every value of each text column; text if none does or all are null."""
+
+    def tests(value: Column) -> dict[str, Column]:
+        like = value.rlike
+        return {
+            "integer": value.try_cast("int").isNotNull(),
+            "long": value.try_cast("bigint").isNotNull(),
+            "double": like(r"^\s*[-+.0-9eE]+\s*$") & value.try_cast("double").isNotNull(),
+            "boolean": F.lower(F.trim(value)).isin("true", "false"),
+            "date": like(r"^\d{4}-\d{2}-\d{2}$") & value.try_cast("date").isNotNull(),
+            "timestamp": like(r"^\d{4}-\d{2}-\d{2}") & value.try_cast("timestamp").isNotNull(),
+        }
+
+    if not columns:
+        return StructType([])
+    # A null value makes its test null, which the aggregate skips.
+    fits = [
+        F.coalesce(*[F.when(F.bool_and(F.when(F.col(f"`{c}`").isNotNull(), fit)), kind) for kind, fit in tests(F.col(f"`{c}`")).items()], F.lit("string"))
+        for c in columns
+    ]
+    found = text.agg(*[fit.alias(str(i)) for i, fit in enumerate(fits)]).head()
+    schema = StructType()
+    for name, kind in zip(columns, found):
+        schema.add(name, kind)
+    return schema
+
+
+def read_csv_files(spark: SparkSession, paths: list[str], known: StructType | None = None) -> DataFrame | None:
+    """CSV files, each read by its own header, with lineage and rescued values; None if all are empty.
+
+    Files may order their columns differently or lack some of them. Columns of
+    ``known`` keep their types, those of others are inferred from the given files.
+    Names that only differ in case are one column.
+    """
+    spelled = {name.lower(): name for name in (known.names if known else [])}
+    settled = set(spelled.values())
+    groups = []
+    for header, files in _by_header(spark, paths):
+        columns = [StructField(spelled.setdefault(name.lower(), name), StringType()) for name in header]
+        reader = spark.read.option("header", "true").option("recursiveFileLookup", "true")
+        groups.append(reader.schema(StructType(columns)).csv(files))
+    if not groups:
+        return None
+    new = [name for name in spelled.values() if name not in settled]
+    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    schema = evolve_schema(known, infer_types(text, new))
+
+    def typed(group: DataFrame) -> DataFrame:
+        # Where files don't name a path themselves, their own one is taken.
+        fields = [f for f in schema if f.name != SOURCE_PATH or SOURCE_PATH in group.columns]
+        return with_lineage(rescue_columns(group, StructType(fields)))
+
+    return reduce(DataFrame.unionByName, [typed(group) for group in groups])
 
 
 def ingest_csv_feed(
@@ -90,30 +161,21 @@ def ingest_csv_feed(
 ) -> DataFrame:
     """Loads unseen CSV files into ``target`` with types, lineage and rescued values.
 
-    Within one run the files share a header; a later run may bring more
-    columns, which the target gains (read back with merged schemas).
+    The stream only lists new files; each batch of at most ``max_files`` then reads
+    them by their own headers. Columns that the table lacks are added to it.
     """
-    arriving = infer_csv_schema(spark, folder, glob)
-    schema = evolve_schema(_table_schema(spark, target), arriving)
-    text_schema = StructType([StructField(f.name, StringType()) for f in arriving.fields])
-    stream = (
-        spark.readStream.schema(text_schema)
-        .option("header", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files)
-        .options(**ANY_AGE)
-        .csv(folder)
-    )
-    typed = with_lineage(rescue_columns(stream, schema))
-    query = (
-        typed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(target)
-    )
+    files = file_stream(spark, folder, FILE_SCHEMA, glob, max_files, "binaryFile").select("path")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # Names that hold pattern characters stand for themselves.
+        paths = sorted(re.sub(r"([\[\]{}*?\\])", r"\\\1", row.path) for row in batch.collect())
+        rows = read_csv_files(spark, paths, _table_schema(spark, f"{target}/{ROWS}"))
+        if rows is not None:
+            write_tables({ROWS: rows}, target, batch_id)
+
+    query = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(query)
-    return spark.read.option("mergeSchema", "true").parquet(target)
+    return read_table(spark, target, ROWS)
 
 
 def ingest_json_documents(

@@ -35,7 +35,7 @@ ANY_AGE = {"maxFileAge": "36500d"}
 def file_stream(
     spark: SparkSession,
     folder: str,
-    schema: StructType,
+    schema: StructType | str,
     glob: str | None = None,
     max_files: int | None = None,
     fmt: str = "parquet",

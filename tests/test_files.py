@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from aislehouse.operators.extracts import next_snapshot
 from aislehouse.sources.documents import supply_tables
-from aislehouse.streaming.files import ingest_csv_feed, ingest_json_documents
+from aislehouse.streaming.files import infer_types, ingest_csv_feed, ingest_json_documents
 from aislehouse.streaming.ingest import append_transactional_fact
 
 
@@ -33,6 +33,34 @@ def test_csv_types_rescue_and_new_columns(spark, scratch):
     assert len(rows) == 3
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, scratch):
+    # Feed files made up for the test: columns in another order, missing ones, new ones, and odd files.
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    write(f"{landing}/day=1/a.csv", "id,qty,name\n1,5,one\n")
+    write(f"{landing}/day=1/b [copy].csv", 'name,id\n"two, too",2\n')
+    write(f"{landing}/day=1/empty.csv", "")
+    write(f"{landing}/day=1/header.csv", "qty,id\n")
+    assert ingest_csv_feed(spark, landing, target, ckpt).count() == 2
+    write(f"{landing}/day=2/c.csv", "Name,price,ID\nthree,1.5,3\n")
+    write(f"{landing}/day=2/d.csv", "price,qty,id\n2,many,4\n")
+    rows = ingest_csv_feed(spark, landing, target, ckpt)
+    assert {(r.id, r.name, r.qty, r.price, r._rescued_data) for r in rows.collect()} == {
+        (1, "one", 5, None, None),
+        (2, "two, too", None, None, None),
+        (3, "three", None, 1.5, None),
+        (4, None, None, 2.0, '{"qty":"many"}'),
+    }
+    assert sorted(r._source_file_path.rsplit("/", 1)[1][0] for r in rows.collect()) == ["a", "b", "c", "d"]
+    assert ingest_csv_feed(spark, landing, target, ckpt).count() == 4
+
+
+def test_types_that_fit_every_value(spark):
+    rows = [("1", "3000000000", "1", "true", "2024-01-01", "2024-01-01 10:00:00", "12d", "y", None), (None, "1", "-2.5e3", "FALSE", None, "2024-01-02", "1", "n", None)]
+    text = spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(9)))
+    kinds = [f.dataType.simpleString() for f in infer_types(text, text.columns)]
+    assert kinds == ["int", "bigint", "double", "boolean", "date", "timestamp", "string", "string", "string"]
+
+
 def test_json_files_one_row_each(spark, scratch):
     # Documents made up for the test.
     doc = {"po_id": 1, "vendor_id": 2, "status": "pending", "last_update_dttm": "2024-01-01T00:00:00",

@@ -40,6 +40,8 @@ MARKS = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
+#: Classes and ids of reader comments, which are no part of an article however long they are.
+COMMENTS = re.compile(r"(comments?|replies|respond|disqus)([-_](area|body|container|content|form|item|list|section|thread|wrapper|\d+))?")
 _WORDS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: Spread of the Gaussian in lines, and the share of the mean density at which content starts.
@@ -55,6 +57,7 @@ class Line:
     names: tuple[str, ...]
     around: bool
     marked: tuple[int, ...] = ()
+    wrapped: tuple[int, ...] = ()
     tags: int = 1
     parts: list[str] = field(default_factory=list)
 
@@ -69,6 +72,8 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool, bool]] = []
         # Numbers of elements in an article that a word marks as no part of it.
         self.marked: set[int] = set()
+        # Numbers of forms and marked elements outside of articles, which some pages wrap around everything.
+        self.wrappers: set[int] = set()
         self.count = 0
         self.tags = 0
         self.fresh = True
@@ -93,12 +98,16 @@ class _Lines(HTMLParser):
         words = set(_WORDS.findall(_CAMEL.sub(" ", " ".join(names.get(k, "") for k in ("class", "id", "role"))).lower()))
         hidden = "hidden" in names or names.get("aria-hidden") == "true" or "display:none" in names.get("style", "").replace(" ", "")
         in_article = any(name in ("article", "main") for name, *_ in self.open)
-        around = around or tag in AROUND or (tag == "header" and not in_article)
+        comments = any(COMMENTS.fullmatch(word) for word in f"{names.get('class', '')} {names.get('id', '')}".lower().split())
+        around = around or (tag in AROUND and tag != "form") or (tag == "header" and not in_article)
+        around = around or (comments and tag not in ("html", "body", "main"))
+        if tag == "form":
+            self.wrappers.add(self.count)
         if tag not in ("html", "body", "article", "main") and words & MARKS:
             if in_article:
                 self.marked.add(self.count)
             else:
-                around = True
+                self.wrappers.add(self.count)
         self.open.append((tag, self.count, unseen or hidden or tag in UNSEEN, around))
 
     def _close_head(self) -> None:
@@ -137,7 +146,8 @@ class _Lines(HTMLParser):
             held = [(number, name) for name, number, _, _ in self.open if name in BLOCKS and name != "p"]
             path, names = zip(*held) if held else ((), ())
             marked = tuple(number for _, number, _, _ in self.open if number in self.marked)
-            self.lines.append(Line(path, names, around, marked, self.tags + 1))
+            wrapped = tuple(number for _, number, _, _ in self.open if number in self.wrappers)
+            self.lines.append(Line(path, names, around, marked, wrapped, self.tags + 1))
             self.fresh, self.tags = False, 0
         if self.lines and not self.fresh:
             self.lines[-1].parts.append(data)
@@ -161,6 +171,19 @@ def smoothed(density: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return padded / np.convolve(np.pad(np.ones(len(density)), reach), weights, "valid")
 
 
+def _leave_out_wrapped(lines: list[Line], texts: list[str]) -> None:
+    """Count forms and marked elements as surroundings, except those that hold most of the page's text."""
+    held: dict[int, int] = {}
+    total = 0
+    for line, text in zip(lines, texts):
+        if not line.around:
+            total += len(text)
+            for element in line.wrapped:
+                held[element] = held.get(element, 0) + len(text)
+    for line in lines:
+        line.around = line.around or any(2 * held[element] <= total for element in line.wrapped)
+
+
 def _sparse(lines: list[Line], size: np.ndarray) -> set[int]:
     """The marked elements whose text is sparse among their tags, compared with the lines outside of such elements."""
     held: dict[int, list[int]] = {}
@@ -192,6 +215,7 @@ def main_text(html: str | None) -> str:
     """
     lines = page_lines(html)
     texts = [" ".join("".join(line.parts).split()) for line in lines]
+    _leave_out_wrapped(lines, texts)
     size = np.array([0 if line.around else len(text) for line, text in zip(lines, texts)], float)
     if not size.any():
         return ""

@@ -204,6 +204,17 @@ def test_token_files_hold_every_document(docs, rows):
         start += len(ids)
 
 
+@pytest.mark.parametrize("wrapper", ['form action="/page"', 'div class="social-layout"', 'div id="search-page"'])
+def test_main_text_inside_a_wrapper_of_the_whole_page(wrapper):
+    # A page made up for the test, with readers' comments longer than its article.
+    first, second = "One long sentence of the article, and more. " * 6, "Another long sentence of it. " * 8
+    comment = "What a reader has to say about all this. " * 30
+    page = f"""<html><body><{wrapper}><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>{first}</p><p>{second}</p>
+    <section class="comments"><p>{comment}</p></section></article><form><p>Write to us</p><input name=a></form>
+    <div id="comment-12"><p>{comment}</p></div></{wrapper.split()[0]}></body></html>"""
+    assert main_text(page) == " ".join(["Title", first.strip(), second.strip()])
+
+
 def test_toxicity_and_language_hold_out(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     texts, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
@@ -231,3 +242,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (near_duplicates(none), drop_shared_lines(none), exact_duplicates(none), mix_plan(none), mix(none)):
         assert result.count() == 0
+
+
+def test_no_labelled_text_means_no_known_language(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = identify_language(rows, fit_languages(rows)).select("lang_pred", "score").collect()
+        assert [tuple(row) for row in found] == [("und", 0.0)] * rows.count()

@@ -138,6 +138,7 @@ def fit_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Each language gives up to about ``MOST_DOCS`` over the number of languages, or
     ``LEAST_DOCS`` if that is more; one with fewer documents gives all of them.
+    Without any labelled text the model knows no language, and every text is ``und``.
     """
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
@@ -150,7 +151,7 @@ def fit_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text
         rows = rows.where(F.pmod(F.xxhash64(F.lit(7), F.col("id")), F.lit(1 << 32)) < share)
     drawn = sorted(rows.collect(), key=lambda row: row["id"])
     if not drawn:
-        raise ValueError("no document has both a text and a language")
+        return LanguageModel([], np.zeros((0, 1 << TABLE_BITS), np.float32), np.zeros(0), 1.0, 1.0)
     return fit([row["text"] for row in drawn], [row["lang"] for row in drawn])
 
 
@@ -164,6 +165,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     def compute(texts: list[str | None]) -> list:
         known = LanguageModel(*sent.value)
+        if not known.languages:
+            return [[UNKNOWN] * len(texts), np.zeros(len(texts))]
         kinds, scores = known.predict(texts)
         letters = np.array([bool(t and _LETTER.search(t)) for t in texts])
         sure = letters & (scores >= known.least_score) if reject else letters

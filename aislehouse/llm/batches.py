@@ -39,13 +39,14 @@ def map_texts(
     beside: Sequence[str] = (),
     limit: int = SLICE_BYTES,
     arrow: bool = False,
+    after: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Add columns computed from the texts of many rows at once.
 
     ``columns`` names the new columns with their types. ``compute`` gets the
     list of texts, then a list for each column in ``beside``, and returns one
     array for each new column. With ``arrow`` it gets Arrow arrays, not lists. Every other column is carried along; one with
-    the name of a new column, in any case, is replaced.
+    the name of a new column, in any case, is replaced. ``after`` is called when a task has no more texts.
     """
     added = StructType.fromDDL(columns)
     new = {f.name.lower() for f in added}
@@ -61,6 +62,8 @@ def map_texts(
                     [part.column(name) for name in kept] + [x if isinstance(x, pa.Array) else pa.array(x) for x in results],
                     names=[f.name for f in schema],
                 )
+        if after:
+            after()
 
     return docs.mapInArrow(run, schema)
 

@@ -8,7 +8,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 
-from aislehouse.llm.parts import SPACES, PartTable, ahead_of_marks, column, joined
+from aislehouse.llm.parts import REMEMBERED_BYTES, SPACES, PartTable, ahead_of_marks, column, joined
 
 #: Parts encoded as one text, which saves a quarter of the time, and texts encoded in one call, which bounds the memory.
 RUN = 20
@@ -31,9 +31,10 @@ class ByteTokenizer:
     """Ids of parts of texts, as ``parts.spaced_parts`` cuts them.
 
     The names of special tokens in a text become those tokens, unless they count as ``plain`` text.
+    ``room`` is the memory for remembered parts.
     """
 
-    def __init__(self, tokenizer_file: str, plain: bool = False) -> None:
+    def __init__(self, tokenizer_file: str, plain: bool = False, room: int = REMEMBERED_BYTES) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -45,7 +46,7 @@ class ByteTokenizer:
         self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self.lengths[list(vocabulary.values())] = [len(piece) for piece in vocabulary]
 
-        self.table = PartTable(ahead_of_marks, self._encode)
+        self.table = PartTable(ahead_of_marks, self._encode, room)
 
     def encode(self, parts: Sequence[str]) -> pa.ListArray:
         """The ids of each part."""

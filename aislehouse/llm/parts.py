@@ -89,10 +89,15 @@ class PartTable:
         encode: Callable[[list[str]], pa.Table],
         room: int = REMEMBERED_BYTES,
     ) -> None:
-        self.cut, self.encode = cut, encode
+        self.cut, self.encode, self.room = cut, encode, room
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory of all remembered parts."""
         self.known: dict[str, int] = {}
-        self.rows = encode([])
-        self.left = room
+        self.rows = self.encode([])
+        self.left = self.room
+        pa.default_memory_pool().release_unused()
 
     def __call__(self, texts: pa.StringArray) -> tuple[pa.Table, np.ndarray]:
         """The results of all parts in a row, and each text's first position in them (one more at the end)."""

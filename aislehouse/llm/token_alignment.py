@@ -4,7 +4,7 @@ Both tokenizers encode a space and the text. The byte offsets at which tokens
 end lead to the tokens' positions; offsets that both have cut the two lists of
 ids into groups of the same bytes. In a group, tokens that end together are
 linked. Texts are aligned part by part, at spaces that neither tokenizer joins
-to what stands before them, and a part that was seen before isn't aligned again.
+to what stands before them, and a part that a task saw before isn't aligned again.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from aislehouse.sources.tables import write_table
 
 #: Distinct pairs of ids whose counts every task gets, the most frequent ones: 12 bytes each.
 SENT_PAIRS = 1 << 20
-SLICE = 4 << 20
+SLICE = 1 << 20
 #: Links looked up at once.
 LINKS = 1 << 19
 
@@ -55,18 +55,21 @@ def _part_aligner(byte_file: str, piece_file: str) -> PartTable:
     """
     from sentencepiece import SentencePieceProcessor
 
-    first = ByteTokenizer(byte_file, plain=True)
+    first = ByteTokenizer(byte_file, plain=True, room=0)
     second = SentencePieceProcessor(model_file=piece_file)
     a_sizes = first.lengths.tolist()
     pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
     raw = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
     b_sizes = [len(piece) for piece in raw]
+    # What encodes a space that ends a text: without its first space, that part would be an empty text.
+    space = [second.piece_to_id("▁")]
 
     def encode(parts: list[str]) -> pa.Table:
         encoded = first.encode(parts)
         ids, bounds = encoded.values.to_pylist(), encoded.offsets.to_pylist()
         texts, lost, n_b, linked, ends = [], [], [], [], [0]
         for part, start, stop, b in zip(parts, bounds, bounds[1:], second.encode([part[1:] for part in parts], num_threads=1)):
+            b = space if part == " " else b
             groups, links = groups_and_links(ids[start:stop], b, a_sizes, b_sizes)
             texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
             lost.append(b"".join(map(raw.__getitem__, b)) != part.encode())
@@ -98,8 +101,11 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
     kinds of tokens has none. Names of special tokens in a text are plain text.
     """
 
+    def aligner() -> PartTable:
+        return worker_table(f"{byte_file} {piece_file}", lambda: _part_aligner(byte_file, piece_file))
+
     def compute(texts: pa.StringArray) -> list:
-        table = worker_table(f"{byte_file} {piece_file}", lambda: _part_aligner(byte_file, piece_file))
+        table = aligner()
         rows, first = table(texts)
         if column(rows, "lost").true_count:
             lost = summed(column(rows, "lost").to_numpy(zero_copy_only=False), first) > 0
@@ -109,7 +115,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
         return [*counts, groups, joined(column(rows, "links"), first)]
 
     columns = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int>>"
-    return map_texts(docs, text, columns, compute, limit=SLICE, arrow=True)
+    # Idle workers would keep what they remember while the links are counted.
+    return map_texts(docs, text, columns, compute, limit=SLICE, arrow=True, after=lambda: aligner().forget())
 
 
 def count_links(rows: DataFrame, sent_pairs: int = SENT_PAIRS) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 
 from aislehouse.llm.byte_tokens import ByteTokenizer
 from aislehouse.llm.importance import hashed_runs, resample
-from aislehouse.llm.parts import spaced_parts
+from aislehouse.llm.parts import PartTable, spaced_parts
 from aislehouse.llm.token_alignment import align_tokens, count_links
 from aislehouse.llm.word_tokens import decode_words, encode_words
 
@@ -35,6 +35,7 @@ ODD = [
     "a" * 3000,
     "again and again, again and again",
     "word.%%% don't! stop\ufdd0.here (x)y é!",
+    "ends in a space ",
 ]
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
@@ -110,6 +111,15 @@ def test_aligned_tokens_match_comparing_all_ends(docs, sent_pairs):
         assert (row.count_sum, row.row) == (sum(counts[link] for link in own), "y")
 
 
+def test_aligned_parts_are_forgotten_after_a_task():
+    table = PartTable(lambda texts: spaced_parts(texts, led=True), lambda parts: pa.table({"size": pa.array([len(p) for p in parts], pa.int64())}))
+    before = table(pa.array(["a bc a"]))[0].to_pydict()
+    assert before == {"size": [2, 3, 2]} and len(table.known) == 2
+    table.forget()
+    assert (table.known, table.rows.num_rows, table.left) == ({}, 0, table.room)
+    assert table(pa.array(["a bc a"]))[0].to_pydict() == before
+
+
 def _features(text, most):
     words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = [" ".join(words[i : i + n]) for n in range(1, most + 1) for i in range(len(words) - n + 1)]

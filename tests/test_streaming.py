@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import first_date_in
@@ -76,3 +77,27 @@ def test_incremental_history_places_late_rows(spark, odd_dir, scratch):
         assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     rerun = maintain_history(spark, landing, *args, buckets=8, max_files=1)
     assert rerun.count() == history.count()
+
+
+def test_history_is_rebuilt_once_a_run_and_after_a_stop(spark, odd_dir, scratch, monkeypatch):
+    stock = spark.read.parquet(f"{odd_dir}/shelf_stock.parquet")
+    landing, now = f"{scratch}/landing", time.time() - 600
+    for i, part in enumerate(stock.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        land(part, f"{landing}/w{i}", now + i)
+    args = (f"{scratch}/bronze", f"{scratch}/history", f"{scratch}/ckpt", ["store_inventory_id"], "last_update_dttm", LINEAGE)
+    rebuilds = []
+
+    def stopping(*given):
+        rebuilds.append(given)
+        if len(rebuilds) == 1:
+            raise InterruptedError
+        return scd2(*given)
+
+    monkeypatch.setattr("aislehouse.streaming.history.scd2", stopping)
+    with pytest.raises(InterruptedError):
+        maintain_history(spark, landing, *args, buckets=4, max_files=1)
+    history = maintain_history(spark, landing, *args, buckets=4, max_files=1)
+    expected = scd2(stock, ["store_inventory_id"], "last_update_dttm", LINEAGE)
+    assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    maintain_history(spark, landing, *args, buckets=4, max_files=1)
+    assert len(rebuilds) == 2

@@ -30,6 +30,8 @@ from aislehouse.operators.standardize import PROCESSED_AT, RESCUE, SOURCE_NAME,
 from aislehouse.streaming.ingest import ANY_AGE, BATCH, file_stream, read_table, run_available, write_tables
 
 DEFAULT_MAX_FILES = 100
+#: JSON documents a micro-batch: tasks hold one at a time, and every micro-batch looks through all landed files.
+DOCUMENTS_A_BATCH = 20_000
 #: Headers that are read at the same time.
 HEADER_READERS = 8
 #: The table of loaded CSV rows under a target folder.
@@ -184,7 +186,7 @@ def ingest_json_documents(
     target: str,
     checkpoint: str,
     glob: str = "*.json",
-    max_files: int = DEFAULT_MAX_FILES,
+    max_files: int = DOCUMENTS_A_BATCH,
     feed: Column | None = None,
 ) -> DataFrame:
     """Loads each unseen JSON file as one row: its path, feed, landing time and whole text.

@@ -74,6 +74,14 @@ def test_json_files_one_row_each(spark, scratch):
     assert [(r["po_line_id"], r["unit_price"]) for r in lines] == [(5, Decimal("1.25"))]
 
 
+def test_many_json_files_are_one_batch(spark, scratch):
+    for i in range(120):
+        write(f"{scratch}/landing/{i}.json", "{}")
+    docs = ingest_json_documents(spark, f"{scratch}/landing", f"{scratch}/docs", f"{scratch}/ckpt")
+    assert docs.count() == 120
+    assert [name for name in os.listdir(f"{scratch}/ckpt/commits") if name.isdigit()] == ["0"]
+
+
 def test_files_with_old_times_are_loaded(spark, scratch):
     for name, age in (("new", 0), ("old", 40)):
         write(f"{scratch}/landing/{name}.json", "{}")

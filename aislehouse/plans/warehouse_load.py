@@ -137,6 +137,9 @@ class WarehouseLoad:
         if days == self._days(stage):
             return
         feeds, run = self.cleaned(), uuid.uuid4().hex
+        if stage == GOLD:
+            # Those of the same days: the stage before has just been committed for all cleaned ones.
+            feeds.histories = {HISTORY_TABLES[name].__name__: rows for name, rows in self.tables(HISTORIES).items()}
         for name, build in tables.items():
             write_table(build(feeds), name, path=f"{self.target}/{stage}/{run}/{name}")
         self._commit(stage, run, days)

@@ -66,6 +66,21 @@ def test_a_run_with_nothing_new_changes_nothing(whole):
     assert (sorted(load.ledger().collect()), load.summary().collect()) == (before, summary)
 
 
+def test_gold_reads_the_stored_histories(spark, data_dir, scratch, monkeypatch):
+    read, store = {}, WL.write_table
+
+    def noting(rows, name, **where):
+        read[name] = rows.inputFiles()
+        return store(rows, name, **where)
+
+    monkeypatch.setattr(WL, "write_table", noting)
+    monkeypatch.setattr(WL, "HISTORY_TABLES", {"stock_level_history": WL.HISTORY_TABLES["stock_level_history"]})
+    monkeypatch.setattr(WL, "GOLD_TABLES", {"fact_inventory": WL.GOLD_TABLES["fact_inventory"]})
+    WL.WarehouseLoad(spark, os.path.join(data_dir, "sf0.001"), scratch).run()
+    assert any("/histories/" in file for file in read["fact_inventory"])
+    assert not any("/shelf_stock/" in file for file in read["fact_inventory"])
+
+
 def test_days_in_paths(spark):
     paths = ["a/2024-13-45/2024-02-01_x", "a/HIST_b", "a/2024-02-03.json/2024-02-04", None]
     found = spark.createDataFrame([(p,) for p in paths], "p string").select(WL.landing_day("p")).collect()

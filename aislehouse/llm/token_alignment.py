@@ -9,87 +9,84 @@ to what stands before them, and a part that a task saw before isn't aligned agai
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from aislehouse.llm.batches import free_name, map_texts, slices
+from aislehouse.llm.batches import free_name, map_texts
 from aislehouse.llm.byte_tokens import ByteTokenizer
 from aislehouse.llm.parts import PartTable, column, joined, spaced_parts, summed, without, worker_table
 from aislehouse.sources.tables import write_table
 
-#: Distinct pairs of ids whose counts every task gets, the most frequent ones: 12 bytes each.
+#: Distinct pairs of ids whose counts every task gets, the most frequent ones: less than 100 bytes each.
 SENT_PAIRS = 1 << 20
-SLICE = 1 << 20
-#: Links looked up at once.
-LINKS = 1 << 19
+SLICE = 1 << 19
+#: Memory for remembered parts. More of it hardly saves time, as parts are aligned quickly.
+REMEMBERED_BYTES = 20 << 20
 
 
-def groups_and_links(
-    a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int], b_sizes: Sequence[int]
-) -> tuple[list[tuple[Sequence[int], Sequence[int]]], list[tuple[int, int]]]:
-    """Cut two lists of ids where tokens of both end, and link the tokens that end there.
-
-    ``a_sizes`` and ``b_sizes`` have the bytes that each id stands for.
-    """
-    a_ends = {end: i for i, end in enumerate(accumulate(map(a_sizes.__getitem__, a)), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(map(b_sizes.__getitem__, b)), 1)}
-    groups, links, x, y = [], [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((a[x : a_ends[end]], b[y : b_ends[end]]))
-        x, y = a_ends[end], b_ends[end]
-        links.append((a[x - 1], b[y - 1]))
-    return groups, links
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where lists of these sizes start in all their items, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
 
 def _part_aligner(byte_file: str, piece_file: str) -> PartTable:
     """Aligns texts. A part's row has its groups as text, how many they are, the numbers of ids, and the ids of each link.
 
-    ``lost`` marks a part that its tokens don't restore.
+    ``lost`` marks a part that its tokens don't restore, whose row is empty.
     """
     from sentencepiece import SentencePieceProcessor
 
     first = ByteTokenizer(byte_file, plain=True, room=0)
     second = SentencePieceProcessor(model_file=piece_file)
-    a_sizes = first.lengths.tolist()
     pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
-    raw = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-    b_sizes = [len(piece) for piece in raw]
+    raw = pa.array([bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+    b_sizes = pc.binary_length(raw).to_numpy().astype(np.int64)
     # What encodes a space that ends a text: without its first space, that part would be an empty text.
     space = [second.piece_to_id("▁")]
+    # Every id with each mark that can follow it.
+    marked = pa.array([f"{i}{mark}" for i in range(max(len(first.lengths), len(raw))) for mark in ("", ",", "|", ";")])
 
     def encode(parts: list[str]) -> pa.Table:
         encoded = first.encode(parts)
-        ids, bounds = encoded.values.to_pylist(), encoded.offsets.to_pylist()
-        texts, lost, n_b, linked, ends = [], [], [], [], [0]
-        for part, start, stop, b in zip(parts, bounds, bounds[1:], second.encode([part[1:] for part in parts], num_threads=1)):
-            b = space if part == " " else b
-            groups, links = groups_and_links(ids[start:stop], b, a_sizes, b_sizes)
-            texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
-            lost.append(b"".join(map(raw.__getitem__, b)) != part.encode())
-            n_b.append(len(b))
-            linked += links
-            ends.append(len(linked))
-        flat = np.array(linked, np.int32).reshape(-1, 2)
-        pairs = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], names=["a", "b"])
+        found = second.encode([part[1:] for part in parts], num_threads=1)
+        found = [space if part == " " else ids for part, ids in zip(parts, found)]
+        a, n_a = encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy())
+        n_b = np.fromiter(map(len, found), np.int64, len(found))
+        b = np.fromiter(chain.from_iterable(found), np.int32, n_b.sum())
+        restored = pc.binary_join(pa.ListArray.from_arrays(pa.array(_bounds(n_b)), raw.take(pa.array(b))), b"")
+        lost = pc.not_equal(restored, pa.array(parts, pa.string()).cast(pa.binary())).to_numpy(zero_copy_only=False)
+        if lost.any():
+            a, b = a[~np.repeat(lost, n_a)], b[~np.repeat(lost, n_b)]
+            n_a, n_b = np.where(lost, 0, n_a), np.where(lost, 0, n_b)
+        # Both kinds of tokens restore the parts, so their ends in all parts in a row can be compared.
+        _, last_a, last_b = np.intersect1d(np.cumsum(first.lengths[a]), np.cumsum(b_sizes[b]), assume_unique=True, return_indices=True)
+        ends = np.searchsorted(last_a, _bounds(n_a)).astype(np.int32)
+        a_mark, b_mark = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+        a_mark[last_a], b_mark[last_b] = 2, 3
+        b_mark[last_b[ends[1:][np.diff(ends) > 0] - 1]] = 0
+        # In the text, a group's ids of one kind follow those of the other.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(last_b + 1 - np.diff(last_b, prepend=-1), np.diff(last_a, prepend=-1))] = 4 * a + a_mark
+        order[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = 4 * b + b_mark
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(_bounds(n_a + n_b)), marked.take(pa.array(order))), "")
+        pairs = pa.StructArray.from_arrays([pa.array(a[last_a]), pa.array(b[last_b])], names=["a", "b"])
         return pa.table(
             {
-                "groups": pa.array(texts, pa.string()),
-                "n_groups": pa.array(np.diff(ends)),
+                "groups": texts,
+                "n_groups": pa.array(np.diff(ends), pa.int64()),
                 "lost": pa.array(lost, pa.bool_()),
-                "n_a": pa.array(np.diff(bounds), pa.int64()),
+                "n_a": pa.array(n_a, pa.int64()),
                 "n_b": pa.array(n_b, pa.int64()),
-                "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs),
+                "links": pa.ListArray.from_arrays(pa.array(ends), pairs),
             }
         )
 
-    return PartTable(lambda texts: spaced_parts(texts, led=True), encode)
+    return PartTable(lambda texts: spaced_parts(texts, led=True), encode, REMEMBERED_BYTES)
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> DataFrame:
@@ -124,47 +121,26 @@ def count_links(rows: DataFrame, sent_pairs: int = SENT_PAIRS) -> DataFrame:
 
     A pair of ids counts as often as it is linked in any row. New columns:
     ``n_links``; ``n_best``, links whose pair no other pair with the same b exceeds;
-    ``count_sum``, the sum of the links' counts. Tasks look frequent pairs up in a
-    table of bounded size; the rest are joined.
+    ``count_sum``, the sum of the links' counts. The links of the ``sent_pairs`` most frequent
+    pairs stay in their tasks, which get a table of these pairs; only links of rarer pairs are shuffled.
     """
     row = free_name(rows, "row")
-    stored = write_table(rows.withColumn(row, F.monotonically_increasing_id()), "links")
+    n_links = F.coalesce(F.array_size("links"), F.lit(0)).cast("long")
+    stored = write_table(rows.withColumn(row, F.monotonically_increasing_id()).withColumn("n_links", n_links), "links")
     counts = stored.select(F.inline("links")).groupBy("a", "b").agg(F.count("*").alias("n"))
     most = F.max("n").over(Window.partitionBy("b"))
-    pairs = write_table(counts.withColumn("best", (F.col("n") == most).cast("int")), "link_counts")
-    sent = pairs.orderBy(F.desc("n")).limit(sent_pairs).select((F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("pair"), "n", "best")
-    table = {name: column.to_numpy() for name, column in zip(sent.columns, sent.orderBy("pair").toArrow().columns)}
-    known = rows.sparkSession.sparkContext.broadcast(table)
-    kept = [c for c in stored.columns if c != "links"]
-    schema = StructType([stored.schema[c] for c in kept]).add("n_links", "long").add("n_best", "long").add("count_sum", "long")
-    schema = schema.add("rest", stored.schema["links"].dataType)
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, n, best = known.value.values()
-        for batch in (part for whole in batches for part in slices(whole, "links", LINKS)):
-            links = batch.column("links")
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(links), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            flat = links.flatten()
-            a, b = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2))
-            at = np.minimum(np.searchsorted(pair, a << 32 | b), max(len(pair) - 1, 0))
-            hit = pair[at] == (a << 32 | b) if len(pair) else np.zeros(len(a), bool)
-
-            def sums(values: np.ndarray) -> np.ndarray:
-                return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
-
-            found = [np.where(hit, values[at], 0) if len(pair) else np.zeros(len(a), np.int64) for values in (best, n)]
-            missed = np.concatenate([[0], np.cumsum(sums(~hit))]).astype(np.int32)
-            rest = pa.ListArray.from_arrays(missed, flat.filter(pa.array(~hit)))
-            new = [pa.array(sums(x).astype(np.int64)) for x in (np.ones(len(a), np.int64), *found)]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new + [rest], names=schema.names)
-
-    found = write_table(stored.mapInArrow(look_up, schema), "counted_links")
-    joined = found.select(row, F.inline("rest")).join(pairs, ["a", "b"])
-    added = joined.groupBy(row).agg(F.sum("best").alias("more_best"), F.sum("n").alias("more_sum"))
-    both = found.join(added, row, "left")
-    return both.select(
-        *[F.col(c) for c in kept if c != row],
-        "n_links",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"),
-    )
+    pairs = write_table(counts.withColumn("best", (F.col("n") == most).cast("long")), "link_counts")
+    links = stored.select(row, F.inline("links"))
+
+    def summed(found: DataFrame) -> DataFrame:
+        return found.groupBy(row).agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
+
+    # No two pairs are equal in this order, so every use of these tables cuts them at the same pair.
+    ranked = pairs.orderBy(F.desc("n"), "a", "b")
+    sums = summed(links.join(F.broadcast(ranked.limit(sent_pairs)), ["a", "b"]))
+    if pairs.count() > sent_pairs:
+        rare = links.join(F.broadcast(ranked.limit(sent_pairs).select("a", "b")), ["a", "b"], "left_anti")
+        both = sums.unionByName(summed(rare.join(pairs, ["a", "b"])))
+        sums = both.groupBy(row).agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    kept = stored.drop("links", "n_best", "count_sum")
+    return kept.join(sums, row, "left").drop(row).fillna(0, ["n_best", "count_sum"])

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from aislehouse.llm.byte_tokens import ByteTokenizer
 from aislehouse.llm.importance import hashed_runs, resample
 from aislehouse.llm.parts import PartTable, spaced_parts
-from aislehouse.llm.token_alignment import align_tokens, count_links
+from aislehouse.llm.token_alignment import _part_aligner, align_tokens, count_links
 from aislehouse.llm.word_tokens import decode_words, encode_words
 
 ODD = [
@@ -120,6 +121,13 @@ def test_aligned_parts_are_forgotten_after_a_task():
     assert table(pa.array(["a bc a"]))[0].to_pydict() == before
 
 
+def test_aligner_remembers_little_of_many_different_words():
+    table = _part_aligner(*(os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    for start in range(0, 240_000, 20_000):
+        table(pa.array([" ".join(map(str, range(start, start + 20_000)))]))
+    assert table.rows.nbytes + sys.getsizeof(table.known) + sum(map(sys.getsizeof, table.known)) < 24 << 20
+
+
 def _features(text, most):
     words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = [" ".join(words[i : i + n]) for n in range(1, most + 1) for i in range(len(words) - n + 1)]

@@ -166,13 +166,17 @@ class PieceCodec:
         return PartTable(lambda texts: spaced_parts(texts, led=True), encode, room=200 << 20)
 
 
+def decoded(pieces: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    """The bytes that each list of piece ids stands for, without the space that encoding put in front."""
+    bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)])
+    found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces.take(ids.flatten()))
+    whole = pc.binary_join(found, b"")
+    return pc.if_else(pc.starts_with(whole, b" "), pc.binary_replace_slice(whole, 0, 1, b""), whole)
+
+
 def decode(pieces: pa.BinaryArray, ids: pa.ListArray) -> list[str]:
-    """The text of each list of piece ids, without the space that encoding put in front."""
-    found = pieces.take(ids.flatten())
-    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-    ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(), dtype=np.int64)])[np.cumsum([0, *sizes])].tolist()
-    text = b"".join(found.to_pylist())
-    return [text[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+    """The text of each list of piece ids."""
+    return [text.decode("utf-8", "replace") for text in decoded(pieces, ids).to_pylist()]
 
 
 def load_codec(model_file: str) -> PieceCodec:
@@ -211,7 +215,7 @@ def encode_texts(docs: DataFrame, codec: PieceCodec, text: str = "text", check:
     def compute(texts: pa.StringArray) -> list:
         rows, first = worker_table(mark, make)(texts)
         ids = joined(column(rows, "ids"), first)
-        same = [[a == (b or "") for a, b in zip(decode(pa.array(sent.value[0]), ids), texts.to_pylist())]] if check else []
+        same = [pc.equal(decoded(pa.array(sent.value[0]), ids), pc.fill_null(texts, "").cast(pa.binary()))] if check else []
         return [ids, pc.list_value_length(ids), *same]
 
     columns = "piece_ids array<int>, n_pieces int" + ", restored boolean" * check

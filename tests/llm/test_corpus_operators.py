@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -192,6 +193,22 @@ def test_pieces_match_a_reference_and_decode(docs, rows):
     assert codec.scores[ids].sum() == pytest.approx(best[-1])
 
 
+def test_decoding_makes_no_object_for_each_piece():
+    # Pieces made up for the test, one of them half a character.
+    pieces, kind = pa.array([b" a", b"\xc3", b"", b" ", b"bcd"]), pa.list_(pa.int32())
+    odd = pa.array([[3, 3], [0, 1], None, [], [2], [3, 0, 4]], kind)
+    assert sentencepiece_codec.decode(pieces, odd.slice(1)) == ["a\ufffd", "", "", "", " abcd"]
+    ids = pa.array([[4] * 200_000], kind)
+    tracemalloc.start()
+    try:
+        text = sentencepiece_codec.decode(pieces, ids)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert text == ["bcd" * 200_000]
+    assert most < 20 * 200_000
+
+
 def test_token_files_hold_every_document(docs, rows):
     from tokenizers import Tokenizer
 

stock_history_incremental: build histories with two shuffles instead of five

Symptom: stock_history_incremental shuffled 592 MB for a stock feed of 17 MB, since each run builds the history of all touched keys.
Evidence: the change rows were read and shuffled twice, one time with a text copy of every value; a summary of about as many rows then went by key and back to be joined, and an aggregate shuffled the versions again.
Fix: rows are dealt by key and hour without the text, which is made afterwards; each run of equal rows becomes one row, and only those are dealt again, an hour's first and last run by key. There is no join, and a hot key is still split by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 728 s, shuffle 5.96 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3588 -> 2392 s, shuffle 35.21 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 7.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 671 MB; with hot keys, at 1 GB of input CPU 1015 -> 727 s, shuffle 5.93 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,17 +16,16 @@ Rules:
 Scale: a window partitioned by the key alone would put every change of a hot
 key (one stock position can hold a large share of the feed) into one task.
 Instead the row-level windows are partitioned by (key, hour of the sequence),
-and the key-level carry-over between hours is computed on a per-(key, hour)
-summary, whose size per key is bounded by the calendar span (under 9,000
-hours a year) rather than by the number of changes. Every aggregate is
-partial (map-side combined).
+and the key-level window sees only the first and last run of equal rows in each
+hour. Their number per key is bounded by the calendar span (under 9,000 hours
+a year) rather than by the number of changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislehouse.functions.columns import text_struct
@@ -36,7 +35,6 @@ END = "__END_AT"
 
 _B = "__bucket"
 _T = "__tracked"
-_U = "__untracked"
 
 
 def hour_bucket(seq: Column) -> Column:
@@ -52,6 +50,10 @@ def all_present(columns: Sequence[str]) -> Column:
     return cond
 
 
+def _until_now(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def scd2(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,104 +66,69 @@ def scd2(
     ``untracked`` columns never open a version; the sequence column is always
     untracked. The result has the input columns plus the two bounds.
 
-    Plan: rows are shuffled once, by (key, hour of the sequence). One sorted
-    pass per (key, hour) drops tie losers, compares each row with its
-    predecessor and records the version starts found inside the hour. A
-    per-(key, hour) summary, windowed per key (its size per key is bounded by
-    the calendar), decides whether each hour's first row opens a version and
-    carries the start in effect across hours. Versions are then assembled by
-    one aggregate over only their first and last rows. No task ever holds
-    all changes of one key.
+    Plan: two shuffles and no join. Rows are dealt by (key, hour of the
+    sequence), where one sorted pass drops tie losers and keeps a single row of
+    each run of equal tracked values. An hour's first and last run may belong
+    to versions that span hours, so they are dealt by key and put together in
+    order of time. No task ever holds all changes of one key.
     """
     keys = list(keys)
     untracked = [c for c in df.columns if c in set(untracked) | {sequence_by} and c not in keys]
     tracked = [c for c in df.columns if c not in keys and c not in untracked]
     loose = [c for c in untracked if c != sequence_by]
     seq = F.col(sequence_by)
-    rows = df.where(all_present([*keys, sequence_by])).select(
-        *keys,
-        seq,
-        bucket(seq).alias(_B),
-        F.struct(*tracked).alias(_T),
-        F.struct(*untracked).alias(_U),
-        text_struct(tracked + loose).alias("__text"),
-    )
-    kb = [*keys, _B]
-    by_text = Window.partitionBy(*kb).orderBy(F.col(sequence_by), F.col("__text").desc())
-    in_bucket = Window.partitionBy(*kb).orderBy(sequence_by)
-    buckets = Window.partitionBy(*keys).orderBy(_B)
-
-    # Pass over each (key, hour), sorted by sequence. Of rows sharing a
-    # sequence value the first in text-descending order wins (exact copies
-    # have equal text, so one is kept). Inside the hour a row opens a version
-    # when it differs from its predecessor; the hour's first row is decided
-    # below from the previous hour.
-    local_start = F.when(F.col("__opens_here"), seq)
-    passed = (
-        rows.withColumn("__loser", F.coalesce(F.lag(sequence_by).over(by_text) == seq, F.lit(False)))
-        .where(~F.col("__loser"))
-        .drop("__loser", "__text")
-        .withColumn("__prev", F.lag(_T).over(in_bucket))
-        .withColumn("__first", F.col("__prev").isNull())
-        .withColumn("__opens_here", ~F.col("__first") & ~F.col(_T).eqNullSafe(F.col("__prev")))
-        .withColumn("__start_here", F.max(local_start).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("__next_here", F.min(local_start).over(in_bucket.rowsBetween(1, Window.unboundedFollowing)))
-        .withColumn("__next_opens_here", F.lead("__opens_here").over(in_bucket))
-        .drop("__prev")
+    hour = bucket(seq)
+    # Only the given columns are shuffled. The hour and the text that decides ties are made from them afterwards.
+    rows = (
+        df.where(all_present([*keys, sequence_by]))
+        .repartition(*keys, hour)
+        .select(*keys, hour.alias(_B), seq, *loose, F.struct(*tracked).alias(_T), text_struct(tracked + loose).alias("__text"))
     )
 
-    # One row per (key, hour): does the first row open a version, which start
-    # is in effect before the hour, and when does the next version after the
-    # hour's inside starts begin.
-    summary = (
-        passed.groupBy(*kb)
-        .agg(
-            F.min_by(_T, sequence_by).alias("__first_t"),
-            F.max_by(_T, sequence_by).alias("__last_t"),
-            F.min(sequence_by).alias("__first_seq"),
-            F.max(local_start).alias("__last_inside"),
-            F.min(local_start).alias("__first_inside"),
-        )
-        .withColumn("__prev_last_t", F.lag("__last_t").over(buckets))
-        .withColumn(
-            "__bucket_opens",
-            F.col("__prev_last_t").isNull() | ~F.col("__first_t").eqNullSafe(F.col("__prev_last_t")),
-        )
-        .withColumn("__opening", F.when(F.col("__bucket_opens"), F.col("__first_seq")))
-        .withColumn("__latest", F.greatest("__opening", "__last_inside"))
-        .withColumn("__earliest", F.coalesce("__opening", "__first_inside"))
+    # Pass over each (key, hour). Of rows sharing a sequence value the first in
+    # text-descending order wins (exact copies have equal text, so one is kept).
+    # Consecutive rows with equal tracked values make a run, of which the last
+    # row is kept, with the start and the tracked values of the first.
+    in_hour = Window.partitionBy(*keys, _B)
+    by_text, by_time = in_hour.orderBy(seq, F.col("__text").desc()), in_hour.orderBy(seq)
+    runs = (
+        rows.withColumn("__before", F.lag(seq).over(by_text))
+        .where(~seq.eqNullSafe(F.col("__before")))
+        .drop("__before", "__text")
+        .withColumn("__prev", F.lag(_T).over(by_time))
+        .withColumn("__opens", ~F.col(_T).eqNullSafe(F.col("__prev")))
+        .withColumn("__first", F.struct(seq.alias(START), _T, F.col("__prev").isNull().alias("__edge")))
         .select(
-            *kb,
-            "__bucket_opens",
-            F.col("__first_seq"),
-            F.max("__latest").over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("__carried"),
-            F.min("__earliest").over(buckets.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
-            F.coalesce(F.lead("__bucket_opens").over(buckets), F.lit(True)).alias("__next_bucket_opens"),
+            *keys,
+            _B,
+            seq,
+            *loose,
+            F.last(F.when(F.col("__opens"), F.col("__first")), ignorenulls=True).over(_until_now(by_time)).alias("__run"),
+            F.lead(seq).over(by_time).alias(END),
+            F.lead("__opens", 1, True).over(by_time).alias("__closes"),
         )
+        .where("__closes")
+        .select(*keys, _B, seq, *loose, "__run.*", END)
     )
 
-    placed = passed.join(summary, kb).select(
-        *keys,
-        seq,
-        _T,
-        _U,
-        (F.col("__opens_here") | (F.col("__first") & F.col("__bucket_opens"))).alias("__is_start"),
-        F.coalesce(
-            "__start_here", F.when(F.col("__bucket_opens"), F.col("__first_seq")).otherwise(F.col("__carried"))
-        ).alias(START),
-        F.coalesce("__next_here", "__later").alias("__end"),
-        F.coalesce("__next_opens_here", "__next_bucket_opens").alias("__is_last"),
-    )
+    # An hour's first and last run may go on in other hours, so those of a key
+    # meet in one window. The runs between them are complete and stay by hour.
+    complete = ~F.col("__edge") & F.col(END).isNotNull()
+    by_start = Window.partitionBy(*keys, _B).orderBy(START)
     versions = (
-        placed.where(F.col("__is_start") | F.col("__is_last"))
-        .groupBy(*keys, START)
-        .agg(
-            F.max_by(_T, F.when(F.col("__is_start"), seq)).alias(_T),
-            F.max_by(_U, F.when(F.col("__is_last"), seq)).alias(_U),
-            F.max(F.when(F.col("__is_start"), F.col("__end"))).alias(END),
+        runs.withColumn(_B, F.when(complete, F.col(_B)))
+        .withColumn("__opens", ~F.col("__edge") | ~F.col(_T).eqNullSafe(F.lag(_T).over(by_start)))
+        .select(
+            *keys,
+            seq,
+            *loose,
+            F.last(F.when(F.col("__opens"), F.struct(START, _T)), ignorenulls=True).over(_until_now(by_start)).alias("__version"),
+            F.coalesce(END, F.lead(START).over(by_start)).alias(END),
+            F.lead("__opens", 1, True).over(by_start).alias("__closes"),
         )
+        .where("__closes")
     )
-    return versions.select(*keys, f"{_T}.*", f"{_U}.*", START, END).select(*df.columns, START, END)
+    return versions.select(*keys, seq, *loose, f"__version.{START}", f"__version.{_T}.*", END).select(*df.columns, START, END)
 
 
 def current_rows(history: DataFrame) -> DataFrame:

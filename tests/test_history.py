@@ -78,6 +78,22 @@ def test_hot_key_spanning_many_days(spark):
     assert len([r for r in raw if r["k"] == 7]) == 48
 
 
+def test_runs_inside_and_across_hours(spark):
+    minutes = [
+        ("a", 0), ("a", 5), ("b", 10), (None, 20), (None, 30), ("c", 50), ("c", 55),  # first hour: four runs
+        ("c", 61), ("c", 70), ("d", 80),  # the first run goes on with the last of the hour before
+        ("d", 130), ("d", 190),  # whole hours inside one version
+        ("a", 250), ("a", 250), ("b", 260), ("a", 270),
+    ]
+    rows = [(1, v, None, "at %d" % m, ts(m / 60)) for v, m in minutes] + [(None, "a", 1, "x", ts(0)), (2, "a", 1, "x", ts(0.5))]
+    got, exp, raw = run(spark, rows)
+    assert got == exp
+    versions = sorted((r[START], r["v"], r["audit"]) for r in raw if r["k"] == 1)
+    assert [(v, audit) for _, v, audit in versions] == [
+        ("a", "at 5"), ("b", "at 10"), (None, "at 30"), ("c", "at 70"), ("d", "at 190"), ("a", "at 250"), ("b", "at 260"), ("a", "at 270"),
+    ]
+
+
 row_strategy = st.tuples(
     st.integers(1, 3),
     st.sampled_from([None, "a", "b"]),

@@ -46,3 +46,16 @@ def test_history_rows_shuffle_by_key_and_time_bucket(spark):
     assert any(e.startswith("k#") and "__bucket" in e for e in exchanges)
     # The only exchanges by the key alone carry per-(key, hour) summaries, never every row.
     assert "Window [lag(__tracked" in plan
+
+
+def test_history_shuffles_rows_twice_and_without_their_text(spark):
+    import re
+
+    from aislehouse.operators.history import scd2
+
+    df = spark.createDataFrame([], "k bigint, v bigint, path string, seq timestamp")
+    plan = scd2(df, ["k"], "seq", ["path"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    below = re.split(r"Exchange hashpartitioning", plan)
+    assert len(below) == 3
+    assert "__text" in below[1] and "__text" not in below[2]

inventory_return: build the stock versions once for both their starts and ends

Symptom: inventory_return shuffled 587 MB and read 791 MB of shuffled data for 76 MB of input.
Evidence: a union of starts and ends built the whole stock history and its product values twice, as the two sides need different columns and so could share no shuffle.
Fix: each version gives its start and its end in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 370 s, shuffle 5.52 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 278 MB; at 6 GB of input CPU 2778 -> 1218 s, shuffle 33.32 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.44 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 728 -> 397 s, shuffle 5.50 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -26,13 +26,15 @@ def monthly_stock_value(versions: DataFrame, as_of=None) -> DataFrame:
     """
     end = F.date_add(as_of_date(as_of), 1).cast("timestamp")
     value = F.coalesce("cost_value", F.lit(0)).cast(TOTAL)
-    starts = versions.select("store_id", F.col("effective_from").cast("timestamp").alias("at"), value.alias("change"), F.lit(1).alias("count"))
-    ends = versions.select("store_id", F.col("effective_to").cast("timestamp").alias("at"), (-value).cast(TOTAL).alias("change"), F.lit(-1).alias("count"))
+    start = F.struct(F.col("effective_from").cast("timestamp").alias("at"), value.alias("change"), F.lit(1).alias("count"))
+    stop = F.struct(F.col("effective_to").cast("timestamp").alias("at"), (-value).cast(TOTAL).alias("change"), F.lit(-1).alias("count"))
+    # Both from one pass: a union would build the versions once for the starts and again for the ends.
+    both = versions.select("store_id", F.inline(F.array(start, stop)))
 
     def month_end(month):
         return F.unix_micros(F.least(F.add_months(month, 1).cast("timestamp"), end))
 
-    changes = starts.unionByName(ends).where(F.col("at") < end).withColumn("month", month_start("at"))
+    changes = both.where(F.col("at") < end).withColumn("month", month_start("at"))
     left = (month_end(F.col("month")) - F.unix_micros("at")).cast("decimal(19,0)")
     per_month = changes.groupBy("store_id", "month").agg(
         F.sum("change").cast(TOTAL).alias("change"),

@@ -59,3 +59,12 @@ def test_history_shuffles_rows_twice_and_without_their_text(spark):
     below = re.split(r"Exchange hashpartitioning", plan)
     assert len(below) == 3
     assert "__text" in below[1] and "__text" not in below[2]
+
+
+def test_stock_versions_are_built_once_for_their_values(spark):
+    from aislehouse.plans.stock_return import monthly_stock_value
+
+    versions = spark.createDataFrame([], "store_id bigint, cost_value decimal(18,2), effective_from timestamp, effective_to timestamp")
+    by_store = versions.repartition("store_id")
+    plan = monthly_stock_value(by_store)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1

daily_warehouse_load: take current rows from the stored histories

Symptom: daily_warehouse_load shuffles several times what it reads; 537 MB on tables ten times the size of sf0.1.
Evidence: the gold tables looked up current orders, shipments, sites and staff by an aggregate over all changes, though their histories had just been stored; orders alone were shuffled twice, 42 MB.
Fix: where a history is stored, its open versions are read, which are the same rows and need no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1552 -> 1469 s, shuffle 9.40 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.37 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 319 -> 336 MB; at 6 GB of input CPU 5702 -> 4445 s, shuffle 56.09 -> 18.28 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 13.10 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1663 -> 1258 s, shuffle 9.34 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 319 -> 336 MB.

@@ -7,7 +7,7 @@ history comes from comparing full extracts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from aislehouse.operators.extracts import (
     latest_extract_rows,
     snapshot_versions,
 )
-from aislehouse.operators.history import latest_rows, scd2
+from aislehouse.operators.history import current_rows, latest_rows, scd2
 from aislehouse.sources.feeds import Feeds
 
 SEQ = "last_update_dttm"
@@ -116,27 +116,36 @@ def product_latest(feeds: Feeds, columns=("base_cost", "base_price", "name")) ->
 
 # Current versions. The open version of a history holds the tracked values of
 # the key's latest row (after tie-breaking) and that row's untracked values, so
-# it is one partial aggregate per feed rather than the whole history; these
-# serve every lookup that needs only current members.
+# it is one partial aggregate per feed rather than the whole history, or a
+# plain scan where the history is stored; these serve every lookup that needs
+# only current members.
+
+
+def _current(feeds: Feeds, history: Callable, feed: str, key: str, untracked: Sequence[str], columns=None) -> DataFrame:
+    """Each key's latest row: its open version if the history is stored, else found in the feed."""
+    rows, stored = feeds.table(feed), feeds.histories.get(history.__name__)
+    if stored is None:
+        return latest_rows(rows, [key], SEQ, untracked, columns)
+    return current_rows(stored).select(key, *[c for c in columns or rows.columns if c != key])
 
 
 def current_customers(feeds: Feeds) -> DataFrame:
-    return latest_rows(feeds.shopper_changes, ["customer_id"], SEQ, CUSTOMER_UNTRACKED)
+    return _current(feeds, customer_history, "shopper_changes", "customer_id", CUSTOMER_UNTRACKED)
 
 
 def current_sites(feeds: Feeds) -> DataFrame:
-    return latest_rows(feeds.sites, ["location_id"], SEQ, LINEAGE)
+    return _current(feeds, site_history, "sites", "location_id", LINEAGE)
 
 
 def current_staff(feeds: Feeds) -> DataFrame:
     """Current staff rows plus ``first_seen``, the start of each user's first version."""
     rows = feeds.staff
     first = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(SEQ).alias("first_seen"))
-    return latest_rows(rows, ["user_id"], SEQ, STAFF_UNTRACKED).join(first, "user_id")
+    return _current(feeds, staff_history, "staff", "user_id", STAFF_UNTRACKED).join(first, "user_id")
 
 
 def current_pay_methods(feeds: Feeds) -> DataFrame:
-    return latest_rows(feeds.pay_methods, ["method_id"], SEQ, LINEAGE)
+    return _current(feeds, pay_method_history, "pay_methods", "method_id", LINEAGE)
 
 
 def current_categories(feeds: Feeds) -> DataFrame:
@@ -158,11 +167,11 @@ def current_payment_terms(feeds: Feeds) -> DataFrame:
 
 
 def current_orders(feeds: Feeds, columns=None) -> DataFrame:
-    return latest_rows(feeds.web_order_changes, ["order_id"], SEQ, ORDER_UNTRACKED, columns)
+    return _current(feeds, web_order_status_history, "web_order_changes", "order_id", ORDER_UNTRACKED, columns)
 
 
 def current_shipments(feeds: Feeds) -> DataFrame:
-    return latest_rows(feeds.shipment_changes, ["shipment_id"], SEQ, SHIPMENT_UNTRACKED)
+    return _current(feeds, shipment_status_history, "shipment_changes", "shipment_id", SHIPMENT_UNTRACKED)
 
 
 def current_products(feeds: Feeds, columns=None) -> DataFrame:

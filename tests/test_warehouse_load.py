@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislehouse import jobs
+from aislehouse.plans import histories as H
 from aislehouse.plans import warehouse_load as WL
+from aislehouse.sources.feeds import Feeds
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +98,13 @@ def test_later_columns_are_kept(spark, data_dir, scratch):
     load.landed.put("sites", later)
     load._clean({"2031-01-01"})
     assert [row.floor_area for row in load.cleaned().sites.select("floor_area").collect()] == [7]
+
+
+def test_current_rows_come_from_stored_histories_without_a_shuffle(spark, odd_dir):
+    feeds, stored = Feeds(spark, odd_dir), Feeds(spark, odd_dir)
+    stored.histories = {build.__name__: build(feeds).localCheckpoint() for build in (H.web_order_status_history, H.shipment_status_history, H.site_history)}
+    for current in (H.current_orders, H.current_shipments, H.current_sites):
+        found, expected = current(stored), current(feeds)
+        assert found.schema.names == expected.schema.names
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
